@@ -1,6 +1,8 @@
 """Distances on a spherical Earth. Coordinates are in degrees."""
 
 import math
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,9 +13,9 @@ from spokeflow.schemas import END_POINT, START_POINT
 EARTH_RADIUS_KM = 6371.0
 
 
-def is_finite(value: ColumnOrName) -> Column:
-    """True for a finite number and null for null. Spark sorts NaN above infinity."""
-    return F.abs(value) < math.inf
+def is_finite(*values: ColumnOrName) -> Column:
+    """True only if every value is a finite number. Spark sorts NaN above infinity."""
+    return reduce(and_, (F.abs(value) < math.inf for value in values))
 
 
 def is_usable_point(lat: ColumnOrName, lon: ColumnOrName) -> Column:
@@ -50,7 +52,7 @@ def great_circle_km(
     if not guard:
         return F.acos(cosine) * radius
     # least and greatest skip nulls, so they may only see the cosine of finite coordinates.
-    known = is_finite(lat1) & is_finite(lon1) & is_finite(lat2) & is_finite(lon2)
+    known = is_finite(lat1, lon1, lat2, lon2)
     angle = F.acos(F.least(F.greatest(cosine, F.lit(-1.0)), F.lit(1.0)))
     return F.when(known, F.when((lat1 == lat2) & (lon1 == lon2), 0.0).otherwise(angle * radius))
 

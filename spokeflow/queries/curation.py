@@ -56,19 +56,12 @@ def curate_trips_keep_conflicts(spark: SparkSession, data_dir: str) -> DataFrame
     return raw.describe_fields(scan_parquet(spark, _run_curate_job(spark, data_dir, "struct")))
 
 
-_CLASSIFIED_CELLS = f"""(
-    SELECT *, bool_or(cell_class = 'string') OVER c
-              AND bool_or(cell_class IN ('long', 'double')) OVER c AS mixed,
-           CASE WHEN cell_class IN ('string', 'null') THEN cell_class
-                WHEN bool_or(cell_class = 'double') OVER c THEN 'double' ELSE 'long' END AS member
-    FROM {sql.RAW_CELLS} WINDOW c AS (PARTITION BY column_name))"""
-
 CURATE_TRIPS_KEEP_CONFLICTS_SQL = f"""
     WITH placed AS (
         SELECT cell, mixed AND expected_type != 'string' AS split,
                if(split, target || '.' || member, target) AS field_path,
                if(split, replace(member, 'long', 'bigint'), expected_type) AS field_type
-        FROM {_CLASSIFIED_CELLS} JOIN {sql.EXPECTED_TYPES} USING (column_name)),
+        FROM {sql.RESOLVED_CELLS} JOIN {sql.EXPECTED_TYPES} USING (column_name)),
     valued AS (
         SELECT field_path, field_type,
                CASE field_type WHEN 'bigint' THEN ({sql.typed("cell", "bigint")})::VARCHAR
@@ -105,7 +98,7 @@ RESOLVE_MIXED_COLUMNS_SQL = f"""
            if(member = 'long', {sql.typed("cell", "bigint")}, NULL) AS long_value,
            if(member = 'double', {sql.typed("cell", "double")}, NULL) AS double_value,
            if(member = 'string', cell, NULL) AS string_value, count(*) AS cell_count
-    FROM {_CLASSIFIED_CELLS} WHERE mixed GROUP BY ALL"""
+    FROM {sql.RESOLVED_CELLS} WHERE mixed GROUP BY ALL"""
 
 
 def drop_null_fields(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,14 +11,20 @@ from spokeflow.plans.crawl import crawl
 from spokeflow.plans.daily import run_daily
 from spokeflow.plans.screening import quarantine_lines
 from spokeflow.queries import sql_terms as sql
-from spokeflow.queries.tables import delivery_lines, landing_lines, split_by_time
+from spokeflow.queries.tables import (
+    delivery_lines,
+    empty_deliveries,
+    landing_lines,
+    restored_deliveries,
+    split_by_time,
+    with_archived_path,
+)
 from spokeflow.reports import deliveries
-from spokeflow.schemas import DELIVERY_PREFIX, TRIP_COLUMNS, TRIP_TYPES
+from spokeflow.schemas import TRIP_COLUMNS, TRIP_TYPES
 from spokeflow.sources.catalog import scratch_database
-from spokeflow.sources.folders import Folder
 from spokeflow.sources.landing import LandingTable, scan_raw
 from spokeflow.sources.parquet import read_curated, scan_parquet, write_curated
-from spokeflow.sources.replay import archived_path, restore_files
+from spokeflow.sources.replay import restore_files
 from spokeflow.sources.scratch import materialize, scratch_folder
 from spokeflow.sources.snapshots import read_snapshot
 from spokeflow.streaming import ingest
@@ -27,17 +33,6 @@ from spokeflow.streaming import ingest
 YEAR_END = datetime(2022, 1, 1)
 
 
-def empty_landing_folder(spark: SparkSession) -> tuple[Folder, Folder]:
-    """A new landing folder, and the folder for deliveries inside it."""
-    root = scratch_folder(spark, "landing")
-    return root, (root / DELIVERY_PREFIX).create()
-
-
-def with_archived_path(rows: DataFrame) -> DataFrame:
-    """Turn ``file_path`` from a path below the restored deliveries into the one in the archive."""
-    return rows.withColumn("file_path", F.concat(F.lit(DELIVERY_PREFIX), archived_path("file_path")))
-
-
 def _waves(lines: DataFrame) -> list[DataFrame]:
     """The lines of the files that had wholly landed by the year's end, and those of the others."""
     landed = lines.groupBy("file_path").agg(F.max("landed_at").alias("landed_at"))
@@ -47,8 +42,7 @@ def _waves(lines: DataFrame) -> list[DataFrame]:
 
 def daily_trip_statistics_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The snapshot that the daily job publishes from the landed CSV files."""
-    (root, _), work = empty_landing_folder(spark), scratch_folder(spark, "daily")
-    restore_files(landing_lines(spark, data_dir), root.path)
+    root, work = restored_deliveries(spark, data_dir).parent, scratch_folder(spark, "daily")
     with scratch_database(spark) as database:
         path = run_daily(spark, root.path, f"{work}/curated", f"{work}/snapshots", database=database)
     return read_snapshot(spark, path)
@@ -59,8 +53,7 @@ DAILY_TRIP_STATISTICS_RUN_SQL = sql.statistics_of(sql.CURATED_LANDED)
 
 def scan_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed CSV file as one all-text table, with each row's source file."""
-    root, data = empty_landing_folder(spark)
-    restore_files(landing_lines(spark, data_dir), root.path)
+    data = restored_deliveries(spark, data_dir)
     return with_archived_path(scan_raw(spark, data.path)).toDF("file_path", *TRIP_COLUMNS)
 
 
@@ -71,8 +64,7 @@ SCAN_RAW_FILES_SQL = f"""
 
 def crawl_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The column types that the crawl job finds in the landed files and publishes them with."""
-    root, data = empty_landing_folder(spark)
-    restore_files(landing_lines(spark, data_dir), root.path)
+    data = restored_deliveries(spark, data_dir)
     with scratch_database(spark) as database:
         ledger = scratch_folder(spark, "ledger").path
         return crawl(LandingTable(spark, database, "landed_trips", data.path, ledger))
@@ -89,13 +81,13 @@ CRAWL_LANDING_FILES_SQL = f"""
 
 def refresh_catalog_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and bikes per file, as the catalog table shows them before and after more files land."""
-    (root, data), views = empty_landing_folder(spark), []
+    data, views = empty_deliveries(spark), []
     waves = _waves(landing_lines(spark, data_dir))
     with scratch_database(spark) as database:
         ledger = scratch_folder(spark, "ledger").path
         table = LandingTable(spark, database, "landed_trips", data.path, ledger)
         for stage, lines in zip(("registered", "refreshed"), waves, strict=True):
-            restore_files(lines, root.path)
+            restore_files(lines, data.parent.path)
             table.refresh()
             per_file = table.read().groupBy("file_path").agg(
                 F.expr("count(1) AS row_count"), F.count_distinct("bikeid").alias("bike_count")
@@ -118,9 +110,9 @@ REFRESH_CATALOG_TABLE_SQL = f"""
 
 def ingest_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The curated folder after the ingest stream has run, stopped, and caught up with later files."""
-    (root, data), work = empty_landing_folder(spark), scratch_folder(spark, "ingest")
+    data, work = empty_deliveries(spark), scratch_folder(spark, "ingest")
     for lines in _waves(landing_lines(spark, data_dir)):
-        restore_files(lines, root.path)
+        restore_files(lines, data.parent.path)
         ingest.ingest_new_files(spark, data.path, f"{work}/curated", f"{work}/checkpoint")
     return read_curated(spark, f"{work}/curated")
 

@@ -93,6 +93,14 @@ RAW_CELLS = f"""(
     SELECT *, {class_of("cell")} AS cell_class FROM raw_trips
     UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(* EXCLUDE (source_file, landed_at)))))"""
 
+# Raw cells, with whether their column is mixed and the struct member that they would go to.
+RESOLVED_CELLS = f"""(
+    SELECT *, bool_or(cell_class = 'string') OVER c
+              AND bool_or(cell_class IN ('long', 'double')) OVER c AS mixed,
+           CASE WHEN cell_class IN ('string', 'null') THEN cell_class
+                WHEN bool_or(cell_class = 'double') OVER c THEN 'double' ELSE 'long' END AS member
+    FROM {RAW_CELLS} WINDOW c AS (PARTITION BY column_name))"""
+
 _EXPECTED_ROWS = ", ".join(
     f"('{name.replace('_', '')}', '{name}', '{kind}')" for name, kind in TRIP_TYPES.items()
 )

@@ -11,7 +11,10 @@ from pyspark.sql import functions as F
 from spokeflow.functions.times import wall_clock
 from spokeflow.schemas import ARRIVAL_SCHEMA, DELIVERY_PREFIX, LINE_SCHEMA, TRIP_SCHEMA
 from spokeflow.sources.catalog import register_table, scratch_database
+from spokeflow.sources.folders import Folder
 from spokeflow.sources.parquet import scan_parquet
+from spokeflow.sources.replay import archived_path, restore_files
+from spokeflow.sources.scratch import scratch_folder
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -43,6 +46,23 @@ def delivery_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing_lines(spark, data_dir).where(F.col("file_path").startswith(DELIVERY_PREFIX))
 
 
+def empty_deliveries(spark: SparkSession) -> Folder:
+    """The folder for deliveries inside a new, empty landing folder."""
+    return (scratch_folder(spark, "landing") / DELIVERY_PREFIX).create()
+
+
+def restored_deliveries(spark: SparkSession, data_dir: str) -> Folder:
+    """The folder for deliveries inside a landing folder that holds all landed lines as files."""
+    deliveries = empty_deliveries(spark)
+    restore_files(landing_lines(spark, data_dir), deliveries.parent.path)
+    return deliveries
+
+
+def with_archived_path(rows: DataFrame) -> DataFrame:
+    """Turn ``file_path`` from a path below the restored deliveries into the one in the archive."""
+    return rows.withColumn("file_path", F.concat(F.lit(DELIVERY_PREFIX), archived_path("file_path")))
+
+
 @contextmanager
 def cataloged(spark: SparkSession, data_dir: str, name: str) -> Iterator[str]:
     """Yield a scratch database in which a table of the data folder is registered, in place."""

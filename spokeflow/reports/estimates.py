@@ -68,10 +68,11 @@ def frequent_routes(trips: DataFrame, share: float = 0.0005, error: float = 0.00
     sketches = routes.groupBy("sketch_group").agg(
         trip_count(), F.expr(f"approx_top_k_accumulate(route, {counters}) AS sketch")
     )
-    merged = sketches.selectExpr(
-        "sum(trip_count) AS trips", f"approx_top_k_combine(sketch, {counters}) AS sketch"
+    # A constant key, because without any key an empty partition sends on a sketch that has no type.
+    merged = sketches.groupBy(F.lit("all")).agg(
+        F.sum("trip_count").alias("trips"), F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch")
     )
-    top = merged.where("trips > 0").selectExpr("trips", f"inline(approx_top_k_estimate(sketch, {most}))")
+    top = merged.selectExpr("trips", f"inline(approx_top_k_estimate(sketch, {most}))")
     return top.where(f"count / trips >= {share!r}D").selectExpr(
         "bigint(split_part(item, ' ', 1)) AS start_station_id",
         "bigint(split_part(item, ' ', 2)) AS end_station_id",

@@ -13,6 +13,9 @@ from spokeflow.sources.scratch import materialize
 
 LINES_PER_PIECE = 1_000_000
 
+_ONE_LINE = r"""
+    if(contains(line_text, '\n'), raise_error('line feed inside a line of ' || name), line_text) AS line"""
+
 
 def _restored_path(file_path: ColumnOrName) -> Column:
     """An archived path, percent-encoded wherever a file system or Spark would act on it.
@@ -60,7 +63,7 @@ def restore_files(lines: DataFrame, path: str, lines_per_piece: int = LINES_PER_
     ordered = named.repartition("name").sortWithinPartitions("name", "line_no")
     root = Folder(lines.sparkSession, path).create()
     with root.staging() as hidden:
-        writer = ordered.select("name", "line_text").write.option("maxRecordsPerFile", 0)
+        writer = ordered.selectExpr("name", _ONE_LINE).write.option("maxRecordsPerFile", 0)
         writer.partitionBy("name").text(f"{root}/{hidden}", compression="none")
         for partition in root.names(hidden):
             (part_file,) = root.names(f"{hidden}/{partition}")
