@@ -1,3 +1,56 @@
-"""Batch and streaming jobs that turn bike-share trip deliveries into statistics, on PySpark."""
+"""Batch and streaming jobs that turn bike-share trip deliveries into statistics, on PySpark.
+
+The steps of the main path, from landed files to a warehouse table, can be imported from here.
+"""
+
+from spokeflow.functions.geo import central_angle_cos, great_circle_km
+from spokeflow.functions.times import measurement_year
+from spokeflow.operators.curation import curate_trips
+from spokeflow.operators.fields import drop_null_fields
+from spokeflow.operators.inference import infer_schema, resolve_choice
+from spokeflow.operators.mapping import apply_mapping
+from spokeflow.operators.statistics import (
+    derive_features,
+    distance_stats,
+    duration_stats,
+    preview,
+    project_measures,
+    station_year_stats,
+)
+from spokeflow.plans.daily import run_pipeline
+from spokeflow.sources.catalog import load_table, query_external, register_table, scan_catalog
+from spokeflow.sources.landing import scan_raw
+from spokeflow.sources.parquet import read_curated, scan_parquet, write_curated
+from spokeflow.sources.snapshots import read_snapshot, write_snapshot
+from spokeflow.streaming.ingest import ingest_new_files
 
 __version__ = "0.1.0"
+
+__all__ = [
+    "apply_mapping",
+    "central_angle_cos",
+    "curate_trips",
+    "derive_features",
+    "distance_stats",
+    "drop_null_fields",
+    "duration_stats",
+    "great_circle_km",
+    "infer_schema",
+    "ingest_new_files",
+    "load_table",
+    "measurement_year",
+    "preview",
+    "project_measures",
+    "query_external",
+    "read_curated",
+    "read_snapshot",
+    "register_table",
+    "resolve_choice",
+    "run_pipeline",
+    "scan_catalog",
+    "scan_parquet",
+    "scan_raw",
+    "station_year_stats",
+    "write_curated",
+    "write_snapshot",
+]

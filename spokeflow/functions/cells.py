@@ -7,24 +7,37 @@ the definitions of catalog views. ``cell`` is any SQL expression of type string.
 from spokeflow.functions.names import sql_text
 
 _DECIMAL = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
+# Up to 18 digits always fit a bigint.
+_LONG = r"[+-]?\d{1,18}+"
 
-# The texts that each numeric type accepts. Spark's own cast is looser: it also takes "1d", "0x1p3",
-# "Infinity" and numbers padded with tabs.
+# The texts that each numeric type accepts. Spark's own cast is looser: it also takes "1d",
+# "0x1p3", "Infinity" and numbers padded with tabs.
 _ACCEPTED = {"bigint": r"[+-]?\d++", "double": rf"{_DECIMAL}|(?i:nan)"}
 
+# The classes of a cell. A class's code is its place here.
+CELL_CLASSES = ("long", "double", "string", "null")
+
 
 def _matches(cell: str, pattern: str) -> str:
     whole_cell = rf"^ *+(?:{pattern}) *+\z"
     return f"{cell} RLIKE {sql_text(whole_cell)}"
 
 
+def is_number_sql(cell: str) -> str:
+    """True for a cell of the class ``long`` or ``double``."""
+    return _matches(cell, _DECIMAL)
+
+
 def cell_class_sql(cell: str) -> str:
-    """``long``, ``double``, ``string`` or ``null``. Up to 18 digits always fit a bigint."""
-    is_long = _matches(cell, r"[+-]?\d{1,18}")
-    return (
-        f"CASE WHEN {cell} IS NULL THEN 'null' WHEN {is_long} THEN 'long' "
-        f"WHEN {_matches(cell, _DECIMAL)} THEN 'double' ELSE 'string' END"
-    )
+    """The code of the cell's class."""
+    long, double, string, null = range(len(CELL_CLASSES))
+    # Words sort after ":" and clock times contain it, so most text is known without a pattern.
+    return f"""
+        CASE WHEN {cell} IS NULL THEN {null}
+             WHEN {cell} > ':' OR contains({cell}, ':') THEN {string}
+             WHEN NOT contains({cell}, '.') AND {_matches(cell, _LONG)} THEN {long}
+             WHEN {is_number_sql(cell)} THEN {double}
+             ELSE {string} END"""
 
 
 def cast_cell_sql(cell: str, target_type: str) -> str:

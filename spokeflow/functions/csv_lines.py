@@ -24,7 +24,8 @@ def is_record_sql(line: str, width: int) -> str:
     """True for a well-formed line of exactly ``width`` cells."""
     pattern = rf"^{_CELL}(?:,{_CELL}){{{width - 1}}}+\z"
     commas = f"octet_length({line}) - octet_length(replace({line}, ','))"
-    return f"""if(contains({line}, '"'), {line} RLIKE {sql_text(pattern)}, {commas} = {width - 1})"""
+    well_quoted = f"{line} RLIKE {sql_text(pattern)}"
+    return f"""if(contains({line}, '"'), {well_quoted}, {commas} = {width - 1})"""
 
 
 def is_header_sql(line: str, names: Sequence[str]) -> str:

@@ -53,6 +53,11 @@ def delivered_time(text: ColumnOrName) -> Column:
     return plain.try_cast("timestamp_ntz")
 
 
+def readable_time(text: ColumnOrName) -> Column:
+    """The time to the second by either reading: :func:`written_time` or :func:`delivered_time`."""
+    return F.coalesce(written_time(text), delivered_time(text))
+
+
 def wall_clock(moment: datetime) -> Column:
     """A zoneless timestamp constant."""
     return F.lit(moment.replace(tzinfo=None).isoformat()).cast("timestamp_ntz")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from spokeflow.functions.times import measurement_year
 from spokeflow.models.features import map_cell_sql
 from spokeflow.operators.skew import lookup_join
+from spokeflow.schemas import START_POINT
 from spokeflow.sources.folders import Folder
 from spokeflow.sources.parquet import scan_parquet
 from spokeflow.sources.scratch import materialize
@@ -21,7 +22,7 @@ CHOICES = 5
 _CONTEXTS = {
     "station": "string(start_station_id)",
     "name": "nullif(lower(trim(start_station_name)), '')",
-    "area": map_cell_sql("start"),
+    "area": f"string({map_cell_sql('start')})",
     "anywhere": "''",
 }
 # Each context is topped up with this many trips spread like all trips, to steady the small ones.
@@ -30,12 +31,14 @@ _MODEL_SCHEMA = "kind string, context string, choices array<bigint>"
 
 
 def _weighted_flows(trips: DataFrame) -> DataFrame:
-    """Trips per start and end. Stations open and close, so each year counts half as much as the next."""
-    contexts = [F.expr(f"{value} AS {kind}") for kind, value in _CONTEXTS.items()]
+    """Trips per context and end. Stations open and close, so each year counts half of the next."""
+    start = ("start_station_id", "start_station_name", *START_POINT)
+    contexts = (f"{value} AS {kind}" for kind, value in _CONTEXTS.items())
     yearly = (
         trips.where("end_station_id IS NOT NULL")
-        .groupBy(*contexts, "end_station_id", measurement_year().alias("year"))
+        .groupBy(*start, "end_station_id", measurement_year().alias("year"))
         .count()
+        .selectExpr(*contexts, "end_station_id", "year", "count")
     )
     yearly = materialize(yearly, "flows")
     # A high percentile rather than the maximum, which one mistyped date could set.
@@ -58,12 +61,14 @@ def train_destination_model(trips: DataFrame, path: str) -> None:
         .join(popularity, "end_station_id")
         .withColumn("score", F.col("weight") + _PRIOR_TRIPS * F.col("overall") / total)
     )
-    likeliest_first = Window.partitionBy("kind", "context").orderBy(F.desc("score"), "end_station_id")
+    context = Window.partitionBy("kind", "context")
+    likeliest_first = context.orderBy(F.desc("score"), "end_station_id")
+    in_order = F.sort_array(F.collect_list(F.struct("place", "end_station_id")))
     model = (
         scored.withColumn("place", F.row_number().over(likeliest_first))
         .where(F.col("place") <= CHOICES)
         .groupBy("kind", "context")
-        .agg(F.expr("sort_array(collect_list(struct(place, end_station_id))).end_station_id AS choices"))
+        .agg(in_order["end_station_id"].alias("choices"))
     )
     with Folder(trips.sparkSession, path).publishing() as draft:
         model.write.parquet(draft.path)
@@ -75,9 +80,11 @@ def predict_destinations(trips: DataFrame, path: str) -> DataFrame:
     offered = trips
     for kind, context in _CONTEXTS.items():
         lists = model.where(F.col("kind") == kind).selectExpr("context", f"choices AS by_{kind}")
-        offered = lookup_join(offered.withColumn("context", F.expr(context)), lists, ["context"], "left")
+        placed = offered.withColumn("context", F.expr(context))
+        offered = lookup_join(placed, lists, ["context"], "left")
     in_turn = ", ".join(f"coalesce(by_{kind}, array())" for kind in _CONTEXTS)
     ranked = offered.selectExpr(
         *trips.columns, f"posexplode(slice(array_distinct(concat({in_turn})), 1, {CHOICES}))"
     )
-    return ranked.selectExpr(*trips.columns, "pos + 1 AS choice_rank", "col AS predicted_station_id")
+    choice = "pos + 1 AS choice_rank", "col AS predicted_station_id"
+    return ranked.selectExpr(*trips.columns, *choice)

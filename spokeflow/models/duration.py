@@ -3,10 +3,17 @@
 A linear model of the logarithm of the duration carries over to stations it has never seen. Each
 known route then corrects it by its mean residual, which stands for detours, hills and bridges.
 Working in logarithms aims at the median, the best guess under absolute error.
+
+Because the model is linear, both parts can be learned from group means. Training therefore scans
+the trips once, and the solver sees a few thousand kinds of trip however many trips there are.
 """
 
+import logging
+import math
+from collections.abc import Mapping
+
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,59 +22,90 @@ from spokeflow.operators.skew import lookup_join
 from spokeflow.schemas import ROUTE
 from spokeflow.sources.folders import Folder
 from spokeflow.sources.parquet import scan_parquet
+from spokeflow.sources.scratch import materialize
+
+log = logging.getLogger(__name__)
 
 MIN_SECONDS, MAX_SECONDS = 60, 10_800
 
 # A route's correction is shrunk as if it had this many further trips with no residual.
 _PRIOR_TRIPS = 10
 _ROUTE_SCHEMA = "start_station_id bigint, end_station_id bigint, correction double"
+_WEIGHTS = "weights.json"
+
+# Each is 0 where it is unknown, and may use those above it.
+_FEATURES = {
+    "log_km": "if(is_loop, 0, ln(km + 0.1))",
+    "log_km_squared": "log_km * log_km",
+    "loop": "is_loop",
+    "unlocated": "km IS NULL AND NOT is_loop",
+    "customer": "lower(trim(usertype)) = 'customer'",
+    "customer_log_km": "customer * log_km",
+    "gender_1": "gender = 1",
+    "gender_2": "gender = 2",
+    "decades_over_40": "age DIV 10 - 4",
+    "on_weekend": "weekend",
+    "rush_hour": "NOT weekend AND hour IN (7, 8, 9, 16, 17, 18)",
+    "at_night": "hour < 6",
+}
 
-_LOG_KM = "if(is_loop, 0, ln(km + 0.1))"
-_CUSTOMER = "lower(trim(usertype)) = 'customer'"
-_FEATURES = (
-    _LOG_KM,
-    f"pow({_LOG_KM}, 2)",
-    "is_loop",
-    "km IS NULL AND NOT is_loop",
-    _CUSTOMER,
-    f"if({_CUSTOMER}, {_LOG_KM}, 0)",
-    "gender = 1",
-    "gender = 2",
-    "(age - 40) / 10",
-    "weekend",
-    "NOT weekend AND hour IN (7, 8, 9, 16, 17, 18)",
-    "hour < 6",
-)
-
-
-def _with_vector(trips: DataFrame) -> DataFrame:
-    values = ", ".join(f"coalesce(double({feature}), 0D)" for feature in _FEATURES)
-    return with_trip_features(trips).withColumn("features", array_to_vector(F.expr(f"array({values})")))
+
+def _with_features(trips: DataFrame) -> DataFrame:
+    return with_trip_features(trips).selectExpr(
+        "*", *(f"coalesce(double({value}), 0D) AS {name}" for name, value in _FEATURES.items())
+    )
+
+
+def _group_means(trips: DataFrame) -> DataFrame:
+    """``trips``, mean ``label`` and mean features per ``kind`` of trip, and likewise per route."""
+    flags = (name for name in _FEATURES if "log_km" not in name)
+    examples = _with_features(trips).selectExpr(
+        "*",
+        "ln(tripduration) AS label",
+        f"xxhash64(floor(10 * log_km), {', '.join(flags)}) AS kind",
+    )
+    return examples.groupingSets([["kind"], ROUTE], "kind", *ROUTE).agg(
+        F.expr("count(1) AS trips"),
+        *(F.expr(f"sum({name}) / count(1) AS {name}") for name in ("label", *_FEATURES)),
+    )
+
+
+def _fit(kinds: DataFrame) -> dict[str, float]:
+    """The ``intercept``, and the weight of each feature."""
+    if kinds.isEmpty():
+        log.warning("No trip has a usable duration, so every prediction will be the same")
+        midway = math.log(MIN_SECONDS * MAX_SECONDS) / 2
+        return {"intercept": midway} | dict.fromkeys(_FEATURES, 0.0)
+    examples = kinds.withColumn("features", array_to_vector(F.array(*_FEATURES)))
+    model = LinearRegression(solver="normal", regParam=1e-4, weightCol="trips").fit(examples)
+    weights = dict(zip(_FEATURES, model.coefficients.toArray().tolist(), strict=True))
+    return {"intercept": model.intercept} | weights
+
+
+def _log_seconds_sql(weights: Mapping[str, float]) -> str:
+    terms = (f"{weights[name]!r}D * {name}" for name in _FEATURES)
+    return f"({weights['intercept']!r}D + {' + '.join(terms)})"
 
 
 def train_duration_model(trips: DataFrame, path: str) -> None:
     """Learn from all trips of one minute to three hours, and save the model as a new folder."""
     usable = trips.where(F.col("tripduration").between(MIN_SECONDS, MAX_SECONDS))
-    if usable.isEmpty():
-        raise ValueError("there is no trip of a usable duration to learn from")
-    examples = _with_vector(usable).withColumn("label", F.log("tripduration"))
-    regression = LinearRegression(solver="normal", regParam=1e-4).fit(examples)
-    routes = (
-        regression.transform(examples.dropna(subset=ROUTE))
-        .groupBy(*ROUTE)
-        .agg(F.expr(f"sum(label - prediction) / (count(1) + {_PRIOR_TRIPS}) AS correction"))
-    )
+    means = materialize(_group_means(usable), "means")
+    weights = _fit(means.where("kind IS NOT NULL"))
+    correction = f"(label - {_log_seconds_sql(weights)}) * trips / (trips + {_PRIOR_TRIPS})"
+    routes = means.dropna(subset=ROUTE).selectExpr(*ROUTE, f"{correction} AS correction")
     with Folder(trips.sparkSession, path).publishing() as draft:
-        regression.save(f"{draft}/regression")
         routes.write.parquet(f"{draft}/routes")
+        draft.write_json(_WEIGHTS, weights)
 
 
 def predict_durations(trips: DataFrame, path: str) -> DataFrame:
     """Add ``predicted_seconds`` to every trip, from the model saved at ``path``."""
-    general = LinearRegressionModel.load(f"{path}/regression").transform(_with_vector(trips))
-    routes = scan_parquet(trips.sparkSession, f"{path}/routes", _ROUTE_SCHEMA)
-    seconds = "exp(prediction + coalesce(correction, 0))"
-    return lookup_join(general, routes, ROUTE, "left").select(
+    spark = trips.sparkSession
+    general = _log_seconds_sql(Folder(spark, path).read_json(_WEIGHTS))
+    routes = scan_parquet(spark, f"{path}/routes", _ROUTE_SCHEMA)
+    seconds = f"exp({general} + coalesce(correction, 0))"
+    return lookup_join(_with_features(trips), routes, ROUTE, "left").select(
         *trips.columns,
         F.expr(f"least(greatest({seconds}, {MIN_SECONDS}), {MAX_SECONDS}) AS predicted_seconds"),
     )

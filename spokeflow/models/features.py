@@ -1,14 +1,15 @@
-"""What the models know about a trip. Anything unreadable or implausible is null, never an error."""
+"""What the models know about a trip. What is unreadable or implausible is null, not an error."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokeflow.functions.geo import is_usable_point, trip_distance
 from spokeflow.functions.names import computed_once
-from spokeflow.functions.times import delivered_time, written_time
+from spokeflow.functions.times import readable_time
 from spokeflow.schemas import END_POINT, START_POINT
 
 _MAX_PLAUSIBLE_KM = 100
+_CELLS_PER_DEGREE = 100
 
 
 def with_trip_features(trips: DataFrame) -> DataFrame:
@@ -17,11 +18,8 @@ def with_trip_features(trips: DataFrame) -> DataFrame:
     None of them depends on the duration, the stop time or the user type.
     """
     located = is_usable_point(*START_POINT) & is_usable_point(*END_POINT)
-    basics = computed_once(
-        started_at=F.coalesce(written_time("starttime"), delivered_time("starttime")),
-        any_km=F.when(located, trip_distance()),
-    )
-    plausible_birth = "birth_year BETWEEN year(started_at) - 99 AND year(started_at) - 10"
+    any_km = F.when(located, trip_distance())
+    basics = computed_once(started_at=readable_time("starttime"), any_km=any_km)
     return (
         trips.select("*", basics)
         .selectExpr(
@@ -30,20 +28,22 @@ def with_trip_features(trips: DataFrame) -> DataFrame:
             "weekday(started_at) >= 5 AS weekend",
             f"if(any_km <= {_MAX_PLAUSIBLE_KM}, any_km, NULL) AS km",
             "coalesce(start_station_id = end_station_id OR any_km = 0, false) AS is_loop",
-            f"if({plausible_birth}, year(started_at) - birth_year, NULL) AS age",
+            "try_subtract(year(started_at), birth_year) AS any_age",
+            "if(any_age BETWEEN 10 AND 99, any_age, NULL) AS age",
         )
-        .drop("any_km")
+        .drop("any_km", "any_age")
     )
 
 
 def band_sql(value: str, unit: float = 1.0, per_doubling: int = 1) -> str:
-    """SQL for the signed logarithmic band of a number, as text; ``?`` for null."""
-    size = f"ceil({per_doubling} * log2(1 + abs(double({value})) / {unit!r}))"
-    return f"coalesce(string(int(sign({value}) * {size})), '?')"
+    """SQL for the number of a value's logarithmic band, which has the value's sign."""
+    size = f"ceil({per_doubling} * log2(1 + abs(double({value})) / {float(unit)!r}D))"
+    return f"if({value} < 0, -1, 1) * {size}"
 
 
-def map_cell_sql(side: str, cells_per_degree: int = 100) -> str:
-    """SQL for the map cell of a trip's ``start`` or ``end``, as text; null if it is off the globe."""
+def map_cell_sql(side: str) -> str:
+    """SQL for the number of the map cell of a trip's ``start`` or ``end``; null off the globe."""
     lat, lon = f"{side}_station_latitude", f"{side}_station_longitude"
-    cell = f"concat(floor({lat} * {cells_per_degree}), ' ', floor({lon} * {cells_per_degree}))"
+    row, column = (f"floor({degrees} * {_CELLS_PER_DEGREE})" for degrees in (lat, lon))
+    cell = f"{row} * {361 * _CELLS_PER_DEGREE} + {column}"
     return f"if(abs({lat}) <= 90 AND abs({lon}) <= 180, {cell}, NULL)"

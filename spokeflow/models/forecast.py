@@ -7,7 +7,7 @@ Everything is estimated from daily counts, which one scan of the trips yields.
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokeflow.functions.names import computed_once
@@ -90,15 +90,14 @@ def _weekday_factors(history: DataFrame, system: DataFrame) -> DataFrame:
     weekday = F.weekday("day").alias("weekday")
     everything = system.agg(F.sum("system_departures")).scalar()
     usual = system.groupBy(weekday).agg(F.sum("system_departures").alias("usual"))
-    weeks = history.groupBy("start_station_id").agg(
-        F.array(*(F.expr(f"sum(if(weekday(day) = {day}, departures, 0))") for day in range(7))).alias("week")
-    )
+    by_weekday = ", ".join(f"sum(if(weekday(day) = {day}, departures, 0))" for day in range(7))
+    weeks = history.groupBy("start_station_id").agg(F.expr(f"array({by_weekday}) AS week"))
     trips = F.col("own") + _WEEKDAY_PRIOR_TRIPS * F.coalesce("usual", F.lit(0)) / everything
     return (
         weeks.selectExpr("start_station_id", "posexplode(week) AS (weekday, own)")
         .join(usual, "weekday", "left")
         .withColumn("trips", trips)
-        .withColumn("factor", F.col("trips") / F.avg("trips").over(Window.partitionBy("start_station_id")))
+        .withColumn("factor", F.expr("trips / avg(trips) OVER (PARTITION BY start_station_id)"))
         .select("start_station_id", "weekday", "factor")
     )
 
@@ -121,7 +120,8 @@ def forecast_departures(demand: DataFrame, first_day: date, last_day: date) -> D
         .withColumn("weekday", F.weekday("forecast_date"))
         .join(_system_rates(system, first_day), "ahead")
         .join(_weekday_factors(history, system), ["start_station_id", "weekday"])
-        .selectExpr("start_station_id", "forecast_date", "rate * share * factor AS predicted_departures")
+        .withColumn("predicted_departures", F.expr("rate * share * factor"))
+        .select("start_station_id", "forecast_date", "predicted_departures")
     )
 
 
@@ -131,7 +131,8 @@ def forecast_errors(forecast: DataFrame, demand: DataFrame, first_day: date) ->
     def departures(day: str, name: str) -> DataFrame:
         return demand.selectExpr("start_station_id", f"day AS {day}", f"departures AS {name}")
 
-    week_before = f"date_add(DATE '{first_day}', datediff(forecast_date, DATE '{first_day}') % 7 - 7)"
+    first = f"DATE '{first_day}'"
+    week_before = f"date_add({first}, datediff(forecast_date, {first}) % 7 - 7)"
     compared = (
         forecast.withColumn("model_day", F.expr(week_before))
         .join(departures("forecast_date", "actual"), ["start_station_id", "forecast_date"], "left")

@@ -9,7 +9,7 @@ aspect adds ``log2(commonest count / count of what was seen)`` bits, so an ordin
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokeflow.functions.times import delivered_time, seconds_between
+from spokeflow.functions.times import readable_time, seconds_between
 from spokeflow.models.features import band_sql, map_cell_sql, with_trip_features
 from spokeflow.operators.ordered import Ordering, with_running_total
 from spokeflow.operators.skew import lookup_join
@@ -17,37 +17,35 @@ from spokeflow.sources.folders import Folder
 from spokeflow.sources.parquet import scan_parquet
 from spokeflow.sources.scratch import materialize
 
-_DISTANCE = f"if(is_loop, 'loop', {band_sql('km', unit=0.25)})"
+_DISTANCE = f"if(is_loop, -1, {band_sql('km', unit=0.25)})"
 
-# Each aspect is an observation, and the context within which it is compared.
+# Each aspect is an observation, and the context within which it is compared. Both are whole
+# numbers that name a category, and null is a category too.
 _ASPECTS = {
     "duration_for_distance": (band_sql("tripduration", per_doubling=2), _DISTANCE),
-    "distance": (_DISTANCE, "''"),
-    "clock_mismatch": (band_sql("bigint((elapsed - double(tripduration)) / 120)"), "''"),
+    "distance": (_DISTANCE, "NULL"),
+    "clock_mismatch": (band_sql("bigint((elapsed - double(tripduration)) / 120)"), "NULL"),
     "start_position": (map_cell_sql("start"), "start_station_id"),
     "end_position": (map_cell_sql("end"), "end_station_id"),
     "start_hour": ("hour", "weekend"),
-    "rider_age": ("coalesce(string(age DIV 10), string(birth_year IS NULL))", "usertype = 'Customer'"),
+    "rider_age": ("coalesce(age DIV 10, -int(birth_year IS NULL))", "usertype = 'Customer'"),
 }
 _CONTEXT = ["aspect", "context"]
-_COUNT_SCHEMA = "aspect string, context string, observed string, seen bigint"
-_MODE_SCHEMA = "aspect string, context string, commonest bigint"
+_COUNT_SCHEMA = "aspect string, context bigint, observed bigint, seen bigint"
+_MODE_SCHEMA = "aspect string, context bigint, commonest bigint"
 # What has never been seen is counted as seen this often, so that its score is finite.
 _UNSEEN = 0.5
 
 
 def _observations(trips: DataFrame, *keep: str) -> DataFrame:
-    """One row per trip and ``aspect``, with the ``context`` and what was ``observed`` as text."""
-    elapsed = seconds_between("started_at", delivered_time("stoptime"))
+    """One row per trip and ``aspect``, with the ``context`` and what was ``observed``."""
+    elapsed = seconds_between("started_at", readable_time("stoptime"))
     entries = ", ".join(
-        f"'{aspect}', coalesce(string({context}), '?'), coalesce(string({observed}), '?')"
-        for aspect, (observed, context) in _ASPECTS.items()
-    )
-    return (
-        with_trip_features(trips)
-        .withColumn("elapsed", elapsed)
-        .selectExpr(*keep, f"stack({len(_ASPECTS)}, {entries}) AS (aspect, context, observed)")
+        f"struct('{aspect}' AS aspect, bigint({context}) AS context, bigint({seen}) AS observed)"
+        for aspect, (seen, context) in _ASPECTS.items()
     )
+    featured = with_trip_features(trips).withColumn("elapsed", elapsed)
+    return featured.selectExpr(*keep, f"inline(array({entries}))")
 
 
 def train_oddness_model(trips: DataFrame, path: str) -> None:

@@ -47,7 +47,8 @@ def cluster_profiles(profiles: DataFrame, k: int = 3, restarts: int = 8) -> Data
         assigned = profiles.withColumn("cluster", F.col("profile"))
     else:
         points = profiles.withColumn("features", array_to_vector(F.col("profile")))
-        assigned = _best_of_restarts(points, k, restarts).setPredictionCol("cluster").transform(points)
+        model = _best_of_restarts(points, k, restarts)
+        assigned = model.setPredictionCol("cluster").transform(points)
     clusters = assigned.groupBy("cluster").agg(
         F.min("start_station_id").alias("cluster_id"),
         F.expr(f"array({', '.join(f'avg(profile[{hour}])' for hour in _HOURS)}) AS centre"),

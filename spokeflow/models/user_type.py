@@ -15,25 +15,28 @@ from spokeflow.sources.folders import Folder
 from spokeflow.sources.scratch import materialize
 
 _HASHED_FEATURES = 2**13
+# Each is a whole number that names a category. Null stands for a category of its own.
 _CATEGORIES = {
     # The exact year matters: kiosks fill in a default one for riders who give none.
-    "born": "if(age IS NULL, string(birth_year IS NULL), string(birth_year))",
-    "gender_code": "if(gender IN (0, 1, 2), string(gender), '?')",
-    "time_of_week": "coalesce(concat(weekend, ' ', hour DIV 2), '?')",
+    "born": "if(age IS NULL, int(birth_year IS NULL), birth_year)",
+    "gender_code": "if(gender IN (0, 1, 2), gender, NULL)",
+    "time_of_week": "12 * int(weekend) + hour DIV 2",
     "length": band_sql("tripduration", unit=60),
-    "pace": f"if(is_loop, 'loop', {band_sql('try_divide(tripduration, km)', 60, per_doubling=2)})",
+    "pace": f"if(is_loop, 0, {band_sql('try_divide(tripduration, km)', 60, per_doubling=2)})",
 }
+_UNKNOWN = -1_000
 
 
 def _with_categories(trips: DataFrame) -> DataFrame:
     return with_trip_features(trips).selectExpr(
-        "*", *(f"{value} AS {name}" for name, value in _CATEGORIES.items())
+        "*", *(f"coalesce({value}, {_UNKNOWN}) AS {name}" for name, value in _CATEGORIES.items())
     )
 
 
 def _with_vector(rows: DataFrame) -> DataFrame:
+    names = list(_CATEGORIES)
     hasher = FeatureHasher(
-        inputCols=list(_CATEGORIES), outputCol="features", numFeatures=_HASHED_FEATURES
+        inputCols=names, categoricalCols=names, outputCol="features", numFeatures=_HASHED_FEATURES
     )
     return hasher.transform(rows)
 
@@ -45,12 +48,11 @@ def train_user_type_model(trips: DataFrame, path: str) -> None:
         .groupBy(*_CATEGORIES, F.expr("double(usertype = 'Customer') AS label"))
         .count()
     )
-    examples = materialize(combinations, "examples")
-    labelled = examples.selectExpr("sum(count)").first()[0]
-    if not labelled:
-        raise ValueError("there is no labelled trip to learn from")
+    # Laplace's rule: one count for each label keeps the odds finite if a label never occurs.
+    prior = trips.sparkSession.range(0, 2, 1, 1).selectExpr("double(id) AS label", "1L AS count")
+    examples = materialize(combinations, "examples").unionByName(prior, allowMissingColumns=True)
     # A fixed prior on the weights, whose pull fades as trips are added.
-    shrinkage = 1e-3 + 50 / labelled
+    shrinkage = 1e-3 + 50 / examples.selectExpr("sum(count)").first()[0]
     regression = LogisticRegression(weightCol="count", regParam=shrinkage, tol=1e-4)
     model = regression.fit(_with_vector(examples))
     with Folder(trips.sparkSession, path).publishing() as draft:

@@ -28,13 +28,14 @@ def _appraise(links: DataFrame, members: DataFrame, total: float, resolution: fl
         .agg(F.expr("sum(weight) AS tie"), F.expr("sum(if(src = dst, 0, weight)) AS to_others"))
     )
     chance = f"{resolution / total!r}D * degree"
+    others_volume = "(volume - if(option = label, degree, 0))"
     options = ties.join(volumes, "option").join(members, "node").selectExpr(
         "node",
         "label",
         "degree",
         "option",
         f"(tie - {chance} * volume) / {total!r}D AS share",
-        f"2 * (to_others - {chance} * (volume - if(option = label, degree, 0))) / {total!r}D AS fit",
+        f"2 * (to_others - {chance} * {others_volume}) / {total!r}D AS fit",
     )
     return options.groupBy("node", "label", "degree").agg(
         F.expr("max(share) FILTER (WHERE option = label) AS share"),
@@ -65,7 +66,8 @@ def _move_nodes(
             return best
         # After a sweep that did not pay, fewer nodes move; in the end only the keenest one does.
         percent = _PERCENT_MOVING * (1 - misses / (_SWEEPS_WITHOUT_GAIN - 1))
-        moves = (F.col("node") == keenest) | F.expr(f"pmod(xxhash64(node, {sweep}), 100) < {percent}")
+        drawn = F.expr(f"pmod(xxhash64(node, {sweep}), 100) < {percent}")
+        moves = drawn | (F.col("node") == keenest)
         label = F.when(moves, F.col("best")).otherwise(F.col("label"))
         members = appraised.select("node", "degree", label.alias("label"))
 
@@ -81,7 +83,8 @@ def find_communities(
     """
 
     def summed(links: DataFrame) -> DataFrame:
-        return materialize(links.groupBy("src", "dst").agg(F.sum("weight").alias("weight")), "links")
+        weights = links.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
+        return materialize(weights, "links")
 
     # A weightless loop makes each node's own community one of its options.
     directed = both_directions(edges.select("src", "dst", "weight"))

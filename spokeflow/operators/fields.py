@@ -43,7 +43,9 @@ def _empty_leaves(rows: DataFrame) -> set[FieldPath]:
     return {path for path, count in zip(in_doubt, counts, strict=True) if count == 0}
 
 
-def _kept(schema: StructType, prefix: FieldPath, empty: set[FieldPath]) -> Iterator[tuple[str, str]]:
+def _kept(
+    schema: StructType, prefix: FieldPath, empty: set[FieldPath]
+) -> Iterator[tuple[str, str]]:
     """Name and SQL expression of each field of a struct that still has a leaf."""
     for field in schema:
         path, leaves = (*prefix, field.name), set(leaf_fields(StructType([field]), prefix))
@@ -87,7 +89,8 @@ def distinct_field_values(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
     def entry(path: FieldPath, kind: str) -> str:
         own = kind if kind in slots.values() else "string"
-        values = (f"CAST({quoted(*path) if to == own else 'NULL'} AS {to})" for to in slots.values())
+        cell = quoted(*path)
+        values = (f"CAST({cell if to == own else 'NULL'} AS {to})" for to in slots.values())
         return ", ".join([sql_text(".".join(path)), sql_text(kind), *values])
 
     entries = [

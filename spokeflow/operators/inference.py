@@ -5,10 +5,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokeflow.functions.cells import cell_class_sql
+from spokeflow.functions.cells import CELL_CLASSES, cell_class_sql, is_number_sql
 from spokeflow.functions.names import quoted, sql_text
 
-_CLASSES = ("long", "double", "string", "null")
 _INFERRED_TYPE = """
     CASE WHEN n_long + n_double + n_string = 0 THEN 'null'
          WHEN n_double + n_string = 0 THEN 'bigint'
@@ -27,27 +26,33 @@ def infer_schema(
     answer, so every row is read, in a single scan for all columns.
     """
     columns = [name for name in rows.columns if name not in by] if columns is None else columns
-    classes = ", ".join(cell_class_sql(f"string({quoted(name)})") for name in columns)
     groups = [quoted(name) for name in by]
-    cells = rows.selectExpr(*groups, f"posexplode(array({classes})) AS (place, cell_class)")
+    texts = ", ".join(f"string({quoted(name)})" for name in columns)
+    # Classifying after the explode keeps the generated code small however wide the table is.
+    cells = rows.selectExpr(*groups, f"posexplode(array({texts})) AS (place, cell)").selectExpr(
+        *groups, "place", f"{cell_class_sql('cell')} AS cell_class"
+    )
     if not by:
         # Keeps a row for every column even when there are no cells at all.
         places = rows.sparkSession.range(0, len(columns), 1, 1)
-        cells = cells.union(places.selectExpr("int(id)", "string(NULL)"))
+        cells = cells.union(places.selectExpr("int(id)", "int(NULL)"))
     counts = cells.groupBy(*groups, "place").agg(
-        *(F.expr(f"count_if(cell_class = '{kind}') AS n_{kind}") for kind in _CLASSES)
+        *(
+            F.expr(f"count_if(cell_class = {code}) AS n_{kind}")
+            for code, kind in enumerate(CELL_CLASSES)
+        )
     )
     return counts.selectExpr(
         *groups,
         f"array({', '.join(map(sql_text, columns))})[place] AS column_name",
         "place + 1 AS column_position",
         f"{_INFERRED_TYPE} AS inferred_type",
-        *(f"n_{kind}" for kind in _CLASSES),
+        *(f"n_{kind}" for kind in CELL_CLASSES),
     )
 
 
 def find_choices(rows: DataFrame, columns: Sequence[str] | None = None) -> dict[str, str]:
-    """The text columns that mix numbers and text, each with ``long`` or ``double`` for its numbers."""
+    """The columns that mix numbers and text, each with ``long`` or ``double`` for its numbers."""
     texts = [name for name, kind in rows.dtypes if kind == "string"]
     candidates = texts if columns is None else [name for name in columns if name in texts]
     if not candidates:
@@ -62,10 +67,10 @@ def split_choices(rows: DataFrame, choices: Mapping[str, str]) -> DataFrame:
 
     def as_struct(cell: str, member: str) -> str:
         return f"""
-            CASE WHEN {cell} IS NULL THEN NULL
-                 WHEN {cell_class_sql(cell)} = 'string'
+            CASE WHEN {is_number_sql(cell)}
+                 THEN named_struct('{member}', try_cast({cell} AS {member}), 'string', string(NULL))
+                 WHEN {cell} IS NOT NULL
                  THEN named_struct('{member}', CAST(NULL AS {member}), 'string', {cell})
-                 ELSE named_struct('{member}', try_cast({cell} AS {member}), 'string', string(NULL))
             END"""
 
     return rows.withColumns(

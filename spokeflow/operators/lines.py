@@ -1,4 +1,4 @@
-"""Work on deliveries held as a table of lines (``LINE_SCHEMA``). A file's first line is its header."""
+"""Deliveries held as a table of lines (``LINE_SCHEMA``). A file's first line is its header."""
 
 import string
 from collections.abc import Sequence
@@ -58,7 +58,8 @@ def _layouts(lines: DataFrame, sources: Sequence[str]) -> DataFrame:
         F.lit([loose_name(source) for source in sources]),
         lambda source: F.array_position(loose, source).cast("int") - 1,
     )
-    headers = file_headers(lines).select("file_path", split_cells("header_text").alias("header_cells"))
+    header_cells = split_cells("header_text").alias("header_cells")
+    headers = file_headers(lines).select("file_path", header_cells)
     return headers.withColumn("places", places).where("array_max(places) >= 0")
 
 

@@ -19,12 +19,13 @@ class Ordering:
     """Groups by ``keys``, each ascending by ``order`` with nulls first and without ties.
 
     ``block`` must never decrease along that order: the hour of a time, say, or a number divided by
-    a constant. A group that needs no splitting may have a null block on all of its rows.
+    a constant. With ``split_only``, a test on the keys, all other groups are left in one piece.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
     block: Column
+    split_only: Column | None = None
 
 
 def _scan(
@@ -35,14 +36,16 @@ def _scan(
     last_row: int,
 ) -> DataFrame:
     """Combine ``value`` within the row's block, over earlier blocks and over all blocks."""
+    is_split = F.lit(True) if ordering.split_only is None else ordering.split_only
+    block = F.when(is_split, ordering.block).alias("_block")
     # One struct is the key of both the window and the join, so they share a single shuffle.
-    placed = rows.withColumn("_place", F.struct(*ordering.keys, ordering.block.alias("_block")))
+    placed = rows.withColumn("_place", F.struct(*ordering.keys, block))
     in_block = Window.partitionBy("_place").orderBy(*ordering.order)
     in_group = Window.partitionBy(*(f"_place.{key}" for key in ordering.keys))
     in_group = in_group.orderBy("_place._block")
     first, last = Window.unboundedPreceding, Window.unboundedFollowing
     carried = (
-        placed.where("_place._block IS NOT NULL")
+        placed.where(is_split)
         .groupBy("_place")
         .agg(combine(value).alias("_own"))
         .select(
@@ -62,11 +65,13 @@ def with_running_total(
     name: str,
     total_name: str | None = None,
 ) -> DataFrame:
-    """Add the sum of ``value`` up to and including each row.
+    """Add the sum of ``value`` up to and including each row. Nulls add nothing.
 
-    ``total_name`` also adds the sum over the whole group, for orderings without null blocks.
+    ``total_name`` also adds the sum over the whole group, for orderings that split every group.
     """
-    added = {name: F.expr("_within + coalesce(_earlier, 0)")}
+    if total_name and ordering.split_only is not None:
+        raise ValueError("group totals need an ordering without split_only")
+    added = {name: F.expr("coalesce(_within, 0) + coalesce(_earlier, 0)")}
     if total_name:
         added[total_name] = F.col("_overall")
     scanned = _scan(rows, ordering, value, F.sum, Window.currentRow)

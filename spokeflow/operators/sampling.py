@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokeflow.operators.skew import lookup_join
-from spokeflow.operators.versions import count_copies
+from spokeflow.operators.versions import FINGERPRINT, count_copies, with_fingerprint
 from spokeflow.sources.scratch import materialize
 
 _COPIES_PER_CHUNK = 10_000
@@ -15,12 +15,12 @@ _BUCKETS = 2_048
 
 def _numbered_copies(counted: DataFrame) -> DataFrame:
     """Undo :func:`count_copies`, telling copies apart by ``copy_no``. Large groups are spread."""
-    size = _COPIES_PER_CHUNK
+    size, tasks = _COPIES_PER_CHUNK, counted.sparkSession.sparkContext.defaultParallelism
     few = counted.where(f"copies <= {size}").withColumn("chunk", F.lit(1).cast("bigint"))
     many = counted.where(f"copies > {size}").withColumn(
         "chunk", F.expr(f"explode(sequence(1, copies, {size}))")
     )
-    chunks = few.union(many.repartition(counted.sparkSession.sparkContext.defaultParallelism, "chunk"))
+    chunks = few.union(many.repartition(tasks, "chunk"))
     copy_no = F.expr(f"explode(sequence(chunk, least(copies, chunk + {size - 1})))")
     return chunks.withColumn("copy_no", copy_no).drop("copies", "chunk")
 
@@ -28,14 +28,12 @@ def _numbered_copies(counted: DataFrame) -> DataFrame:
 def _cutoffs(tickets: DataFrame, strata: Sequence[str], one_in: int) -> DataFrame:
     """Per stratum: the bucket in which its quota fills, and how many rows to take from it."""
     stratum = Window.partitionBy(*strata)
-    sizes = tickets.groupBy(*strata, "bucket").count().withColumns(
-        {
-            "size": F.sum("count").over(stratum),
-            "through": F.sum("count").over(stratum.orderBy("bucket")),
-        }
-    )
     return (
-        sizes.withColumn("quota", F.expr(f"(size + {one_in - 1}) DIV {one_in}"))
+        tickets.groupBy(*strata, "bucket")
+        .count()
+        .withColumn("size", F.sum("count").over(stratum))
+        .withColumn("through", F.sum("count").over(stratum.orderBy("bucket")))
+        .withColumn("quota", F.expr(f"(size + {one_in - 1}) DIV {one_in}"))
         .where("through >= quota AND through - count < quota")
         .selectExpr(
             *strata,
@@ -46,27 +44,18 @@ def _cutoffs(tickets: DataFrame, strata: Sequence[str], one_in: int) -> DataFram
     )
 
 
-def stratified_sample(
-    rows: DataFrame, strata: Sequence[str], one_in: int = 100, seed: int = 0
-) -> DataFrame:
-    """Draw exactly ``ceil(n / one_in)`` of each stratum's ``n`` rows, adding ``sample_weight``.
+def _draw(counted: DataFrame, strata: Sequence[str], one_in: int, seed: int) -> DataFrame:
+    """How many copies of each fingerprint are ``drawn``, and their ``sample_weight``.
 
-    Every row, and every copy of a repeated row, gets a ticket hashed from its content, so the draw
-    does not depend on how the input is ordered or partitioned. The lowest tickets win. Instead of
-    sorting a stratum, a histogram finds the bucket where the quota fills; only rows up to that
-    bucket go further, and they are ranked bucket by bucket.
+    Every copy gets a hashed ticket, and a stratum's lowest tickets win. Instead of sorting the
+    stratum, a histogram finds the bucket in which its quota fills, and only that bucket is cut.
     """
-    if one_in < 1:
-        raise ValueError(f"one_in must be at least 1, not {one_in}")
-    counted = materialize(count_copies(rows), "copies")
-    # xxhash64 skips nulls, so the pattern of nulls is hashed as well.
-    ticket = F.xxhash64(F.lit(seed), *rows.columns, *map(F.isnull, rows.columns), "copy_no")
     # The buckets span twice the sampled share. All higher tickets share one last bucket, which
     # only a small stratum ever reaches.
     scaled = (F.col("ticket") / 2.0**64 + 0.5) * (max(one_in / 2, 1) * _BUCKETS)
     tickets = (
         _numbered_copies(counted)
-        .withColumn("ticket", ticket)
+        .withColumn("ticket", F.xxhash64(F.lit(seed), *FINGERPRINT, "copy_no"))
         .withColumn("bucket", F.least(F.floor(scaled), F.lit(_BUCKETS)))
     )
     cutoffs = materialize(_cutoffs(tickets, strata, one_in), "cutoffs")
@@ -76,5 +65,23 @@ def stratified_sample(
         .where("bucket <= last_bucket")
         .withColumn("place", place)
         .where("bucket < last_bucket OR place <= from_last_bucket")
-        .select(*rows.columns, "sample_weight")
+        .groupBy(*FINGERPRINT, "sample_weight")
+        .agg(F.expr("count(1) AS drawn"))
     )
+
+
+def stratified_sample(
+    rows: DataFrame, strata: Sequence[str], one_in: int = 100, seed: int = 0
+) -> DataFrame:
+    """Draw exactly ``ceil(n / one_in)`` of each stratum's ``n`` rows, adding ``sample_weight``.
+
+    The draw is made among fingerprints of the rows' content. It therefore does not depend on how
+    the input is ordered or partitioned, and needs no shuffle of whole rows.
+    """
+    if one_in < 1:
+        raise ValueError(f"one_in must be at least 1, not {one_in}")
+    marked = with_fingerprint(rows, rows.columns)
+    counted = materialize(count_copies(marked.select(*strata, *FINGERPRINT)), "fingerprints")
+    winners = materialize(_draw(counted, strata, one_in, seed), "winners")
+    chosen = lookup_join(marked, winners, FINGERPRINT).groupBy(*rows.columns, "sample_weight")
+    return _numbered_copies(chosen.agg(F.max("drawn").alias("copies"))).drop("copy_no")

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
@@ -10,11 +10,11 @@ from spokeflow.functions.names import quoted
 
 BROADCAST_SETTING = "spark.spokeflow.maxBroadcastBytes"
 HOT_KEY_SETTING = "spark.spokeflow.hotKeyRows"
-DEFAULT_BROADCAST_BYTES = 128 * 1024**2
+DEFAULT_BROADCAST_BYTES = 64 * 1024**2
 DEFAULT_HOT_KEY_ROWS = 5_000
 
 MAX_HOT_KEYS = 2_000
-SALTS = 1_024
+MAX_SALTS = 8_192
 _ROW_OVERHEAD_BYTES = 32
 
 
@@ -29,29 +29,34 @@ def _payload_bytes(field: StructField) -> str:
     return "8"
 
 
+def _broadcast_limit(spark: SparkSession) -> int:
+    """The library's own setting, or else a default unless the session has broadcasts turned off."""
+    turned_off = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    default = -1 if turned_off else DEFAULT_BROADCAST_BYTES
+    return int(spark.conf.get(BROADCAST_SETTING, str(default)))
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure a table's uncompressed size and compare it with the broadcast limit."""
-    limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    limit = _broadcast_limit(rows.sparkSession)
     row_bytes = " + ".join([f"{_ROW_OVERHEAD_BYTES}L", *map(_payload_bytes, rows.schema)])
-    return rows.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= limit
+    return limit >= 0 and rows.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= limit
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Hashes of the keys that deserve to be spread over several tasks, for :func:`mark_hot`.
+def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """Count the keys, and return a test for those that should be spread over several tasks.
 
-    There are at most ``MAX_HOT_KEYS`` of eight bytes each, so they are always safe to broadcast.
-    Any key left out is either small or holds less than ``1 / MAX_HOT_KEYS`` of the rows.
+    The test holds the hashes of at most ``MAX_HOT_KEYS`` keys. Any other key is either small or
+    has less than ``1 / MAX_HOT_KEYS`` of the rows, and is simply processed unsplit. Without any
+    hot key the test is the constant false, and Spark drops whatever part of a plan depends on it.
     """
     floor = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    sizes = rows.groupBy(F.xxhash64(*keys).alias("_hot_hash")).count()
-    largest = sizes.where(F.col("count") > floor).orderBy(F.desc("count"), "_hot_hash")
-    return largest.limit(MAX_HOT_KEYS).select("_hot_hash")
-
-
-def mark_hot(rows: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
-    """Add ``is_hot``, without moving any row."""
-    marked = rows.join(F.broadcast(hot), F.xxhash64(*keys) == F.col("_hot_hash"), "left")
-    return marked.withColumn("is_hot", F.isnotnull("_hot_hash")).drop("_hot_hash")
+    key_hash = f"xxhash64({', '.join(map(quoted, keys))})"
+    sizes = rows.groupBy(F.expr(f"{key_hash} AS key_hash")).count().where(F.col("count") > floor)
+    largest = sizes.orderBy(F.desc("count"), "key_hash").take(MAX_HOT_KEYS)
+    if not largest:
+        return F.lit(False)
+    return F.expr(f"{key_hash} IN ({', '.join(f'{key.key_hash}L' for key in largest)})")
 
 
 def null_safe_join(
@@ -79,15 +84,9 @@ def lookup_join(
         raise ValueError(f"a lookup cannot be joined with how={how!r}")
     if fits_broadcast(lookup):
         return null_safe_join(facts, F.broadcast(lookup), keys, how)
-    hot = hot_keys(facts, keys)
+    tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = F.when(find_hot_keys(facts, keys), min(4 * tasks, MAX_SALTS)).otherwise(1)
     # Salting by input partition, not by content, also spreads rows that are exact copies.
-    salted_facts = mark_hot(facts, keys, hot).withColumn(
-        "_salt", F.expr(f"if(is_hot, spark_partition_id() % {SALTS}, 0)")
-    )
-    salted_lookup = mark_hot(lookup, keys, hot).withColumn(
-        "_salt", F.expr(f"explode(sequence(0, if(is_hot, {SALTS - 1}, 0)))")
-    )
-    joined = null_safe_join(
-        salted_facts.drop("is_hot"), salted_lookup.drop("is_hot"), [*keys, "_salt"], how
-    )
-    return joined.drop("_salt")
+    salted_facts = facts.withColumn("_salt", F.spark_partition_id() % salts)
+    salted_lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return null_safe_join(salted_facts, salted_lookup, [*keys, "_salt"], how).drop("_salt")

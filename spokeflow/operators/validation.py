@@ -28,4 +28,5 @@ def with_broken_rules(trips: DataFrame) -> DataFrame:
         "_located": is_usable_point(*START_POINT) & is_usable_point(*END_POINT),
     }
     names = F.concat_ws(",", *(F.when(F.expr(broken), name) for name, broken in RULES.items()))
-    return trips.withColumns(helpers).withColumn("reasons", F.nullif(names, F.lit(""))).drop(*helpers)
+    reasons = F.nullif(names, F.lit(""))
+    return trips.withColumns(helpers).withColumn("reasons", reasons).drop(*helpers)

@@ -5,18 +5,29 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spokeflow.functions.names import quoted
 from spokeflow.schemas import TRIP_KEY
 
 # Of two arrivals for the same trip, the greater in this order is the newer.
 VERSION_ORDER = ("received_at", "arrival_id")
 HAS_TRIP_KEY = " AND ".join(f"{name} IS NOT NULL" for name in TRIP_KEY)
+FINGERPRINT = ("long_hash", "short_hash")
 
 
 def count_copies(rows: DataFrame) -> DataFrame:
-    """Each different row once, with its number of ``copies``. Null equals null and NaN equals NaN."""
+    """Each different row once, with its number of ``copies``. Nulls are equal, and so are NaNs."""
     return rows.groupBy(*rows.columns).agg(F.expr("count(1) AS copies"))
 
 
+def with_fingerprint(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add the ``FINGERPRINT`` columns: 96 bits that can be shuffled in place of the content."""
+    names = [quoted(name) for name in columns]
+    # Spark's hashes skip nulls, so the pattern of nulls is hashed as well.
+    content = ", ".join([*names, *(f"isnull({name})" for name in names)])
+    hashes = (F.expr(f"{function}({content})") for function in ("xxhash64", "hash"))
+    return rows.withColumns(dict(zip(FINGERPRINT, hashes, strict=True)))
+
+
 def latest_per_key(
     rows: DataFrame, keys: Sequence[str] = TRIP_KEY, order: Sequence[str] = VERSION_ORDER
 ) -> DataFrame:

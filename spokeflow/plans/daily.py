@@ -1,5 +1,6 @@
 """The daily job: landed CSV files to a catalog table, curated Parquet and a statistics snapshot."""
 
+import logging
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,11 +9,13 @@ from spokeflow.operators.curation import curate_trips
 from spokeflow.operators.skew import lookup_join
 from spokeflow.plans.aggregate import aggregate_trips
 from spokeflow.plans.runs import Run
-from spokeflow.schemas import DELIVERY_PREFIX
+from spokeflow.schemas import DELIVERY_PREFIX, STATISTICS_SCHEMA
 from spokeflow.sources.folders import Folder
 from spokeflow.sources.landing import LandingTable, list_files, modified_since_first_of
 from spokeflow.sources.parquet import batch_folder, scan_parquet
-from spokeflow.sources.snapshots import NAME_FORMAT, snapshot_path
+from spokeflow.sources.snapshots import NAME_FORMAT, read_snapshot, snapshot_path
+
+log = logging.getLogger(__name__)
 
 DEFAULT_DATABASE = "bike_share"
 DEFAULT_TABLE = "raw_trips"
@@ -81,3 +84,23 @@ def run_daily(
     with run.stage(spark, "curate"):
         _curate_new_files(landing, curated)
     return aggregate_trips(spark, curated.path, output_base, run, run_time)
+
+
+def run_pipeline(
+    spark: SparkSession,
+    raw_folder: str,
+    curated_folder: str,
+    output_base: str,
+    run_time: datetime | None = None,
+    database: str = DEFAULT_DATABASE,
+) -> DataFrame:
+    """Do the work of :func:`run_daily`, and return the statistics that it published.
+
+    While no file has landed, nothing is published and there are no rows.
+    """
+    folders = raw_folder, curated_folder, output_base
+    try:
+        return read_snapshot(spark, run_daily(spark, *folders, run_time, database=database))
+    except NothingLanded as waiting:
+        log.warning("Nothing was published: %s", waiting)
+        return scan_parquet(spark, [], STATISTICS_SCHEMA)

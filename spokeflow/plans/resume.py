@@ -44,7 +44,8 @@ class ResumableRun:
         curated = self._once("curate", self._curate)
         if stop_after == "curate":
             return curated
-        return self._once("snapshot", lambda: self._snapshot(curated, datetime.fromisoformat(started)))
+        first_attempt = datetime.fromisoformat(started)
+        return self._once("snapshot", lambda: self._snapshot(curated, first_attempt))
 
     def finished_stages(self) -> list[str]:
         return [stage for stage in STAGES if self._records().has(f"{stage}.json")]

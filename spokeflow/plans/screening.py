@@ -48,7 +48,7 @@ def validate_trips(trips: DataFrame, path: str) -> Screened:
 def quarantine_lines(
     lines: DataFrame, path: str, header: Sequence[str] = DELIVERY_HEADER
 ) -> Screened:
-    """Write each line after a header either as a row of text cells, or whole with its ``reason``."""
+    """Write each line after a header as a row of text cells, or else whole with its ``reason``."""
     judged = judge_lines(lines, header).selectExpr(
         "file_path",
         "line_no",

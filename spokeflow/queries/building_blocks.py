@@ -8,10 +8,14 @@ from pyspark.sql import functions as F
 
 from spokeflow.functions import geo, times
 from spokeflow.operators import fields, inference, mapping, statistics
+from spokeflow.plans import daily
 from spokeflow.queries import sql_terms as sql
 from spokeflow.queries.tables import (
+    YEAR_END,
     arrivals,
     cataloged,
+    empty_deliveries,
+    landing_waves,
     raw_trips,
     restored_deliveries,
     table_path,
@@ -21,6 +25,7 @@ from spokeflow.queries.tables import (
 from spokeflow.reports.raw import delivered_columns
 from spokeflow.schemas import ARRIVAL_SCHEMA, END_POINT, START_POINT, TRIP_MAPPING, TRIP_SCHEMA
 from spokeflow.sources import catalog, landing, parquet, snapshots
+from spokeflow.sources.replay import restore_files
 from spokeflow.sources.scratch import scratch_folder
 
 
@@ -44,12 +49,15 @@ def infer_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return inference.infer_schema(rows, delivered_columns(rows)).drop("column_position")
 
 
+_RAW_COLUMNS = """(
+    SELECT column_name FROM (DESCRIBE SELECT * EXCLUDE (source_file, landed_at) FROM raw_trips))"""
 INFER_SCHEMA_SQL = f"""
-    SELECT column_name, {sql.INFERRED_TYPE}, {sql.CLASS_COUNTS} FROM {sql.RAW_CELLS} GROUP BY 1"""
+    SELECT column_name, {sql.INFERRED_TYPE}, {sql.CLASS_COUNTS}
+    FROM {_RAW_COLUMNS} LEFT JOIN {sql.RAW_CELLS} USING (column_name) GROUP BY 1"""
 
 
 def register_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The arrivals as SQL clients see them once their files are registered under a declared schema."""
+    """The arrivals as SQL clients see them once their files are registered as a table."""
     with catalog.scratch_database(spark) as database:
         path = table_path(data_dir, "trip_arrivals")
         catalog.register_table(spark, f"{database}.arrivals", path, ARRIVAL_SCHEMA, "parquet")
@@ -67,7 +75,8 @@ def scan_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SCAN_CATALOG_SQL = """
-    SELECT source_file, max(landed_at) AS landed_at, count(*) AS row_count FROM raw_trips GROUP BY 1"""
+    SELECT source_file, max(landed_at) AS landed_at, count(*) AS row_count
+    FROM raw_trips GROUP BY 1"""
 
 
 def write_curated(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +91,7 @@ WRITE_CURATED_SQL = f"SELECT * FROM {sql.BOTH_TABLES}"
 
 
 def scan_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archive and the arrivals, whose files differ in columns, read in place as one trip table."""
+    """The archive and the arrivals, whose files differ in columns, read in place as one table."""
     paths = [table_path(data_dir, name) for name in ("trips", "trip_arrivals")]
     return parquet.scan_parquet(spark, paths, TRIP_SCHEMA)
 
@@ -114,7 +123,9 @@ def load_table(spark: SparkSession, data_dir: str) -> DataFrame:
 LOAD_TABLE_SQL = sql.statistics_of("trip_arrivals")
 
 _YEARS_PER_STATION = """
-    SELECT start_station_name, min(measurement_year) AS first_year, max(measurement_year) AS last_year,
+    SELECT start_station_name,
+           min(measurement_year) AS first_year,
+           max(measurement_year) AS last_year,
            max(max_trip_duration) AS longest_duration
     FROM arrivals_snapshot GROUP BY start_station_name"""
 
@@ -138,7 +149,7 @@ APPLY_MAPPING_SQL = f"SELECT * FROM {sql.CURATED_RAW}"
 
 
 def resolve_choice(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fields of the raw table once its mixed columns are split, with their numbers of values."""
+    """The fields of the raw table once its mixed columns are split, and their numbers of values."""
     rows = raw_trips(spark, data_dir)
     return fields.count_field_values(inference.resolve_choice(rows.select(delivered_columns(rows))))
 
@@ -146,7 +157,8 @@ def resolve_choice(spark: SparkSession, data_dir: str) -> DataFrame:
 RESOLVE_CHOICE_SQL = f"""
     SELECT if(mixed, column_name || '.' || member, column_name) AS field_path,
            count(cell) AS value_count, (SELECT count(*) FROM raw_trips) AS row_count
-    FROM {sql.RESOLVED_CELLS} WHERE NOT (mixed AND cell IS NULL) GROUP BY 1"""
+    FROM {_RAW_COLUMNS} LEFT JOIN {sql.RESOLVED_CELLS} USING (column_name)
+    WHERE cell IS NOT NULL OR mixed IS NOT true GROUP BY 1"""
 
 
 def derive_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,7 +184,8 @@ def duration_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DURATION_STATS_SQL = f"""
-    SELECT start_station_name, measurement_year, {sql.DURATION_FIGURES} FROM {sql.TRIPS} GROUP BY 1, 2"""
+    SELECT start_station_name, measurement_year, {sql.DURATION_FIGURES}
+    FROM {sql.TRIPS} GROUP BY 1, 2"""
 
 
 def distance_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -181,7 +194,8 @@ def distance_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DISTANCE_STATS_SQL = f"""
-    SELECT start_station_name, measurement_year, {sql.DISTANCE_FIGURES} FROM {sql.TRIPS} GROUP BY 1, 2"""
+    SELECT start_station_name, measurement_year, {sql.DISTANCE_FIGURES}
+    FROM {sql.TRIPS} GROUP BY 1, 2"""
 
 
 def preview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -221,4 +235,19 @@ def measurement_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return trips(spark, data_dir).groupBy(year).agg(statistics.trip_count())
 
 
-MEASUREMENT_YEAR_SQL = f"SELECT measurement_year, count(*) AS trip_count FROM {sql.TRIPS} GROUP BY 1"
+MEASUREMENT_YEAR_SQL = f"""
+    SELECT measurement_year, count(*) AS trip_count FROM {sql.TRIPS} GROUP BY 1"""
+
+
+def run_pipeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The statistics of a second daily run, which curates only what landed since the first."""
+    root, work = empty_deliveries(spark).parent, scratch_folder(spark, "daily")
+    folders = root.path, f"{work}/curated", f"{work}/snapshots"
+    with catalog.scratch_database(spark) as database:
+        for lines, run_time in zip(landing_waves(spark, data_dir), (YEAR_END, None), strict=True):
+            restore_files(lines, root.path)
+            published = daily.run_pipeline(spark, *folders, run_time, database)
+    return published
+
+
+RUN_PIPELINE_SQL = sql.statistics_of(sql.CURATED_LANDED)

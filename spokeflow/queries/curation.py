@@ -44,7 +44,7 @@ def _run_curate_job(spark: SparkSession, data_dir: str, on_conflict: str) -> str
 
 
 def curate_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The curated folder that the curate job makes of the raw table: 15 typed columns, every row."""
+    """The folder that the curate job makes of the raw table: 15 typed columns, every row."""
     return read_curated(spark, _run_curate_job(spark, data_dir, "null"))
 
 
@@ -73,7 +73,7 @@ CURATE_TRIPS_KEEP_CONFLICTS_SQL = f"""
 
 
 def apply_custom_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw rows under another team's names and types, including a column that nobody delivers."""
+    """The raw rows under another team's names and types, with a column that nobody delivers."""
     return apply_mapping(raw_trips(spark, data_dir), RIDE_MAPPING)
 
 
@@ -102,7 +102,7 @@ RESOLVE_MIXED_COLUMNS_SQL = f"""
 
 
 def drop_null_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fields, nested ones too, that hold values before and after rider details were withdrawn."""
+    """The fields, nested ones too, that hold values before and after rider details ceased."""
     groups = {"rider": ["usertype", "birthyear", "gender"], "promo": ["promocode"]}
     nested = raw_trips(spark, data_dir)
     for name, members in groups.items():
@@ -113,7 +113,8 @@ def drop_null_fields(spark: SparkSession, data_dir: str) -> DataFrame:
         reduced = materialize(fields.drop_null_fields(rows), name)
         return fields.count_field_values(reduced).select(F.lit(name).alias("batch"), "*")
 
-    return reduce(DataFrame.union, map(remaining, ("early", "late"), batches)).where("row_count > 0")
+    reports = map(remaining, ("early", "late"), batches)
+    return reduce(DataFrame.union, reports).where("row_count > 0")
 
 
 DROP_NULL_FIELDS_SQL = """
@@ -130,7 +131,7 @@ DROP_NULL_FIELDS_SQL = """
 
 
 def append_curated_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rider figures over a curated folder whose three batches do not all hold the rider's columns."""
+    """Rider figures over a curated folder whose batches do not all hold the rider's columns."""
     folder, cuts = scratch_folder(spark, "curated").path, [datetime(2021, 1, 1), RIDER_DETAILS_END]
     for batch in split_by_time(raw_trips(spark, data_dir), "landed_at", cuts):
         write_curated(curation.curate_trips(batch), folder)
@@ -147,7 +148,8 @@ def append_curated_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 APPEND_CURATED_BATCHES_SQL = f"""
-    SELECT measurement_year, usertype, count(*) AS trip_count, count(birth_year) AS birth_year_count,
+    SELECT measurement_year, usertype, count(*) AS trip_count,
+           count(birth_year) AS birth_year_count,
            count(gender) AS gender_count, avg(birth_year) AS avg_birth_year
     FROM {sql.featured(sql.CURATED_RAW)} GROUP BY 1, 2"""
 

@@ -17,7 +17,8 @@ DURATION_DISTANCE_HISTOGRAM_SQL = f"""
            CASE WHEN tripduration >= 7200 THEN 120
                 WHEN tripduration >= 0 THEN tripduration // 300 * 5 END::INTEGER AS minutes_from,
            if(trip_distance >= 10, 10, floor(trip_distance))::INTEGER AS km_from,
-           count(*) AS trip_count, count(*) / sum(count(*)) OVER (PARTITION BY usertype) AS trip_share
+           count(*) AS trip_count,
+           count(*) / sum(count(*)) OVER (PARTITION BY usertype) AS trip_share
     FROM {sql.TRIPS} GROUP BY 1, 2, 3"""
 
 
@@ -27,7 +28,8 @@ def demand_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DEMAND_GRID_SQL = f"""
-    SELECT measurement_year, floor(lat * 100)::INTEGER AS cell_y, floor(lon * 100)::INTEGER AS cell_x,
+    SELECT measurement_year,
+           floor(lat * 100)::INTEGER AS cell_y, floor(lon * 100)::INTEGER AS cell_x,
            count(*) FILTER (departs) AS departures, count(*) FILTER (NOT departs) AS arrivals
     FROM (SELECT measurement_year, start_station_latitude AS lat, start_station_longitude AS lon,
                  true AS departs
@@ -58,6 +60,18 @@ DAILY_RIDERSHIP_TREND_SQL = f"""
     FROM calendar LEFT JOIN ridden USING (trip_date)"""
 
 
+def low_volume_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days with under a quarter of the usual trips for their weekday and season."""
+    return demand.low_volume_days(trips(spark, data_dir))
+
+
+LOW_VOLUME_DAYS_SQL = f"""
+    SELECT trip_date, trip_count,
+           median(trip_count) OVER (PARTITION BY isodow(trip_date) ORDER BY trip_date
+               ROWS BETWEEN 3 PRECEDING AND 3 FOLLOWING EXCLUDE CURRENT ROW) AS usual_count
+    FROM ({DAILY_RIDERSHIP_TREND_SQL}) QUALIFY trip_count < usual_count / 4"""
+
+
 def station_hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """When in the week each station is used, and its peak hour."""
     return demand.hourly_profile(trips(spark, data_dir))
@@ -87,6 +101,7 @@ STATION_NET_FLOW_SQL = f"""
            count(*) FILTER (change > 0) AS arrivals, sum(change)::BIGINT AS net_flow,
            greatest(0, -min(balance))::BIGINT AS bikes_needed,
            greatest(0, max(balance))::BIGINT AS docks_needed
-    FROM (SELECT *, sum(change) OVER (PARTITION BY station_id, moment::DATE ORDER BY moment) AS balance
+    FROM (SELECT *,
+                 sum(change) OVER (PARTITION BY station_id, moment::DATE ORDER BY moment) AS balance
           FROM dockings WHERE station_id IS NOT NULL AND moment IS NOT NULL)
     GROUP BY 1, 2"""

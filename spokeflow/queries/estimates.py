@@ -59,7 +59,7 @@ def classify_user_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predict_destinations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five likeliest end stations of each arriving trip, by a model learned from the archive."""
+    """The five likeliest end stations of each arriving trip, learned from the archive."""
     path = _model_folder(spark)
     destinations.train_destination_model(trips(spark, data_dir), path)
     predicted = destinations.predict_destinations(arrivals(spark, data_dir), path)

@@ -50,7 +50,8 @@ def bike_mileage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 BIKE_MILEAGE_SQL = f"""
     SELECT *, sum(distance_km) OVER (PARTITION BY bikeid ORDER BY month_start) AS lifetime_km
-    FROM (SELECT bikeid, date_trunc('month', trip_date)::DATE AS month_start, count(*) AS trip_count,
+    FROM (SELECT bikeid, date_trunc('month', trip_date)::DATE AS month_start,
+                 count(*) AS trip_count,
                  coalesce(sum(tripduration) FILTER (tripduration BETWEEN 1 AND 86400), 0) / 3600
                      AS ride_hours,
                  coalesce(sum(trip_distance) FILTER (trip_distance <= 100), 0) AS distance_km
@@ -58,13 +59,31 @@ BIKE_MILEAGE_SQL = f"""
           GROUP BY 1, 2)"""
 
 
+def bike_false_starts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often riders put each bike straight back, against the fleet, to find broken ones."""
+    return fleet.false_starts(trips(spark, data_dir))
+
+
+BIKE_FALSE_STARTS_SQL = """
+    WITH bikes AS (
+        SELECT bikeid, count(DISTINCT [starttime]) AS ride_count,
+               count(DISTINCT [starttime]) FILTER (
+                   start_station_id = end_station_id AND tripduration BETWEEN 1 AND 120
+               ) AS false_starts
+        FROM trips WHERE bikeid IS NOT NULL GROUP BY 1)
+    SELECT * EXCLUDE (rate), ride_count * rate AS expected,
+           (false_starts - expected) / nullif(sqrt(expected * (1 - rate)), 0) AS excess_score
+    FROM (SELECT *, sum(false_starts) OVER () / sum(ride_count) OVER () AS rate FROM bikes)"""
+
+
 def bike_relocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where crews moved bikes, inferred from rides that start elsewhere than the last one ended."""
     return fleet.relocations(trips(spark, data_dir))
 
 
 BIKE_RELOCATIONS_SQL = f"""
-    SELECT from_station_id, to_station_id, count(*) AS move_count, count(DISTINCT bikeid) AS bike_count
+    SELECT from_station_id, to_station_id, count(*) AS move_count,
+           count(DISTINCT bikeid) AS bike_count
     FROM (SELECT bikeid, start_station_id AS to_station_id,
                  lag(end_station_id) OVER (PARTITION BY bikeid ORDER BY started_at,
                      start_station_id NULLS FIRST, end_station_id NULLS FIRST) AS from_station_id
@@ -74,7 +93,7 @@ BIKE_RELOCATIONS_SQL = f"""
 
 
 def chained_rides(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Journeys in which a bike was docked and taken again at once, which single trips understate."""
+    """Journeys in which a bike was docked and taken again at once, which single trips hide."""
     return fleet.chained_rides(trips(spark, data_dir))
 
 
@@ -94,7 +113,8 @@ CHAINED_RIDES_SQL = f"""
     chained AS (
         SELECT *, sum(if(continues, 0, 1)) OVER (PARTITION BY bikeid ORDER BY place) AS chain_no
         FROM followed)
-    SELECT bikeid, (row_number() OVER (PARTITION BY bikeid ORDER BY chain_no))::INTEGER AS journey_no,
+    SELECT bikeid,
+           (row_number() OVER (PARTITION BY bikeid ORDER BY chain_no))::INTEGER AS journey_no,
            arg_min(started_at, place) AS started_at, arg_max(stopped_at, place) AS stopped_at,
            arg_min(start_station_id, place) AS start_station_id,
            arg_max(end_station_id, place) AS end_station_id, count(*) AS leg_count

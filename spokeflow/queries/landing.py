@@ -1,22 +1,19 @@
 """Jobs over landed files. Those that read real files first restore them from the line archive."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokeflow.operators.lines import harmonize_layouts
-from spokeflow.operators.skew import lookup_join
 from spokeflow.plans.crawl import crawl
-from spokeflow.plans.daily import run_daily
+from spokeflow.plans.daily import run_pipeline
 from spokeflow.plans.screening import quarantine_lines
 from spokeflow.queries import sql_terms as sql
 from spokeflow.queries.tables import (
     delivery_lines,
     empty_deliveries,
     landing_lines,
+    landing_waves,
     restored_deliveries,
-    split_by_time,
     with_archived_path,
 )
 from spokeflow.reports import deliveries
@@ -26,26 +23,15 @@ from spokeflow.sources.landing import LandingTable, scan_raw
 from spokeflow.sources.parquet import read_curated, scan_parquet, write_curated
 from spokeflow.sources.replay import restore_files
 from spokeflow.sources.scratch import materialize, scratch_folder
-from spokeflow.sources.snapshots import read_snapshot
 from spokeflow.streaming import ingest
 
-# Queries that show files landing over time stop once at this moment, and then take the rest.
-YEAR_END = datetime(2022, 1, 1)
-
-
-def _waves(lines: DataFrame) -> list[DataFrame]:
-    """The lines of the files that had wholly landed by the year's end, and those of the others."""
-    landed = lines.groupBy("file_path").agg(F.max("landed_at").alias("landed_at"))
-    waves = split_by_time(materialize(landed, "files"), "landed_at", [YEAR_END])
-    return [lookup_join(lines, files, ["file_path"], "left_semi") for files in waves]
-
 
 def daily_trip_statistics_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The snapshot that the daily job publishes from the landed CSV files."""
     root, work = restored_deliveries(spark, data_dir).parent, scratch_folder(spark, "daily")
+    folders = root.path, f"{work}/curated", f"{work}/snapshots"
     with scratch_database(spark) as database:
-        path = run_daily(spark, root.path, f"{work}/curated", f"{work}/snapshots", database=database)
-    return read_snapshot(spark, path)
+        return run_pipeline(spark, *folders, database=database)
 
 
 DAILY_TRIP_STATISTICS_RUN_SQL = sql.statistics_of(sql.CURATED_LANDED)
@@ -82,7 +68,7 @@ CRAWL_LANDING_FILES_SQL = f"""
 def refresh_catalog_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and bikes per file, as the catalog table shows them before and after more files land."""
     data, views = empty_deliveries(spark), []
-    waves = _waves(landing_lines(spark, data_dir))
+    waves = landing_waves(spark, data_dir)
     with scratch_database(spark) as database:
         ledger = scratch_folder(spark, "ledger").path
         table = LandingTable(spark, database, "landed_trips", data.path, ledger)
@@ -109,9 +95,9 @@ REFRESH_CATALOG_TABLE_SQL = f"""
 
 
 def ingest_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The curated folder after the ingest stream has run, stopped, and caught up with later files."""
+    """The curated folder after the ingest stream has stopped and caught up with later files."""
     data, work = empty_deliveries(spark), scratch_folder(spark, "ingest")
-    for lines in _waves(landing_lines(spark, data_dir)):
+    for lines in landing_waves(spark, data_dir):
         restore_files(lines, data.parent.path)
         ingest.ingest_new_files(spark, data.path, f"{work}/curated", f"{work}/checkpoint")
     return read_curated(spark, f"{work}/curated")
@@ -146,7 +132,8 @@ def harmonize_file_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _BY_HEADER_NAME = ", ".join(
-    sql.typed(f"nullif(cells[list_position(names, '{name.replace('_', '')}')], '')", kind) + f" AS {name}"
+    sql.typed(f"nullif(cells[list_position(names, '{name.replace('_', '')}')], '')", kind)
+    + f" AS {name}"
     for name, kind in TRIP_TYPES.items()
 )
 HARMONIZE_FILE_LAYOUTS_SQL = f"""

@@ -2,11 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spokeflow.operators import repair
+from spokeflow.operators.statistics import station_year_stats
 from spokeflow.plans import screening
 from spokeflow.queries import sql_terms as sql
-from spokeflow.queries.tables import arrivals, trips
+from spokeflow.queries.tables import arrivals, raw_trips, trips
 from spokeflow.reports import deliveries, quality
-from spokeflow.schemas import TRIP_TYPES
+from spokeflow.schemas import TRIP_COLUMNS, TRIP_TYPES
 from spokeflow.sources.scratch import scratch_folder
 
 
@@ -36,12 +38,13 @@ def normalize_trip_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _any_layout(text: str) -> str:
+    iso = r"....-.{14}(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})?"
+    slash = "([0-9]{1,2}/){2}[0-9]{4} [0-9]{1,2}(:[0-9]{2}){1,2}"
     return rf"""CASE
-        WHEN regexp_full_match({text}, '....-.{{14}}(\.[0-9]{{1,6}})?(Z|[+-][0-9]{{2}}:[0-9]{{2}})?')
+        WHEN regexp_full_match({text}, '{iso}')
         THEN {sql.time_of(text)}
              + to_microseconds(rpad(regexp_extract({text}, '\.([0-9]+)', 1), 6, '0')::BIGINT)
-        WHEN regexp_full_match({text}, '([0-9]{{1,2}}/){{2}}[0-9]{{4}} [0-9]{{1,2}}(:[0-9]{{2}}){{1,2}}')
-         AND NOT contains({text}, '/0000')
+        WHEN regexp_full_match({text}, '{slash}') AND NOT contains({text}, '/0000')
         THEN try_strptime({text}, ['%m/%d/%Y %H:%M:%S', '%m/%d/%Y %H:%M']) END"""
 
 
@@ -50,7 +53,64 @@ NORMALIZE_TRIP_TIMES_SQL = f"""
            {_any_layout("start_text")} AS started_at, {_any_layout("stop_text")} AS stopped_at,
            CASE WHEN started_at IS NULL THEN 'unreadable'
                 WHEN start_text[5] = '-' THEN 'iso' ELSE 'slash' END AS start_layout
-    FROM (SELECT *, trim(starttime, ' ') AS start_text, trim(stoptime, ' ') AS stop_text FROM trips)"""
+    FROM (SELECT *, trim(starttime, ' ') AS start_text, trim(stoptime, ' ') AS stop_text
+          FROM trips)"""
+
+
+def repair_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every trip, with slash-layout times, missing names and faulty positions mended."""
+    return repair.repair_trips(trips(spark, data_dir))
+
+
+def _iso_text(name: str) -> str:
+    time = _any_layout(f"trim({name}, ' ')")
+    return f"if(contains({name}, '/'), ({time})::VARCHAR, NULL) AS iso_{name}"
+
+
+def _mended_end(side: str, table: str) -> str:
+    name, lat, lon = (f"{side}_station_{part}" for part in ("name", "latitude", "longitude"))
+    return f"""(
+        SELECT t.* REPLACE (if({side}_unnamed, u.name, {name}) AS {name},
+                            if({side}_astray, u.lat, {lat}) AS {lat},
+                            if({side}_astray, u.lon, {lon}) AS {lon}), faults.*
+        FROM {table} t
+        LEFT JOIN usual u ON u.id = {side}_station_id AND u.year IS NOT DISTINCT FROM t.year,
+        LATERAL (SELECT u.id IS NOT NULL AND trim(coalesce({name}, ''), ' ') = '',
+                        u.id IS NOT NULL AND if({sql.usable(side)},
+                            sin(radians({lat})) * sin(radians(u.lat)) + cos(radians({lat}))
+                            * cos(radians(u.lat)) * cos(radians({lon} - u.lon)) < cos(10 / 6371.0),
+                            true)) AS faults({side}_unnamed, {side}_astray))"""
+
+
+_SOUND_ENDS = " UNION ALL ".join(
+    f"""SELECT year, {side}_station_id AS id, {side}_station_name AS name,
+               {side}_station_latitude AS lat, {side}_station_longitude AS lon
+        FROM dated WHERE {sql.usable(side)} AND trim({side}_station_name, ' ') != ''"""
+    for side in ("start", "end")
+)
+REPAIR_TRIPS_SQL = f"""
+    WITH rewritten AS (
+        SELECT * REPLACE (coalesce(iso_starttime, starttime) AS starttime,
+                          coalesce(iso_stoptime, stoptime) AS stoptime)
+        FROM (SELECT *, {_iso_text("starttime")}, {_iso_text("stoptime")} FROM trips)),
+    dated AS (SELECT *, year({sql.date_of("starttime")}) AS year FROM rewritten),
+    usual AS (
+        SELECT * FROM ({_SOUND_ENDS}) GROUP BY year, id, name, lat, lon
+        QUALIFY row_number() OVER (
+            PARTITION BY id, year ORDER BY count(*) DESC, name, lat, lon) = 1)
+    SELECT {sql.TRIP_FIELDS}, nullif(concat_ws(',',
+        if(iso_starttime IS NULL, NULL, 'starttime'), if(iso_stoptime IS NULL, NULL, 'stoptime'),
+        if(start_unnamed, 'start_name', NULL), if(start_astray, 'start_position', NULL),
+        if(end_unnamed, 'end_name', NULL), if(end_astray, 'end_position', NULL)), '') AS repairs
+    FROM {_mended_end("end", _mended_end("start", "dated"))}"""
+
+
+def repaired_station_year_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The station-year statistics of all trips after mending, with no trip left out."""
+    return station_year_stats(repair.repair_trips(trips(spark, data_dir)))
+
+
+REPAIRED_STATION_YEAR_STATS_SQL = sql.statistics_of(f"({REPAIR_TRIPS_SQL})")
 
 
 def profile_trip_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +119,8 @@ def profile_trip_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _column_profile(name: str, kind: str) -> str:
-    number = "NULL::DOUBLE" if kind == "string" else f"if(isfinite({name}::DOUBLE), {name}::DOUBLE, NULL)"
+    value = "NULL::DOUBLE" if kind == "string" else f"{name}::DOUBLE"
+    number = f"if(isfinite({value}), {value}, NULL)"
     length = f"length({name})" if kind == "string" else "NULL"
     return f"""
         SELECT measurement_year, '{name}' AS column_name, count(*) AS row_count,
@@ -103,3 +164,42 @@ DELIVERY_LATENESS_SQL = f"""
                  date_diff('second', stopped_at, date_trunc('second', received_at)) AS delay
           FROM {sql.ARRIVALS})
     GROUP BY 1"""
+
+
+def correction_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which columns corrections change, in how many trips, and how long after the first version."""
+    return deliveries.corrections_by_column(arrivals(spark, data_dir))
+
+
+_CORRECTED_COLUMNS = " UNION ALL ".join(
+    f"""SELECT '{name}' AS column_name, count(*) AS corrected_trips,
+               count(*) - count(o.{name}) AS filled_in, count(*) - count(n.{name}) AS blanked_out,
+               max(date_sub('second', o.received_at, n.received_at)) AS max_delay_seconds
+        FROM oldest o JOIN newest n USING (bikeid, starttime)
+        WHERE o.{name} IS DISTINCT FROM n.{name} HAVING count(*) > 0"""
+    for name in TRIP_COLUMNS
+)
+CORRECTION_AUDIT_SQL = f"""
+    WITH newest AS MATERIALIZED {sql.NEWEST_ARRIVALS},
+    oldest AS MATERIALIZED (
+        FROM trip_arrivals QUALIFY row_number() OVER (
+            PARTITION BY bikeid, starttime ORDER BY received_at, arrival_id) = 1)
+    {_CORRECTED_COLUMNS}"""
+
+
+def redelivered_rows_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each raw file's rows are new, and how many it or an earlier file already had."""
+    return deliveries.redelivered_rows(raw_trips(spark, data_dir))
+
+
+REDELIVERED_ROWS_BY_FILE_SQL = """
+    SELECT source_file, count(*) AS row_count, count(*) FILTER (overall = 1) AS new_rows,
+           count(*) FILTER (in_file > 1) AS own_repeats,
+           count(*) FILTER (in_file = 1) - new_rows AS earlier_rows
+    FROM (SELECT source_file,
+                 row_number() OVER (PARTITION BY cells ORDER BY landed_at, source_file) AS overall,
+                 row_number() OVER (PARTITION BY cells, source_file) AS in_file
+          FROM (SELECT source_file, landed_at,
+                       list_value(*COLUMNS(* EXCLUDE (source_file, landed_at))) AS cells
+                FROM raw_trips))
+    GROUP BY 1"""

@@ -14,7 +14,8 @@ def date_of(text: str) -> str:
 
 def time_of(text: str) -> str:
     head = f"left(trim({text}, ' '), 19)"
-    return f"""CASE WHEN regexp_full_match({head}, '{_DATE}[ T]([01][0-9]|2[0-3])(:[0-5][0-9]){{2}}')
+    layout = _DATE + "[ T]([01][0-9]|2[0-3])(:[0-5][0-9]){2}"
+    return f"""CASE WHEN regexp_full_match({head}, '{layout}')
                      AND {head} >= '0001' THEN TRY_CAST({head} AS TIMESTAMP) END"""
 
 
@@ -91,7 +92,8 @@ CURATED_RAW = f"(SELECT {_TYPED_RAW_FIELDS} FROM raw_trips)"
 
 RAW_CELLS = f"""(
     SELECT *, {class_of("cell")} AS cell_class FROM raw_trips
-    UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(* EXCLUDE (source_file, landed_at)))))"""
+    UNPIVOT INCLUDE NULLS (
+        cell FOR column_name IN (COLUMNS(* EXCLUDE (source_file, landed_at)))))"""
 
 # Raw cells, with whether their column is mixed and the struct member that they would go to.
 RESOLVED_CELLS = f"""(

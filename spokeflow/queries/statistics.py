@@ -10,6 +10,7 @@ from spokeflow.operators import statistics
 from spokeflow.plans.aggregate import aggregate_trips
 from spokeflow.plans.incremental import StatisticsTable, backfill
 from spokeflow.plans.runs import Run
+from spokeflow.plans.warehouse import load_new_snapshots
 from spokeflow.queries import sql_terms as sql
 from spokeflow.queries.tables import arrivals, split_by_time, table_path, trips
 from spokeflow.reports.yearly import compare_statistics
@@ -32,7 +33,7 @@ def archive_snapshot(spark: SparkSession, data_dir: str, base: str = "", guard:
 
 
 def station_year_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Minimum, average and maximum duration and distance per start station and year, as published."""
+    """The published minimum, average and maximum duration and distance per station and year."""
     return read_snapshot(spark, archive_snapshot(spark, data_dir))
 
 
@@ -45,7 +46,7 @@ def station_year_stats_unguarded(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def derive_trip_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every trip with its year and distance: the narrow table that statistics and models start from."""
+    """Every trip with its year and distance: the narrow table that statistics start from."""
     features = statistics.derive_features(trips(spark, data_dir))
     return statistics.project_measures(features, ["bikeid", "starttime", *STATION_YEAR])
 
@@ -57,12 +58,14 @@ DERIVE_TRIP_FEATURES_SQL = f"""
 
 def preview_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first ten statistics rows by station and year, for a quick look before publishing."""
-    return statistics.preview(statistics.station_year_stats(trips(spark, data_dir)), 10, STATION_YEAR)
+    unpublished = statistics.station_year_stats(trips(spark, data_dir))
+    return statistics.preview(unpublished, 10, STATION_YEAR)
 
 
 PREVIEW_STATISTICS_SQL = f"""
     SELECT CAST(row_number() OVER (
-        ORDER BY start_station_name NULLS LAST, measurement_year NULLS LAST) AS INTEGER) AS row_no, *
+        ORDER BY start_station_name NULLS LAST, measurement_year NULLS LAST
+    ) AS INTEGER) AS row_no, *
     FROM ({STATION_YEAR_STATS_SQL}) QUALIFY row_no <= 10"""
 
 
@@ -80,7 +83,8 @@ def load_warehouse_table(spark: SparkSession, data_dir: str) -> DataFrame:
         return scan_catalog(spark, database, "station_years")
 
 
-LOAD_WAREHOUSE_TABLE_SQL = f"{STATION_YEAR_STATS_SQL} UNION ALL {sql.statistics_of('trip_arrivals')}"
+LOAD_WAREHOUSE_TABLE_SQL = f"""
+    {STATION_YEAR_STATS_SQL} UNION ALL {sql.statistics_of("trip_arrivals")}"""
 
 _YEARLY_SUMMARY = """
     SELECT measurement_year,
@@ -111,14 +115,18 @@ QUERY_SNAPSHOT_IN_PLACE_SQL = f"""
     FROM ({STATION_YEAR_STATS_SQL}) GROUP BY 1"""
 
 
+def _write_arrivals_snapshot(received: DataFrame, base: str, run_time: datetime) -> None:
+    """Publish the statistics of what had been received by a run. The last run takes everything."""
+    if run_time != ARRIVAL_RUNS[-1]:
+        received = received.where(F.col("received_at") < wall_clock(run_time))
+    write_snapshot(statistics.station_year_stats(received), base, run_time)
+
+
 def snapshot_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the statistics of the arrivals were at each of three runs, read back as one table."""
-    base, received = scratch_folder(spark, "snapshots").path, arrivals(spark, data_dir)
-    *interim_runs, final_run = ARRIVAL_RUNS
-    for run_time in interim_runs:
-        so_far = received.where(F.col("received_at") < wall_clock(run_time))
-        write_snapshot(statistics.station_year_stats(so_far), base, run_time)
-    write_snapshot(statistics.station_year_stats(received), base, final_run)
+    base = scratch_folder(spark, "snapshots").path
+    for run_time in ARRIVAL_RUNS:
+        _write_arrivals_snapshot(arrivals(spark, data_dir), base, run_time)
     return read_snapshot_history(spark, base)
 
 
@@ -133,8 +141,28 @@ SNAPSHOT_HISTORY_SQL = " UNION ALL ".join(
 )
 
 
+def sync_warehouse_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows per snapshot and year in a warehouse table that catches up after missing a run."""
+    base, location = (scratch_folder(spark, label).path for label in ("snapshots", "warehouse"))
+    with scratch_database(spark) as database:
+        for run_times in (ARRIVAL_RUNS[:1], ARRIVAL_RUNS[1:]):
+            for run_time in run_times:
+                _write_arrivals_snapshot(arrivals(spark, data_dir), base, run_time)
+            load_new_snapshots(spark, base, f"{database}.station_years", location)
+        loaded = scan_catalog(spark, database, "station_years")
+    return loaded.groupBy("snapshot_name", "measurement_year").agg(
+        F.expr("count(1) AS station_count"), F.max("max_trip_duration").alias("longest_duration")
+    )
+
+
+SYNC_WAREHOUSE_TABLE_SQL = f"""
+    SELECT snapshot_name, measurement_year, count(*) AS station_count,
+           max(max_trip_duration) AS longest_duration
+    FROM ({SNAPSHOT_HISTORY_SQL}) GROUP BY 1, 2"""
+
+
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The station-years that the arrivals add to the archive's snapshot, or whose figures they move."""
+    """The station-years that the arrivals add to the archive's snapshot, or change in it."""
     base = scratch_folder(spark, "snapshots").path
     old = archive_snapshot(spark, data_dir, base)
     everything = trips(spark, data_dir).union(arrivals(spark, data_dir).select(*TRIP_COLUMNS))
@@ -149,8 +177,10 @@ _ANY_FIGURE_MOVED = " OR ".join(
 SNAPSHOT_DIFF_SQL = f"""
     SELECT n.start_station_name, n.measurement_year,
            CASE WHEN o.trip_count IS NULL THEN 'added' ELSE 'changed' END AS change_kind,
-           o.avg_trip_duration AS old_avg_trip_duration, n.avg_trip_duration AS new_avg_trip_duration,
-           o.avg_trip_distance AS old_avg_trip_distance, n.avg_trip_distance AS new_avg_trip_distance
+           o.avg_trip_duration AS old_avg_trip_duration,
+           n.avg_trip_duration AS new_avg_trip_duration,
+           o.avg_trip_distance AS old_avg_trip_distance,
+           n.avg_trip_distance AS new_avg_trip_distance
     FROM ({sql.statistics_of(sql.BOTH_TABLES)}) n
     LEFT JOIN ({sql.statistics_of("trips", counted=True)}) o
       ON o.start_station_name IS NOT DISTINCT FROM n.start_station_name
@@ -177,7 +207,7 @@ INCREMENTAL_STATION_YEAR_STATS_SQL = sql.statistics_of(sql.BOTH_TABLES, counted=
 
 
 def backfill_year_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored statistics after adding the trips that the archive missed, restated years marked."""
+    """The stored statistics with the trips that the archive missed, restated years marked."""
     table = _archive_statistics_table(spark, data_dir)
     filled = backfill(table, trips(spark, data_dir), arrivals(spark, data_dir), Batch("backfill"))
     return filled.drop("trip_count")
@@ -185,7 +215,8 @@ def backfill_year_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 BACKFILL_YEAR_PARTITIONS_SQL = f"""
     WITH missed AS (
-        SELECT {sql.TRIP_FIELDS} FROM {sql.NEWEST_ARRIVALS} ANTI JOIN trips USING (bikeid, starttime))
+        SELECT {sql.TRIP_FIELDS}
+        FROM {sql.NEWEST_ARRIVALS} ANTI JOIN trips USING (bikeid, starttime))
     SELECT *, EXISTS (SELECT 1 FROM {sql.featured("missed")} m
                       WHERE m.measurement_year IS NOT DISTINCT FROM s.measurement_year) AS restated
     FROM ({sql.statistics_of("(FROM trips UNION ALL FROM missed)")}) s"""

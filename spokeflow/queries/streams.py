@@ -18,7 +18,7 @@ RESTART_AT = datetime(2020, 5, 1)
 def _replay(
     spark: SparkSession, data_dir: str, job: Callable[..., DataFrame], **settings: object
 ) -> DataFrame:
-    """Deliver the arrivals to an inbox in two parts, let the job catch up after each, and read it."""
+    """Deliver the arrivals to an inbox in two parts, and let the job catch up after each."""
     work = scratch_folder(spark, "stream")
     inbox, folders = f"{work}/inbox", {"path": f"{work}/result", "checkpoint": f"{work}/checkpoint"}
     deliveries = split_by_time(arrivals(spark, data_dir), "received_at", [RESTART_AT])

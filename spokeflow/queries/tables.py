@@ -9,12 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokeflow.functions.times import wall_clock
+from spokeflow.operators.skew import lookup_join
 from spokeflow.schemas import ARRIVAL_SCHEMA, DELIVERY_PREFIX, LINE_SCHEMA, TRIP_SCHEMA
 from spokeflow.sources.catalog import register_table, scratch_database
 from spokeflow.sources.folders import Folder
 from spokeflow.sources.parquet import scan_parquet
 from spokeflow.sources.replay import archived_path, restore_files
-from spokeflow.sources.scratch import scratch_folder
+from spokeflow.sources.scratch import materialize, scratch_folder
+
+# Queries that show files landing over time stop once at this moment, and then take the rest.
+YEAR_END = datetime(2022, 1, 1)
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -46,6 +50,14 @@ def delivery_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing_lines(spark, data_dir).where(F.col("file_path").startswith(DELIVERY_PREFIX))
 
 
+def landing_waves(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    """The lines of the files that had wholly landed by the year's end, and those of the others."""
+    lines = landing_lines(spark, data_dir)
+    landed = lines.groupBy("file_path").agg(F.max("landed_at").alias("landed_at"))
+    waves = split_by_time(materialize(landed, "files"), "landed_at", [YEAR_END])
+    return [lookup_join(lines, files, ["file_path"], "left_semi") for files in waves]
+
+
 def empty_deliveries(spark: SparkSession) -> Folder:
     """The folder for deliveries inside a new, empty landing folder."""
     return (scratch_folder(spark, "landing") / DELIVERY_PREFIX).create()
@@ -60,7 +72,8 @@ def restored_deliveries(spark: SparkSession, data_dir: str) -> Folder:
 
 def with_archived_path(rows: DataFrame) -> DataFrame:
     """Turn ``file_path`` from a path below the restored deliveries into the one in the archive."""
-    return rows.withColumn("file_path", F.concat(F.lit(DELIVERY_PREFIX), archived_path("file_path")))
+    in_archive = F.concat(F.lit(DELIVERY_PREFIX), archived_path("file_path"))
+    return rows.withColumn("file_path", in_archive)
 
 
 @contextmanager
@@ -74,7 +87,7 @@ def cataloged(spark: SparkSession, data_dir: str, name: str) -> Iterator[str]:
 
 
 def split_by_time(rows: DataFrame, column: str, cuts: Sequence[datetime]) -> list[DataFrame]:
-    """All rows in ``len(cuts) + 1`` parts: before the first cut, from each cut to the next, after."""
+    """All rows in parts: before the first cut, from each cut to the next, and from the last on."""
     time, bounds = F.col(column), [wall_clock(cut) for cut in cuts]
     between = [(time >= low) & (time < high) for low, high in pairwise(bounds)]
     return [rows.where(part) for part in (time < bounds[0], *between, time >= bounds[-1])]

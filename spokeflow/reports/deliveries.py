@@ -10,7 +10,9 @@ from spokeflow.functions.names import sql_text
 from spokeflow.functions.times import seconds_between, whole_second, written_time
 from spokeflow.operators.lines import content_digests
 from spokeflow.operators.skew import lookup_join
-from spokeflow.schemas import DELIVERY_HEADER, DELIVERY_PREFIX
+from spokeflow.operators.versions import FINGERPRINT, HAS_TRIP_KEY, VERSION_ORDER, with_fingerprint
+from spokeflow.reports.raw import delivered_columns
+from spokeflow.schemas import DELIVERY_HEADER, DELIVERY_PREFIX, TRIP_COLUMNS, TRIP_KEY
 from spokeflow.sources.scratch import materialize
 
 
@@ -75,6 +77,66 @@ def resent_files(lines: DataFrame) -> DataFrame:
     )
 
 
+def redelivered_rows(raw: DataFrame) -> DataFrame:
+    """Per raw file, how many rows are new, repeat one of its own, or came in an earlier file.
+
+    This finds files that overlap only in part, which :func:`resent_files` takes for different.
+    """
+    held = (
+        with_fingerprint(raw, delivered_columns(raw))
+        .groupBy(*FINGERPRINT, "source_file")
+        .agg(F.expr("count(1) AS copies"), F.min("landed_at").alias("landed_at"))
+    )
+    held = materialize(held, "fingerprints")
+    firsts = held.groupBy(*FINGERPRINT).agg(
+        F.expr("min(struct(landed_at, source_file)).source_file AS source_file")
+    )
+    # Only the rows of ``held`` have copies, so one aggregate counts both kinds without a join.
+    return (
+        held.unionByName(firsts, allowMissingColumns=True)
+        .groupBy("source_file")
+        .agg(
+            F.expr("sum(copies) AS row_count"),
+            F.expr("count_if(copies IS NULL) AS new_rows"),
+            F.expr("sum(copies - 1) AS own_repeats"),
+            F.expr("count(copies) - count_if(copies IS NULL) AS earlier_rows"),
+        )
+    )
+
+
+def corrections_by_column(arrivals: DataFrame) -> DataFrame:
+    """Per column, in how many trips the newest version differs from the first, and how.
+
+    ``max_delay_seconds`` is the longest time between the receipt of two such versions.
+    """
+    values = [name for name in TRIP_COLUMNS if name not in TRIP_KEY]
+    version = F.struct(*VERSION_ORDER, *values)
+    resent = (
+        arrivals.where(HAS_TRIP_KEY)
+        .groupBy(*TRIP_KEY)
+        .agg(F.min(version).alias("old"), F.max(version).alias("new"))
+        .where("old.arrival_id != new.arrival_id")
+    )
+    entries = ", ".join(
+        f"'{name}', old.{name} <=> new.{name}, isnull(old.{name}), isnull(new.{name})"
+        for name in values
+    )
+    compared = resent.select(
+        seconds_between("old.received_at", "new.received_at").alias("delay"),
+        F.expr(f"stack({len(values)}, {entries}) AS (column_name, same, filled, blanked)"),
+    )
+    return (
+        compared.where("NOT same")
+        .groupBy("column_name")
+        .agg(
+            F.expr("count(1) AS corrected_trips"),
+            F.expr("count_if(filled) AS filled_in"),
+            F.expr("count_if(blanked) AS blanked_out"),
+            F.expr("max(delay) AS max_delay_seconds"),
+        )
+    )
+
+
 def delivery_lateness(arrivals: DataFrame) -> DataFrame:
     """Per day of receipt, how many arrivals came how long after their trip's stop."""
     delays = arrivals.select(

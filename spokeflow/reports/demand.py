@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from spokeflow.functions.geo import is_usable_point, trip_distance
 from spokeflow.functions.names import computed_once
 from spokeflow.functions.times import measurement_year, written_date, written_time
+from spokeflow.operators.calendar import with_missing_days
 from spokeflow.operators.statistics import trip_count
 from spokeflow.schemas import END_POINT, START_POINT, TRIP_COLUMNS
 from spokeflow.sources.scratch import materialize
@@ -26,7 +27,7 @@ def duration_distance_histogram(trips: DataFrame) -> DataFrame:
 
 
 def demand_grid(trips: DataFrame, cells_per_degree: int = 100) -> DataFrame:
-    """Departures and arrivals per year and map cell. An end without a usable position is skipped."""
+    """Departures and arrivals per year and map cell, without the ends that cannot be placed."""
 
     def end(lat: str, lon: str, departs: bool) -> Column:
         cell = F.struct(
@@ -47,24 +48,26 @@ def demand_grid(trips: DataFrame, cells_per_degree: int = 100) -> DataFrame:
     )
 
 
-def daily_trend(trips: DataFrame) -> DataFrame:
-    """Trips on every calendar day in the data's span, with a 7-day mean and a year-to-date total."""
+def _every_day(trips: DataFrame) -> DataFrame:
+    """``trip_count`` and ``avg_trip_duration`` on each ``trip_date`` from the first to the last."""
     ridden = (
         trips.select("tripduration", computed_once(trip_date=written_date("starttime")))
         .where("trip_date IS NOT NULL")
         .groupBy("trip_date")
         .agg(trip_count(), F.avg("tripduration").alias("avg_trip_duration"))
     )
-    ridden = materialize(ridden, "days")
-    span = ridden.selectExpr("min(trip_date) AS first", "max(trip_date) AS last")
-    calendar = span.selectExpr("first", "explode(sequence(0, datediff(last, first))) AS day")
-    days = calendar.selectExpr("date_add(first, day) AS trip_date").join(ridden, "trip_date", "left")
+    return with_missing_days(materialize(ridden, "days"), "trip_date").fillna({"trip_count": 0})
+
+
+def daily_trend(trips: DataFrame) -> DataFrame:
+    """Trips on every day in the data's span, with a 7-day mean and a year-to-date total."""
+    days = _every_day(trips)
     # Each day is handed to the seven means it is part of, which needs no window over all days.
     handed = days.selectExpr("*", f"explode(sequence(0, {_WEEK - 1})) AS ahead")
     smoothed = handed.groupBy(F.expr("date_add(trip_date, ahead) AS trip_date")).agg(
-        F.expr("max(coalesce(trip_count, 0)) FILTER (WHERE ahead = 0) AS trip_count"),
+        F.expr("max(trip_count) FILTER (WHERE ahead = 0) AS trip_count"),
         F.expr("max(avg_trip_duration) FILTER (WHERE ahead = 0) AS avg_trip_duration"),
-        F.expr("avg(coalesce(trip_count, 0)) AS trips_7day_avg"),
+        F.expr("avg(trip_count) AS trips_7day_avg"),
     )
     year_so_far = Window.partitionBy(F.year("trip_date")).orderBy("trip_date")
     return smoothed.where("trip_count IS NOT NULL").withColumn(
@@ -72,6 +75,23 @@ def daily_trend(trips: DataFrame) -> DataFrame:
     )
 
 
+def low_volume_days(trips: DataFrame, weeks: int = 3, below: float = 0.25) -> DataFrame:
+    """Days with less than ``below`` of their usual trips, which may have lost a delivery.
+
+    What is usual is the median of the same weekday in up to ``weeks`` weeks on either side, so
+    neither weekends nor winters are reported.
+    """
+    handed = _every_day(trips).selectExpr("*", f"explode(sequence(-{weeks:d}, {weeks:d})) AS week")
+    return (
+        handed.groupBy(F.expr(f"date_add(trip_date, {_WEEK} * week) AS trip_date"))
+        .agg(
+            F.expr("max(trip_count) FILTER (WHERE week = 0) AS trip_count"),
+            F.expr("median(if(week = 0, NULL, trip_count)) AS usual_count"),
+        )
+        .where(F.col("trip_count") < below * F.col("usual_count"))
+    )
+
+
 def timed_departures(trips: DataFrame) -> DataFrame:
     """``start_station_id`` and ``started_at`` of the trips that have both."""
     return (

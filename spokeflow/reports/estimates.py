@@ -25,7 +25,7 @@ def bike_sketches(trips: DataFrame, precision: int = 14) -> DataFrame:
 
 
 def bike_estimates(sketches: DataFrame) -> DataFrame:
-    """Different bikes per station-year and per station, from :func:`bike_sketches` of any batches."""
+    """Different bikes per station-year and per station, from the sketches of any batches."""
     levels = [STATION_YEAR, ["start_station_name"]]
     merged = sketches.groupingSets(levels, *STATION_YEAR).agg(
         F.expr("if(grouping(measurement_year) = 1, 'station', 'station_year') AS grain"),
@@ -37,10 +37,11 @@ def bike_estimates(sketches: DataFrame) -> DataFrame:
 
 def trip_quantiles(trips: DataFrame, accuracy: int = 500) -> DataFrame:
     """Median and 95th percentile per station and year, within ``1 / accuracy`` in rank."""
-    sketched = derive_features(trips).groupBy(*STATION_YEAR).agg(
+    grouped, shares = derive_features(trips).groupBy(*STATION_YEAR), [0.5, 0.95]
+    sketched = grouped.agg(
         trip_count(),
-        F.expr(f"percentile_approx(double(trip_duration), array(.5, .95), {accuracy:d}) AS duration"),
-        F.expr(f"percentile_approx(trip_distance, array(.5, .95), {accuracy:d}) AS distance"),
+        F.percentile_approx(F.expr("double(trip_duration)"), shares, accuracy).alias("duration"),
+        F.percentile_approx("trip_distance", shares, accuracy).alias("distance"),
     )
     return sketched.selectExpr(
         *STATION_YEAR,
@@ -70,7 +71,8 @@ def frequent_routes(trips: DataFrame, share: float = 0.0005, error: float = 0.00
     )
     # A constant key, because without any key an empty partition sends on a sketch that has no type.
     merged = sketches.groupBy(F.lit("all")).agg(
-        F.sum("trip_count").alias("trips"), F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch")
+        F.sum("trip_count").alias("trips"),
+        F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"),
     )
     top = merged.selectExpr("trips", f"inline(approx_top_k_estimate(sketch, {most}))")
     return top.where(f"count / trips >= {share!r}D").selectExpr(

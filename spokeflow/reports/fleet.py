@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from spokeflow.functions.geo import trip_distance
 from spokeflow.functions.names import computed_once
 from spokeflow.functions.times import seconds_between, whole_hour, written_date, written_time
+from spokeflow.operators.calendar import with_missing_days
 from spokeflow.operators.ordered import Ordering, with_max_before, with_previous, with_running_total
-from spokeflow.operators.skew import hot_keys, mark_hot
+from spokeflow.operators.skew import find_hot_keys
 from spokeflow.operators.statistics import trip_count
-from spokeflow.schemas import ROUTE, TRIP_COLUMNS
+from spokeflow.schemas import ROUTE, TRIP_COLUMNS, TRIP_KEY
 from spokeflow.sources.scratch import materialize
 
 _BIKE = ["bikeid"]
@@ -29,20 +30,18 @@ def _rides(trips: DataFrame) -> DataFrame:
     return _timed(trips).where("stopped_at > started_at").distinct()
 
 
-def _mark_hot_bikes(rows: DataFrame, source: DataFrame) -> DataFrame:
-    """Flag the bikes that have very many rows in ``source``, as a faulty dock's default id can."""
-    return mark_hot(rows, _BIKE, hot_keys(source, _BIKE))
+def _per_bike(trips: DataFrame, order: Sequence[str]) -> Ordering:
+    """Each bike's rows in an order led by ``started_at``.
 
-
-def _per_bike(order: Sequence[str]) -> Ordering:
-    """Each bike's rows in an order led by ``started_at``, with hot bikes cut into hours."""
-    return Ordering(_BIKE, order, F.when(F.col("is_hot"), whole_hour("started_at")))
+    A bike with very many trips, as a faulty dock's default id can have, is cut into hours.
+    """
+    is_hot = find_hot_keys(trips.where("bikeid IS NOT NULL"), _BIKE)
+    return Ordering(_BIKE, order, whole_hour("started_at"), split_only=is_hot)
 
 
 def overlapping_rides(trips: DataFrame) -> DataFrame:
     """Rides that start before every earlier ride of the same bike has stopped."""
-    rides = _mark_hot_bikes(_rides(trips), trips)
-    busy = with_max_before(rides, _per_bike(_SPAN), "stopped_at", "busy_until")
+    busy = with_max_before(_rides(trips), _per_bike(trips, _SPAN), "stopped_at", "busy_until")
     overlap = seconds_between("started_at", F.least("stopped_at", "busy_until"))
     return busy.where("started_at < busy_until").select(
         "bikeid", *_SPAN, "busy_until", overlap.alias("overlap_seconds")
@@ -52,8 +51,9 @@ def overlapping_rides(trips: DataFrame) -> DataFrame:
 def relocations(trips: DataFrame) -> DataFrame:
     """How often bikes were docked at one station and next taken from another."""
     order = ("started_at", *ROUTE)
-    rides = _timed(trips, *ROUTE).where("started_at IS NOT NULL").select("bikeid", *order).distinct()
-    followed = with_previous(_mark_hot_bikes(rides, trips), _per_bike(order), "before")
+    started = trips.select("bikeid", *ROUTE, computed_once(started_at=written_time("starttime")))
+    rides = started.dropna(subset=["bikeid", "started_at"]).distinct()
+    followed = with_previous(rides, _per_bike(trips, order), "before")
     moves = followed.selectExpr(
         "bikeid", "before.end_station_id AS from_station_id", "start_station_id AS to_station_id"
     ).where("from_station_id != to_station_id")
@@ -69,10 +69,10 @@ def chained_rides(trips: DataFrame, max_pause_seconds: int = 120) -> DataFrame:
     link opens a journey unless the leg it continues is a link too.
     """
     order = (*_SPAN, *ROUTE)
-    per_bike = _per_bike(order)
+    per_bike = _per_bike(trips, order)
     legs = _timed(trips.dropna(subset=ROUTE), *ROUTE).where("stopped_at >= started_at").distinct()
     pause = seconds_between("before.stopped_at", "started_at")
-    links = with_previous(_mark_hot_bikes(legs, trips), per_bike, "before").where(
+    links = with_previous(legs, per_bike, "before").where(
         F.expr("before.end_station_id = start_station_id") & pause.between(0, max_pause_seconds)
     )
     links = with_previous(materialize(links, "links"), per_bike, "link_before")
@@ -117,31 +117,69 @@ def mileage(trips: DataFrame, max_seconds: int = 86_400, max_km: float = 100.0)
     return monthly.withColumn("lifetime_km", F.sum("distance_km").over(life_so_far))
 
 
-def peak_concurrency(trips: DataFrame) -> DataFrame:
-    """Each day's greatest number of rides under way at once, and when it was first reached.
+def false_starts(trips: DataFrame, max_seconds: int = 120) -> DataFrame:
+    """How often each bike was put straight back into its dock, as riders do with a broken one.
 
-    Rides become changes of +1 and -1, summed per second. A ride that lasts past midnight is also
-    added at the start of each later day, so every day is a running sum of its own.
+    ``excess_score`` is the number of standard deviations by which the bike exceeds the fleet's
+    rate, null if that rate is 0 or 1. Repeated rides count once.
     """
-    rides = materialize(_rides(trips).select(*_SPAN), "rides")
-    overnight = (
-        rides.groupBy(F.expr("date(started_at) AS first"), F.expr("date(stopped_at) AS last"))
-        .count()
-        .where("last > first")
-        .selectExpr("first", "count", "explode(sequence(1, datediff(last, first))) AS nights")
-        .selectExpr("CAST(date_add(first, nights) AS timestamp_ntz)", "count")
+    put_back = f"start_station_id = end_station_id AND tripduration BETWEEN 1 AND {max_seconds:d}"
+    bikes = (
+        trips.where("bikeid IS NOT NULL")
+        .groupBy(*TRIP_KEY)
+        .agg(F.expr(f"bool_or({put_back}) AS put_back"))
+        .groupBy("bikeid")
+        .agg(F.expr("count(1) AS ride_count"), F.expr("count_if(put_back) AS false_starts"))
     )
-    changes = rides.selectExpr("stack(2, started_at, 1L, stopped_at, -1L) AS (second, change)")
-    seconds = changes.union(overnight).groupBy("second").agg(F.sum("change").alias("change"))
-    day_so_far = Window.partitionBy("trip_date").orderBy("second")
-    levels = seconds.withColumn("trip_date", F.col("second").cast("date")).withColumn(
-        "under_way", F.sum("change").over(day_so_far)
+    bikes = materialize(bikes, "bikes")
+    rate = bikes.selectExpr("sum(false_starts) / sum(ride_count)").scalar()
+    return bikes.withColumn("rate", rate).selectExpr(
+        *bikes.columns,
+        "ride_count * rate AS expected",
+        "try_divide(false_starts - expected, sqrt(expected * (1 - rate))) AS excess_score",
+    )
+
+
+def _daily_swings(trips: DataFrame) -> DataFrame:
+    """Per day with a start or stop, how the number of rides under way moved from its opening level.
+
+    Starts and stops are summed per second first, so the busiest day is at most 86,400 rows.
+    """
+    seconds = (
+        _rides(trips)
+        .selectExpr("stack(2, started_at, 1, stopped_at, -1) AS (second, change)")
+        .groupBy("second")
+        .agg(F.sum("change").alias("change"))
+        .withColumn("trip_date", F.col("second").cast("date"))
     )
+    rise = F.sum("change").over(Window.partitionBy("trip_date").orderBy("second"))
     return (
-        levels.where("under_way > 0")
+        seconds.withColumn("rise", rise)
         .groupBy("trip_date")
         .agg(
-            F.max("under_way").alias("peak_trips"),
-            F.expr("min(struct(-under_way, second)).second AS peak_at"),
+            F.expr("sum(change) AS net_change"),
+            F.expr("min(second) AS first_change_at"),
+            F.expr("max(rise) AS top_rise"),
+            F.expr("min(struct(-rise, second)).second AS top_at"),
         )
     )
+
+
+def peak_concurrency(trips: DataFrame) -> DataFrame:
+    """Each day's greatest number of rides under way at once, and when it was first reached.
+
+    A day opens at the sum of the net changes of all days before it, so a ride costs the same
+    however many midnights it spans.
+    """
+    days = with_missing_days(materialize(_daily_swings(trips), "days"), "trip_date")
+    by_date = Ordering([], ["trip_date"], F.year("trip_date"))
+    carried = with_running_total(days.fillna({"net_change": 0}), by_date, "net_change", "closing")
+    peaks = carried.selectExpr(
+        "trip_date",
+        "CAST(trip_date AS timestamp_ntz) AS midnight",
+        # A change at 00:00:00 means that the opening level is never seen on that day.
+        "top_rise > 0 OR first_change_at = midnight AS peaks_at_change",
+        "closing - net_change + if(peaks_at_change, top_rise, 0) AS peak_trips",
+        "if(peaks_at_change, top_at, midnight) AS peak_at",
+    )
+    return peaks.where("peak_trips > 0").select("trip_date", "peak_trips", "peak_at")

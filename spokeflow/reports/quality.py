@@ -11,7 +11,7 @@ from spokeflow.schemas import STATION_YEAR, TRIP_COLUMNS
 
 
 def with_normalized_times(trips: DataFrame) -> DataFrame:
-    """Add ``started_at``, ``stopped_at`` and the ``start_layout`` in which the start was written."""
+    """Add ``started_at``, ``stopped_at`` and the ``start_layout`` that the start was written in."""
     layout = """
         CASE WHEN started_at IS NULL THEN 'unreadable'
              WHEN contains(starttime, '/') THEN 'slash' ELSE 'iso' END"""
@@ -38,7 +38,8 @@ def profile_columns(trips: DataFrame) -> DataFrame:
 
 def rerun_bias(trips: DataFrame) -> DataFrame:
     """For station-years with repeated rows, the average duration with and without the repeats."""
-    rows = count_copies(trips.select(*TRIP_COLUMNS)).withColumn("measurement_year", measurement_year())
+    counted = count_copies(trips.select(*TRIP_COLUMNS))
+    rows = counted.withColumn("measurement_year", measurement_year())
     timed_copies = "sum(copies) FILTER (WHERE tripduration IS NOT NULL)"
     return (
         rows.groupBy(*STATION_YEAR)

@@ -193,7 +193,8 @@ class LandingTable:
         )
         # Past the broadcast limit this is a shuffle join, whose large files Spark splits as skewed.
         hint = "/*+ BROADCAST(verdicts) */" if fits_broadcast(self.files()) else ""
-        lines, files = (quoted(self.database, f"{self.table}_{part}") for part in ("lines", "files"))
+        lines = quoted(self.database, f"{self.table}_lines")
+        files = quoted(self.database, f"{self.table}_files")
         return f"""
             SELECT {columns}, file_path, modified_at
             FROM (

@@ -1,6 +1,7 @@
 """Turning an archive of landed lines back into a landing folder, to run past deliveries again."""
 
-from urllib.parse import unquote
+import re
+from urllib.parse import quote, unquote, unquote_plus
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,22 +12,23 @@ from spokeflow.operators.skew import lookup_join
 from spokeflow.sources.folders import Folder
 from spokeflow.sources.scratch import materialize
 
-LINES_PER_PIECE = 1_000_000
+MIN_PIECE_LINES, MAX_PIECE_LINES = 10_000, 1_000_000
 
 _ONE_LINE = r"""
-    if(contains(line_text, '\n'), raise_error('line feed inside a line of ' || name), line_text) AS line"""
+    if(contains(line_text, '\n'), raise_error('line feed inside a line of ' || file), line_text)"""
+# Slashes that would make an empty name, dots other than that of a final .csv, and the characters
+# that open a hidden name or a piece number.
+_RISKY = re.compile(r"^/|(?<=/)/|/\Z|(?<![^/])[._]|\.(?!csv\Z)|~")
 
 
-def _restored_path(file_path: ColumnOrName) -> Column:
+def _restored_path(file_path: str, piece: int) -> str:
     """An archived path, percent-encoded wherever a file system or Spark would act on it.
 
     Ordinary paths do not change. Odd ones cannot leave the folder (``..``), be taken for hidden
     (``_x``, ``.x``) or be taken for compressed (``.gz``).
     """
-    path = F.regexp_replace(F.url_encode(file_path), r"(?<!^|%2F)%2F(?!\z)", "/")
-    for risky, code in ((r"(?<=^|/)\.|\.(?!csv\z)", "%2E"), ("_", "%5F"), (r"\*", "%2A")):
-        path = F.regexp_replace(path, risky, code)
-    return path
+    path = _RISKY.sub(lambda risky: f"%{ord(risky[0]):02X}", quote(file_path))
+    return f"{path}~{piece}" if piece or not path else path
 
 
 def archived_path(restored: ColumnOrName) -> Column:
@@ -34,14 +36,11 @@ def archived_path(restored: ColumnOrName) -> Column:
     return F.url_decode(F.regexp_replace(restored, r"~\d+\z", ""))
 
 
-def _in_pieces(lines: DataFrame, lines_per_piece: int) -> DataFrame:
+def _in_pieces(lines: DataFrame, piece_lines: int) -> DataFrame:
     """Number each line's ``piece`` from 0, and open every later piece with its file's header."""
-    span = lines.selectExpr("max(line_no) - min(line_no)").first()[0] or 0
-    if span < lines_per_piece:
-        return lines.selectExpr("file_path", "0 AS piece", "line_no", "line_text")
     headers = materialize(file_headers(lines), "headers")
     placed = lookup_join(lines, headers, ["file_path"]).selectExpr(
-        "file_path", f"(line_no - header_no) DIV {lines_per_piece} AS piece", "line_no", "line_text"
+        "file_path", f"(line_no - header_no) DIV {piece_lines} AS piece", "line_no", "line_text"
     )
     later = placed.where("piece > 0").select("file_path", "piece").distinct()
     return placed.union(
@@ -49,22 +48,31 @@ def _in_pieces(lines: DataFrame, lines_per_piece: int) -> DataFrame:
     )
 
 
-def restore_files(lines: DataFrame, path: str, lines_per_piece: int = LINES_PER_PIECE) -> None:
+def restore_files(lines: DataFrame, path: str, piece_lines: int | None = None) -> None:
     """Write archived lines out as the files they came from, below ``path``.
 
-    One task writes one file, so a file longer than ``lines_per_piece`` is restored in pieces:
-    ``x.csv``, ``x.csv~1`` and so on. Spark cannot name its output files, so they are written to a
+    One task writes one file, so a file longer than ``piece_lines`` is restored in pieces:
+    ``x.csv``, ``x.csv~1`` and so on. By default that length is a quarter of one core's share of
+    all lines, within fixed bounds. Spark cannot name its output files, so they are written to a
     hidden folder and renamed. A file that is already there is never replaced.
     """
-    suffix = F.expr("if(piece = 0, '', concat('~', piece))")
-    named = _in_pieces(lines, lines_per_piece).withColumn(
-        "name", F.concat(_restored_path("file_path"), suffix)
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    total, span = lines.selectExpr("count(1)", "coalesce(max(line_no) - min(line_no), 0)").first()
+    piece_lines = piece_lines or min(max(total // (4 * cores), MIN_PIECE_LINES), MAX_PIECE_LINES)
+    whole = span < piece_lines
+    pieces = lines.withColumn("piece", F.lit(0)) if whole else _in_pieces(lines, piece_lines)
+    files = (
+        pieces.withColumn("file", F.expr("concat(piece, '-', url_encode(file_path))"))
+        .repartition(max(cores, total // piece_lines), "file")
+        .sortWithinPartitions("file", "line_no")
+        .selectExpr("file", f"{_ONE_LINE} AS line")
     )
-    ordered = named.repartition("name").sortWithinPartitions("name", "line_no")
+    writer = files.write.option("maxRecordsPerFile", 0).partitionBy("file")
     root = Folder(lines.sparkSession, path).create()
     with root.staging() as hidden:
-        writer = ordered.selectExpr("name", _ONE_LINE).write.option("maxRecordsPerFile", 0)
-        writer.partitionBy("name").text(f"{root}/{hidden}", compression="none")
+        writer.text(f"{root}/{hidden}", compression="none")
         for partition in root.names(hidden):
-            (part_file,) = root.names(f"{hidden}/{partition}")
-            root.move(f"{hidden}/{partition}/{part_file}", unquote(partition.removeprefix("name=")))
+            piece, encoded = unquote(partition.removeprefix("file=")).split("-", 1)
+            (written,) = root.names(f"{hidden}/{partition}")
+            restored = _restored_path(unquote_plus(encoded), int(piece))
+            root.move(f"{hidden}/{partition}/{written}", restored)

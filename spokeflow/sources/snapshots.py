@@ -1,6 +1,7 @@
 """Immutable results, one Parquet folder per run, named after the minute of the run."""
 
 import re
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,10 +56,16 @@ def list_snapshots(spark: SparkSession, base: str) -> list[str]:
     return [snapshot.path for snapshot in candidates if snapshot.is_complete()]
 
 
+def read_snapshots(
+    spark: SparkSession, paths: Sequence[str], schema: str = STATISTICS_SCHEMA
+) -> DataFrame:
+    """Several snapshots as one table, with each row's folder as ``snapshot_name``."""
+    folder_name = F.element_at(F.split("_metadata.file_path", "/"), -2)
+    return scan_parquet(spark, paths, schema).select(folder_name.alias("snapshot_name"), "*")
+
+
 def read_snapshot_history(
     spark: SparkSession, base: str, schema: str = STATISTICS_SCHEMA
 ) -> DataFrame:
-    """All complete snapshots as one table, with each row's folder as ``snapshot_name``."""
-    folder_name = F.element_at(F.split("_metadata.file_path", "/"), -2)
-    rows = scan_parquet(spark, list_snapshots(spark, base), schema)
-    return rows.select(folder_name.alias("snapshot_name"), "*")
+    """All complete snapshots under a base, as :func:`read_snapshots` gives them."""
+    return read_snapshots(spark, list_snapshots(spark, base), schema)

@@ -56,5 +56,6 @@ def raise_long_trip_alerts(
 
     # Most trips are under every limit, and this filter drops them in the scan.
     long_enough = arrivals.where(F.col("tripduration") > F.lit(lowest))
-    catch_up(long_enough.select("arrival_id", "bikeid", *_STATION, "tripduration"), checkpoint, alert)
+    reported = long_enough.select("arrival_id", "bikeid", *_STATION, "tripduration")
+    catch_up(reported, checkpoint, alert)
     return scan_parquet(spark, folder.path, ALERT_SCHEMA)

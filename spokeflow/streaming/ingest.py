@@ -39,7 +39,8 @@ def ingest_new_files(
         if folder.is_complete():
             return
         with folder.publishing() as draft:
-            landing.check_headers(lines, root, DELIVERY_HEADER).write.parquet(f"{draft}/{_VERDICTS}")
+            verdicts = landing.check_headers(lines, root, DELIVERY_HEADER)
+            verdicts.write.parquet(f"{draft}/{_VERDICTS}")
             files = scan_parquet(spark, f"{draft}/{_VERDICTS}", landing.FILE_SCHEMA)
             landing.report_skipped(files)
             raw = landing.accepted_rows(lines, files, DELIVERY_HEADER)

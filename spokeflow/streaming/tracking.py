@@ -65,7 +65,8 @@ def pass_on_new_trips(
     def append_new(rows: DataFrame, batch: Batch) -> None:
         offered = materialize(rows.distinct().withColumn("period", start_period), "offered")
         periods = [name for (name,) in offered.select("period").distinct().collect()]
-        stored = spark.read.schema(f"{TRIP_SCHEMA}, batch string, period string").parquet(folder.path)
+        reader = spark.read.schema(f"{TRIP_SCHEMA}, batch string, period string")
+        stored = reader.parquet(folder.path)
         nearby = stored.where(F.col("period").isin(periods)).select(*TRIP_COLUMNS, row_hash)
         likely = lookup_join(nearby, offered.select(row_hash), ["row_hash"], "left_semi")
         new = null_safe_join(offered, likely, TRIP_COLUMNS, "left_anti")
