@@ -30,11 +30,18 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def fetch(sql: str, data_dir: str) -> list[tuple]:
+    """All rows of a DuckDB statement over a data folder."""
+    with duck(data_dir) as connection:
+        return connection.sql(sql).fetchall()
+
+
 def _sort_key(row: Sequence) -> tuple:
     """Exact values first, so that tiny differences between floats rarely affect the order."""
     exact = tuple("" if isinstance(value, float) else repr(value) for value in row)
     floats = (value for value in row if isinstance(value, float))
-    return exact, tuple((True, 0.0) if math.isnan(x) else (False, float(f"{x:.9g}")) for x in floats)
+    rounded = ((True, 0.0) if math.isnan(x) else (False, float(f"{x:.9g}")) for x in floats)
+    return exact, tuple(rounded)
 
 
 def _same(left: object, right: object) -> bool:

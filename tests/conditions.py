@@ -1,8 +1,8 @@
 """Session settings that make a few rows take the paths that very many rows would."""
 
-from spokeflow.operators.skew import BROADCAST_SETTING, HOT_KEY_SETTING
+from spokeflow.operators.skew import HOT_KEY_SETTING
 
-NO_BROADCAST = {BROADCAST_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 SMALL_HOT_KEYS = {HOT_KEY_SETTING: "20"}
 SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "16k", "spark.sql.files.openCostInBytes": "0"}
 

@@ -24,10 +24,15 @@ SCHEMAS = {
     "trips": pa.schema(_TRIP_FIELDS),
     "trip_arrivals": pa.schema([("arrival_id", pa.int64()), ("received_at", _TIME), *_TRIP_FIELDS]),
     "raw_trips": pa.schema(
-        [("source_file", pa.string()), ("landed_at", _TIME), *((n, pa.string()) for n in _RAW_NAMES)]
+        {"source_file": pa.string(), "landed_at": _TIME} | dict.fromkeys(_RAW_NAMES, pa.string())
     ),
     "landing_lines": pa.schema(
-        {"file_path": pa.string(), "line_no": pa.int64(), "landed_at": _TIME, "line_text": pa.string()}
+        {
+            "file_path": pa.string(),
+            "line_no": pa.int64(),
+            "landed_at": _TIME,
+            "line_text": pa.string(),
+        }
     ),
 }
 
@@ -79,7 +84,9 @@ def land(folder: Path, name: str, *lines: str, line_end: str = "\n") -> Path:
     return path
 
 
-def archived(path: str, *lines: str, landed_at: str = "2021-07-01 12:00:00", step: int = 1) -> list[dict]:
+def archived(
+    path: str, *lines: str, landed_at: str = "2021-07-01 12:00:00", step: int = 1
+) -> list[dict]:
     """A file as rows of the line archive."""
     landed = datetime.fromisoformat(landed_at)
     return [
@@ -120,7 +127,8 @@ _ODD_NAMES = [
 _ODD_DEGREES = [None, math.nan, math.inf, -math.inf, 0.0, -0.0, 90.0, -180.0, 441.6, 1e300]
 _ODD_WHOLE = [None, 0, -5, 1, 2**32, LONG_MAX, LONG_MIN]
 _ODD_CELLS = [
-    None, " ", "\\N", "NULL", "NaN", "nan", " 12 ", "\t12", "12\r", "+7", "007", "-0", "1985.0", "1.",
+    None, " ", "\\N", "NULL", "NaN", "nan", " 12 ", "\t12", "12\r", "+7", "007", "-0", "1985.0",
+    "1.", "12:30", "-", "1e", "--1",
     ".5", "1e3", "-0.0", "412 s", "3,5", "1d", "0x1p3", "Infinity", "١٢", "9" * 18, str(LONG_MAX),
     "9" * 23,
 ]
@@ -152,19 +160,23 @@ def odd_trips(rng: random.Random, count: int) -> list[dict]:
         station, free_at = docked.get(bike, (1, datetime(2018, 12, 20)))
         station = station if rng.random() < 0.8 else rng.randint(1, 8)
         start = free_at + timedelta(seconds=rng.choice([-900, 0, 30, 120, 121, 4_000, 700_000]))
-        seconds = rng.choice([0, 200, 600, 600, 640, 700, 900, 3_600, 200_000]) + rng.randint(0, 1) * 7
+        seconds = rng.choice([0, 200, 600, 600, 640, 700, 900, 3_600, 200_000])
+        seconds += rng.randint(0, 1) * 7
         end, stop = rng.choice([1, 1, 1, 2, 2, 3, 4, 5, 6]), start + timedelta(seconds=seconds)
         docked[bike] = end, stop
         row = trip(tripduration=seconds, starttime=str(start), stoptime=str(stop), bikeid=bike)
         row |= _station("start", station) | _station("end", end)
-        row |= {"usertype": rng.choice(["Customer", "Subscriber"]), "birth_year": rng.randint(1915, 2012)}
+        row["usertype"] = rng.choice(["Customer", "Subscriber"])
+        row["birth_year"] = rng.randint(1915, 2012)
         while rng.random() < 0.33:
             name = rng.choice(list(TRIP_TYPES))
             row[name] = rng.choice(_ODD_VALUES.get(name) or _ODD_VALUES[TRIP_TYPES[name]])
         rows.append(row)
     rows += [trip(starttime=text, stoptime=text) for text in _ODD_TIMES]
-    rows += [trip(start_station_id=20 + n // 2, start_station_name=t) for n, t in enumerate(_ODD_NAMES)]
-    rows += [dict.fromkeys(TRIP_TYPES)] * 2 + rng.sample(rows, count // 10) + rows[:1] * (count // 3)
+    for place, name in enumerate(_ODD_NAMES):
+        rows.append(trip(start_station_id=20 + place // 2, start_station_name=name))
+    copies = rng.sample(rows, count // 10) + rows[:1] * (count // 3)
+    rows += [dict.fromkeys(TRIP_TYPES)] * 2 + copies
     rng.shuffle(rows)
     return rows
 
@@ -196,29 +208,34 @@ def _odd_raw_trips(rng: random.Random) -> list[dict]:
     rows = []
     for row in odd_trips(rng, 300):
         depot = rng.randrange(3)
-        cells = dict(zip(_RAW_NAMES, [*_odd_cells(rng, row), rng.choice([None, "", "flat tyre"]), None]))
+        texts = [*_odd_cells(rng, row), rng.choice([None, "", "flat tyre"]), None]
+        cells = dict(zip(_RAW_NAMES, texts, strict=True))
         withdrawn = {"birthyear": None, "gender": None} if depot == 2 else {}
-        rows.append({"source_file": f"{depot}.csv", "landed_at": landings[depot]} | cells | withdrawn)
+        origin = {"source_file": f"{depot}.csv", "landed_at": landings[depot]}
+        rows.append(origin | cells | withdrawn)
     return rows
 
 
 def _odd_lines(rng: random.Random) -> list[dict]:
     def body(width: int = 15, quote_all: bool = False) -> list[str]:
         rows = [[*_odd_cells(rng, row), "spare"][:width] for row in odd_trips(rng, 12)]
-        broken = [line() + ",,", line()[:30], line()[:-1] + '"1', line(usertype="x").replace("x", 'a"b')]
+        stray_quote = line(usertype="x").replace("x", 'a"b')
+        broken = [line() + ",,", line()[:30], line()[:-1] + '"1', stray_quote]
         lines = [csv_line(cells, quote_all).replace("\n", "") for cells in rows] + broken
         lines += ["", "  ", "," * 14, HEADER, csv_line(DELIVERY_HEADER, True), '"1"2' + line()[3:]]
         rng.shuffle(lines)
         return lines
 
     plain, late = [HEADER, *body()], "2022-01-01 00:00:00"
+    quoted_header = csv_line(DELIVERY_HEADER, quote_all=True)
+    awkward_path = "data/_hidden/.é 100%+a=b:[c]*~1.csv.gz"
     files = [
         archived("data/2021/plain.csv", *plain),
         archived("data/resent/plain.csv", *plain, landed_at=late, step=3),
         archived("data/a same time.csv", *plain),
         archived("data/other order.csv", HEADER, *reversed(plain[1:])),
-        archived("data/quoted.csv", csv_line(DELIVERY_HEADER, True), *body(quote_all=True), landed_at=late),
-        archived("data/_hidden/.é 100%+a=b:[c]*~1.csv.gz", HEADER, *body(), landed_at="2021-07-01 03:00"),
+        archived("data/quoted.csv", quoted_header, *body(quote_all=True), landed_at=late),
+        archived(awkward_path, HEADER, *body(), landed_at="2021-07-01 03:00"),
         archived("data/../up.csv", HEADER, *body(), landed_at="2021-07-01 02:59:59.999"),
         archived("data/retitled.csv", HEADER.title().replace(" ", "_"), *body()),
         archived("data/reversed.csv", ",".join(reversed(DELIVERY_HEADER)), *body(), landed_at=late),
