@@ -7,7 +7,7 @@ Everything is estimated from daily counts, which one scan of the trips yields.
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokeflow.functions.names import computed_once
@@ -18,8 +18,10 @@ _BASE_MONTHS = 3
 _SHARE_HALF_LIFE_DAYS = 120
 # A station's weekday pattern is topped up with this many trips that follow the system's.
 _WEEKDAY_PRIOR_TRIPS = 70
-# A month below this part of the base rate is a gap in the records, not a season.
+# A rate below this part of one nearby is a gap in the records, not a season.
 _GAP_RATIO = 0.05
+# A day above this multiple of a station's median day is a fault or an event, and will not recur.
+_SPIKE_RATIO = 12
 
 
 def daily_demand(trips: DataFrame) -> DataFrame:
@@ -32,6 +34,13 @@ def daily_demand(trips: DataFrame) -> DataFrame:
     )
 
 
+def _without_spikes(history: DataFrame) -> DataFrame:
+    """Count a spike, such as one trip appended thousands of times, as an ordinary day."""
+    usual = F.median("departures").over(Window.partitionBy("start_station_id"))
+    steadied = F.expr(f"if(departures > {_SPIKE_RATIO} * usual, usual, departures)")
+    return history.withColumn("usual", usual).withColumn("departures", steadied).drop("usual")
+
+
 def _month_offset(day: str, first_day: date) -> str:
     return f"floor(months_between({day}, DATE '{first_day}'))"
 
@@ -43,9 +52,10 @@ def _system_rates(system: DataFrame, first_day: date) -> DataFrame:
     months = (
         system.groupBy(F.expr(f"{_month_offset('day', first_day)} AS month"))
         .agg(F.sum("system_departures").alias("departures"))
+        .withColumn("records_begin", system.agg(F.min("day")).scalar())
         .selectExpr(
             "month",
-            f"departures / datediff({end}, {start}) AS rate",
+            f"departures / datediff({end}, greatest({start}, records_begin)) AS rate",
             "explode(array(pmod(month, 12), pmod(month, 12) - 12)) AS ahead",
         )
         .where(f"ahead >= -{_BASE_MONTHS}")
@@ -53,7 +63,7 @@ def _system_rates(system: DataFrame, first_day: date) -> DataFrame:
         .withColumn("base", F.expr("avg(if(ahead < 0, rate, NULL)) OVER (PARTITION BY cycle)"))
     )
     seasons = (
-        months.where(f"ahead >= 0 AND rate > {_GAP_RATIO} * base")
+        months.where(f"ahead >= 0 AND least(rate / base, base / rate) > {_GAP_RATIO}")
         .groupBy("ahead")
         .agg(F.expr("sum(rate) / sum(base) AS season"))
     )
@@ -109,7 +119,7 @@ def forecast_departures(demand: DataFrame, first_day: date, last_day: date) -> D
     """
     if last_day < first_day:
         raise ValueError("the forecast must not end before it starts")
-    history = demand.where(F.col("day") < first_day)
+    history = _without_spikes(demand.where(F.col("day") < first_day))
     system = history.groupBy("day").agg(F.sum("departures").alias("system_departures"))
     system = materialize(system, "system-demand")
     days = _station_shares(history, system, first_day).selectExpr(

@@ -30,6 +30,9 @@ _ASPECTS = {
     "start_hour": ("hour", "weekend"),
     "rider_age": ("coalesce(age DIV 10, -int(birth_year IS NULL))", "usertype = 'Customer'"),
 }
+# A wrong position makes the distance look odd too. If clearly odd itself, it is named instead.
+_MAIN_REASON = """
+    if(endswith(top.aspect, 'distance') AND position.bits >= 3, position.aspect, top.aspect)"""
 _CONTEXT = ["aspect", "context"]
 _COUNT_SCHEMA = "aspect string, context bigint, observed bigint, seen bigint"
 _MODE_SCHEMA = "aspect string, context bigint, commonest bigint"
@@ -78,14 +81,17 @@ def rank_by_oddness(arrivals: DataFrame, path: str) -> DataFrame:
     modes = scan_parquet(spark, f"{path}/modes", _MODE_SCHEMA)
     judged = lookup_join(_observations(arrivals, *keep), counts, [*_CONTEXT, "observed"], "left")
     bits = F.expr(f"log2(coalesce(commonest, {_UNSEEN}D) / coalesce(seen, {_UNSEEN}D))")
+    finding = F.struct("bits", "aspect")
     scores = (
         lookup_join(judged, modes, _CONTEXT, "left")
         .withColumn("bits", bits)
         .groupBy(*keep)
         .agg(
             F.expr("round(sum(bits), 3) AS oddness"),
-            F.expr("max(if(bits > 0, struct(bits, aspect), NULL)).aspect AS main_reason"),
+            F.max(F.when(F.col("bits") > 0, finding)).alias("top"),
+            F.max(F.when(F.col("aspect").endswith("position"), finding)).alias("position"),
         )
+        .selectExpr(*keep, "oddness", f"{_MAIN_REASON} AS main_reason")
     )
     scores = materialize(scores, "scores")
     return lookup_join(scores, _ranks(scores), ["oddness"])

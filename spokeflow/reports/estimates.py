@@ -16,7 +16,7 @@ _SKETCH_GROUPS = 256
 
 
 def bike_sketches(trips: DataFrame, precision: int = 14) -> DataFrame:
-    """A HyperLogLog sketch of the bikes per station and year, of at most ``2**precision`` bytes."""
+    """The bikes per station and year, as a HyperLogLog sketch of ``2**precision`` registers."""
     return (
         trips.where("bikeid IS NOT NULL")
         .groupBy("start_station_name", measurement_year().alias("measurement_year"))

@@ -1,5 +1,6 @@
 """Reading arrivals as a stream, and running a stream until it has caught up."""
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from spokeflow.schemas import ARRIVAL_SCHEMA
 from spokeflow.sources.versioned import Batch
 
+log = logging.getLogger(__name__)
+
 
 def read_arrivals(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files of typed arrivals that appear below a folder, as a stream."""
@@ -30,6 +33,7 @@ def catch_up(
     def identified(rows: DataFrame, number: int) -> None:
         query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         handle(rows, Batch(query_id, number))
+        log.info("Wrote batch %d of the stream with the checkpoint %s", number, checkpoint)
 
     query = (
         stream.writeStream.outputMode(output_mode)

@@ -32,7 +32,13 @@ def keep_station_year_stats(arrivals: DataFrame, path: str, checkpoint: str) ->
     grouped = derive_features(arrivals).groupBy(*STATION_YEAR)
     statistics = grouped.agg(trip_count(), *figures(*MEASURES))
     table = VersionedTable(arrivals.sparkSession, path, statistics.schema.toDDL())
-    catch_up(statistics, checkpoint, table.replace, "complete")
+
+    def store(rows: DataFrame, batch: Batch) -> None:
+        if not table.replace(rows, batch):
+            # State advances only when a batch is computed, so a replayed one has to be as well.
+            rows.write.format("noop").mode("append").save()
+
+    catch_up(statistics, checkpoint, store, "complete")
     return table.read()
 
 

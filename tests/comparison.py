@@ -36,6 +36,12 @@ def fetch(sql: str, data_dir: str) -> list[tuple]:
         return connection.sql(sql).fetchall()
 
 
+def files_below(folder: Path) -> dict[Path, tuple[int, int]]:
+    """Size and time of every file, to show later that none has been touched."""
+    stats = {path: path.stat() for path in folder.rglob("*") if path.is_file()}
+    return {path: (stat.st_size, stat.st_mtime_ns) for path, stat in stats.items()}
+
+
 def _sort_key(row: Sequence) -> tuple:
     """Exact values first, so that tiny differences between floats rarely affect the order."""
     exact = tuple("" if isinstance(value, float) else repr(value) for value in row)

@@ -3,6 +3,7 @@
 import csv
 import io
 import math
+import os
 import random
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spokeflow.schemas import DELIVERY_HEADER, TRIP_TYPES
 
 HEADER = ",".join(DELIVERY_HEADER)
+REVERSED_HEADER = ",".join(reversed(DELIVERY_HEADER))
 LONG_MAX, LONG_MIN = 2**63 - 1, -(2**63)
 
 _ARROW = {"bigint": pa.int64(), "double": pa.float64(), "string": pa.string()}
@@ -76,12 +78,13 @@ def line(**changes) -> str:
     return csv_line(trip(**changes).values())
 
 
-def land(folder: Path, name: str, *lines: str, line_end: str = "\n") -> Path:
-    """Write a delivery file."""
+def land(folder: Path, name: str, *lines: str, line_end: str = "\n", days_old: int = 0) -> None:
+    """Write a delivery file. A copy that keeps its original time can be ``days_old`` on landing."""
     path = folder / name
     path.parent.mkdir(parents=True, exist_ok=True)
     path.write_bytes("".join(text + line_end for text in lines).encode())
-    return path
+    modified = path.stat().st_mtime - days_old * 86_400
+    os.utime(path, (modified, modified))
 
 
 def archived(
