@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from spokeflow.functions.names import quoted
 from spokeflow.schemas import TRIP_KEY
+from spokeflow.sources.scratch import materialize
 
 # Of two arrivals for the same trip, the greater in this order is the newer.
 VERSION_ORDER = ("received_at", "arrival_id")
@@ -28,6 +29,11 @@ def with_fingerprint(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.withColumns(dict(zip(FINGERPRINT, hashes, strict=True)))
 
 
+def trip_keys(rows: DataFrame) -> DataFrame:
+    """Each complete trip key once, stored so that it can be looked up."""
+    return materialize(rows.where(HAS_TRIP_KEY).select(*TRIP_KEY).distinct(), "trip-keys")
+
+
 def latest_per_key(
     rows: DataFrame, keys: Sequence[str] = TRIP_KEY, order: Sequence[str] = VERSION_ORDER
 ) -> DataFrame:

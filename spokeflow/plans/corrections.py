@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spokeflow.functions.times import period_name, written_date
 from spokeflow.operators.skew import lookup_join
-from spokeflow.operators.versions import HAS_TRIP_KEY, latest_per_key
+from spokeflow.operators.versions import HAS_TRIP_KEY, latest_per_key, trip_keys
 from spokeflow.schemas import ARRIVAL_SCHEMA, TRIP_COLUMNS, TRIP_KEY
 from spokeflow.sources.parquet import append_batch
-from spokeflow.sources.scratch import materialize
 from spokeflow.sources.versioned import Batch, VersionedTable
 
 
@@ -38,16 +37,15 @@ class TripTable:
         if self.stored.has(batch):
             return False
         append_batch(arrivals.where(f"NOT ({HAS_TRIP_KEY})"), quarantine_folder, str(batch))
-        newest = materialize(latest_per_key(arrivals.where(HAS_TRIP_KEY)), "newest")
+        keyed, keys = arrivals.where(HAS_TRIP_KEY), trip_keys(arrivals)
 
         def merged(current: DataFrame) -> DataFrame:
-            marks = newest.selectExpr(*TRIP_KEY, "true AS contested")
-            marked = lookup_join(current, marks, TRIP_KEY, "left")
-            rivals = marked.where("contested AND arrival_id IS NOT NULL").drop("contested")
-            untouched = marked.where("contested IS NULL").drop("contested")
-            return untouched.unionByName(latest_per_key(rivals.unionByName(newest)))
+            archived = current.where("arrival_id IS NULL")
+            versions = current.where("arrival_id IS NOT NULL").unionByName(keyed)
+            unreplaced = lookup_join(archived, keys, TRIP_KEY, "left_anti")
+            return unreplaced.unionByName(latest_per_key(versions))
 
-        return self.stored.update(batch, merged, newest)
+        return self.stored.update(batch, merged, touching=keys)
 
     def read(self) -> DataFrame:
         """All trips, with the ``arrival_id`` of those that came from an arrival."""
