@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokeflow.functions.names import ColumnOrName
+from spokeflow.sources.scratch import materialize
 
 
 @dataclass(frozen=True, eq=False)
@@ -28,6 +29,24 @@ class Ordering:
     split_only: Column | None = None
 
 
+def cut_into_ranges(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], is_hot: Column | None
+) -> tuple[DataFrame, Ordering]:
+    """The rows with a ``block`` number, and an ordering by it, where no rule gives even blocks.
+
+    The groups that pass ``is_hot`` are cut into ranges of about equal size, however their values
+    cluster. Range bounds come from a sample, so the numbered rows are stored to keep them fixed.
+    """
+    whole = rows.withColumn("block", F.lit(None).cast("int"))
+    if is_hot is None:
+        return whole, Ordering(keys, order, F.col("block"), split_only=F.lit(False))
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = rows.where(is_hot).repartitionByRange(4 * tasks, *keys, *order)
+    cut = materialize(ranges.withColumn("block", F.spark_partition_id()), "ranges")
+    ordering = Ordering(keys, order, F.col("block"), split_only=F.isnotnull("block"))
+    return whole.where(~is_hot).union(cut), ordering
+
+
 def _scan(
     rows: DataFrame,
     ordering: Ordering,

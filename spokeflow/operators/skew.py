@@ -43,19 +43,23 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return limit >= 0 and rows.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= limit
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column:
-    """Count the keys, and return a test for those that should be spread over several tasks.
+def hot_key_rows(spark: SparkSession) -> int:
+    """The number of rows up to which a key is never worth splitting."""
+    return int(spark.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+
+
+def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """A test for the keys that should be spread over several tasks, or ``None`` if there are none.
 
     The test holds the hashes of at most ``MAX_HOT_KEYS`` keys. Any other key is either small or
-    has less than ``1 / MAX_HOT_KEYS`` of the rows, and is simply processed unsplit. Without any
-    hot key the test is the constant false, and Spark drops whatever part of a plan depends on it.
+    has less than ``1 / MAX_HOT_KEYS`` of the rows, and is simply processed in one piece.
     """
-    floor = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    floor = hot_key_rows(rows.sparkSession)
     key_hash = f"xxhash64({', '.join(map(quoted, keys))})"
     sizes = rows.groupBy(F.expr(f"{key_hash} AS key_hash")).count().where(F.col("count") > floor)
     largest = sizes.orderBy(F.desc("count"), "key_hash").take(MAX_HOT_KEYS)
     if not largest:
-        return F.lit(False)
+        return None
     return F.expr(f"{key_hash} IN ({', '.join(f'{key.key_hash}L' for key in largest)})")
 
 
@@ -84,8 +88,11 @@ def lookup_join(
         raise ValueError(f"a lookup cannot be joined with how={how!r}")
     if fits_broadcast(lookup):
         return null_safe_join(facts, F.broadcast(lookup), keys, how)
+    is_hot = find_hot_keys(facts, keys)
+    if is_hot is None:
+        return null_safe_join(facts, lookup, keys, how)
     tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.when(find_hot_keys(facts, keys), min(4 * tasks, MAX_SALTS)).otherwise(1)
+    salts = F.when(is_hot, min(4 * tasks, MAX_SALTS)).otherwise(1)
     # Salting by input partition, not by content, also spreads rows that are exact copies.
     salted_facts = facts.withColumn("_salt", F.spark_partition_id() % salts)
     salted_lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))

@@ -32,10 +32,8 @@ from spokeflow.sources.scratch import scratch_folder
 def scan_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that the CSV scan finds in each accepted file, and how many of them name a bike."""
     rows = landing.scan_raw(spark, restored_deliveries(spark, data_dir).path)
-    per_file = rows.groupBy("file_path").agg(
-        F.expr("count(1) AS row_count"), F.count("bikeid").alias("rows_with_bike")
-    )
-    return with_archived_path(per_file)
+    by_file = with_archived_path(rows).groupBy("file_path")
+    return by_file.agg(F.expr("count(1) AS row_count"), F.count("bikeid").alias("rows_with_bike"))
 
 
 SCAN_RAW_SQL = f"""

@@ -75,12 +75,13 @@ def refresh_catalog_table(spark: SparkSession, data_dir: str) -> DataFrame:
         for stage, lines in zip(("registered", "refreshed"), waves, strict=True):
             restore_files(lines, data.parent.path)
             table.refresh()
-            per_file = table.read().groupBy("file_path").agg(
+            by_file = with_archived_path(table.read()).groupBy("file_path")
+            per_file = by_file.agg(
                 F.expr("count(1) AS row_count"), F.count_distinct("bikeid").alias("bike_count")
             )
             views.append(materialize(per_file.select(F.lit(stage).alias("stage"), "*"), stage))
         table.drop()
-    return with_archived_path(DataFrame.union(*views))
+    return DataFrame.union(*views)
 
 
 REFRESH_CATALOG_TABLE_SQL = f"""

@@ -7,9 +7,15 @@ from pyspark.sql import functions as F
 
 from spokeflow.functions.geo import trip_distance
 from spokeflow.functions.names import computed_once
-from spokeflow.functions.times import seconds_between, whole_hour, written_date, written_time
+from spokeflow.functions.times import seconds_between, written_date, written_time
 from spokeflow.operators.calendar import with_missing_days
-from spokeflow.operators.ordered import Ordering, with_max_before, with_previous, with_running_total
+from spokeflow.operators.ordered import (
+    Ordering,
+    cut_into_ranges,
+    with_max_before,
+    with_previous,
+    with_running_total,
+)
 from spokeflow.operators.skew import find_hot_keys
 from spokeflow.operators.statistics import trip_count
 from spokeflow.schemas import ROUTE, TRIP_COLUMNS, TRIP_KEY
@@ -30,18 +36,18 @@ def _rides(trips: DataFrame) -> DataFrame:
     return _timed(trips).where("stopped_at > started_at").distinct()
 
 
-def _per_bike(trips: DataFrame, order: Sequence[str]) -> Ordering:
-    """Each bike's rows in an order led by ``started_at``.
-
-    A bike with very many trips, as a faulty dock's default id can have, is cut into hours.
-    """
+def _per_bike(
+    rides: DataFrame, order: Sequence[str], trips: DataFrame
+) -> tuple[DataFrame, Ordering]:
+    """Order each bike's rides. One with very many ``trips``, such as a default id, is cut up."""
     is_hot = find_hot_keys(trips.where("bikeid IS NOT NULL"), _BIKE)
-    return Ordering(_BIKE, order, whole_hour("started_at"), split_only=is_hot)
+    return cut_into_ranges(rides, _BIKE, order, is_hot)
 
 
 def overlapping_rides(trips: DataFrame) -> DataFrame:
     """Rides that start before every earlier ride of the same bike has stopped."""
-    busy = with_max_before(_rides(trips), _per_bike(trips, _SPAN), "stopped_at", "busy_until")
+    rides, per_bike = _per_bike(_rides(trips), _SPAN, trips)
+    busy = with_max_before(rides, per_bike, "stopped_at", "busy_until")
     overlap = seconds_between("started_at", F.least("stopped_at", "busy_until"))
     return busy.where("started_at < busy_until").select(
         "bikeid", *_SPAN, "busy_until", overlap.alias("overlap_seconds")
@@ -53,7 +59,8 @@ def relocations(trips: DataFrame) -> DataFrame:
     order = ("started_at", *ROUTE)
     started = trips.select("bikeid", *ROUTE, computed_once(started_at=written_time("starttime")))
     rides = started.dropna(subset=["bikeid", "started_at"]).distinct()
-    followed = with_previous(rides, _per_bike(trips, order), "before")
+    rides, per_bike = _per_bike(rides, order, trips)
+    followed = with_previous(rides, per_bike, "before")
     moves = followed.selectExpr(
         "bikeid", "before.end_station_id AS from_station_id", "start_station_id AS to_station_id"
     ).where("from_station_id != to_station_id")
@@ -69,8 +76,8 @@ def chained_rides(trips: DataFrame, max_pause_seconds: int = 120) -> DataFrame:
     link opens a journey unless the leg it continues is a link too.
     """
     order = (*_SPAN, *ROUTE)
-    per_bike = _per_bike(trips, order)
     legs = _timed(trips.dropna(subset=ROUTE), *ROUTE).where("stopped_at >= started_at").distinct()
+    legs, per_bike = _per_bike(legs, order, trips)
     pause = seconds_between("before.stopped_at", "started_at")
     links = with_previous(legs, per_bike, "before").where(
         F.expr("before.end_station_id = start_station_id") & pause.between(0, max_pause_seconds)

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from spokeflow.functions.names import ColumnOrName
 from spokeflow.operators.lines import file_headers
-from spokeflow.operators.skew import lookup_join
+from spokeflow.operators.skew import hot_key_rows, lookup_join
 from spokeflow.sources.folders import Folder
 from spokeflow.sources.scratch import materialize
 
-MIN_PIECE_LINES, MAX_PIECE_LINES = 10_000, 1_000_000
+MAX_PIECE_LINES = 1_000_000
 
 _ONE_LINE = r"""
     if(contains(line_text, '\n'), raise_error('line feed inside a line of ' || file), line_text)"""
@@ -33,7 +33,7 @@ def _restored_path(file_path: str, piece: int) -> str:
 
 def archived_path(restored: ColumnOrName) -> Column:
     """The ``file_path`` that a file written by :func:`restore_files` had in the archive."""
-    return F.url_decode(F.regexp_replace(restored, r"~\d+\z", ""))
+    return F.url_decode(F.substring_index(restored, "~", 1))
 
 
 def _in_pieces(lines: DataFrame, piece_lines: int) -> DataFrame:
@@ -56,9 +56,11 @@ def restore_files(lines: DataFrame, path: str, piece_lines: int | None = None) -
     all lines, within fixed bounds. Spark cannot name its output files, so they are written to a
     hidden folder and renamed. A file that is already there is never replaced.
     """
-    cores = lines.sparkSession.sparkContext.defaultParallelism
+    spark = lines.sparkSession
+    cores = spark.sparkContext.defaultParallelism
     total, span = lines.selectExpr("count(1)", "coalesce(max(line_no) - min(line_no), 0)").first()
-    piece_lines = piece_lines or min(max(total // (4 * cores), MIN_PIECE_LINES), MAX_PIECE_LINES)
+    if piece_lines is None:
+        piece_lines = min(max(total // (4 * cores), hot_key_rows(spark)), MAX_PIECE_LINES)
     whole = span < piece_lines
     pieces = lines.withColumn("piece", F.lit(0)) if whole else _in_pieces(lines, piece_lines)
     files = (
@@ -68,7 +70,7 @@ def restore_files(lines: DataFrame, path: str, piece_lines: int | None = None) -
         .selectExpr("file", f"{_ONE_LINE} AS line")
     )
     writer = files.write.option("maxRecordsPerFile", 0).partitionBy("file")
-    root = Folder(lines.sparkSession, path).create()
+    root = Folder(spark, path).create()
     with root.staging() as hidden:
         writer.text(f"{root}/{hidden}", compression="none")
         for partition in root.names(hidden):

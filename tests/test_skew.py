@@ -55,11 +55,13 @@ def test_broadcast_size_counts_text_that_would_compress_away(spark, configure):
     assert not skew.fits_broadcast(spark.range(100).selectExpr("array(repeat('x', 2000))"))
 
 
-@pytest.mark.parametrize("only_hot", [False, True])
-def test_running_values_equal_plain_windows(configure, facts, only_hot):
+@pytest.mark.parametrize("by_ranges", [False, True])
+def test_running_values_equal_plain_windows(configure, facts, by_ranges):
     configure(SMALL_HOT_KEYS | FIXED_PARTITIONS)
-    split_only = skew.find_hot_keys(facts, ["key"]) if only_hot else None
-    ordering = ordered.Ordering(["key"], ["id"], F.expr("id DIV 50"), split_only)
+    ordering = ordered.Ordering(["key"], ["id"], F.expr("id DIV 50"))
+    if by_ranges:
+        is_hot = skew.find_hot_keys(facts, ["key"])
+        facts, ordering = ordered.cut_into_ranges(facts, ["key"], ["id"], is_hot)
     whole = Window.partitionBy("key").orderBy("id")
     before = whole.rowsBetween(Window.unboundedPreceding, -1)
 
