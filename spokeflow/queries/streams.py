@@ -28,9 +28,16 @@ def _replay(
     return result
 
 
+def _state_partitions(spark: SparkSession) -> int:
+    """At most one per core, since these checkpoints never move to a larger cluster."""
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(configured, spark.sparkContext.defaultParallelism)
+
+
 def stream_station_year_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Station-year statistics kept current as trips arrive."""
-    return _replay(spark, data_dir, statistics.keep_station_year_stats)
+    job = statistics.keep_station_year_stats
+    return _replay(spark, data_dir, job, state_partitions=_state_partitions(spark))
 
 
 STREAM_STATION_YEAR_STATS_SQL = sql.statistics_of("trip_arrivals", counted=True)
@@ -69,7 +76,8 @@ STREAM_DEDUPLICATE_ARRIVALS_SQL = f"SELECT DISTINCT {sql.TRIP_FIELDS} FROM trip_
 
 def stream_bike_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each bike was last docked, although trips arrive out of order."""
-    return _replay(spark, data_dir, tracking.keep_bike_positions)
+    job = tracking.keep_bike_positions
+    return _replay(spark, data_dir, job, state_partitions=_state_partitions(spark))
 
 
 STREAM_BIKE_POSITIONS_SQL = f"""

@@ -1,7 +1,8 @@
 """Reading arrivals as a stream, and running a stream until it has caught up."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +11,8 @@ from spokeflow.sources.versioned import Batch
 
 log = logging.getLogger(__name__)
 
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+
 
 def read_arrivals(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files of typed arrivals that appear below a folder, as a stream."""
@@ -19,15 +22,32 @@ def read_arrivals(spark: SparkSession, path: str, files_per_batch: int | None =
     return reader.parquet(path)
 
 
+@contextmanager
+def _shuffle_partitions(spark: SparkSession, count: int | None) -> Iterator[None]:
+    """Use another number of partitions within the block. A stream keeps what it started with."""
+    before = spark.conf.get(_PARTITIONS_SETTING)
+    if count in (None, int(before)):
+        yield
+        return
+    spark.conf.set(_PARTITIONS_SETTING, count)
+    try:
+        yield
+    finally:
+        spark.conf.set(_PARTITIONS_SETTING, before)
+
+
 def catch_up(
     stream: DataFrame,
     checkpoint: str,
     handle: Callable[[DataFrame, Batch], object],
     output_mode: str = "append",
+    state_partitions: int | None = None,
 ) -> None:
     """Pass everything that is available to ``handle``, batch by batch, and return when done.
 
-    The :class:`Batch` is the same when a micro-batch is replayed, and unique otherwise.
+    The :class:`Batch` is the same when a micro-batch is replayed, and unique otherwise. An
+    aggregating stream writes files for each of its ``state_partitions`` in every batch, so a small
+    state is better off with fewer than the session's shuffle partitions, which are the default.
     """
 
     def identified(rows: DataFrame, number: int) -> None:
@@ -35,13 +55,9 @@ def catch_up(
         handle(rows, Batch(query_id, number))
         log.info("Wrote batch %d of the stream with the checkpoint %s", number, checkpoint)
 
-    query = (
-        stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .foreachBatch(identified)
-        .start()
-    )
+    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
+    with _shuffle_partitions(stream.sparkSession, state_partitions):
+        query = writer.trigger(availableNow=True).foreachBatch(identified).start()
     try:
         query.awaitTermination()
     finally:

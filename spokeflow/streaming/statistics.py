@@ -24,7 +24,9 @@ from spokeflow.streaming.batches import catch_up
 _STATION_HOUR = ("start_station_id", "hour_start")
 
 
-def keep_station_year_stats(arrivals: DataFrame, path: str, checkpoint: str) -> DataFrame:
+def keep_station_year_stats(
+    arrivals: DataFrame, path: str, checkpoint: str, state_partitions: int | None = None
+) -> DataFrame:
     """Count every arrival as a trip, however late; return the table stored at ``path``.
 
     The state is one row per station and year, so it needs no watermark to stay small.
@@ -38,7 +40,7 @@ def keep_station_year_stats(arrivals: DataFrame, path: str, checkpoint: str) ->
             # State advances only when a batch is computed, so a replayed one has to be as well.
             rows.write.format("noop").mode("append").save()
 
-    catch_up(statistics, checkpoint, store, "complete")
+    catch_up(statistics, checkpoint, store, "complete", state_partitions)
     return table.read()
 
 

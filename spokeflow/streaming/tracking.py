@@ -14,7 +14,9 @@ from spokeflow.sources.versioned import Batch, VersionedTable
 from spokeflow.streaming.batches import catch_up
 
 
-def keep_bike_positions(arrivals: DataFrame, path: str, checkpoint: str) -> DataFrame:
+def keep_bike_positions(
+    arrivals: DataFrame, path: str, checkpoint: str, state_partitions: int | None = None
+) -> DataFrame:
     """Where each bike was last docked; return the table stored at ``path``.
 
     The latest stop time decides, so a late report of an older trip never moves a bike. The state is
@@ -44,7 +46,7 @@ def keep_bike_positions(arrivals: DataFrame, path: str, checkpoint: str) -> Data
             batch, lambda current: current.join(moved, "bikeid", "left_anti").unionByName(moved)
         )
 
-    catch_up(positions, checkpoint, move, "update")
+    catch_up(positions, checkpoint, move, "update", state_partitions)
     return table.read()
 
 

@@ -76,6 +76,16 @@ def test_a_correction_that_is_stopped_between_tables_is_completed(spark, tmp_pat
     assert_rows(catch_up(), [("Moved", 1, 90)])
 
 
+def test_state_partitions_leave_the_session_as_it_was(spark, tmp_path):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    append_batch(frame(spark, [arrival(1)], "trip_arrivals"), f"{tmp_path}/inbox", "all")
+    arrivals = batches.read_arrivals(spark, f"{tmp_path}/inbox")
+    folders = f"{tmp_path}/result", f"{tmp_path}/checkpoint"
+    tracking.keep_bike_positions(arrivals, *folders, state_partitions=2)
+    assert Folder(spark, tmp_path / "checkpoint/state/0").names() == ["0", "1"]
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+
+
 def test_arrivals_that_do_not_count_are_set_aside(spark, tmp_path):
     rows = [
         arrival(1, "2019-06-03 08:00:00"),
