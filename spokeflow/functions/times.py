@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from spokeflow.functions.names import ColumnOrName, as_column
 
 _ISO_SECOND = r"(?!0000)\d{4}-\d\d-\d\d[ T](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
-_ISO_LAYOUT = rf"^({_ISO_SECOND}(?:\.\d{{1,6}})?)(?:Z|[+-]\d\d:\d\d)?\z"
+_ISO_LAYOUT = rf"^{_ISO_SECOND}(?:\.\d{{1,6}})?(?=(?:Z|[+-]\d\d:\d\d)?\z)"
 _SLASH_LAYOUT = r"^(\d\d?)/(\d\d?)/((?!0000)\d{4}) ((?:[01]?\d|2[0-3]):[0-5]\d(?::[0-5]\d)?)\z"
 
 # How many characters of yyyy-MM-dd name each calendar period.
@@ -47,9 +47,9 @@ def written_time(text: ColumnOrName) -> Column:
 def delivered_time(text: ColumnOrName) -> Column:
     """The time in a text that wholly matches the ISO or the ``month/day/yyyy`` layout."""
     trimmed = F.trim(text)
-    plain = F.when(trimmed.rlike(_ISO_LAYOUT), F.regexp_extract(trimmed, _ISO_LAYOUT, 1)).when(
-        trimmed.rlike(_SLASH_LAYOUT), F.regexp_replace(trimmed, _SLASH_LAYOUT, "$3-$1-$2 $4")
-    )
+    reordered = F.regexp_replace(trimmed, _SLASH_LAYOUT, "$3-$1-$2 $4")
+    slashed = F.when(trimmed.rlike(_SLASH_LAYOUT), reordered)
+    plain = F.coalesce(F.regexp_substr(trimmed, F.lit(_ISO_LAYOUT)), slashed)
     return plain.try_cast("timestamp_ntz")
 
 

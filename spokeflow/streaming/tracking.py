@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokeflow.functions.times import period_name, written_date, written_time
-from spokeflow.operators.skew import lookup_join, null_safe_join
+from spokeflow.operators.skew import lookup_join
 from spokeflow.operators.versions import VERSION_ORDER
 from spokeflow.schemas import TRIP_COLUMNS, TRIP_SCHEMA
 from spokeflow.sources.folders import Folder
@@ -61,17 +61,23 @@ def pass_on_new_trips(
     """
     spark = arrivals.sparkSession
     folder = Folder(spark, path).create()
-    start_period = period_name(written_date("starttime"), period)
+    start_period = period_name(written_date("starttime"), period).alias("period")
     row_hash = F.xxhash64(*TRIP_COLUMNS).alias("row_hash")
 
     def append_new(rows: DataFrame, batch: Batch) -> None:
-        offered = materialize(rows.distinct().withColumn("period", start_period), "offered")
-        periods = [name for (name,) in offered.select("period").distinct().collect()]
+        hashes = materialize(rows.select(start_period, row_hash).distinct(), "offered")
+        periods = [name for (name,) in hashes.select("period").distinct().collect()]
         reader = spark.read.schema(f"{TRIP_SCHEMA}, batch string, period string")
-        stored = reader.parquet(folder.path)
-        nearby = stored.where(F.col("period").isin(periods)).select(*TRIP_COLUMNS, row_hash)
-        likely = lookup_join(nearby, offered.select(row_hash), ["row_hash"], "left_semi")
-        new = null_safe_join(offered, likely, TRIP_COLUMNS, "left_anti")
+        nearby = reader.parquet(folder.path).where(F.col("period").isin(periods))
+        likely = lookup_join(nearby.select("*", row_hash), hashes, hashes.columns, "left_semi")
+        # Only stored rows have a batch, so this finds repeats within and across batches at once.
+        new = (
+            rows.unionByName(likely, allowMissingColumns=True)
+            .groupBy(*TRIP_COLUMNS)
+            .agg(F.count("batch").alias("stored_copies"))
+            .where("stored_copies = 0")
+            .select(*TRIP_COLUMNS, start_period)
+        )
         append_batch(new.hint("rebalance", "period"), folder.path, str(batch), ["period"])
 
     catch_up(arrivals.select(*TRIP_COLUMNS), checkpoint, append_new)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from spokeflow.sources.catalog import scratch_database
-from tests.made_up import write_data_folder, write_odd_folder
+from tests.made_up import write_city_folder, write_data_folder, write_odd_folder
 
 
 @pytest.fixture(scope="session")
@@ -64,6 +64,11 @@ def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_odd_folder(tmp_path_factory.mktemp("odd"))
 
 
+@pytest.fixture(scope="session")
+def city_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_city_folder(tmp_path_factory.mktemp("city"))
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_data_folder(tmp_path_factory.mktemp("empty"))

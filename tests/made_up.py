@@ -268,3 +268,30 @@ def write_odd_folder(folder: Path, seed: int = 7) -> str:
         raw_trips=_odd_raw_trips(rng),
         landing_lines=_odd_lines(rng),
     )
+
+
+def _city_trip(rng: random.Random, day: datetime, station: int) -> dict:
+    """A ride to a nearby station at its start's usual hour. Customers dawdle and give no age."""
+    end = (station + rng.choice([1, 1, 2, 3, rng.randrange(24)])) % 24
+    customer = rng.random() < 0.2
+    hour = (8, 13, 18)[station % 3] if rng.random() < 0.7 else rng.randrange(24)
+    start = day + timedelta(hours=hour, seconds=rng.randrange(3_600))
+    row = trip(starttime=str(start), bikeid=rng.randrange(50), birth_year=rng.randint(1950, 2000))
+    row |= _station("start", station) | _station("end", end)
+    km = 0.3 + 111 * abs(row["start_station_latitude"] - row["end_station_latitude"])
+    seconds = int(km * (450 if customer else 300) * rng.lognormvariate(0, 0.15))
+    row |= {"tripduration": seconds, "stoptime": str(start + timedelta(seconds=seconds))}
+    return row | ({"usertype": "Customer", "birth_year": None} if customer else {})
+
+
+def write_city_folder(folder: Path, seed: int = 7) -> str:
+    """Two years of trips with habits that can be learned, a later quarter, and odd rows in both."""
+    rng, archive, later = random.Random(seed), [], []
+    for offset in range(820):
+        day = datetime(2018, 1, 1) + timedelta(days=offset)
+        chance = (0.3 if 4 <= day.month <= 9 else 0.15) * (0.5 if day.weekday() >= 5 else 1)
+        rides = [_city_trip(rng, day, station) for station in range(24) if rng.random() < chance]
+        (archive if day.year < 2020 else later).extend(rides)
+    later += odd_trips(rng, 10)
+    arrivals = [arrival(number, **row) for number, row in enumerate(later)]
+    return write_data_folder(folder, trips=archive + odd_trips(rng, 60), trip_arrivals=arrivals)

@@ -15,7 +15,7 @@ from spokeflow.functions import cells, csv_lines, geo, times
 from spokeflow.functions.names import quoted, sql_text
 from tests.made_up import LONG_MAX, LONG_MIN
 
-HALF_WAY_ROUND_KM = math.pi * geo.EARTH_RADIUS_KM
+HALF_CIRCUMFERENCE_KM = math.pi * geo.EARTH_RADIUS_KM
 
 
 def evaluate(spark: SparkSession, texts, expression: Column | str) -> dict:
@@ -57,7 +57,7 @@ def test_only_the_guard_keeps_loops_at_zero(spark):
 def test_distance_is_symmetric_and_bounded(spark, points):
     both = distances(spark, points + [(c, d, a, b) for a, b, c, d in points])
     assert both[: len(points)] == both[len(points) :]
-    assert all(0 <= km <= HALF_WAY_ROUND_KM for km in both)
+    assert all(0 <= km <= HALF_CIRCUMFERENCE_KM for km in both)
 
 
 def test_dates_are_taken_as_written(spark):

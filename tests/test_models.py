@@ -18,6 +18,11 @@ from tests.comparison import assert_rows, fetch
 from tests.made_up import frame, trip
 
 
+@pytest.fixture(params=["sample_dir", "city_dir"])
+def data_dir(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
 def arrived(column: str, data_dir: str) -> dict:
     return dict(fetch(f"SELECT arrival_id, {column} FROM trip_arrivals", data_dir))
 
@@ -27,26 +32,26 @@ def area_under_roc(scores: list[float], positive: list[bool]) -> float:
     return (ranks.sum() - hits * (hits + 1) / 2) / (hits * (len(scores) - hits))
 
 
-def test_durations_beat_the_median_without_seeing_the_outcome(spark, sample_dir, tmp_path):
+def test_durations_beat_the_median_without_seeing_the_outcome(spark, data_dir, tmp_path):
     def predict(arrivals):
         predicted = duration.predict_durations(arrivals, f"{tmp_path}/model")
         return dict(predicted.select("arrival_id", "predicted_seconds").collect())
 
-    duration.train_duration_model(tables.trips(spark, sample_dir), f"{tmp_path}/model")
-    arrivals = tables.arrivals(spark, sample_dir)
+    duration.train_duration_model(tables.trips(spark, data_dir), f"{tmp_path}/model")
+    arrivals = tables.arrivals(spark, data_dir)
     predicted = predict(arrivals)
     usable = "tripduration BETWEEN 60 AND 10800"
-    [(median,)] = fetch(f"SELECT median(tripduration) FROM trips WHERE {usable}", sample_dir)
-    actual = fetch(f"SELECT arrival_id, tripduration FROM trip_arrivals WHERE {usable}", sample_dir)
+    [(median,)] = fetch(f"SELECT median(tripduration) FROM trips WHERE {usable}", data_dir)
+    actual = fetch(f"SELECT arrival_id, tripduration FROM trip_arrivals WHERE {usable}", data_dir)
     error = sum(abs(predicted[arrival] - seconds) for arrival, seconds in actual)
     assert error <= 0.7 * sum(abs(median - seconds) for _, seconds in actual)
     assert predict(arrivals.drop("tripduration", "stoptime", "received_at")) == predicted
 
 
-def test_user_types_are_told_apart_without_seeing_the_label(spark, sample_dir, tmp_path):
-    user_type.train_user_type_model(tables.trips(spark, sample_dir), f"{tmp_path}/model")
-    unlabelled = tables.arrivals(spark, sample_dir).drop("usertype")
-    labels = arrived("usertype", sample_dir)
+def test_user_types_are_told_apart_without_seeing_the_label(spark, data_dir, tmp_path):
+    user_type.train_user_type_model(tables.trips(spark, data_dir), f"{tmp_path}/model")
+    unlabelled = tables.arrivals(spark, data_dir).drop("usertype")
+    labels = arrived("usertype", data_dir)
     rows = [
         (row.customer_probability, labels[row.arrival_id] == "Customer")
         for row in user_type.predict_user_types(unlabelled, f"{tmp_path}/model").collect()
@@ -55,18 +60,18 @@ def test_user_types_are_told_apart_without_seeing_the_label(spark, sample_dir, t
     assert area_under_roc(*map(list, zip(*rows, strict=True))) >= 0.8
 
 
-def test_destinations_beat_the_five_commonest(spark, sample_dir):
-    named = {row[::2] for row in estimates.predict_destinations(spark, sample_dir).collect()}
-    ends = arrived("end_station_id", sample_dir)
+def test_destinations_beat_the_five_commonest(spark, data_dir):
+    named = {row[::2] for row in estimates.predict_destinations(spark, data_dir).collect()}
+    ends = arrived("end_station_id", data_dir)
     commonest = fetch(
         """SELECT end_station_id FROM trips WHERE end_station_id IS NOT NULL
            GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 5""",
-        sample_dir,
+        data_dir,
     )
     assert len(named & ends.items()) >= 1.4 * sum((end,) in commonest for end in ends.values())
 
 
-@pytest.mark.parametrize("folder", ["odd_dir", "empty_dir"])
+@pytest.mark.parametrize("data_dir", ["odd_dir", "empty_dir"], indirect=True)
 @pytest.mark.parametrize(
     "query, is_sound",
     [
@@ -76,8 +81,7 @@ def test_destinations_beat_the_five_commonest(spark, sample_dir):
     ],
     ids=["duration", "user_type", "oddness"],
 )
-def test_every_arrival_gets_one_sound_answer(request, spark, query, is_sound, folder):
-    data_dir = request.getfixturevalue(folder)
+def test_every_arrival_gets_one_sound_answer(spark, data_dir, query, is_sound):
     rows = query(spark, data_dir).collect()
     assert sorted(row.arrival_id for row in rows) == sorted(arrived("NULL", data_dir))
     assert all(map(is_sound, rows))
@@ -112,12 +116,12 @@ def test_planted_faults_rank_as_odd_for_the_right_reason(spark, sample_dir, tmp_
     assert [row.oddness_rank for row in rows] == list(ranks)
 
 
-def test_the_forecast_beats_repeating_the_last_week(spark, sample_dir):
+def test_the_forecast_beats_repeating_the_last_week(spark, data_dir):
     counts = fetch(
-        f"SELECT start_station_id, trip_date, count(*) FROM {sql.TRIPS} GROUP BY ALL", sample_dir
+        f"SELECT start_station_id, trip_date, count(*) FROM {sql.TRIPS} GROUP BY ALL", data_dir
     )
     demand = {row[:2]: row[2] for row in counts if None not in row}
-    rows = estimates.forecast_station_demand(spark, sample_dir).collect()
+    rows = estimates.forecast_station_demand(spark, data_dir).collect()
     first = date(2019, 10, 1)
     in_use = {station for station, day in demand if (day.year, day.month) == (2019, 9)}
     days = [first + timedelta(days=ahead) for ahead in range(92)]
@@ -165,10 +169,10 @@ def _best_k_means_cost(points: np.ndarray, k: int, restarts: int = 300) -> float
     return min(costs)
 
 
-def test_clusters_are_close_to_the_best_of_many_restarts(spark, sample_dir):
-    shares = profiles.hour_profiles(tables.trips(spark, sample_dir)).drop("departures")
+def test_clusters_are_close_to_the_best_of_many_restarts(spark, data_dir):
+    shares = profiles.hour_profiles(tables.trips(spark, data_dir)).drop("departures")
     points = {station: np.array(profile) for station, profile in shares.collect()}
-    rows = estimates.cluster_station_profiles(spark, sample_dir).collect()
+    rows = estimates.cluster_station_profiles(spark, data_dir).collect()
     members = defaultdict(list)
     for row in rows:
         members[row.cluster_id].append(row.start_station_id)

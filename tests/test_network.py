@@ -141,6 +141,20 @@ def test_districts_are_as_cohesive_as_those_of_greedy_merging(spark, sample_dir)
     assert modularity(edges, labels) >= 0.98 * modularity(edges, greedily_merged(edges))
 
 
+def test_districts_cover_every_station_and_account_for_its_trips(spark, odd_dir):
+    rows = stations.station_communities(spark, odd_dir).collect()
+    labels, edges = {row.station_id: row.community_id for row in rows}, fetch(ROUTES, odd_dir)
+    seen = fetch("SELECT unnest([start_station_id, end_station_id]) FROM trips", odd_dir)
+    expected = []
+    for (station,) in set(seen) - {(None,)}:
+        members = [other for other, label in labels.items() if label == labels[station]]
+        own = [(labels[src] == labels[dst], n) for src, dst, n in edges if station in (src, dst)]
+        exchanged, internal = sum(n for _, n in own), sum(n for inside, n in own if inside)
+        share = internal / exchanged if exchanged else None
+        expected.append((station, min(members), len(members), exchanged, share))
+    assert_rows(rows, expected)
+
+
 def _haversine_km(a, b) -> float:
     (phi1, lam1), (phi2, lam2) = (map(math.radians, point) for point in (a, b))
     across = math.cos(phi1) * math.cos(phi2) * math.sin((lam2 - lam1) / 2) ** 2

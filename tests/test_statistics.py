@@ -12,7 +12,7 @@ from spokeflow.queries import statistics
 from spokeflow.reports.yearly import compare_statistics
 from spokeflow.schemas import END_POINT, FIGURES, STATISTICS_SCHEMA, STATISTICS_TYPES
 from tests.comparison import assert_rows
-from tests.made_up import LONG_MAX, frame, trip
+from tests.made_up import LONG_MAX, frame, trip, write_data_folder
 
 TRIPS = [
     trip(starttime="2019-01-01 00:01:47.4010", tripduration=300),
@@ -52,6 +52,14 @@ def test_extreme_durations_do_not_overflow(spark):
     assert found.avg_trip_duration == pytest.approx(LONG_MAX)
 
 
+def test_unguarded_figures_let_nan_spread_and_skip_nulls(spark, tmp_path):
+    rows = [row for row in TRIPS if row["start_station_name"] != "B"]
+    rows += [trip(start_station_name="B", end_station_latitude=x) for x in (40.71, math.nan)]
+    found = statistics.station_year_stats_unguarded(spark, write_data_folder(tmp_path, trips=rows))
+    spoilt = ("B", 2019, 600, 600.0, 600, 1.1119, math.nan, math.nan)
+    assert_rows(to_four_places(found), [spoilt if row[0] == "B" else row for row in EXPECTED])
+
+
 def test_unguarded_figures_differ_only_by_nan_and_centimetres(spark, sample_dir):
     guarded, bare = (
         {row[:2]: row[2:] for row in query(spark, sample_dir).collect()}
