@@ -11,6 +11,9 @@ from spokeflow.functions.names import quoted, sql_text
 FieldPath = tuple[str, ...]
 
 _PROBE_ROWS = 1_000
+_VALUE_COLUMNS = {"long_value": "bigint", "double_value": "double", "string_value": "string"}
+# True for rows of distinct_field_values that stand for a value rather than for the null cells.
+HAS_VALUE = f"({' OR '.join(f'{name} IS NOT NULL' for name in _VALUE_COLUMNS)})"
 
 
 def leaf_fields(schema: StructType, prefix: FieldPath = ()) -> dict[FieldPath, str]:
@@ -79,29 +82,29 @@ def count_field_values(rows: DataFrame) -> DataFrame:
     return rows.selectExpr(f"array({entries}) AS fields").selectExpr("inline(fields)")
 
 
+def _in_value_columns(path: FieldPath, kind: str) -> str:
+    """The leaf in the value column of its type, or else as text, and null in the other two."""
+    own = kind if kind in _VALUE_COLUMNS.values() else "string"
+    return ", ".join(
+        f"CAST({quoted(*path) if to == own else 'NULL'} AS {to})" for to in _VALUE_COLUMNS.values()
+    )
+
+
 def distinct_field_values(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Each different value of each leaf, null included, with its ``cell_count``.
 
     The value stands in ``long_value``, ``double_value`` or ``string_value``, according to the
     leaf's ``field_type``. All leaves share one scan and one shuffle, which is spread by value.
     """
-    slots = {"long_value": "bigint", "double_value": "double", "string_value": "string"}
-
-    def entry(path: FieldPath, kind: str) -> str:
-        own = kind if kind in slots.values() else "string"
-        cell = quoted(*path)
-        values = (f"CAST({cell if to == own else 'NULL'} AS {to})" for to in slots.values())
-        return ", ".join([sql_text(".".join(path)), sql_text(kind), *values])
-
-    entries = [
-        entry(path, kind) for path, kind in leaf_fields(rows.schema).items() if path[0] not in by
-    ]
-    names = ["field_path", "field_type", *slots]
+    leaves = {path: kind for path, kind in leaf_fields(rows.schema).items() if path[0] not in by}
+    entries = ", ".join(
+        f"{place}, {_in_value_columns(path, kind)}"
+        for place, (path, kind) in enumerate(leaves.items())
+    )
     cells = rows.selectExpr(
-        *by, f"stack({len(entries)}, {', '.join(entries)}) AS ({', '.join(names)})"
+        *by, f"stack({len(leaves)}, {entries}) AS (place, {', '.join(_VALUE_COLUMNS)})"
     )
-    return cells.groupBy(*by, *names).agg(F.expr("count(1) AS cell_count"))
-
-
-# True for rows of distinct_field_values that stand for a value rather than for the null cells.
-HAS_VALUE = "(long_value IS NOT NULL OR double_value IS NOT NULL OR string_value IS NOT NULL)"
+    counts = cells.groupBy(*cells.columns).agg(F.expr("count(1) AS cell_count"))
+    names = {"field_path": [".".join(path) for path in leaves], "field_type": list(leaves.values())}
+    named = (F.lit(texts)[F.col("place")].alias(name) for name, texts in names.items())
+    return counts.select(*by, *named, *_VALUE_COLUMNS, "cell_count")

@@ -45,19 +45,18 @@ def daily_ridership_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand.daily_trend(trips(spark, data_dir))
 
 
+_CALENDAR = """(
+    SELECT unnest(generate_series(min(trip_date), max(trip_date), INTERVAL 1 DAY))::DATE
+    FROM ridden) AS calendar(trip_date)"""
 DAILY_RIDERSHIP_TREND_SQL = f"""
     WITH ridden AS (
         SELECT trip_date, count(*) AS n, avg(tripduration) AS avg_trip_duration
-        FROM {sql.TRIPS} GROUP BY 1),
-    calendar AS (
-        SELECT unnest(generate_series(min(trip_date), max(trip_date), INTERVAL 1 DAY))::DATE
-            AS trip_date
-        FROM ridden)
+        FROM {sql.TRIPS} GROUP BY 1)
     SELECT trip_date, coalesce(n, 0) AS trip_count, avg_trip_duration,
            avg(coalesce(n, 0)) OVER (ORDER BY trip_date ROWS 6 PRECEDING) AS trips_7day_avg,
            (sum(coalesce(n, 0)) OVER (PARTITION BY year(trip_date) ORDER BY trip_date))::BIGINT
                AS trips_year_to_date
-    FROM calendar LEFT JOIN ridden USING (trip_date)"""
+    FROM {_CALENDAR} LEFT JOIN ridden USING (trip_date)"""
 
 
 def low_volume_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,10 +65,13 @@ def low_volume_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LOW_VOLUME_DAYS_SQL = f"""
-    SELECT trip_date, trip_count,
-           median(trip_count) OVER (PARTITION BY isodow(trip_date) ORDER BY trip_date
+    WITH ridden AS (
+        SELECT ({sql.time_in_any_layout("trim(starttime, ' ')")})::DATE AS trip_date, count(*) AS n
+        FROM trips GROUP BY 1)
+    SELECT trip_date, coalesce(n, 0) AS trip_count,
+           median(coalesce(n, 0)) OVER (PARTITION BY isodow(trip_date) ORDER BY trip_date
                ROWS BETWEEN 3 PRECEDING AND 3 FOLLOWING EXCLUDE CURRENT ROW) AS usual_count
-    FROM ({DAILY_RIDERSHIP_TREND_SQL}) QUALIFY trip_count < usual_count / 4"""
+    FROM {_CALENDAR} LEFT JOIN ridden USING (trip_date) QUALIFY trip_count < usual_count / 4"""
 
 
 def station_hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -72,7 +72,7 @@ BIKE_FALSE_STARTS_SQL = """
                ) AS false_starts
         FROM trips WHERE bikeid IS NOT NULL GROUP BY 1)
     SELECT * EXCLUDE (rate), ride_count * rate AS expected,
-           (false_starts - expected) / nullif(sqrt(expected * (1 - rate)), 0) AS excess_score
+           sqrt(false_starts) + sqrt(false_starts + 1) - sqrt(4 * expected + 1) AS excess_score
     FROM (SELECT *, sum(false_starts) OVER () / sum(ride_count) OVER () AS rate FROM bikes)"""
 
 

@@ -37,20 +37,10 @@ def normalize_trip_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.with_normalized_times(texts)
 
 
-def _any_layout(text: str) -> str:
-    iso = r"....-.{14}(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})?"
-    slash = "([0-9]{1,2}/){2}[0-9]{4} [0-9]{1,2}(:[0-9]{2}){1,2}"
-    return rf"""CASE
-        WHEN regexp_full_match({text}, '{iso}')
-        THEN {sql.time_of(text)}
-             + to_microseconds(rpad(regexp_extract({text}, '\.([0-9]+)', 1), 6, '0')::BIGINT)
-        WHEN regexp_full_match({text}, '{slash}') AND NOT contains({text}, '/0000')
-        THEN try_strptime({text}, ['%m/%d/%Y %H:%M:%S', '%m/%d/%Y %H:%M']) END"""
-
-
 NORMALIZE_TRIP_TIMES_SQL = f"""
     SELECT bikeid, starttime, stoptime,
-           {_any_layout("start_text")} AS started_at, {_any_layout("stop_text")} AS stopped_at,
+           {sql.time_in_any_layout("start_text")} AS started_at,
+           {sql.time_in_any_layout("stop_text")} AS stopped_at,
            CASE WHEN started_at IS NULL THEN 'unreadable'
                 WHEN start_text[5] = '-' THEN 'iso' ELSE 'slash' END AS start_layout
     FROM (SELECT *, trim(starttime, ' ') AS start_text, trim(stoptime, ' ') AS stop_text
@@ -63,7 +53,7 @@ def repair_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _iso_text(name: str) -> str:
-    time = _any_layout(f"trim({name}, ' ')")
+    time = sql.time_in_any_layout(f"trim({name}, ' ')")
     return f"if(contains({name}, '/'), ({time})::VARCHAR, NULL) AS iso_{name}"
 
 

@@ -19,6 +19,17 @@ def time_of(text: str) -> str:
                      AND {head} >= '0001' THEN TRY_CAST({head} AS TIMESTAMP) END"""
 
 
+def time_in_any_layout(text: str) -> str:
+    iso = r"....-.{14}(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})?"
+    slash = "([0-9]{1,2}/){2}[0-9]{4} [0-9]{1,2}(:[0-9]{2}){1,2}"
+    return rf"""CASE
+        WHEN regexp_full_match({text}, '{iso}')
+        THEN {time_of(text)}
+             + to_microseconds(rpad(regexp_extract({text}, '\.([0-9]+)', 1), 6, '0')::BIGINT)
+        WHEN regexp_full_match({text}, '{slash}') AND NOT contains({text}, '/0000')
+        THEN try_strptime({text}, ['%m/%d/%Y %H:%M:%S', '%m/%d/%Y %H:%M']) END"""
+
+
 def usable(side: str) -> str:
     lat, lon = f"{side}_station_latitude", f"{side}_station_longitude"
     return f"""coalesce({lat} BETWEEN -90 AND 90 AND {lon} BETWEEN -180 AND 180

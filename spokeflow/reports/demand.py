@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from spokeflow.functions.geo import is_usable_point, trip_distance
 from spokeflow.functions.names import computed_once
-from spokeflow.functions.times import measurement_year, written_date, written_time
+from spokeflow.functions.times import delivered_time, measurement_year, written_date, written_time
 from spokeflow.operators.calendar import with_missing_days
 from spokeflow.operators.statistics import trip_count
 from spokeflow.schemas import END_POINT, START_POINT, TRIP_COLUMNS
@@ -48,10 +48,10 @@ def demand_grid(trips: DataFrame, cells_per_degree: int = 100) -> DataFrame:
     )
 
 
-def _every_day(trips: DataFrame) -> DataFrame:
+def _every_day(trips: DataFrame, date: Column) -> DataFrame:
     """``trip_count`` and ``avg_trip_duration`` on each ``trip_date`` from the first to the last."""
     ridden = (
-        trips.select("tripduration", computed_once(trip_date=written_date("starttime")))
+        trips.select("tripduration", computed_once(trip_date=date))
         .where("trip_date IS NOT NULL")
         .groupBy("trip_date")
         .agg(trip_count(), F.avg("tripduration").alias("avg_trip_duration"))
@@ -61,7 +61,7 @@ def _every_day(trips: DataFrame) -> DataFrame:
 
 def daily_trend(trips: DataFrame) -> DataFrame:
     """Trips on every day in the data's span, with a 7-day mean and a year-to-date total."""
-    days = _every_day(trips)
+    days = _every_day(trips, written_date("starttime"))
     # Each day is handed to the seven means it is part of, which needs no window over all days.
     handed = days.selectExpr("*", f"explode(sequence(0, {_WEEK - 1})) AS ahead")
     smoothed = handed.groupBy(F.expr("date_add(trip_date, ahead) AS trip_date")).agg(
@@ -79,9 +79,10 @@ def low_volume_days(trips: DataFrame, weeks: int = 3, below: float = 0.25) -> Da
     """Days with less than ``below`` of their usual trips, which may have lost a delivery.
 
     What is usual is the median of the same weekday in up to ``weeks`` weeks on either side, so
-    neither weekends nor winters are reported.
+    neither weekends nor winters are reported. Start times of either layout count.
     """
-    handed = _every_day(trips).selectExpr("*", f"explode(sequence(-{weeks:d}, {weeks:d})) AS week")
+    days = _every_day(trips, delivered_time("starttime").cast("date"))
+    handed = days.selectExpr("*", f"explode(sequence(-{weeks:d}, {weeks:d})) AS week")
     return (
         handed.groupBy(F.expr(f"date_add(trip_date, {_WEEK} * week) AS trip_date"))
         .agg(

@@ -127,8 +127,9 @@ def mileage(trips: DataFrame, max_seconds: int = 86_400, max_km: float = 100.0)
 def false_starts(trips: DataFrame, max_seconds: int = 120) -> DataFrame:
     """How often each bike was put straight back into its dock, as riders do with a broken one.
 
-    ``excess_score`` is the number of standard deviations by which the bike exceeds the fleet's
-    rate, null if that rate is 0 or 1. Repeated rides count once.
+    ``expected`` is what the fleet's rate would give. ``excess_score`` is the Freeman-Tukey
+    deviate: about the standard deviations above that, without making much of one or two events.
+    Repeated rides count once.
     """
     put_back = f"start_station_id = end_station_id AND tripduration BETWEEN 1 AND {max_seconds:d}"
     bikes = (
@@ -143,7 +144,7 @@ def false_starts(trips: DataFrame, max_seconds: int = 120) -> DataFrame:
     return bikes.withColumn("rate", rate).selectExpr(
         *bikes.columns,
         "ride_count * rate AS expected",
-        "try_divide(false_starts - expected, sqrt(expected * (1 - rate))) AS excess_score",
+        "sqrt(false_starts) + sqrt(false_starts + 1) - sqrt(4 * expected + 1) AS excess_score",
     )
 
 

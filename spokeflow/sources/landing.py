@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from spokeflow.functions.cells import cast_cell_sql
 from spokeflow.functions.csv_lines import is_header_sql, is_row_sql, parse_row_sql
 from spokeflow.functions.names import quoted
-from spokeflow.operators.ordered import Ordering, with_position
 from spokeflow.operators.skew import fits_broadcast, lookup_join
 from spokeflow.schemas import DELIVERY_HEADER
 from spokeflow.sources.catalog import register_table, scan_catalog, unregister_table
@@ -105,14 +104,21 @@ def scan_raw(spark: SparkSession, path: str, header: Sequence[str] = DELIVERY_HE
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every line below a folder in ``LINE_SCHEMA``, for the jobs that audit deliveries.
 
-    ``landed_at`` is the file's modification time on the session's wall clock.
+    ``landed_at`` is the file's modification time on the session's wall clock. The lines are stored
+    once in the order read, and numbered from the sizes of the splits, so none is shuffled.
     """
     lines = text_lines(spark.read.options(**TEXT_OPTIONS).text(path))
-    placed = lines.withColumn("place", F.monotonically_increasing_id())
-    in_file = Ordering(["file_uri"], ["block_start", "place"], F.col("block_start"))
-    return with_position(placed, in_file, "line_no").selectExpr(
+    placed = materialize(lines.withColumn("place", F.monotonically_increasing_id()), "lines")
+    split = ["file_uri", "block_start"]
+    sizes = placed.groupBy(*split).agg(F.expr("max(place) AS last"), F.expr("count(1) AS size"))
+    splits = sizes.selectExpr(
+        *split,
         f"{_relative_path_sql(Folder(spark, path))} AS file_path",
-        "line_no",
+        "sum(size) OVER (PARTITION BY file_uri ORDER BY block_start) - last AS shift",
+    )
+    return lookup_join(placed, materialize(splits, "splits"), split).selectExpr(
+        "file_path",
+        "place + shift AS line_no",
         "CAST(modified_at AS timestamp_ntz) AS landed_at",
         "line_text",
     )
