@@ -44,18 +44,22 @@ def written_time(text: ColumnOrName) -> Column:
     return F.when(head.rlike(f"^{_ISO_SECOND}"), head.try_cast("timestamp_ntz"))
 
 
-def delivered_time(text: ColumnOrName) -> Column:
-    """The time in a text that wholly matches the ISO or the ``month/day/yyyy`` layout."""
+def slash_time(text: ColumnOrName) -> Column:
+    """The time in a text that is wholly ``month/day/yyyy hour:mm``, with or without seconds."""
     trimmed = F.trim(text)
     reordered = F.regexp_replace(trimmed, _SLASH_LAYOUT, "$3-$1-$2 $4")
-    slashed = F.when(trimmed.rlike(_SLASH_LAYOUT), reordered)
-    plain = F.coalesce(F.regexp_substr(trimmed, F.lit(_ISO_LAYOUT)), slashed)
-    return plain.try_cast("timestamp_ntz")
+    return F.when(trimmed.rlike(_SLASH_LAYOUT), reordered.try_cast("timestamp_ntz"))
+
+
+def delivered_time(text: ColumnOrName) -> Column:
+    """The time in a text that wholly matches the ISO layout or that of :func:`slash_time`."""
+    iso = F.regexp_substr(F.trim(text), F.lit(_ISO_LAYOUT))
+    return F.coalesce(iso.try_cast("timestamp_ntz"), slash_time(text))
 
 
 def readable_time(text: ColumnOrName) -> Column:
-    """The time to the second by either reading: :func:`written_time` or :func:`delivered_time`."""
-    return F.coalesce(written_time(text), delivered_time(text))
+    """The time to the second, by :func:`written_time` or else by :func:`slash_time`."""
+    return F.coalesce(written_time(text), slash_time(text))
 
 
 def wall_clock(moment: datetime) -> Column:

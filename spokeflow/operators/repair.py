@@ -1,10 +1,12 @@
 """Mending trips from what other trips know, so that faulty docks do not distort the statistics."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokeflow.functions.geo import great_circle_km, is_usable_point
-from spokeflow.functions.times import delivered_time, measurement_year
+from spokeflow.functions.geo import EARTH_RADIUS_KM, central_angle_cos, is_usable_point
+from spokeflow.functions.times import measurement_year, slash_time
 from spokeflow.operators.skew import lookup_join
 from spokeflow.sources.scratch import materialize
 
@@ -17,8 +19,9 @@ REPAIRS = (*_TIMES, "start_name", "start_position", "end_name", "end_position")
 def _with_iso_times(trips: DataFrame) -> DataFrame:
     """Rewrite ``month/day/yyyy`` times, which would otherwise be counted in no year."""
     for name in _TIMES:
-        iso = F.when(F.col(name).contains("/"), delivered_time(name).cast("string"))
-        trips = trips.withColumns({name: F.coalesce(iso, name), f"mended_{name}": F.isnotnull(iso)})
+        iso = F.when(F.col(name).contains("/"), slash_time(name).cast("string"))
+        mended = {name: F.coalesce("iso", name), f"mended_{name}": F.isnotnull("iso")}
+        trips = trips.withColumn("iso", iso).withColumns(mended).drop("iso")
     return trips
 
 
@@ -50,7 +53,8 @@ def _with_mended_end(trips: DataFrame, looks: DataFrame, side: str, max_km: floa
     station, name, lat, lon = _end_columns(side)
     own_looks = looks.withColumnRenamed("station_id", station)
     known = F.isnotnull("usual_name")
-    astray = great_circle_km(lat, lon, "usual_lat", "usual_lon") > max_km
+    cosine = central_angle_cos(lat, lon, "usual_lat", "usual_lon")
+    astray = cosine < math.cos(max_km / EARTH_RADIUS_KM)
     faults = {
         f"mended_{side}_name": known & ~_has_text(name),
         f"mended_{side}_position": known & (~is_usable_point(lat, lon) | astray),

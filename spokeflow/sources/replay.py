@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokeflow.functions.names import ColumnOrName
-from spokeflow.operators.lines import file_headers
 from spokeflow.operators.skew import hot_key_rows, lookup_join
 from spokeflow.sources.folders import Folder
 from spokeflow.sources.scratch import materialize
@@ -36,41 +35,30 @@ def archived_path(restored: ColumnOrName) -> Column:
     return F.url_decode(F.substring_index(restored, "~", 1))
 
 
-def _in_pieces(lines: DataFrame, piece_lines: int) -> DataFrame:
-    """Number each line's ``piece`` from 0, and open every later piece with its file's header."""
-    headers = materialize(file_headers(lines), "headers")
-    placed = lookup_join(lines, headers, ["file_path"]).selectExpr(
-        "file_path", f"(line_no - header_no) DIV {piece_lines} AS piece", "line_no", "line_text"
+def _in_pieces(lines: DataFrame, sizes: DataFrame, piece_lines: int) -> DataFrame:
+    """Number each line's ``piece`` from 0. A long file's header goes to all of its pieces."""
+    long_files = sizes.where(F.col("size") > piece_lines).selectExpr(
+        "file_path",
+        "first_no",
+        f"ceil(size / {piece_lines:d}) AS pieces",
+        "(last_no - first_no) DIV pieces + 1 AS width",
     )
-    later = placed.where("piece > 0").select("file_path", "piece").distinct()
-    return placed.union(
-        later.join(headers, "file_path").select("file_path", "piece", "header_no", "header_text")
+    placed = lookup_join(lines, materialize(long_files, "long-files"), ["file_path"], "left")
+    own = "coalesce((line_no - first_no) DIV width, 0)"
+    return placed.withColumn(
+        "piece", F.expr(f"explode(if(line_no = first_no, sequence(0, pieces - 1), array({own})))")
     )
 
 
-def restore_files(lines: DataFrame, path: str, piece_lines: int | None = None) -> None:
-    """Write archived lines out as the files they came from, below ``path``.
-
-    One task writes one file, so a file longer than ``piece_lines`` is restored in pieces:
-    ``x.csv``, ``x.csv~1`` and so on. By default that length is a quarter of one core's share of
-    all lines, within fixed bounds. Spark cannot name its output files, so they are written to a
-    hidden folder and renamed. A file that is already there is never replaced.
-    """
-    spark = lines.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    total, span = lines.selectExpr("count(1)", "coalesce(max(line_no) - min(line_no), 0)").first()
-    if piece_lines is None:
-        piece_lines = min(max(total // (4 * cores), hot_key_rows(spark)), MAX_PIECE_LINES)
-    whole = span < piece_lines
-    pieces = lines.withColumn("piece", F.lit(0)) if whole else _in_pieces(lines, piece_lines)
+def _write_pieces(pieces: DataFrame, root: Folder, tasks: int) -> None:
+    """Spark cannot name its output files, so they are written to a hidden folder and renamed."""
     files = (
         pieces.withColumn("file", F.expr("concat(piece, '-', url_encode(file_path))"))
-        .repartition(max(cores, total // piece_lines), "file")
+        .repartition(tasks, "file")
         .sortWithinPartitions("file", "line_no")
         .selectExpr("file", f"{_ONE_LINE} AS line")
     )
     writer = files.write.option("maxRecordsPerFile", 0).partitionBy("file")
-    root = Folder(spark, path).create()
     with root.staging() as hidden:
         writer.text(f"{root}/{hidden}", compression="none")
         for partition in root.names(hidden):
@@ -78,3 +66,25 @@ def restore_files(lines: DataFrame, path: str, piece_lines: int | None = None) -
             (written,) = root.names(f"{hidden}/{partition}")
             restored = _restored_path(unquote_plus(encoded), int(piece))
             root.move(f"{hidden}/{partition}/{written}", restored)
+
+
+def restore_files(lines: DataFrame, path: str, piece_lines: int | None = None) -> None:
+    """Write archived lines out as the files they came from, below ``path``.
+
+    One task writes one file, so a file longer than ``piece_lines`` is restored in pieces:
+    ``x.csv``, ``x.csv~1`` and so on. By default that length is a quarter of one core's share of
+    all lines, within fixed bounds. A file that is already there is never replaced.
+    """
+    spark = lines.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    sizes = lines.groupBy("file_path").agg(
+        F.expr("count(1) AS size"),
+        F.min("line_no").alias("first_no"),
+        F.max("line_no").alias("last_no"),
+    )
+    total, longest = sizes.selectExpr("coalesce(sum(size), 0)", "coalesce(max(size), 0)").first()
+    if piece_lines is None:
+        piece_lines = min(max(total // (4 * cores), hot_key_rows(spark)), MAX_PIECE_LINES)
+    whole = longest <= piece_lines
+    pieces = lines.withColumn("piece", F.lit(0)) if whole else _in_pieces(lines, sizes, piece_lines)
+    _write_pieces(pieces, Folder(spark, path).create(), max(cores, total // piece_lines))

@@ -7,7 +7,7 @@ import pytest
 from spokeflow import scan_raw
 from spokeflow.plans.crawl import crawl
 from spokeflow.schemas import DELIVERY_HEADER, DELIVERY_TYPES
-from spokeflow.sources.landing import LandingTable, read_lines
+from spokeflow.sources.landing import LandingTable, list_files, read_lines
 from spokeflow.sources.replay import archived_path, restore_files
 from tests.comparison import assert_rows, files_below
 from tests.conditions import SMALL_SPLITS
@@ -103,9 +103,10 @@ def test_restored_files_equal_the_originals_and_replace_none(spark, tmp_path):
 def test_long_files_and_awkward_paths_come_back_whole(spark, data):
     paths = ["../up.csv", "/root.csv", "a//b/", "_x/.y", "a.csv", "a.csv~1", "z.gz", "é *:+%.csv"]
     body = [line(bikeid=number) for number in range(5)]
-    rows = [row for path in paths for row in archived(path, HEADER, *body)]
+    rows = [row for path in paths for row in archived(path, HEADER, *body, step=1_000)]
     restore_files(frame(spark, rows, "landing_lines"), str(data), piece_lines=4)
 
     found = scan_raw(spark, str(data)).select(archived_path("file_path"), "bikeid")
     assert_rows(found, [(path, str(number)) for path in paths for number in range(5)])
     assert [entry.name for entry in data.parent.iterdir()] == ["data"]
+    assert list_files(spark, str(data)).count() == 2 * len(paths)

@@ -6,7 +6,7 @@ import pytest
 
 from spokeflow import apply_mapping, station_year_stats
 from spokeflow.operators.mapping import match_sources
-from spokeflow.queries import curation, fleet, reporting, tables
+from spokeflow.queries import curation, fleet, quality, reporting, tables
 from spokeflow.schemas import END_POINT, START_POINT, TRIP_MAPPING
 
 # The JVM leaves longer methods to its interpreter, which is several times slower.
@@ -57,12 +57,14 @@ def test_splitting_costs_nothing_without_a_hot_bike(spark, sample_dir, explain):
     assert "Join" not in plan and plan.count("FileScan") == 1
 
 
-def test_code_generated_for_raw_cells_can_be_compiled(spark, sample_dir, explain):
+def test_the_longest_generated_methods_can_be_compiled(spark, sample_dir, explain):
     raw = tables.raw_trips(spark, sample_dir)
     for rows in (
         apply_mapping(raw, match_sources(TRIP_MAPPING, raw.columns)),
         curation.schema_drift_by_file(spark, sample_dir),
         curation.resolve_mixed_columns(spark, sample_dir),
+        quality.repair_trips(spark, sample_dir),
+        quality.repaired_station_year_stats(spark, sample_dir),
     ):
         sizes = re.findall(r"maxMethodCodeSize:(\d+)", explain(rows, "codegen"))
         assert max(map(int, sizes)) < COMPILED_METHOD_BYTES
