@@ -65,7 +65,7 @@ def _group_means(trips: DataFrame) -> DataFrame:
         f"xxhash64(floor(10 * log_km), {', '.join(flags)}) AS kind",
     )
     return examples.groupingSets([["kind"], ROUTE], "kind", *ROUTE).agg(
-        F.expr("count(1) AS trips"),
+        F.count("*").alias("trips"),
         *(F.expr(f"sum({name}) / count(1) AS {name}") for name in ("label", *_FEATURES)),
     )
 

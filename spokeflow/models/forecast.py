@@ -2,7 +2,8 @@
 
 A forecast is the product of the whole system's recent daily rate, the seasonal change that followed
 the same months in earlier years, the station's recent share of the system, and its weekday pattern.
-Everything is estimated from daily counts, which one scan of the trips yields.
+Everything is estimated from daily counts, which one scan of the trips yields. The only tables that
+are broadcast have a row per weekday or per month, and so at most 60.
 """
 
 from datetime import date
@@ -16,6 +17,8 @@ from spokeflow.sources.scratch import materialize
 
 _BASE_MONTHS = 3
 _SHARE_HALF_LIFE_DAYS = 120
+# At that half-life, earlier months would have no weight to speak of.
+_SHARE_MONTHS = 60
 # A station's weekday pattern is topped up with this many trips that follow the system's.
 _WEEKDAY_PRIOR_TRIPS = 70
 # A rate below this part of one nearby is a gap in the records, not a season.
@@ -30,7 +33,7 @@ def daily_demand(trips: DataFrame) -> DataFrame:
         trips.select("start_station_id", computed_once(day=written_date("starttime")))
         .dropna()
         .groupBy("start_station_id", "day")
-        .agg(F.expr("count(1) AS departures"))
+        .agg(F.count("*").alias("departures"))
     )
 
 
@@ -81,7 +84,7 @@ def _station_shares(history: DataFrame, system: DataFrame, first_day: date) -> D
         .groupBy("start_station_id")
         .agg(
             F.expr(f"sum(departures * {fading}) AS own"),
-            F.expr("greatest(min(month), -60) AS opened"),
+            F.greatest(F.min("month"), F.lit(-_SHARE_MONTHS)).alias("opened"),
             F.expr("max(month) = -1 AS in_use"),
         )
         .where("in_use")
@@ -89,7 +92,7 @@ def _station_shares(history: DataFrame, system: DataFrame, first_day: date) -> D
     totals = system.groupBy(month).agg(F.expr(f"sum(system_departures * {fading}) AS total"))
     return (
         stations.withColumn("month", F.expr("explode(sequence(opened, -1))"))
-        .join(totals, "month")
+        .join(F.broadcast(totals.where(F.col("month") >= -_SHARE_MONTHS)), "month")
         .groupBy("start_station_id")
         .agg(F.expr("max(own) / sum(total) AS share"))
     )
@@ -105,7 +108,7 @@ def _weekday_factors(history: DataFrame, system: DataFrame) -> DataFrame:
     trips = F.col("own") + _WEEKDAY_PRIOR_TRIPS * F.coalesce("usual", F.lit(0)) / everything
     return (
         weeks.selectExpr("start_station_id", "posexplode(week) AS (weekday, own)")
-        .join(usual, "weekday", "left")
+        .join(F.broadcast(usual), "weekday", "left")
         .withColumn("trips", trips)
         .withColumn("factor", F.expr("trips / avg(trips) OVER (PARTITION BY start_station_id)"))
         .select("start_station_id", "weekday", "factor")
@@ -128,7 +131,7 @@ def forecast_departures(demand: DataFrame, first_day: date, last_day: date) -> D
     return (
         days.withColumn("ahead", F.expr(f"{_month_offset('forecast_date', first_day)} % 12"))
         .withColumn("weekday", F.weekday("forecast_date"))
-        .join(_system_rates(system, first_day), "ahead")
+        .join(F.broadcast(_system_rates(system, first_day)), "ahead")
         .join(_weekday_factors(history, system), ["start_station_id", "weekday"])
         .withColumn("predicted_departures", F.expr("rate * share * factor"))
         .select("start_station_id", "forecast_date", "predicted_departures")

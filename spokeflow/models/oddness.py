@@ -1,7 +1,7 @@
-"""How unusual a trip is, judged by how rarely the archive has seen its like.
+"""How unusual a trip is, going by how rarely the archive has seen its like.
 
 This is a histogram-based outlier score (Goldstein and Dengel, 2012) with conditional histograms: a
-duration is judged among trips of about that distance, a position among trips of that station. Each
+duration is placed among trips of about that distance, a position among trips of that station. Each
 aspect adds ``log2(commonest count / count of what was seen)`` bits, so an ordinary trip scores near
 0 and the aspect that adds most explains the score.
 """
@@ -54,7 +54,7 @@ def _observations(trips: DataFrame, *keep: str) -> DataFrame:
 def train_oddness_model(trips: DataFrame, path: str) -> None:
     """Count all trips into the histograms in one scan, and save them as a new folder."""
     spark = trips.sparkSession
-    counts = _observations(trips).groupBy(*_CONTEXT, "observed").agg(F.expr("count(1) AS seen"))
+    counts = _observations(trips).groupBy(*_CONTEXT, "observed").agg(F.count("*").alias("seen"))
     with Folder(spark, path).publishing() as draft:
         counts.write.parquet(f"{draft}/counts")
         modes = scan_parquet(spark, f"{draft}/counts", _COUNT_SCHEMA).groupBy(*_CONTEXT)
@@ -79,11 +79,11 @@ def rank_by_oddness(arrivals: DataFrame, path: str) -> DataFrame:
     keep = ("arrival_id", "bikeid", "start_station_id", "end_station_id")
     counts = scan_parquet(spark, f"{path}/counts", _COUNT_SCHEMA)
     modes = scan_parquet(spark, f"{path}/modes", _MODE_SCHEMA)
-    judged = lookup_join(_observations(arrivals, *keep), counts, [*_CONTEXT, "observed"], "left")
+    checked = lookup_join(_observations(arrivals, *keep), counts, [*_CONTEXT, "observed"], "left")
     bits = F.expr(f"log2(coalesce(commonest, {_UNSEEN}D) / coalesce(seen, {_UNSEEN}D))")
     finding = F.struct("bits", "aspect")
     scores = (
-        lookup_join(judged, modes, _CONTEXT, "left")
+        lookup_join(checked, modes, _CONTEXT, "left")
         .withColumn("bits", bits)
         .groupBy(*keep)
         .agg(

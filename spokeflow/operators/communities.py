@@ -25,7 +25,7 @@ def _appraise(links: DataFrame, members: DataFrame, total: float, resolution: fl
     ties = (
         links.join(members.selectExpr("node AS dst", "label AS option"), "dst")
         .groupBy(F.col("src").alias("node"), "option")
-        .agg(F.expr("sum(weight) AS tie"), F.expr("sum(if(src = dst, 0, weight)) AS to_others"))
+        .agg(F.sum("weight").alias("tie"), F.expr("sum(if(src = dst, 0, weight)) AS to_others"))
     )
     chance = f"{resolution / total!r}D * degree"
     others_volume = "(volume - if(option = label, degree, 0))"

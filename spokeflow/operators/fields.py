@@ -104,7 +104,7 @@ def distinct_field_values(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     cells = rows.selectExpr(
         *by, f"stack({len(leaves)}, {entries}) AS (place, {', '.join(_VALUE_COLUMNS)})"
     )
-    counts = cells.groupBy(*cells.columns).agg(F.expr("count(1) AS cell_count"))
+    counts = cells.groupBy(*cells.columns).agg(F.count("*").alias("cell_count"))
     names = {"field_path": [".".join(path) for path in leaves], "field_type": list(leaves.values())}
     named = (F.lit(texts)[F.col("place")].alias(name) for name, texts in names.items())
     return counts.select(*by, *named, *_VALUE_COLUMNS, "cell_count")

@@ -32,7 +32,7 @@ def file_headers(lines: DataFrame) -> DataFrame:
     )
 
 
-def judge_lines(lines: DataFrame, header: Sequence[str] = DELIVERY_HEADER) -> DataFrame:
+def check_lines(lines: DataFrame, header: Sequence[str] = DELIVERY_HEADER) -> DataFrame:
     """Every line after a header, with the first ``reason`` why it cannot load, or null."""
     verdicts = file_headers(lines).selectExpr(
         "file_path", "header_no", f"{is_header_sql('header_text', header)} AS accepted"

@@ -5,12 +5,14 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spokeflow.functions.aggregates import best_by
 from spokeflow.functions.geo import EARTH_RADIUS_KM, central_angle_cos, is_usable_point
 from spokeflow.functions.times import measurement_year, slash_time
 from spokeflow.operators.skew import lookup_join
 from spokeflow.sources.scratch import materialize
 
 _SIDES = ("start", "end")
+_LOOK = ("usual_name", "usual_lat", "usual_lon")
 _TIMES = ("starttime", "stoptime")
 # What can be mended, in the order in which repairs are listed.
 REPAIRS = (*_TIMES, "start_name", "start_position", "end_name", "end_position")
@@ -36,15 +38,14 @@ def _has_text(name: str) -> Column:
 def _usual_looks(trips: DataFrame) -> DataFrame:
     """Per ``station_id`` and ``year``, the commonest sound combination of name and position."""
     ends = ", ".join(name for side in _SIDES for name in _end_columns(side))
-    look = "usual_name, usual_lat, usual_lon"
-    seen = trips.selectExpr("year", f"stack(2, {ends}) AS (station_id, {look})")
+    seen = trips.selectExpr("year", f"stack(2, {ends}) AS (station_id, {', '.join(_LOOK)})")
     sound = _has_text("usual_name") & is_usable_point("usual_lat", "usual_lon")
     return (
         seen.where(F.isnotnull("station_id") & sound)
         .groupBy(*seen.columns)
         .count()
         .groupBy("station_id", "year")
-        .agg(F.expr(f"min(struct(-count, struct({look}) AS look)).look AS look"))
+        .agg(best_by(["count"], _LOOK).alias("look"))
         .select("station_id", "year", "look.*")
     )
 
@@ -68,7 +69,7 @@ def _with_mended_end(trips: DataFrame, looks: DataFrame, side: str, max_km: floa
         lookup_join(trips, own_looks, [station, "year"], "left")
         .withColumns(faults)
         .withColumns(mended)
-        .drop("usual_name", "usual_lat", "usual_lon")
+        .drop(*_LOOK)
     )
 
 

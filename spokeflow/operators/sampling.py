@@ -66,7 +66,7 @@ def _draw(counted: DataFrame, strata: Sequence[str], one_in: int, seed: int) ->
         .withColumn("place", place)
         .where("bucket < last_bucket OR place <= from_last_bucket")
         .groupBy(*FINGERPRINT, "sample_weight")
-        .agg(F.expr("count(1) AS drawn"))
+        .agg(F.count("*").alias("drawn"))
     )
 
 

@@ -33,7 +33,7 @@ def project_measures(features: DataFrame, keys: Sequence[str] = STATION_YEAR) ->
 
 def trip_count() -> Column:
     """Aggregate: all rows of the group, those without measures too."""
-    return F.expr("count(1) AS trip_count")
+    return F.count("*").alias("trip_count")
 
 
 def figures(*measures: str) -> list[Column]:
@@ -94,7 +94,7 @@ def summarize(
 def merged_summary(measures: Sequence[str] = MEASURES) -> list[Column]:
     """Aggregates that combine summary rows into the summary of all their trips."""
     combine = {"min": "min", "max": "max", "sum": "sum", "count": "sum"}
-    return [F.expr("sum(trip_count) AS trip_count")] + [
+    return [F.sum("trip_count").alias("trip_count")] + [
         F.expr(f"{function}({part}_{name}) AS {part}_{name}")
         for name in measures
         for part, function in combine.items()

@@ -17,7 +17,7 @@ FINGERPRINT = ("long_hash", "short_hash")
 
 def count_copies(rows: DataFrame) -> DataFrame:
     """Each different row once, with its number of ``copies``. Nulls are equal, and so are NaNs."""
-    return rows.groupBy(*rows.columns).agg(F.expr("count(1) AS copies"))
+    return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
 
 
 def with_fingerprint(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -6,6 +6,7 @@ from spokeflow.functions.times import period_name, written_date
 from spokeflow.operators.skew import lookup_join
 from spokeflow.operators.versions import HAS_TRIP_KEY, latest_per_key, trip_keys
 from spokeflow.schemas import ARRIVAL_SCHEMA, TRIP_COLUMNS, TRIP_KEY
+from spokeflow.sources.folders import Folder
 from spokeflow.sources.parquet import append_batch
 from spokeflow.sources.versioned import Batch, VersionedTable
 
@@ -20,6 +21,7 @@ class TripTable:
 
     def __init__(self, spark: SparkSession, path: str, period: str = "month"):
         partition = period_name(written_date("starttime"), period)
+        Folder(spark, path).keep_setting("period", period)
         self.stored = VersionedTable(spark, path, ARRIVAL_SCHEMA, partition)
 
     def load(self, trips: DataFrame, batch: Batch) -> bool:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from spokeflow.functions.csv_lines import parse_row_sql
 from spokeflow.functions.names import quoted
-from spokeflow.operators.lines import judge_lines
+from spokeflow.operators.lines import check_lines
 from spokeflow.operators.validation import RULES, with_broken_rules
 from spokeflow.schemas import DELIVERY_HEADER
 from spokeflow.sources.parquet import scan_parquet, write_by_outcome
@@ -49,14 +49,14 @@ def quarantine_lines(
     lines: DataFrame, path: str, header: Sequence[str] = DELIVERY_HEADER
 ) -> Screened:
     """Write each line after a header as a row of text cells, or else whole with its ``reason``."""
-    judged = judge_lines(lines, header).selectExpr(
+    checked = check_lines(lines, header).selectExpr(
         "file_path",
         "line_no",
         "reason",
         "if(reason IS NULL, NULL, line_text) AS line_text",
         f"if(reason IS NULL, {parse_row_sql('line_text', header)}, NULL) AS cells",
     )
-    screened = _write_screened(judged.select("*", "cells.*").drop("cells"), "reason", path)
+    screened = _write_screened(checked.select("*", "cells.*").drop("cells"), "reason", path)
     return screened._replace(
         passed=screened.passed.select("file_path", "line_no", *map(quoted, header)),
         quarantined=screened.quarantined.select("file_path", "line_no", "reason", "line_text"),

@@ -33,7 +33,7 @@ def scan_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that the CSV scan finds in each accepted file, and how many of them name a bike."""
     rows = landing.scan_raw(spark, restored_deliveries(spark, data_dir).path)
     by_file = with_archived_path(rows).groupBy("file_path")
-    return by_file.agg(F.expr("count(1) AS row_count"), F.count("bikeid").alias("rows_with_bike"))
+    return by_file.agg(F.count("*").alias("row_count"), F.count("bikeid").alias("rows_with_bike"))
 
 
 SCAN_RAW_SQL = f"""
@@ -69,7 +69,7 @@ def scan_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files that make up the raw table, read by its catalog name."""
     with cataloged(spark, data_dir, "raw_trips") as database:
         by_file = catalog.scan_catalog(spark, database, "raw_trips").groupBy("source_file")
-        return by_file.agg(F.max("landed_at").alias("landed_at"), F.expr("count(1) AS row_count"))
+        return by_file.agg(F.max("landed_at").alias("landed_at"), F.count("*").alias("row_count"))
 
 
 SCAN_CATALOG_SQL = """

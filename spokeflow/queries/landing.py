@@ -77,7 +77,7 @@ def refresh_catalog_table(spark: SparkSession, data_dir: str) -> DataFrame:
             table.refresh()
             by_file = with_archived_path(table.read()).groupBy("file_path")
             per_file = by_file.agg(
-                F.expr("count(1) AS row_count"), F.count_distinct("bikeid").alias("bike_count")
+                F.count("*").alias("row_count"), F.count_distinct("bikeid").alias("bike_count")
             )
             views.append(materialize(per_file.select(F.lit(stage).alias("stage"), "*"), stage))
         table.drop()

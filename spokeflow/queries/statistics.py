@@ -151,7 +151,7 @@ def sync_warehouse_table(spark: SparkSession, data_dir: str) -> DataFrame:
             load_new_snapshots(spark, base, f"{database}.station_years", location)
         loaded = scan_catalog(spark, database, "station_years")
     return loaded.groupBy("snapshot_name", "measurement_year").agg(
-        F.expr("count(1) AS station_count"), F.max("max_trip_duration").alias("longest_duration")
+        F.count("*").alias("station_count"), F.max("max_trip_duration").alias("longest_duration")
     )
 
 

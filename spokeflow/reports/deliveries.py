@@ -25,20 +25,20 @@ def reconcile_files(
     whose first line is not the header. That takes one scan and no join.
     """
     files = lines.groupBy("file_path").agg(
-        F.expr("count(1) AS line_count"),
+        F.count("*").alias("line_count"),
         F.expr(f"count_if({is_row_sql('line_text', header)}) AS row_count"),
-        F.expr("min(line_no) AS first_no"),
+        F.min("line_no").alias("first_no"),
         F.expr(f"min(line_no) FILTER (WHERE {is_header_sql('line_text', header)}) AS header_no"),
-        F.expr("max(landed_at) AS landed_at"),
+        F.max("landed_at").alias("landed_at"),
     )
-    judged = files.selectExpr(
+    checked = files.selectExpr(
         "*",
         f"startswith(file_path, {sql_text(DELIVERY_PREFIX)}) AS is_delivery",
         "is_delivery AND first_no <=> header_no AS accepted",
         "if(accepted, row_count, 0) AS loaded_rows",
     )
     next_run = f"date_add(date(landed_at - INTERVAL {run_hour:d} HOURS), 1)"
-    return judged.selectExpr(
+    return checked.selectExpr(
         "file_path",
         "if(accepted, 'accepted', if(is_delivery, 'refused', 'ignored')) AS file_status",
         f"if(is_delivery, {next_run}, NULL) AS run_date",
@@ -56,7 +56,7 @@ def resent_files(lines: DataFrame) -> DataFrame:
     """
     checksum = ["line_count", "checksum"]
     files = lines.groupBy("file_path").agg(
-        F.expr("count(1) AS line_count"),
+        F.count("*").alias("line_count"),
         F.expr("bit_xor(xxhash64(line_text)) AS checksum"),
         F.max("landed_at").alias("landed_at"),
     )
@@ -85,7 +85,7 @@ def redelivered_rows(raw: DataFrame) -> DataFrame:
     held = (
         with_fingerprint(raw, delivered_columns(raw))
         .groupBy(*FINGERPRINT, "source_file")
-        .agg(F.expr("count(1) AS copies"), F.min("landed_at").alias("landed_at"))
+        .agg(F.count("*").alias("copies"), F.min("landed_at").alias("landed_at"))
     )
     held = materialize(held, "fingerprints")
     firsts = held.groupBy(*FINGERPRINT).agg(
@@ -96,7 +96,7 @@ def redelivered_rows(raw: DataFrame) -> DataFrame:
         held.unionByName(firsts, allowMissingColumns=True)
         .groupBy("source_file")
         .agg(
-            F.expr("sum(copies) AS row_count"),
+            F.sum("copies").alias("row_count"),
             F.expr("count_if(copies IS NULL) AS new_rows"),
             F.expr("sum(copies - 1) AS own_repeats"),
             F.expr("count(copies) - count_if(copies IS NULL) AS earlier_rows"),
@@ -129,10 +129,10 @@ def corrections_by_column(arrivals: DataFrame) -> DataFrame:
         compared.where("NOT same")
         .groupBy("column_name")
         .agg(
-            F.expr("count(1) AS corrected_trips"),
-            F.expr("count_if(filled) AS filled_in"),
-            F.expr("count_if(blanked) AS blanked_out"),
-            F.expr("max(delay) AS max_delay_seconds"),
+            F.count("*").alias("corrected_trips"),
+            F.count_if("filled").alias("filled_in"),
+            F.count_if("blanked").alias("blanked_out"),
+            F.max("delay").alias("max_delay_seconds"),
         )
     )
 
@@ -144,11 +144,11 @@ def delivery_lateness(arrivals: DataFrame) -> DataFrame:
         seconds_between(written_time("stoptime"), whole_second("received_at")).alias("delay"),
     )
     return delays.groupBy("received_date").agg(
-        F.expr("count(1) AS arrival_count"),
+        F.count("*").alias("arrival_count"),
         F.expr("count_if(delay IS NULL) AS unreadable_count"),
         F.expr("count_if(delay < 0) AS early_count"),
         F.expr("count_if(delay BETWEEN 0 AND 3600) AS within_hour_count"),
         F.expr("count_if(delay BETWEEN 3601 AND 86400) AS within_day_count"),
         F.expr("count_if(delay > 86400) AS later_count"),
-        F.expr("max(delay) AS max_delay_seconds"),
+        F.max("delay").alias("max_delay_seconds"),
     )

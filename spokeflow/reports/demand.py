@@ -44,7 +44,7 @@ def demand_grid(trips: DataFrame, cells_per_degree: int = 100) -> DataFrame:
     return (
         ends.where("departs IS NOT NULL")
         .groupBy("measurement_year", "cell_y", "cell_x")
-        .agg(F.expr("count_if(departs) AS departures"), F.expr("count_if(NOT departs) AS arrivals"))
+        .agg(F.count_if("departs").alias("departures"), F.expr("count_if(NOT departs) AS arrivals"))
     )
 
 
@@ -67,7 +67,7 @@ def daily_trend(trips: DataFrame) -> DataFrame:
     smoothed = handed.groupBy(F.expr("date_add(trip_date, ahead) AS trip_date")).agg(
         F.expr("max(trip_count) FILTER (WHERE ahead = 0) AS trip_count"),
         F.expr("max(avg_trip_duration) FILTER (WHERE ahead = 0) AS avg_trip_duration"),
-        F.expr("avg(trip_count) AS trips_7day_avg"),
+        F.avg("trip_count").alias("trips_7day_avg"),
     )
     year_so_far = Window.partitionBy(F.year("trip_date")).orderBy("trip_date")
     return smoothed.where("trip_count IS NOT NULL").withColumn(
@@ -111,7 +111,7 @@ def hourly_profile(trips: DataFrame) -> DataFrame:
             F.expr("weekday(started_at) + 1 AS day_of_week"),
             F.hour("started_at").alias("hour_of_day"),
         )
-        .agg(F.expr("count(1) AS departures"))
+        .agg(F.count("*").alias("departures"))
     )
     station = Window.partitionBy("start_station_id")
     busiest_first = station.orderBy(F.desc("departures"), "day_of_week", "hour_of_day")
@@ -147,14 +147,14 @@ def net_flow(trips: DataFrame) -> DataFrame:
         .select(F.inline(both))
         .where("station_id IS NOT NULL AND second IS NOT NULL")
         .groupBy("station_id", "second")
-        .agg(F.expr("count_if(departs) AS taken"), F.expr("count_if(NOT departs) AS returned"))
+        .agg(F.count_if("departs").alias("taken"), F.expr("count_if(NOT departs) AS returned"))
         .withColumn("flow_date", F.col("second").cast("date"))
     )
     day_so_far = Window.partitionBy("station_id", "flow_date").orderBy("second")
     balanced = seconds.withColumn("balance", F.sum(F.expr("returned - taken")).over(day_so_far))
     return balanced.groupBy("station_id", "flow_date").agg(
-        F.expr("sum(taken) AS departures"),
-        F.expr("sum(returned) AS arrivals"),
+        F.sum("taken").alias("departures"),
+        F.sum("returned").alias("arrivals"),
         F.expr("sum(returned - taken) AS net_flow"),
         F.expr("greatest(-min(balance), 0) AS bikes_needed"),
         F.expr("greatest(max(balance), 0) AS docks_needed"),

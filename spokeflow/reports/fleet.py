@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from spokeflow.functions.aggregates import best_by
 from spokeflow.functions.geo import trip_distance
 from spokeflow.functions.names import computed_once
 from spokeflow.functions.times import seconds_between, written_date, written_time
@@ -65,7 +66,7 @@ def relocations(trips: DataFrame) -> DataFrame:
         "bikeid", "before.end_station_id AS from_station_id", "start_station_id AS to_station_id"
     ).where("from_station_id != to_station_id")
     return moves.groupBy("from_station_id", "to_station_id").agg(
-        F.expr("count(1) AS move_count"), F.count_distinct("bikeid").alias("bike_count")
+        F.count("*").alias("move_count"), F.count_distinct("bikeid").alias("bike_count")
     )
 
 
@@ -137,7 +138,7 @@ def false_starts(trips: DataFrame, max_seconds: int = 120) -> DataFrame:
         .groupBy(*TRIP_KEY)
         .agg(F.expr(f"bool_or({put_back}) AS put_back"))
         .groupBy("bikeid")
-        .agg(F.expr("count(1) AS ride_count"), F.expr("count_if(put_back) AS false_starts"))
+        .agg(F.count("*").alias("ride_count"), F.count_if("put_back").alias("false_starts"))
     )
     bikes = materialize(bikes, "bikes")
     rate = bikes.selectExpr("sum(false_starts) / sum(ride_count)").scalar()
@@ -165,10 +166,10 @@ def _daily_swings(trips: DataFrame) -> DataFrame:
         seconds.withColumn("rise", rise)
         .groupBy("trip_date")
         .agg(
-            F.expr("sum(change) AS net_change"),
-            F.expr("min(second) AS first_change_at"),
-            F.expr("max(rise) AS top_rise"),
-            F.expr("min(struct(-rise, second)).second AS top_at"),
+            F.sum("change").alias("net_change"),
+            F.min("second").alias("first_change_at"),
+            F.max("rise").alias("top_rise"),
+            best_by(["rise"], ["second"])["second"].alias("top_at"),
         )
     )
 

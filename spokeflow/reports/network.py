@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spokeflow.functions.aggregates import best_by
 from spokeflow.functions.times import measurement_year
 from spokeflow.operators.communities import find_communities
 from spokeflow.operators.graph import (
@@ -23,7 +24,7 @@ def _as_edges(trips: DataFrame, *columns: str) -> DataFrame:
 def _flows(trips: DataFrame) -> DataFrame:
     """Trips per route as ``weight``. A trip with only one known end is a loop at that station."""
     ends = _as_edges(trips).selectExpr("coalesce(src, dst) AS src", "coalesce(dst, src) AS dst")
-    return ends.where("src IS NOT NULL").groupBy("src", "dst").agg(F.expr("count(1) AS weight"))
+    return ends.where("src IS NOT NULL").groupBy("src", "dst").agg(F.count("*").alias("weight"))
 
 
 def flow_rank(trips: DataFrame, damping: float = 0.85) -> DataFrame:
@@ -67,7 +68,7 @@ def travel_times_from_hub(
     routes = exact_percentiles(rides, ["src", "dst"], "tripduration", {"cost": 50})
     routes = materialize(routes, "routes")
     departures = routes.groupBy("src").agg(F.sum("value_count").alias("trips"))
-    hub = departures.selectExpr("min(struct(-trips, src)).src AS node").dropna()
+    hub = departures.agg(best_by(["trips"], ["src"])["src"].alias("node")).dropna()
     paths = shortest_paths(routes.where(F.col("value_count") >= min_trips), hub)
     return paths.toDF("station_id", "travel_seconds", "leg_count")
 

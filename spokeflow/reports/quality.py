@@ -44,10 +44,10 @@ def rerun_bias(trips: DataFrame) -> DataFrame:
     return (
         rows.groupBy(*STATION_YEAR)
         .agg(
-            F.expr("sum(copies) AS row_count"),
-            F.expr("count(1) AS distinct_count"),
+            F.sum("copies").alias("row_count"),
+            F.count("*").alias("distinct_count"),
             F.expr(f"sum(double(tripduration) * copies) / {timed_copies} AS avg_with_repeats"),
-            F.expr("avg(tripduration) AS avg_without_repeats"),
+            F.avg("tripduration").alias("avg_without_repeats"),
         )
         .where("row_count > distinct_count")
     )

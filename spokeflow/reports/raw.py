@@ -37,7 +37,7 @@ def cast_losses(raw: DataFrame, mappings: Mappings = TRIP_MAPPING) -> DataFrame:
         *PROVENANCE, f"stack({len(cast)}, {cells}) AS (column_name, raw_value, becomes_null)"
     ).where("becomes_null AND raw_value IS NOT NULL")
     return lost.groupBy("column_name", "raw_value").agg(
-        F.expr("count(1) AS cell_count"),
+        F.count("*").alias("cell_count"),
         F.count_distinct("source_file").alias("file_count"),
         F.min("landed_at").alias("first_landed_at"),
     )
@@ -89,7 +89,7 @@ def resolved_values(resolved: DataFrame) -> DataFrame:
         resolved, entries = resolved.where("false"), [entry("", [])]
     names = ["column_name", *(f"{member}_value" for member in _MEMBERS)]
     cells = resolved.selectExpr(f"stack({len(entries)}, {', '.join(entries)})").toDF(*names)
-    return cells.groupBy(*names).agg(F.expr("count(1) AS cell_count"))
+    return cells.groupBy(*names).agg(F.count("*").alias("cell_count"))
 
 
 def describe_fields(rows: DataFrame) -> DataFrame:
@@ -98,5 +98,5 @@ def describe_fields(rows: DataFrame) -> DataFrame:
         distinct_field_values(rows)
         .where(HAS_VALUE)
         .groupBy("field_path", "field_type")
-        .agg(F.sum("cell_count").alias("value_count"), F.expr("count(1) AS distinct_count"))
+        .agg(F.sum("cell_count").alias("value_count"), F.count("*").alias("distinct_count"))
     )

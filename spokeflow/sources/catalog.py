@@ -88,6 +88,8 @@ def load_table(
     The table is in Spark's catalog, or in the database behind ``jdbc_url``. Either is created if
     absent, and neither takes a snapshot with columns that it lacks.
     """
+    if jdbc_url and location:
+        raise ValueError("a location applies only to a table in Spark's catalog")
     rows = read_snapshot(spark, path, schema=None)
     if jdbc_url is None:
         save_table(rows, table, location)

@@ -85,6 +85,14 @@ class Folder:
             stream.close()
         self.move(draft, name)
 
+    def keep_setting(self, name: str, value: str) -> None:
+        """Record a setting that the folder's layout depends on, and refuse any later change."""
+        record = f"_{name}.json"
+        if not self.has(record):
+            self.write_json(record, {name: value})
+        elif (kept := self.read_json(record)[name]) != value:
+            raise ValueError(f"{self.path} is laid out with {name} {kept!r}, not {value!r}")
+
     def move(self, source: str, target: str) -> None:
         """Rename one entry below this folder, failing if the new name is taken."""
         old, new = self._entry(source), self._entry(target)

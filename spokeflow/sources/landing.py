@@ -110,7 +110,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     lines = text_lines(spark.read.options(**TEXT_OPTIONS).text(path))
     placed = materialize(lines.withColumn("place", F.monotonically_increasing_id()), "lines")
     split = ["file_uri", "block_start"]
-    sizes = placed.groupBy(*split).agg(F.expr("max(place) AS last"), F.expr("count(1) AS size"))
+    sizes = placed.groupBy(*split).agg(F.max("place").alias("last"), F.count("*").alias("size"))
     splits = sizes.selectExpr(
         *split,
         f"{_relative_path_sql(Folder(spark, path))} AS file_path",

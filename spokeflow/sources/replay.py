@@ -78,7 +78,7 @@ def restore_files(lines: DataFrame, path: str, piece_lines: int | None = None) -
     spark = lines.sparkSession
     cores = spark.sparkContext.defaultParallelism
     sizes = lines.groupBy("file_path").agg(
-        F.expr("count(1) AS size"),
+        F.count("*").alias("size"),
         F.min("line_no").alias("first_no"),
         F.max("line_no").alias("last_no"),
     )

@@ -46,13 +46,13 @@ def raise_long_trip_alerts(
     ).first()
 
     def alert(rows: DataFrame, batch: Batch) -> None:
-        judged = lookup_join(rows, by_station, _STATION, "left").withColumns(
+        checked = lookup_join(rows, by_station, _STATION, "left").withColumns(
             {
                 "limit_seconds": F.coalesce("limit_seconds", F.lit(overall)),
                 "limit_source": F.expr("if(limit_seconds IS NULL, 'overall', 'station')"),
             }
         )
-        append_batch(judged.where("tripduration > limit_seconds"), folder.path, str(batch))
+        append_batch(checked.where("tripduration > limit_seconds"), folder.path, str(batch))
 
     # Most trips are under every limit, and this filter drops them in the scan.
     long_enough = arrivals.where(F.col("tripduration") > F.lit(lowest))

@@ -17,6 +17,7 @@ from spokeflow.operators.statistics import (
 )
 from spokeflow.operators.versions import HAS_TRIP_KEY, VERSION_ORDER, latest_per_key
 from spokeflow.schemas import STATION_YEAR, TRIP_KEY
+from spokeflow.sources.folders import Folder
 from spokeflow.sources.parquet import append_batch
 from spokeflow.sources.versioned import Batch, VersionedTable
 from spokeflow.streaming.batches import catch_up
@@ -75,6 +76,7 @@ def keep_corrected_station_stats(
     def stored(name: str, like: DataFrame, *partition: str) -> VersionedTable:
         return VersionedTable(spark, f"{path}/{name}", like.schema.toDDL(), *map(F.col, partition))
 
+    Folder(spark, path).keep_setting("period", period)
     versions = stored("versions", keyed, "period")
     periods = stored("periods", by_period(keyed), "period")
     statistics = stored("statistics", by_year(by_period(keyed)))
@@ -98,7 +100,7 @@ def keep_hourly_departures(
     """Departures and average duration per station and hour; return the table stored at ``path``.
 
     An arrival counts if it was received within ``allowed_hours`` of its start, and is set aside
-    otherwise. That is judged row by row: a watermark would make the outcome depend on which other
+    otherwise. That is decided row by row: a watermark would make the outcome depend on which other
     arrivals happened to come first. The counts are merged into a table partitioned by month.
     """
     schema = f"start_station_id bigint, hour_start timestamp_ntz, {summary_schema([DURATION])}"

@@ -28,7 +28,7 @@ def keep_bike_positions(
     report = F.struct("stopped_at", *VERSION_ORDER, "end_station_id", "end_station_name")
     positions = (
         stops.groupBy("bikeid")
-        .agg(F.max(report).alias("last"), F.expr("count(1) AS report_count"))
+        .agg(F.max(report).alias("last"), F.count("*").alias("report_count"))
         .select(
             "bikeid",
             "last.arrival_id",
@@ -60,9 +60,10 @@ def pass_on_new_trips(
     trips are first narrowed by hash to likely repeats, and those are then compared in full.
     """
     spark = arrivals.sparkSession
-    folder = Folder(spark, path).create()
     start_period = period_name(written_date("starttime"), period).alias("period")
     row_hash = F.xxhash64(*TRIP_COLUMNS).alias("row_hash")
+    folder = Folder(spark, path)
+    folder.keep_setting("period", period)
 
     def append_new(rows: DataFrame, batch: Batch) -> None:
         hashes = materialize(rows.select(start_period, row_hash).distinct(), "offered")

@@ -148,6 +148,12 @@ def test_merging_gives_the_newest_version_in_any_order(spark, tmp_path):
     assert_rows(scan_parquet(spark, f"{tmp_path}/keyless").select("arrival_id"), [(3,)])
 
 
+def test_a_trip_table_cannot_be_reopened_with_another_period(spark, tmp_path):
+    TripTable(spark, str(tmp_path), period="month")
+    with pytest.raises(ValueError, match="laid out with period 'month'"):
+        TripTable(spark, str(tmp_path), period="day")
+
+
 @pytest.mark.parametrize("moves_done", [0, 2])
 def test_a_stopped_deduplication_loses_no_trip(spark, tmp_path, moves_done):
     folder, rows = str(tmp_path), frame(spark, [trip(), trip(tripduration=601)])
