@@ -68,6 +68,14 @@ class Folder:
         found = (status.getPath().getName() for status in self._fs.listStatus(self._entry(within)))
         return sorted(name for name in found if not name.startswith(("_", ".")))
 
+    def descendants(self, within: str, depth: int) -> Iterator[str]:
+        """The relative path of each entry that lies exactly ``depth`` levels below ``within``."""
+        if depth == 0:
+            yield within
+            return
+        for name in self.names(within):
+            yield from self.descendants(f"{within}/{name}", depth - 1)
+
     def read_json(self, name: str) -> dict:
         stream = self._fs.open(self._entry(name))
         try:

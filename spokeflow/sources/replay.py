@@ -1,20 +1,21 @@
 """Turning an archive of landed lines back into a landing folder, to run past deliveries again."""
 
 import re
-from urllib.parse import quote, unquote, unquote_plus
+from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokeflow.functions.names import ColumnOrName
+from spokeflow.functions.names import ColumnOrName, computed_once
 from spokeflow.operators.skew import hot_key_rows, lookup_join
 from spokeflow.sources.folders import Folder
 from spokeflow.sources.scratch import materialize
 
 MAX_PIECE_LINES = 1_000_000
 
-_ONE_LINE = r"""
-    if(contains(line_text, '\n'), raise_error('line feed inside a line of ' || file), line_text)"""
+# File systems allow names of 255 bytes, and hexadecimal doubles the length.
+_NAME_BYTES = 100
+_ONE_LINE = r"if(contains(line_text, '\n'), raise_error('line feed inside a line'), line_text)"
 # Slashes that would make an empty name, dots other than that of a final .csv, and the characters
 # that open a hidden name or a piece number.
 _RISKY = re.compile(r"^/|(?<=/)/|/\Z|(?<![^/])[._]|\.(?!csv\Z)|~")
@@ -50,22 +51,32 @@ def _in_pieces(lines: DataFrame, sizes: DataFrame, piece_lines: int) -> DataFram
     )
 
 
-def _write_pieces(pieces: DataFrame, root: Folder, tasks: int) -> None:
-    """Spark cannot name its output files, so they are written to a hidden folder and renamed."""
+def _write_pieces(pieces: DataFrame, root: Folder, tasks: int, path_bytes: int) -> None:
+    """Write each piece as one file under its restored name.
+
+    Spark cannot name its output files. It writes them to hidden partition folders that spell the
+    piece and the path in hexadecimal, over as many levels as that takes, and they are renamed.
+    """
+    spelled = {
+        f"bytes_from_{start}": F.concat(F.lit("x"), F.hex(F.substring("utf8", start, _NAME_BYTES)))
+        for start in range(1, path_bytes + 1, _NAME_BYTES)
+    }
+    levels = ["piece", *spelled]
+    # The writer keeps this sort only if it opens with all partition columns. Generating them keeps
+    # the optimizer from dropping one that is constant, as the piece of unsplit files is.
     files = (
-        pieces.withColumn("file", F.expr("concat(piece, '-', url_encode(file_path))"))
-        .repartition(tasks, "file")
-        .sortWithinPartitions("file", "line_no")
-        .selectExpr("file", f"{_ONE_LINE} AS line")
+        pieces.repartition(tasks, "file_path", "piece")
+        .withColumn("utf8", F.col("file_path").cast("binary"))
+        .select(computed_once(piece=F.col("piece"), **spelled), "line_no", "line_text")
+        .sortWithinPartitions(*levels, "line_no")
+        .selectExpr(*levels, f"{_ONE_LINE} AS line")
     )
-    writer = files.write.option("maxRecordsPerFile", 0).partitionBy("file")
+    writer = files.write.option("maxRecordsPerFile", 0).partitionBy(*levels)
     with root.staging() as hidden:
         writer.text(f"{root}/{hidden}", compression="none")
-        for partition in root.names(hidden):
-            piece, encoded = unquote(partition.removeprefix("file=")).split("-", 1)
-            (written,) = root.names(f"{hidden}/{partition}")
-            restored = _restored_path(unquote_plus(encoded), int(piece))
-            root.move(f"{hidden}/{partition}/{written}", restored)
+        for written in root.descendants(hidden, depth=len(levels) + 1):
+            piece, *parts = re.findall(r"=x?(\w*)/", written)
+            root.move(written, _restored_path(bytes.fromhex("".join(parts)).decode(), int(piece)))
 
 
 def restore_files(lines: DataFrame, path: str, piece_lines: int | None = None) -> None:
@@ -82,9 +93,11 @@ def restore_files(lines: DataFrame, path: str, piece_lines: int | None = None) -
         F.min("line_no").alias("first_no"),
         F.max("line_no").alias("last_no"),
     )
-    total, longest = sizes.selectExpr("coalesce(sum(size), 0)", "coalesce(max(size), 0)").first()
+    extremes = sizes.selectExpr("sum(size)", "max(size)", "max(octet_length(file_path))")
+    total, longest, path_bytes = (value or 0 for value in extremes.first())
     if piece_lines is None:
         piece_lines = min(max(total // (4 * cores), hot_key_rows(spark)), MAX_PIECE_LINES)
     whole = longest <= piece_lines
     pieces = lines.withColumn("piece", F.lit(0)) if whole else _in_pieces(lines, sizes, piece_lines)
-    _write_pieces(pieces, Folder(spark, path).create(), max(cores, total // piece_lines))
+    tasks = max(cores, total // piece_lines)
+    _write_pieces(pieces, Folder(spark, path).create(), tasks, path_bytes)

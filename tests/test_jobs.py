@@ -1,5 +1,7 @@
 """What the batch jobs leave behind when they are run again, stopped midway or given late data."""
 
+import gzip
+import os
 from datetime import datetime, timedelta
 
 import pytest
@@ -53,6 +55,20 @@ def test_daily_runs_curate_each_file_once(spark, nightly, tmp_path):
     assert files_below(tmp_path) == before
 
 
+def test_a_daily_run_does_not_open_files_that_are_settled(nightly, tmp_path):
+    packed = tmp_path / "raw/data/a.csv.gz"
+    packed.parent.mkdir(parents=True)
+    packed.write_bytes(gzip.compress(f"{HEADER}\n{line(tripduration=100)}".encode()))
+    os.utime(packed, (1_000_000, 1_000_000))
+    nightly(0)
+
+    # Corrupted on purpose, and left looking unchanged: opening it again would fail the run.
+    packed.write_bytes(b"not gzip at all")
+    os.utime(packed, (1_000_000, 1_000_000))
+    land(tmp_path / "raw", "data/b.csv", HEADER, line(tripduration=400))
+    assert nightly(1) == [(100, 250.0, 400)]
+
+
 @pytest.mark.parametrize("step", ["curate_trips", "aggregate_trips"])
 def test_a_stopped_daily_run_can_be_repeated(spark, nightly, tmp_path, step):
     land(tmp_path / "raw", "data/a.csv", HEADER, line())

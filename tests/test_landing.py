@@ -102,6 +102,7 @@ def test_restored_files_equal_the_originals_and_replace_none(spark, tmp_path):
 
 def test_long_files_and_awkward_paths_come_back_whole(spark, data):
     paths = ["../up.csv", "/root.csv", "a//b/", "_x/.y", "a.csv", "a.csv~1", "z.gz", "é *:+%.csv"]
+    paths.append("Λυμμάδον 霧輪/" * 20 + "long.csv")
     body = [line(bikeid=number) for number in range(5)]
     rows = [row for path in paths for row in archived(path, HEADER, *body, step=1_000)]
     restore_files(frame(spark, rows, "landing_lines"), str(data), piece_lines=4)
