@@ -8,12 +8,14 @@ of the blocks supplies what came before.
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from spokeflow.functions.names import ColumnOrName
 from spokeflow.sources.scratch import materialize
 
+_PARTS = ("_within", "_earlier", "_overall")
+
 
 @dataclass(frozen=True, eq=False)
 class Ordering:
@@ -52,9 +54,9 @@ def _scan(
     ordering: Ordering,
     value: ColumnOrName,
     combine: Callable[[ColumnOrName], Column],
-    last_row: int,
+    within: Callable[[WindowSpec], Column],
 ) -> DataFrame:
-    """Combine ``value`` within the row's block, over earlier blocks and over all blocks."""
+    """Evaluate ``within`` over each row's block; combine ``value`` over earlier and all blocks."""
     is_split = F.lit(True) if ordering.split_only is None else ordering.split_only
     block = F.when(is_split, ordering.block).alias("_block")
     # One struct is the key of both the window and the join, so they share a single shuffle.
@@ -73,8 +75,8 @@ def _scan(
             combine("_own").over(in_group.rowsBetween(first, last)).alias("_overall"),
         )
     )
-    within = combine(value).over(in_block.rowsBetween(first, last_row))
-    return placed.withColumn("_within", within).join(carried, "_place", "left").drop("_place")
+    windowed = placed.withColumn("_within", within(in_block))
+    return windowed.join(carried, "_place", "left").drop("_place")
 
 
 def with_running_total(
@@ -93,8 +95,7 @@ def with_running_total(
     added = {name: F.expr("coalesce(_within, 0) + coalesce(_earlier, 0)")}
     if total_name:
         added[total_name] = F.col("_overall")
-    scanned = _scan(rows, ordering, value, F.sum, Window.currentRow)
-    return scanned.withColumns(added).drop("_within", "_earlier", "_overall")
+    return _scan(rows, ordering, value, F.sum, F.sum(value).over).withColumns(added).drop(*_PARTS)
 
 
 def with_position(rows: DataFrame, ordering: Ordering, name: str) -> DataFrame:
@@ -106,12 +107,17 @@ def with_max_before(
     rows: DataFrame, ordering: Ordering, value: ColumnOrName, name: str
 ) -> DataFrame:
     """Add the greatest ``value`` among the earlier rows of the group, null for the first row."""
-    scanned = _scan(rows, ordering, value, F.max, -1)
-    return scanned.withColumn(name, F.greatest("_within", "_earlier")).drop(
-        "_within", "_earlier", "_overall"
-    )
+
+    def within(block: WindowSpec) -> Column:
+        return F.max(value).over(block.rowsBetween(Window.unboundedPreceding, -1))
+
+    scanned = _scan(rows, ordering, value, F.max, within)
+    return scanned.withColumn(name, F.greatest("_within", "_earlier")).drop(*_PARTS)
 
 
 def with_previous(rows: DataFrame, ordering: Ordering, name: str) -> DataFrame:
-    """Add the order columns of the row just before, as a struct. It is the greatest so far."""
-    return with_max_before(rows, ordering, F.struct(*ordering.order), name)
+    """Add the order columns of the row just before, as a struct; null for the first row."""
+    place = F.struct(*ordering.order)
+    # The row before a block's first is the greatest of all earlier blocks.
+    scanned = _scan(rows, ordering, place, F.max, F.lag(place).over)
+    return scanned.withColumn(name, F.coalesce("_within", "_earlier")).drop(*_PARTS)

@@ -209,8 +209,9 @@ INCREMENTAL_STATION_YEAR_STATS_SQL = sql.statistics_of(sql.BOTH_TABLES, counted=
 def backfill_year_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored statistics with the trips that the archive missed, restated years marked."""
     table = _archive_statistics_table(spark, data_dir)
-    filled = backfill(table, trips(spark, data_dir), arrivals(spark, data_dir), Batch("backfill"))
-    return filled.drop("trip_count")
+    archive, received = trips(spark, data_dir), arrivals(spark, data_dir)
+    added = scratch_folder(spark, "added").path
+    return backfill(table, archive, received, Batch("backfill"), added).drop("trip_count")
 
 
 BACKFILL_YEAR_PARTITIONS_SQL = f"""

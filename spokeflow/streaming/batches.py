@@ -5,6 +5,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from spokeflow.schemas import ARRIVAL_SCHEMA
 from spokeflow.sources.versioned import Batch
@@ -14,12 +15,16 @@ log = logging.getLogger(__name__)
 _PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 
+def file_stream(spark: SparkSession, schema: str, files_per_batch: int | None) -> DataStreamReader:
+    """A reader that takes every file that appears below a folder, however old it is."""
+    # By default Spark ignores a file that is a week older than the newest, as a late copy can be.
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
 def read_arrivals(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files of typed arrivals that appear below a folder, as a stream."""
-    reader = spark.readStream.schema(ARRIVAL_SCHEMA).option("recursiveFileLookup", "true")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    return file_stream(spark, ARRIVAL_SCHEMA, files_per_batch).parquet(path)
 
 
 @contextmanager

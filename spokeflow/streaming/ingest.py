@@ -8,7 +8,7 @@ from spokeflow.sources import landing
 from spokeflow.sources.folders import Folder
 from spokeflow.sources.parquet import batch_folder, scan_parquet
 from spokeflow.sources.versioned import Batch
-from spokeflow.streaming.batches import catch_up
+from spokeflow.streaming.batches import catch_up, file_stream
 
 _VERDICTS = "_landing/headers"
 
@@ -28,11 +28,8 @@ def ingest_new_files(
     """
     fields, root = checked_mappings(mappings), Folder(spark, source)
     Folder(spark, target).create()
-    reader = spark.readStream.schema(landing.TEXT_SCHEMA).options(**landing.TEXT_OPTIONS)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # By default Spark ignores a file that is a week older than the newest, as a late copy can be.
-    text = reader.option("maxFileAge", "36500d").text(root.path)
+    reader = file_stream(spark, landing.TEXT_SCHEMA, files_per_batch)
+    text = reader.options(**landing.TEXT_OPTIONS).text(root.path)
 
     def curate(lines: DataFrame, batch: Batch) -> None:
         folder = batch_folder(spark, target, str(batch))

@@ -135,8 +135,8 @@ def test_incremental_statistics_take_a_batch_once(spark, tmp_path):
     assert_rows(table.read().drop("trip_count"), station_year_stats(old.union(new)))
 
 
-def test_a_backfill_leaves_the_files_of_other_years(spark, tmp_path):
-    table = StatisticsTable(spark, str(tmp_path))
+def test_a_backfill_adds_a_trip_once_and_leaves_other_years(spark, tmp_path):
+    table = StatisticsTable(spark, f"{tmp_path}/statistics")
     archive = frame(spark, [trip(), trip(starttime="2018-06-01 08:00:00")])
     table.add(archive, Batch("archive"))
     files_of_2018 = {name for name in table.read().inputFiles() if "part=2018" in name}
@@ -144,9 +144,14 @@ def test_a_backfill_leaves_the_files_of_other_years(spark, tmp_path):
     missed = [arrival(3, bikeid=8, tripduration=1), arrival(4, bikeid=8, tripduration=200)]
     arrivals = frame(spark, [held, keyless, *missed], "trip_arrivals")
 
-    filled = backfill(table, archive, arrivals, Batch("backfill"))
-    found = filled.select("measurement_year", "avg_trip_duration", "restated")
-    assert_rows(found, [(2018, 600.0, False), (2019, 400.0, True)])
+    def fill(number: int):
+        filled = backfill(table, archive, arrivals, Batch("backfill", number), f"{tmp_path}/added")
+        return filled.select("measurement_year", "avg_trip_duration", "restated")
+
+    with stopping_at(StatisticsTable, "add"):
+        fill(0)
+    assert_rows(fill(0), [(2018, 600.0, False), (2019, 400.0, True)])
+    assert_rows(fill(1), [(2018, 600.0, False), (2019, 400.0, False)])
     assert files_of_2018 and files_of_2018 <= set(table.read().inputFiles())
 
 

@@ -1,5 +1,6 @@
 """Streams give the same result however their input is cut, ordered, stopped and replayed."""
 
+import os
 from contextlib import contextmanager
 from functools import partial
 
@@ -76,6 +77,17 @@ def test_a_correction_that_is_stopped_between_tables_is_completed(spark, tmp_pat
     assert_rows(catch_up(), [("Moved", 1, 90)])
 
 
+def test_a_file_that_is_copied_in_with_its_old_time_is_still_read(spark, tmp_path):
+    for bike in (1, 2):
+        rows = frame(spark, [arrival(bike, bikeid=bike)], "trip_arrivals")
+        append_batch(rows, f"{tmp_path}/inbox", str(bike))
+        for late_copy in tmp_path.glob("inbox/batch=2/*"):
+            os.utime(late_copy, (1_000_000, 1_000_000))
+        arrivals = batches.read_arrivals(spark, f"{tmp_path}/inbox")
+        passed = tracking.pass_on_new_trips(arrivals, f"{tmp_path}/new", f"{tmp_path}/checkpoint")
+    assert_rows(passed.select("bikeid"), [(1,), (2,)])
+
+
 def test_state_partitions_leave_the_session_as_it_was(spark, tmp_path):
     before = spark.conf.get("spark.sql.shuffle.partitions")
     append_batch(frame(spark, [arrival(1)], "trip_arrivals"), f"{tmp_path}/inbox", "all")
