@@ -157,6 +157,19 @@ def test_a_block_of_copies_does_not_sway_the_forecast(spark):
     assert [row.predicted_departures for row in rows] == pytest.approx([10] * 92, rel=0.05)
 
 
+def test_forecast_errors_stand_beside_those_of_repeating_a_week(spark):
+    first, second = date(2019, 10, 1), date(2019, 10, 2)
+    demand = spark.createDataFrame(
+        [(1, first - timedelta(days=7), 9), (1, first, 5), (2, first, 99)],
+        "start_station_id bigint, day date, departures bigint",
+    )
+    predicted = spark.createDataFrame(
+        [(1, first, 4.0), (1, second, 1.0)],
+        "start_station_id bigint, forecast_date date, predicted_departures double",
+    )
+    assert_rows(forecast.forecast_errors(predicted, demand, first), [(1.0, math.sqrt(8), 5.0, 5)])
+
+
 def _best_k_means_cost(points: np.ndarray, k: int, restarts: int = 300) -> float:
     rng, costs = np.random.default_rng(0), []
     for _ in range(restarts):
