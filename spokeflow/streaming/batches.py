@@ -30,15 +30,18 @@ def read_arrivals(spark: SparkSession, path: str, files_per_batch: int | None =
 @contextmanager
 def _shuffle_partitions(spark: SparkSession, count: int | None) -> Iterator[None]:
     """Use another number of partitions within the block. A stream keeps what it started with."""
-    before = spark.conf.get(_PARTITIONS_SETTING)
-    if count in (None, int(before)):
+    if count in (None, int(spark.conf.get(_PARTITIONS_SETTING))):
         yield
         return
+    before = spark.conf.get(_PARTITIONS_SETTING, None)
     spark.conf.set(_PARTITIONS_SETTING, count)
     try:
         yield
     finally:
-        spark.conf.set(_PARTITIONS_SETTING, before)
+        if before is None:
+            spark.conf.unset(_PARTITIONS_SETTING)
+        else:
+            spark.conf.set(_PARTITIONS_SETTING, before)
 
 
 def catch_up(
