@@ -4,14 +4,17 @@ Each pass stores its result in shared scratch space, so plans stay short and the
 executor costs at most one pass. Only a few numbers that decide whether to go on are collected.
 """
 
-from itertools import combinations_with_replacement, count
+from itertools import combinations_with_replacement
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokeflow.operators.skew import fits_broadcast
-from spokeflow.sources.scratch import materialize
+from spokeflow.operators.skew import fits_broadcast, lookup_join
+from spokeflow.sources.scratch import materialize, workspace
+
+LINKS_PER_TASK = 500_000
 
 _RANK_STEPS_PER_PASS = 10
 _PATH_STEPS_PER_PASS = 5
@@ -30,10 +33,10 @@ def nodes_of(edges: DataFrame) -> DataFrame:
 
 
 def relabel(edges: DataFrame, labels: DataFrame) -> DataFrame:
-    """Replace both ends of each edge by the ``label`` of that ``node``."""
+    """Replace both ends of each edge by the ``label`` of that ``node``, from a stored table."""
     for end in ("src", "dst"):
         named = labels.selectExpr(f"node AS {end}", "label")
-        edges = edges.join(named, end).drop(end).withColumnRenamed("label", end)
+        edges = lookup_join(edges, named, [end]).drop(end).withColumnRenamed("label", end)
     return edges
 
 
@@ -43,32 +46,61 @@ def _ready_to_reuse(edges: DataFrame) -> DataFrame:
     return F.broadcast(stored) if fits_broadcast(stored) else stored
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def _merge_with_neighbours(links: DataFrame, seed: int) -> DataFrame:
+    """For each ``node``, the member of its neighbourhood with the least hash, as ``label``."""
+    ends = (f"struct(xxhash64({end}, {seed}) AS luck, {end} AS id)" for end in ("src", "dst"))
+    neighbourhoods = both_directions(links).groupBy(F.col("src").alias("node"))
+    return neighbourhoods.agg(F.expr(f"min(least({', '.join(ends)})).id AS label"))
+
+
+def _merge_remainder(links: DataFrame) -> DataFrame:
+    """One ``label`` per component of a graph that has been counted to fit a task."""
+
+    def merge(batches):
+        if not (batches := list(batches)):
+            return
+        table = pa.Table.from_batches(batches)
+        ends = pa.concat_arrays([*table["src"].chunks, *table["dst"].chunks]).dictionary_encode()
+        pairs = ends.indices.to_numpy().reshape(2, -1)
+        root = np.arange(len(ends.dictionary))
+        while ((roots := root[pairs])[0] != roots[1]).any():
+            np.minimum.at(root, roots.max(axis=0), roots.min(axis=0))
+            while ((above := root[root]) != root).any():
+                root = above
+        yield pa.record_batch({"node": ends.dictionary, "label": ends.dictionary.take(root)})
+
+    kind = links.schema["src"].dataType.simpleString()
+    return links.coalesce(1).mapInArrow(merge, f"node {kind}, label {kind}")
+
+
+def connected_components(edges: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """``component_id``, the smallest node joined to it, and ``component_size`` per ``node``.
 
     Direction is ignored, and a loop just declares its node. This is randomised contraction
     (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020): every node merges
     into the member of its neighbourhood with the least hash. The graph shrinks by a constant factor
-    per pass, so even a long chain needs only a logarithmic number of them.
+    per pass, so even a long chain needs only a logarithmic number of them. The last
+    ``links_per_task`` links are merged in one step, which saves the many passes over next to
+    nothing. Hubs and giant components are hot keys of the joins, and are split as such.
     """
-    links = materialize(both_directions(edges.select("src", "dst")).distinct(), "links")
-    labels = links.selectExpr("src AS node", "src AS label").distinct()
-    links = links.where("src != dst")
-    for seed in count():
-        if links.isEmpty():
-            break
-        ends = (f"struct(xxhash64({end}, {seed}) AS luck, {end} AS id)" for end in ("src", "dst"))
-        merges = links.groupBy(F.col("src").alias("node")).agg(
-            F.expr(f"min(least({', '.join(ends)})).id AS label")
-        )
-        moved = labels.join(merges.selectExpr("node AS label", "label AS merged"), "label", "left")
-        labels = moved.selectExpr("node", "coalesce(merged, label) AS label")
-        links = materialize(relabel(links, merges).where("src != dst").distinct(), "links")
-    labels = materialize(labels, "labels")
+    with workspace(edges.sparkSession, "components") as work:
+        links, passes = work.store(edges.select("src", "dst"), "links"), []
+        while links.count() > links_per_task:
+            passes.append(work.store(_merge_with_neighbours(links, len(passes)), "merges"))
+            merged = relabel(links, passes[-1]).where("src != dst")
+            ordered = merged.selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst")
+            links = work.store(ordered.distinct(), "links")
+        labels = _merge_remainder(links)
+        for merges in reversed(passes):
+            later = work.store(labels.selectExpr("node AS label", "label AS merged"), "labels")
+            moved = lookup_join(merges, later, ["label"], "left")
+            labels = moved.selectExpr("node", "coalesce(merged, label) AS label")
+        labels = materialize(labels, "labels")
     components = labels.groupBy("label").agg(
         F.min("node").alias("component_id"), F.count("node").alias("component_size")
     )
-    return labels.join(components, "label").drop("label")
+    components = materialize(components, "components")
+    return lookup_join(labels, components, ["label"], uses="component_size").drop("label")
 
 
 def _rank_pass(scores: DataFrame, flows: DataFrame) -> DataFrame:

@@ -10,9 +10,9 @@ from spokeflow.functions.names import quoted
 
 BROADCAST_SETTING = "spark.spokeflow.maxBroadcastBytes"
 HOT_KEY_SETTING = "spark.spokeflow.hotKeyRows"
-DEFAULT_BROADCAST_BYTES = 64 * 1024**2
-DEFAULT_HOT_KEY_ROWS = 5_000
+DEFAULT_BROADCAST_BYTES = 16 * 1024**2
 
+MIN_HOT_KEY_ROWS = 500
 MAX_HOT_KEYS = 2_000
 MAX_SALTS = 8_192
 _ROW_OVERHEAD_BYTES = 32
@@ -43,24 +43,39 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return limit >= 0 and rows.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= limit
 
 
-def hot_key_rows(spark: SparkSession) -> int:
-    """The number of rows up to which a key is never worth splitting."""
-    return int(spark.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+def shuffle_tasks(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+def salt_count(spark: SparkSession) -> int:
+    """The number of pieces that a hot key is split into."""
+    return min(4 * shuffle_tasks(spark), MAX_SALTS)
+
+
+def hot_key_rows(spark: SparkSession, total_rows: int = 0) -> int:
+    """The rows above which a key is split: one task's share of the total, unless set outright."""
+    share = max(MIN_HOT_KEY_ROWS, total_rows // shuffle_tasks(spark))
+    return int(spark.conf.get(HOT_KEY_SETTING, str(share)))
+
+
+def find_hot_keys(rows: DataFrame, keys: Sequence[str], weight: str | None = None) -> Column | None:
     """A test for the keys that should be spread over several tasks, or ``None`` if there are none.
 
-    The test holds the hashes of at most ``MAX_HOT_KEYS`` keys. Any other key is either small or
-    has less than ``1 / MAX_HOT_KEYS`` of the rows, and is simply processed in one piece.
+    ``weight`` names a column that says how many rows each one stands for, in a sample or an
+    aggregate. The test holds the hashes of at most ``MAX_HOT_KEYS`` keys. Any other key fits one
+    task's share or has less than ``1 / MAX_HOT_KEYS`` of the rows, and is processed in one piece.
     """
-    floor = hot_key_rows(rows.sparkSession)
+    spark = rows.sparkSession
     key_hash = f"xxhash64({', '.join(map(quoted, keys))})"
-    sizes = rows.groupBy(F.expr(f"{key_hash} AS key_hash")).count().where(F.col("count") > floor)
-    largest = sizes.orderBy(F.desc("count"), "key_hash").take(MAX_HOT_KEYS)
+    size = (F.sum(weight) if weight else F.count("*")).alias("size")
+    sizes = rows.groupBy(F.expr(f"{key_hash} AS key_hash")).agg(size)
+    large = sizes.where(F.col("size") > hot_key_rows(spark))
+    largest = large.orderBy(F.desc("size"), "key_hash").take(MAX_HOT_KEYS)
     if not largest:
         return None
-    return F.expr(f"{key_hash} IN ({', '.join(f'{key.key_hash}L' for key in largest)})")
+    share = hot_key_rows(spark, rows.agg(size).first().size)
+    hot = ", ".join(f"{key.key_hash}L" for key in largest if key.size > share)
+    return F.expr(f"{key_hash} IN ({hot})") if hot else None
 
 
 def null_safe_join(
@@ -75,25 +90,40 @@ def null_safe_join(
     return joined.drop(*renamed.values())
 
 
+def salted_join(
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    is_hot: Column | None,
+    how: str = "inner",
+) -> DataFrame:
+    """Join by shuffle, spreading the facts of each key that passes ``is_hot`` over many tasks."""
+    if is_hot is None:
+        return null_safe_join(facts, lookup, keys, how)
+    salts = F.when(is_hot, salt_count(facts.sparkSession)).otherwise(1)
+    # Salting by input partition, not by content, also spreads rows that are exact copies.
+    salted_facts = facts.withColumn("_salt", F.spark_partition_id() % salts)
+    salted_lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return null_safe_join(salted_facts, salted_lookup, [*keys, "_salt"], how).drop("_salt")
+
+
 def lookup_join(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    uses: str | None = None,
 ) -> DataFrame:
-    """Join a large table to one with a row per key, however unevenly the keys are used.
+    """Join a large table to one with few rows per key, however unevenly the keys are used.
 
     A lookup that is measured to fit is broadcast, and the facts are not shuffled. A larger one is
     joined by shuffle, with each hot key salted over many tasks. Measuring reads the lookup, so pass
     a stored or materialized table. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    If the lookup's column ``uses`` counts the facts of each key, they are not counted again.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be joined with how={how!r}")
     if fits_broadcast(lookup):
         return null_safe_join(facts, F.broadcast(lookup), keys, how)
-    is_hot = find_hot_keys(facts, keys)
-    if is_hot is None:
-        return null_safe_join(facts, lookup, keys, how)
-    tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.when(is_hot, min(4 * tasks, MAX_SALTS)).otherwise(1)
-    # Salting by input partition, not by content, also spreads rows that are exact copies.
-    salted_facts = facts.withColumn("_salt", F.spark_partition_id() % salts)
-    salted_lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return null_safe_join(salted_facts, salted_lookup, [*keys, "_salt"], how).drop("_salt")
+    is_hot = find_hot_keys(lookup, keys, uses) if uses else find_hot_keys(facts, keys)
+    return salted_join(facts, lookup, keys, is_hot, how)

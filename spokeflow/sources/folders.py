@@ -132,9 +132,9 @@ class Folder:
             parent.move(f"{hidden}/draft", name)
 
     @contextmanager
-    def staging(self) -> Iterator[str]:
-        """Yield the name of a new hidden subfolder, and remove that subfolder afterwards."""
-        name = f"_staging-{uuid.uuid4().hex}"
+    def staging(self, label: str = "_staging") -> Iterator[str]:
+        """Yield the name of a new subfolder, hidden by default, and remove it afterwards."""
+        name = f"{label}-{uuid.uuid4().hex}"
         try:
             yield name
         finally:

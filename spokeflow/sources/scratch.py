@@ -1,6 +1,9 @@
 """Working storage that every executor can reach, so that losing one loses no data."""
 
 import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,7 +34,31 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     This cuts lineage as ``checkpoint()`` does, but readers also get column pruning and the planner
     gets the true size instead of an estimate multiplied through every earlier join.
     """
-    spark = rows.sparkSession
-    path = scratch_folder(spark, label).path
+    return _stored(rows, scratch_folder(rows.sparkSession, label).path)
+
+
+def _stored(rows: DataFrame, path: str) -> DataFrame:
     rows.write.mode("append").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+class Workspace:
+    """Scratch tables that are needed only until an operator has stored its result."""
+
+    def __init__(self, folder: Folder):
+        self._folder = folder
+
+    def new_path(self, label: str) -> str:
+        return f"{self._folder}/{label}-{uuid.uuid4().hex}"
+
+    def store(self, rows: DataFrame, label: str) -> DataFrame:
+        """Like ``materialize``, but the table goes when the workspace is closed."""
+        return _stored(rows, self.new_path(label))
+
+
+@contextmanager
+def workspace(spark: SparkSession, label: str) -> Iterator[Workspace]:
+    """A new folder under ``spark.checkpoint.dir`` that is removed when the block ends."""
+    root = Folder(spark, _shared_root(spark))
+    with root.staging(f"spokeflow-{label}") as name:
+        yield Workspace(root / name)
