@@ -2,29 +2,32 @@
 
 A forecast is the product of the whole system's recent daily rate, the seasonal change that followed
 the same months in earlier years, the station's recent share of the system, and its weekday pattern.
-Everything is estimated from daily counts, which one scan of the trips yields. The only tables that
-are broadcast have a row per weekday or per month, and so at most 60.
+Everything is estimated from the daily counts of all dates, which one scan of the trips yields. No
+count is changed or left out: freak days and lost months are met with medians and bounded weights.
+The only tables that are broadcast have a row per weekday or per month of the calendar.
 """
 
+import logging
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokeflow.functions.names import computed_once
 from spokeflow.functions.times import written_date
+from spokeflow.operators.skew import lookup_join
+from spokeflow.sources.folders import Folder
+from spokeflow.sources.parquet import scan_parquet
 from spokeflow.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 _BASE_MONTHS = 3
 _SHARE_HALF_LIFE_DAYS = 120
-# At that half-life, earlier months would have no weight to speak of.
-_SHARE_MONTHS = 60
 # A station's weekday pattern is topped up with this many trips that follow the system's.
 _WEEKDAY_PRIOR_TRIPS = 70
-# A rate below this part of one nearby is a gap in the records, not a season.
-_GAP_RATIO = 0.05
-# A day above this multiple of a station's median day is a fault or an event, and will not recur.
-_SPIKE_RATIO = 12
+# However busy a day was, it says no more about shares than this many usual days of its month.
+_HEAVIEST_DAY = 4
 
 
 def daily_demand(trips: DataFrame) -> DataFrame:
@@ -37,73 +40,71 @@ def daily_demand(trips: DataFrame) -> DataFrame:
     )
 
 
-def _without_spikes(history: DataFrame) -> DataFrame:
-    """Count a spike, such as one trip appended thousands of times, as an ordinary day."""
-    usual = F.median("departures").over(Window.partitionBy("start_station_id"))
-    steadied = F.expr(f"if(departures > {_SPIKE_RATIO} * usual, usual, departures)")
-    return history.withColumn("usual", usual).withColumn("departures", steadied).drop("usual")
-
-
 def _month_offset(day: str, first_day: date) -> str:
     return f"floor(months_between({day}, DATE '{first_day}'))"
 
 
-def _system_rates(system: DataFrame, first_day: date) -> DataFrame:
-    """The expected departures a day (``rate``) in each of the 12 months from ``first_day`` on."""
+def _monthly_rates(system: DataFrame, first_day: date) -> DataFrame:
+    """The departures a day (``rate``) in the median week of each ``month`` that had any."""
     start, end = (f"add_months(DATE '{first_day}', int(month) + {shift})" for shift in (0, 1))
-    # A cycle is the base months before an anniversary of the first day, and the year after it.
-    months = (
-        system.groupBy(F.expr(f"{_month_offset('day', first_day)} AS month"))
-        .agg(F.sum("system_departures").alias("departures"))
-        .withColumn("records_begin", system.agg(F.min("day")).scalar())
-        .selectExpr(
-            "month",
-            f"departures / datediff({end}, greatest({start}, records_begin)) AS rate",
-            "explode(array(pmod(month, 12), pmod(month, 12) - 12)) AS ahead",
-        )
-        .where(f"ahead >= -{_BASE_MONTHS}")
-        .withColumn("cycle", F.expr("(month - ahead) DIV 12"))
-        .withColumn("base", F.expr("avg(if(ahead < 0, rate, NULL)) OVER (PARTITION BY cycle)"))
+    in_week = "datediff(own.day, begin) - shift BETWEEN 0 AND width - 1"
+    week = f"aggregate(days, 0L, (sum, own) -> sum + if({in_week}, own.departures, 0)) / width"
+    return (
+        system.groupBy("month")
+        .agg(F.collect_list(F.struct("day", "departures")).alias("days"))
+        .withColumn("begin", F.greatest(F.expr(start), system.agg(F.min("day")).scalar()))
+        .withColumn("length", F.expr(f"greatest(datediff({end}, begin), 1)"))
+        .withColumn("width", F.expr("least(length, 7)"))
+        .withColumn("weeks", F.expr(f"transform(sequence(0, length - width), shift -> {week})"))
+        .selectExpr("month", "array_sort(weeks)[int(size(weeks) / 2)] AS rate")
     )
+
+
+def _system_rates(rates: DataFrame) -> DataFrame:
+    """The expected departures a day (``rate``) in each of the 12 months ``ahead``.
+
+    A cycle is the base months before an anniversary of the first day, and the year after it. A
+    month's season is its ratio to the base, the median over all cycles: a closure every winter
+    shows, and one lost delivery does not. A change that lasts until the next base is no season.
+    """
+    calendar = rates.selectExpr("min(month) AS first").selectExpr("explode(sequence(first, -1))")
+    months = calendar.toDF("month").join(rates, "month", "left").fillna(0.0, ["rate"])
+    months = months.selectExpr("rate", "pmod(month, 12) AS ahead", "floor(month / 12) AS cycle")
+    closing = months.where(f"ahead >= 12 - {_BASE_MONTHS}").groupBy("cycle")
+    closing = materialize(closing.agg(F.avg("rate").alias("next_base")), "bases")
+    level = "least(greatest(rate, least(base, next_base)), greatest(base, next_base))"
     seasons = (
-        months.where(f"ahead >= 0 AND least(rate / base, base / rate) > {_GAP_RATIO}")
+        months.join(closing, "cycle")
+        .join(closing.selectExpr("cycle + 1 AS cycle", "next_base AS base"), "cycle")
+        .where("least(base, next_base) > 0")
         .groupBy("ahead")
-        .agg(F.expr("sum(rate) / sum(base) AS season"))
+        .agg(F.expr(f"median(rate / {level}) AS season"))
     )
-    present = months.where("cycle = 0").agg(F.max("base")).scalar()
-    year = system.sparkSession.range(0, 12, 1, 1).toDF("ahead").join(seasons, "ahead", "left")
+    present = closing.where("cycle = -1").select("next_base").scalar()
+    year = rates.sparkSession.range(0, 12, 1, 1).toDF("ahead").join(seasons, "ahead", "left")
     return year.select("ahead", (F.coalesce("season", F.lit(1.0)) * present).alias("rate"))
 
 
 def _station_shares(history: DataFrame, system: DataFrame, first_day: date) -> DataFrame:
     """For stations in use in the last month, their recent ``share`` of the system since opening."""
-    month = F.expr(f"{_month_offset('day', first_day)} AS month")
     fading = f"pow(0.5, datediff(DATE '{first_day}', day) / {_SHARE_HALF_LIFE_DAYS})"
-    stations = (
-        history.select("*", month)
-        .groupBy("start_station_id")
-        .agg(
-            F.expr(f"sum(departures * {fading}) AS own"),
-            F.greatest(F.min("month"), F.lit(-_SHARE_MONTHS)).alias("opened"),
-            F.expr("max(month) = -1 AS in_use"),
-        )
-        .where("in_use")
+    recent = f"sum(departures * weight * {fading})"
+    stations = history.groupBy("start_station_id").agg(
+        F.expr(f"{recent} AS own"), F.min("month").alias("month"), F.max("month").alias("latest")
     )
-    totals = system.groupBy(month).agg(F.expr(f"sum(system_departures * {fading}) AS total"))
-    return (
-        stations.withColumn("month", F.expr("explode(sequence(opened, -1))"))
-        .join(F.broadcast(totals.where(F.col("month") >= -_SHARE_MONTHS)), "month")
-        .groupBy("start_station_id")
-        .agg(F.expr("max(own) / sum(total) AS share"))
+    since = system.groupBy("month").agg(
+        F.expr(f"sum({recent}) OVER (ORDER BY month DESC) AS total")
     )
+    in_use = stations.where("latest = -1").join(F.broadcast(since), "month")
+    return in_use.selectExpr("start_station_id", "own / total AS share")
 
 
 def _weekday_factors(history: DataFrame, system: DataFrame) -> DataFrame:
     """Per station and ``weekday``, how that day compares with the station's mean day."""
-    weekday = F.weekday("day").alias("weekday")
-    everything = system.agg(F.sum("system_departures")).scalar()
-    usual = system.groupBy(weekday).agg(F.sum("system_departures").alias("usual"))
-    by_weekday = ", ".join(f"sum(if(weekday(day) = {day}, departures, 0))" for day in range(7))
+    weekday, counted = F.weekday("day").alias("weekday"), "departures * weight"
+    everything = system.selectExpr(f"sum({counted})").scalar()
+    usual = system.groupBy(weekday).agg(F.expr(f"sum({counted}) AS usual"))
+    by_weekday = ", ".join(f"sum(if(weekday(day) = {day}, {counted}, 0))" for day in range(7))
     weeks = history.groupBy("start_station_id").agg(F.expr(f"array({by_weekday}) AS week"))
     trips = F.col("own") + _WEEKDAY_PRIOR_TRIPS * F.coalesce("usual", F.lit(0)) / everything
     return (
@@ -122,16 +123,23 @@ def forecast_departures(demand: DataFrame, first_day: date, last_day: date) -> D
     """
     if last_day < first_day:
         raise ValueError("the forecast must not end before it starts")
-    history = _without_spikes(demand.where(F.col("day") < first_day))
-    system = history.groupBy("day").agg(F.sum("departures").alias("system_departures"))
+    past = demand.where(F.col("day") < first_day)
+    month = F.expr(f"{_month_offset('day', first_day)} AS month")
+    system = past.groupBy("day").agg(month, F.sum("departures").alias("departures"))
     system = materialize(system, "system-demand")
+    rates = materialize(_monthly_rates(system, first_day), "rates")
+    weight = F.expr(f"least(1, {_HEAVIEST_DAY} * (rate + 1) / departures)")
+    system = materialize(
+        system.join(F.broadcast(rates), "month").withColumn("weight", weight), "days"
+    )
+    history = lookup_join(past, system.select("day", "month", "weight"), ["day"])
     days = _station_shares(history, system, first_day).selectExpr(
         "*", f"explode(sequence(DATE '{first_day}', DATE '{last_day}')) AS forecast_date"
     )
     return (
         days.withColumn("ahead", F.expr(f"{_month_offset('forecast_date', first_day)} % 12"))
         .withColumn("weekday", F.weekday("forecast_date"))
-        .join(F.broadcast(_system_rates(system, first_day)), "ahead")
+        .join(F.broadcast(_system_rates(rates)), "ahead")
         .join(_weekday_factors(history, system), ["start_station_id", "weekday"])
         .withColumn("predicted_departures", F.expr("rate * share * factor"))
         .select("start_station_id", "forecast_date", "predicted_departures")
@@ -158,3 +166,16 @@ def forecast_errors(forecast: DataFrame, demand: DataFrame, first_day: date) ->
         "sum(predicted_departures) AS forecast_total",
         "sum(actual) AS actual_total",
     )
+
+
+def write_forecast(demand: DataFrame, first_day: date, last_day: date, path: str) -> DataFrame:
+    """Publish a ``forecast`` and its ``errors`` side by side in a new folder; return the first."""
+    spark = demand.sparkSession
+    forecast = forecast_departures(demand, first_day, last_day)
+    with Folder(spark, path).publishing() as draft:
+        forecast.write.parquet(f"{draft}/forecast")
+        written = scan_parquet(spark, f"{draft}/forecast", forecast.schema)
+        forecast_errors(written, demand, first_day).write.parquet(f"{draft}/errors")
+    errors = scan_parquet(spark, f"{path}/errors").first().asDict()
+    log.warning("Forecast tested against what happened: %s (see %s/errors)", errors, path)
+    return scan_parquet(spark, f"{path}/forecast", forecast.schema)

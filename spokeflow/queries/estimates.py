@@ -1,6 +1,5 @@
 """Sketches, samples and models: answers that are close rather than exact."""
 
-import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,8 +10,6 @@ from spokeflow.queries.tables import arrivals, trips
 from spokeflow.reports import estimates
 from spokeflow.sources.scratch import materialize, scratch_folder
 
-log = logging.getLogger(__name__)
-
 # The archive's last quarter is held out, so that the forecast can be tested against it.
 FORECAST_DAYS = (date(2019, 10, 1), date(2019, 12, 31))
 
@@ -74,12 +71,9 @@ def score_unusual_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_station_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each station's daily departures in the held-out quarter. Its error is logged."""
+    """Each station's daily departures in the held-out quarter. Its error is stored and logged."""
     demand = materialize(forecast.daily_demand(trips(spark, data_dir)), "demand")
-    predicted = materialize(forecast.forecast_departures(demand, *FORECAST_DAYS), "forecast")
-    errors = forecast.forecast_errors(predicted, demand, FORECAST_DAYS[0]).first()
-    log.info("Forecast tested against what happened: %s", errors.asDict())
-    return predicted
+    return forecast.write_forecast(demand, *FORECAST_DAYS, _model_folder(spark))
 
 
 def cluster_station_profiles(spark: SparkSession, data_dir: str) -> DataFrame:

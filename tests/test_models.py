@@ -157,6 +157,34 @@ def test_a_block_of_copies_does_not_sway_the_forecast(spark):
     assert [row.predicted_departures for row in rows] == pytest.approx([10] * 92, rel=0.05)
 
 
+def _poisson_demand(spark, rate_of):
+    """Four years of made-up demand at five stations, to the end of the forecast."""
+    rng, days = np.random.default_rng(0), pd.date_range("2016-01-01", "2019-12-31").date
+    rows = [(n, day, int(rng.poisson(rate_of(n, day)))) for n in range(5) for day in days]
+    schema = "start_station_id bigint, day date, departures bigint"
+    return materialize(spark.createDataFrame(rows, schema).where("departures > 0"), "demand")
+
+
+def test_the_forecast_follows_a_station_that_has_grown_and_stores_its_error(spark, tmp_path):
+    first, last = estimates.FORECAST_DAYS
+    grown = first - timedelta(days=300)
+    demand = _poisson_demand(spark, lambda n, day: 10 if n else 40 if day >= grown else 1.5)
+    rows = forecast.write_forecast(demand, first, last, f"{tmp_path}/model")
+    own = rows.where("start_station_id = 0").agg(F.avg("predicted_departures")).first()[0]
+    errors = spark.read.parquet(f"{tmp_path}/model/errors").first()
+    assert own == pytest.approx(40, rel=0.15)
+    assert errors.forecast_rmse <= 0.9 * errors.baseline_rmse
+
+
+def test_a_yearly_closure_is_forecast_and_one_lost_month_is_not(spark):
+    def rate_of(station, day):
+        return 0 if day.month == 12 or (day.year, day.month) == (2017, 11) else 20
+
+    rows = forecast.forecast_departures(_poisson_demand(spark, rate_of), *estimates.FORECAST_DAYS)
+    months = dict(rows.groupBy(F.month("forecast_date")).avg("predicted_departures").collect())
+    assert months == pytest.approx({10: 20, 11: 20, 12: 0}, abs=1)
+
+
 def test_forecast_errors_stand_beside_those_of_repeating_a_week(spark):
     first, second = date(2019, 10, 1), date(2019, 10, 2)
     demand = spark.createDataFrame(
