@@ -7,29 +7,51 @@ one node of a smaller graph and the same is done there.
 """
 
 from itertools import count
+from operator import itemgetter
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from spokeflow.operators.graph import both_directions, relabel
+from spokeflow.operators.skew import fits_broadcast, lookup_join, shuffle_tasks
 from spokeflow.sources.scratch import materialize
 
 # If all nodes moved together, neighbours would swap communities forever.
 _PERCENT_MOVING = 70
 _SWEEPS_WITHOUT_GAIN = 3
+_LINKS_PER_TASK = 10_000
+
+
+def _with_volumes(members: DataFrame, broadcast: bool) -> DataFrame:
+    """Add the ``volume`` of each member's community, which may hold most of the graph."""
+    if broadcast:
+        volume = "sum(degree) OVER (PARTITION BY label) AS volume"
+        return F.broadcast(members.coalesce(1).selectExpr("*", volume))
+    volumes = members.groupBy("label").agg(F.sum("degree").alias("volume"), F.count("*").alias("n"))
+    return lookup_join(members, materialize(volumes, "volumes"), ["label"], uses="n").drop("n")
 
 
 def _appraise(links: DataFrame, members: DataFrame, total: float, resolution: float) -> DataFrame:
-    """Add to each member its share of the modularity, its ``best`` label and the ``gain`` there."""
-    volumes = members.groupBy(F.col("label").alias("option")).agg(F.sum("degree").alias("volume"))
+    """Each member with its share of the modularity, its ``best`` label and the ``gain`` there."""
     ties = (
-        links.join(members.selectExpr("node AS dst", "label AS option"), "dst")
+        links.join(members.withColumnsRenamed({"node": "dst", "label": "option"}), "dst")
         .groupBy(F.col("src").alias("node"), "option")
-        .agg(F.sum("weight").alias("tie"), F.expr("sum(if(src = dst, 0, weight)) AS to_others"))
+        .agg(
+            F.max("volume").alias("volume"),
+            F.sum("weight").alias("tie"),
+            F.expr("sum(if(src = dst, 0, weight)) AS to_others"),
+            F.expr("max(if(src = dst, degree, NULL)) AS own_degree"),
+        )
     )
     chance = f"{resolution / total!r}D * degree"
     others_volume = "(volume - if(option = label, degree, 0))"
-    options = ties.join(volumes, "option").join(members, "node").selectExpr(
+    # A node's loop has brought its own label and degree along, which saves a second join.
+    own = ties.selectExpr(
+        "*",
+        "max(own_degree) OVER (PARTITION BY node) AS degree",
+        "max(if(own_degree IS NULL, NULL, option)) OVER (PARTITION BY node) AS label",
+    )
+    options = own.selectExpr(
         "node",
         "label",
         "degree",
@@ -49,13 +71,19 @@ def _move_nodes(
 ) -> DataFrame | None:
     """The best ``label`` found for each ``node``, or ``None`` if they are best left apart."""
     members = links.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("degree"))
-    members = members.withColumn("label", F.col("node"))
+    members = materialize(members.withColumn("label", F.col("node")), "communities")
+    broadcast = fits_broadcast(members)
     best, best_modularity, misses = None, None, 0
     for sweep in count():
-        appraised = materialize(_appraise(links, members, total, resolution), "communities")
-        modularity, open_gain, keenest = appraised.selectExpr(
-            "sum(share)", "sum(gain)", "max(struct(gain, node)).node"
-        ).first()
+        totals = Observation()
+        appraised = _appraise(links, _with_volumes(members, broadcast), total, resolution).observe(
+            totals,
+            F.sum("share").alias("modularity"),
+            F.sum("gain").alias("gain"),
+            F.expr("max(struct(gain, node)).node AS keenest"),
+        )
+        appraised = materialize(appraised, "communities")
+        modularity, open_gain, keenest = itemgetter("modularity", "gain", "keenest")(totals.get)
         if best_modularity is None:
             best_modularity = modularity
         elif modularity > best_modularity + min_gain:
@@ -95,8 +123,17 @@ def find_communities(
     )
     labels = links.where("src = dst").selectExpr("src AS node", "src AS label")
     total = links.selectExpr("sum(weight)").first()[0]
-    while total and (merges := _move_nodes(links, total, resolution, min_gain)) is not None:
+    while total:
+        # Kept by source between sweeps, the links are summed per node without a further shuffle.
+        tasks = min(links.count() // _LINKS_PER_TASK + 1, shuffle_tasks(links.sparkSession))
+        by_source = links.repartition(tasks, "src").persist()
+        try:
+            merges = _move_nodes(by_source, total, resolution, min_gain)
+        finally:
+            by_source.unpersist()
+        if merges is None:
+            break
         coarser = merges.selectExpr("node AS label", "label AS merged")
-        labels = labels.join(coarser, "label").selectExpr("node", "merged AS label")
+        labels = lookup_join(labels, coarser, ["label"]).selectExpr("node", "merged AS label")
         links = summed(relabel(links, merges))
     return labels

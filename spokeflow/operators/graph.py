@@ -95,7 +95,7 @@ def connected_components(edges: DataFrame, links_per_task: int = LINKS_PER_TASK)
             later = work.store(labels.selectExpr("node AS label", "label AS merged"), "labels")
             moved = lookup_join(merges, later, ["label"], "left")
             labels = moved.selectExpr("node", "coalesce(merged, label) AS label")
-        labels = materialize(labels, "labels")
+        labels = materialize(labels.repartition("node"), "labels")
     components = labels.groupBy("label").agg(
         F.min("node").alias("component_id"), F.count("node").alias("component_size")
     )

@@ -13,6 +13,7 @@ from spokeflow.operators.graph import (
     shortest_paths,
 )
 from spokeflow.operators.percentiles import exact_percentiles
+from spokeflow.operators.skew import lookup_join
 from spokeflow.operators.statistics import DURATION, finish_summaries, merge_summaries, summarize
 from spokeflow.sources.scratch import materialize
 
@@ -49,7 +50,8 @@ def physical_station_stats(trips: DataFrame) -> DataFrame:
     summaries = materialize(summaries, "summaries")
     # Each id is linked to the smallest id of its name, not to every other id of that name.
     anchors = summaries.groupBy("name").agg(F.min("node").alias("anchor"))
-    links = summaries.join(anchors, "name", "left").selectExpr(
+    anchors = materialize(anchors.where("name IS NOT NULL"), "anchors")
+    links = lookup_join(summaries, anchors, ["name"], "left").selectExpr(
         "node AS src", "coalesce(anchor, node) AS dst"
     )
     stations = connected_components(links).toDF("node", "station_key", "id_count")
@@ -95,7 +97,8 @@ def districts(trips: DataFrame, resolution: float = 1.0) -> DataFrame:
             F.expr("sum(if(src != dst AND label = far_label, weight, 0)) AS internal_trips"),
         )
     )
-    return ties.join(named, "label").selectExpr(
+    named = materialize(named, "communities")
+    return lookup_join(ties, named, ["label"], uses="community_size").selectExpr(
         "src AS station_id",
         "community_id",
         "community_size",

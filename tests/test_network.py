@@ -16,6 +16,7 @@ from spokeflow.operators.neighbours import nearest_neighbours
 from spokeflow.queries import stations
 from spokeflow.reports import network
 from tests.comparison import assert_rows, fetch
+from tests.conditions import NO_BROADCAST
 from tests.made_up import LONG_MAX, LONG_MIN, frame, trip
 
 ROUTES = """
@@ -77,13 +78,24 @@ def greedily_merged(edges) -> dict:
         labels = {node: a if label == b else label for node, label in labels.items()}
 
 
-def test_components_of_a_long_chain_a_pair_and_a_loner(spark):
+@pytest.mark.parametrize("links_per_task", [0, 40, 1_000])
+def test_components_of_a_long_chain_a_pair_and_a_loner(spark, links_per_task):
     chain = random.Random(1).sample(range(1_000), 300)
     edges = [(a, b, 1) for a, b in itertools.pairwise(chain)]
     edges += [(LONG_MAX, LONG_MIN, 1), (5_000, 5_000, 1)]
     expected = [(node, min(chain), 300) for node in chain]
     expected += [(LONG_MAX, LONG_MIN, 2), (LONG_MIN, LONG_MIN, 2), (5_000, 5_000, 1)]
-    assert_rows(connected_components(edge_table(spark, edges)), expected)
+    assert_rows(connected_components(edge_table(spark, edges), links_per_task), expected)
+
+
+def test_a_giant_component_is_spread_over_tasks(spark, configure):
+    configure(NO_BROADCAST | {"spark.sql.adaptive.enabled": "false"})
+    star = spark.range(3_000).selectExpr("id AS src", "0L AS dst")
+    found = connected_components(star).selectExpr(
+        "component_size", "spark_partition_id()"
+    ).collect()
+    assert {row.component_size for row in found} == {3_000}
+    assert max(Counter(found).values()) < 1_000
 
 
 def test_page_rank_with_dead_ends_cycles_and_islands(spark):
@@ -124,7 +136,9 @@ def test_a_hub_without_a_route_reaches_only_itself(spark):
     assert network.travel_times_from_hub(frame(spark, [trip()])).collect() == [(1, 0, 0)]
 
 
-def test_communities_recover_loosely_joined_cliques(spark):
+@pytest.mark.parametrize("settings", [{}, NO_BROADCAST])
+def test_communities_recover_loosely_joined_cliques(spark, configure, settings):
+    configure(settings)
     cliques = [range(start, start + 6) for start in (0, 10, 20, 30)]
     edges = [(a, b, 5) for clique in cliques for a, b in itertools.combinations(clique, 2)]
     edges += [(0, 10, 1), (11, 20, 1), (21, 30, 1), (31, 1, 1), (99, 99, 3)]
