@@ -20,6 +20,16 @@ _CELL = f'(?:"{_INSIDE_QUOTES}"|{_BARE})'
 _CELL_CONTENT = f'"?+((?<="){_INSIDE_QUOTES}|{_BARE})"?+,'
 
 
+def without_return_sql(line: str) -> str:
+    """A line without the carriage return of a CRLF line end."""
+    return rf"if(endswith({line}, '\r'), left({line}, length({line}) - 1), {line})"
+
+
+def first_line_sql(line: str) -> str:
+    """A file's first line without its carriage return and byte order mark."""
+    return without_return_sql(rf"if(startswith({line}, '\uFEFF'), substr({line}, 2), {line})")
+
+
 def is_record_sql(line: str, width: int) -> str:
     """True for a well-formed line of exactly ``width`` cells."""
     pattern = rf"^{_CELL}(?:,{_CELL}){{{width - 1}}}+\z"

@@ -1,4 +1,8 @@
-"""Deliveries held as a table of lines (``LINE_SCHEMA``). A file's first line is its header."""
+"""Deliveries held as a table of lines (``LINE_SCHEMA``). A file's first line is its header.
+
+As when the files themselves are read, neither a carriage return that ends a line nor a byte order
+mark that opens a file is part of any cell.
+"""
 
 import string
 from collections.abc import Sequence
@@ -6,15 +10,24 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokeflow.functions.csv_lines import cell_text, is_header_sql, is_record_sql, split_cells
+from spokeflow.functions.csv_lines import (
+    cell_text,
+    first_line_sql,
+    is_header_sql,
+    is_record_sql,
+    split_cells,
+    without_return_sql,
+)
 from spokeflow.functions.names import computed_once
 from spokeflow.operators.mapping import Mappings, apply_mapping, checked_mappings, loose_name
-from spokeflow.operators.ordered import Ordering, with_position
-from spokeflow.operators.skew import lookup_join
+from spokeflow.operators.ordered import cut_into_ranges, with_position
+from spokeflow.operators.skew import find_hot_keys, lookup_join
 from spokeflow.schemas import DELIVERY_HEADER, TRIP_MAPPING, FieldMapping
 from spokeflow.sources.scratch import materialize
 
-_LINE_BLOCK_BITS = 16
+RECORD = without_return_sql("line_text")
+
+_HEADER = first_line_sql("header_text")
 _DIGEST_LIMBS = 4
 _HEX_DIGITS_PER_LIMB = 15
 
@@ -35,14 +48,14 @@ def file_headers(lines: DataFrame) -> DataFrame:
 def check_lines(lines: DataFrame, header: Sequence[str] = DELIVERY_HEADER) -> DataFrame:
     """Every line after a header, with the first ``reason`` why it cannot load, or null."""
     verdicts = file_headers(lines).selectExpr(
-        "file_path", "header_no", f"{is_header_sql('header_text', header)} AS accepted"
+        "file_path", "header_no", f"{is_header_sql(_HEADER, header)} AS accepted"
     )
     body = lookup_join(lines, materialize(verdicts, "headers"), ["file_path"])
     reason = f"""
         CASE WHEN NOT accepted THEN 'bad_header'
-             WHEN trim(line_text) = '' THEN 'blank'
-             WHEN {is_header_sql("line_text", header)} THEN 'header_repeat'
-             WHEN NOT {is_record_sql("line_text", len(header))} THEN 'malformed' END"""
+             WHEN trim({RECORD}) = '' THEN 'blank'
+             WHEN {is_header_sql(RECORD, header)} THEN 'header_repeat'
+             WHEN NOT {is_record_sql(RECORD, len(header))} THEN 'malformed' END"""
     return body.where("line_no > header_no").selectExpr(
         "file_path", "line_no", f"{reason} AS reason", "line_text"
     )
@@ -58,8 +71,8 @@ def _layouts(lines: DataFrame, sources: Sequence[str]) -> DataFrame:
         F.lit([loose_name(source) for source in sources]),
         lambda source: F.array_position(loose, source).cast("int") - 1,
     )
-    header_cells = split_cells("header_text").alias("header_cells")
-    headers = file_headers(lines).select("file_path", header_cells)
+    header_cells = split_cells(F.expr(_HEADER)).alias("header_cells")
+    headers = file_headers(lines).select("file_path", "header_no", header_cells)
     return headers.withColumn("places", places).where("array_max(places) >= 0")
 
 
@@ -73,7 +86,8 @@ def harmonize_layouts(lines: DataFrame, mappings: Mappings = TRIP_MAPPING) -> Da
     fields = checked_mappings(mappings)
     sources = list(dict.fromkeys(field.source for field in fields))
     placed = lookup_join(lines, materialize(_layouts(lines, sources), "layouts"), ["file_path"])
-    split = placed.select("*", computed_once(cells=split_cells("line_text")))
+    body = placed.where("line_no > header_no")
+    split = body.select("*", computed_once(cells=split_cells(F.expr(RECORD))))
     rows = split.where("size(cells) = size(header_cells) AND cells != header_cells")
     texts = (
         cell_text(F.expr(f"get(cells, places[{index}])")).alias(source)
@@ -89,7 +103,8 @@ def content_digests(lines: DataFrame) -> DataFrame:
     It is the sum of a SHA-256 of each line with its position, so the order of lines matters and
     yet no task has to see a whole file.
     """
-    in_file = Ordering(["file_path"], ["line_no"], F.shiftright("line_no", _LINE_BLOCK_BITS))
+    is_long = find_hot_keys(lines, ["file_path"])
+    lines, in_file = cut_into_ranges(lines, ["file_path"], ["line_no"], is_long)
     hashed = with_position(lines, in_file, "position").selectExpr(
         "file_path", "sha2(concat(position, ':', line_text), 256) AS sha"
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from spokeflow.functions.csv_lines import parse_row_sql
 from spokeflow.functions.names import quoted
-from spokeflow.operators.lines import check_lines
+from spokeflow.operators.lines import RECORD, check_lines
 from spokeflow.operators.validation import RULES, with_broken_rules
 from spokeflow.schemas import DELIVERY_HEADER
 from spokeflow.sources.parquet import scan_parquet, write_by_outcome
@@ -54,7 +54,7 @@ def quarantine_lines(
         "line_no",
         "reason",
         "if(reason IS NULL, NULL, line_text) AS line_text",
-        f"if(reason IS NULL, {parse_row_sql('line_text', header)}, NULL) AS cells",
+        f"if(reason IS NULL, {parse_row_sql(RECORD, header)}, NULL) AS cells",
     )
     screened = _write_screened(checked.select("*", "cells.*").drop("cells"), "reason", path)
     return screened._replace(

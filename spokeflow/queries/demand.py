@@ -67,11 +67,20 @@ def low_volume_days(spark: SparkSession, data_dir: str) -> DataFrame:
 LOW_VOLUME_DAYS_SQL = f"""
     WITH ridden AS (
         SELECT ({sql.time_in_any_layout("trim(starttime, ' ')")})::DATE AS trip_date, count(*) AS n
-        FROM trips GROUP BY 1)
-    SELECT trip_date, coalesce(n, 0) AS trip_count,
-           median(coalesce(n, 0)) OVER (PARTITION BY isodow(trip_date) ORDER BY trip_date
-               ROWS BETWEEN 3 PRECEDING AND 3 FOLLOWING EXCLUDE CURRENT ROW) AS usual_count
-    FROM {_CALENDAR} LEFT JOIN ridden USING (trip_date) QUALIFY trip_count < usual_count / 4"""
+        FROM trips GROUP BY 1),
+    days AS (
+        SELECT trip_date, coalesce(n, 0) AS trip_count,
+               8 * n > median(n) OVER (PARTITION BY isodow(trip_date) ORDER BY trip_date
+                                       ROWS BETWEEN 26 PRECEDING AND 26 FOLLOWING) AS delivered
+        FROM {_CALENDAR} LEFT JOIN ridden USING (trip_date)),
+    nearest AS (
+        SELECT own.trip_date, own.trip_count, other.trip_count AS usual
+        FROM days own JOIN days other ON isodow(own.trip_date) = isodow(other.trip_date)
+        WHERE other.delivered AND other.trip_date != own.trip_date
+        QUALIFY row_number() OVER (PARTITION BY own.trip_date, other.trip_date < own.trip_date
+                                   ORDER BY abs(other.trip_date - own.trip_date)) <= 3)
+    SELECT trip_date, trip_count, median(usual) AS usual_count
+    FROM nearest GROUP BY 1, 2 HAVING trip_count < usual_count / 4"""
 
 
 def station_hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:

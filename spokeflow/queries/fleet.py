@@ -64,13 +64,17 @@ def bike_false_starts(spark: SparkSession, data_dir: str) -> DataFrame:
     return fleet.false_starts(trips(spark, data_dir))
 
 
-BIKE_FALSE_STARTS_SQL = """
-    WITH bikes AS (
-        SELECT bikeid, count(DISTINCT [starttime]) AS ride_count,
-               count(DISTINCT [starttime]) FILTER (
+BIKE_FALSE_STARTS_SQL = f"""
+    WITH rides AS (
+        SELECT *, (starttime, if({sql.time_in_any_layout("trim(starttime, ' ')")} IS NULL,
+                                 row_number() OVER (), 0)) AS ride
+        FROM (SELECT DISTINCT * FROM trips)),
+    bikes AS (
+        SELECT bikeid, count(DISTINCT ride) AS ride_count,
+               count(DISTINCT ride) FILTER (
                    start_station_id = end_station_id AND tripduration BETWEEN 1 AND 120
                ) AS false_starts
-        FROM trips WHERE bikeid IS NOT NULL GROUP BY 1)
+        FROM rides WHERE bikeid IS NOT NULL GROUP BY 1)
     SELECT * EXCLUDE (rate), ride_count * rate AS expected,
            sqrt(false_starts) + sqrt(false_starts + 1) - sqrt(4 * expected + 1) AS excess_score
     FROM (SELECT *, sum(false_starts) OVER () / sum(ride_count) OVER () AS rate FROM bikes)"""

@@ -162,16 +162,19 @@ def correction_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _CORRECTED_COLUMNS = " UNION ALL ".join(
-    f"""SELECT '{name}' AS column_name, count(*) AS corrected_trips,
-               count(*) - count(o.{name}) AS filled_in, count(*) - count(n.{name}) AS blanked_out,
-               max(date_sub('second', o.received_at, n.received_at)) AS max_delay_seconds
-        FROM oldest o JOIN newest n USING (bikeid, starttime)
-        WHERE o.{name} IS DISTINCT FROM n.{name} HAVING count(*) > 0"""
+    f"""SELECT '{name}' AS column_name, count(DISTINCT trip) AS corrected_trips,
+               count(DISTINCT trip) FILTER (was IS NULL) AS filled_in,
+               count(DISTINCT trip) FILTER (became IS NULL) AS blanked_out,
+               max(delay) AS max_delay_seconds
+        FROM (SELECT (bikeid, starttime) AS trip, o.{name} AS was, n.{name} AS became,
+                     min(date_sub('second', o.received_at, n.received_at)) AS delay
+              FROM oldest o JOIN trip_arrivals n USING (bikeid, starttime)
+              WHERE o.{name} IS DISTINCT FROM n.{name} GROUP BY ALL)
+        HAVING count(*) > 0"""
     for name in TRIP_COLUMNS
 )
 CORRECTION_AUDIT_SQL = f"""
-    WITH newest AS MATERIALIZED {sql.NEWEST_ARRIVALS},
-    oldest AS MATERIALIZED (
+    WITH oldest AS MATERIALIZED (
         FROM trip_arrivals QUALIFY row_number() OVER (
             PARTITION BY bikeid, starttime ORDER BY received_at, arrival_id) = 1)
     {_CORRECTED_COLUMNS}"""

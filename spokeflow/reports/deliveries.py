@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokeflow.functions.csv_lines import is_header_sql, is_row_sql
+from spokeflow.functions.csv_lines import first_line_sql, is_header_sql, is_row_sql
 from spokeflow.functions.names import sql_text
 from spokeflow.functions.times import seconds_between, whole_second, written_time
-from spokeflow.operators.lines import content_digests
+from spokeflow.operators.lines import RECORD, content_digests
 from spokeflow.operators.skew import lookup_join
 from spokeflow.operators.versions import FINGERPRINT, HAS_TRIP_KEY, VERSION_ORDER, with_fingerprint
 from spokeflow.reports.raw import delivered_columns
@@ -24,18 +24,22 @@ def reconcile_files(
     Rows are counted as if every header were good, and the count is cancelled afterwards for files
     whose first line is not the header. That takes one scan and no join.
     """
+    is_row = is_row_sql(RECORD, header)
+    is_header = is_header_sql(first_line_sql("line_text"), header)
     files = lines.groupBy("file_path").agg(
         F.count("*").alias("line_count"),
-        F.expr(f"count_if({is_row_sql('line_text', header)}) AS row_count"),
+        F.expr(f"count_if({is_row}) AS row_count"),
         F.min("line_no").alias("first_no"),
-        F.expr(f"min(line_no) FILTER (WHERE {is_header_sql('line_text', header)}) AS header_no"),
+        F.expr(f"min(line_no) FILTER (WHERE {is_header}) AS header_no"),
+        # Anywhere but in the first line, a header after a byte order mark is an ordinary row.
+        F.expr(f"min(line_no) FILTER (WHERE {is_header} AND {is_row}) AS marked_no"),
         F.max("landed_at").alias("landed_at"),
     )
     checked = files.selectExpr(
         "*",
         f"startswith(file_path, {sql_text(DELIVERY_PREFIX)}) AS is_delivery",
         "is_delivery AND first_no <=> header_no AS accepted",
-        "if(accepted, row_count, 0) AS loaded_rows",
+        "if(accepted, row_count - int(first_no <=> marked_no), 0) AS loaded_rows",
     )
     next_run = f"date_add(date(landed_at - INTERVAL {run_hour:d} HOURS), 1)"
     return checked.selectExpr(
@@ -105,28 +109,33 @@ def redelivered_rows(raw: DataFrame) -> DataFrame:
 
 
 def corrections_by_column(arrivals: DataFrame) -> DataFrame:
-    """Per column, in how many trips the newest version differs from the first, and how.
+    """Per column, in how many trips any later version differs from the first, and how.
 
-    ``max_delay_seconds`` is the longest time between the receipt of two such versions.
+    A corrected value counts from its first receipt, so sending a version again changes nothing.
+    ``max_delay_seconds`` is the longest time from a trip's first version to such a value.
     """
     values = [name for name in TRIP_COLUMNS if name not in TRIP_KEY]
-    version = F.struct(*VERSION_ORDER, *values)
-    resent = (
-        arrivals.where(HAS_TRIP_KEY)
-        .groupBy(*TRIP_KEY)
-        .agg(F.min(version).alias("old"), F.max(version).alias("new"))
-        .where("old.arrival_id != new.arrival_id")
+    versions = arrivals.where(HAS_TRIP_KEY).groupBy(*TRIP_COLUMNS)
+    versions = materialize(versions.agg(F.min(F.struct(*VERSION_ORDER)).alias("seen")), "versions")
+    originals = versions.groupBy(*TRIP_KEY).agg(
+        F.min(F.struct("seen", *values)).alias("old"), F.count("*").alias("versions")
     )
+    corrected = materialize(originals.where("versions > 1"), "originals")
     entries = ", ".join(
-        f"'{name}', old.{name} <=> new.{name}, isnull(old.{name}), isnull(new.{name})"
-        for name in values
+        f"'{name}', old.{name} <=> {name}, isnull(old.{name}), string({name})" for name in values
     )
-    compared = resent.select(
-        seconds_between("old.received_at", "new.received_at").alias("delay"),
-        F.expr(f"stack({len(values)}, {entries}) AS (column_name, same, filled, blanked)"),
+    compared = lookup_join(versions, corrected, TRIP_KEY, uses="versions").select(
+        *TRIP_KEY,
+        seconds_between("old.seen.received_at", "seen.received_at").alias("delay"),
+        F.expr(f"stack({len(values)}, {entries}) AS (column_name, same, filled, value)"),
     )
+    cell = (*TRIP_KEY, "column_name", "filled")
     return (
         compared.where("NOT same")
+        .groupBy(*cell, "value")
+        .agg(F.min("delay").alias("delay"))
+        .groupBy(*cell)
+        .agg(F.max("delay").alias("delay"), F.bool_or(F.isnull("value")).alias("blanked"))
         .groupBy("column_name")
         .agg(
             F.count("*").alias("corrected_trips"),

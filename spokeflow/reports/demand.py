@@ -12,6 +12,8 @@ from spokeflow.schemas import END_POINT, START_POINT, TRIP_COLUMNS
 from spokeflow.sources.scratch import materialize
 
 _WEEK = 7
+_HALF_YEAR_WEEKS = 26
+_STRAY_SHARE = 0.125
 
 
 def duration_distance_histogram(trips: DataFrame) -> DataFrame:
@@ -78,17 +80,31 @@ def daily_trend(trips: DataFrame) -> DataFrame:
 def low_volume_days(trips: DataFrame, weeks: int = 3, below: float = 0.25) -> DataFrame:
     """Days with less than ``below`` of their usual trips, which may have lost a delivery.
 
-    What is usual is the median of the same weekday in up to ``weeks`` weeks on either side, so
-    neither weekends nor winters are reported. Start times of either layout count.
+    What is usual is the median of the ``weeks`` nearest delivered days of the same weekday on
+    either side, so neither weekends nor winters are reported, and a lost month does not lower its
+    own standard. A day counts as delivered unless it has no trips, or only the few that stray into
+    other files. Start times of either layout count.
     """
     days = _every_day(trips, delivered_time("starttime").cast("date"))
-    handed = days.selectExpr("*", f"explode(sequence(-{weeks:d}, {weeks:d})) AS week")
+    same_weekday = Window.partitionBy("weekday").orderBy("trip_date")
+    year_round = F.percentile(F.nullif("trip_count", F.lit(0)), 0.5).over(
+        same_weekday.rowsBetween(-_HALF_YEAR_WEEKS, _HALF_YEAR_WEEKS)
+    )
+    ranked = (
+        days.withColumn("weekday", F.weekday("trip_date"))
+        .withColumn("delivered", F.col("trip_count") > _STRAY_SHARE * year_round)
+        .withColumn("rank", F.count_if("delivered").over(same_weekday))
+    )
+    delivered = ranked.where("delivered").selectExpr(
+        "weekday", "rank AS near", "trip_count AS usual"
+    )
+    last = "rank - if(delivered, 1, 0)"
+    nearest = f"sequence({last} - {weeks - 1:d}, {last}) || sequence(rank + 1, rank + {weeks:d})"
     return (
-        handed.groupBy(F.expr(f"date_add(trip_date, {_WEEK} * week) AS trip_date"))
-        .agg(
-            F.expr("max(trip_count) FILTER (WHERE week = 0) AS trip_count"),
-            F.expr("median(if(week = 0, NULL, trip_count)) AS usual_count"),
-        )
+        ranked.withColumn("near", F.explode(F.expr(nearest)))
+        .join(delivered, ["weekday", "near"])
+        .groupBy("trip_date", "trip_count")
+        .agg(F.median("usual").alias("usual_count"))
         .where(F.col("trip_count") < below * F.col("usual_count"))
     )
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from spokeflow.functions.aggregates import best_by
 from spokeflow.functions.geo import trip_distance
 from spokeflow.functions.names import computed_once
-from spokeflow.functions.times import seconds_between, written_date, written_time
+from spokeflow.functions.times import delivered_time, seconds_between, written_date, written_time
 from spokeflow.operators.calendar import with_missing_days
 from spokeflow.operators.ordered import (
     Ordering,
@@ -130,12 +130,13 @@ def false_starts(trips: DataFrame, max_seconds: int = 120) -> DataFrame:
 
     ``expected`` is what the fleet's rate would give. ``excess_score`` is the Freeman-Tukey
     deviate: about the standard deviations above that, without making much of one or two events.
-    Repeated rides count once.
+    Rows with the same bike and start time are one ride; without a readable time, only copies are.
     """
     put_back = f"start_station_id = end_station_id AND tripduration BETWEEN 1 AND {max_seconds:d}"
+    untimed_row = F.when(F.isnull(delivered_time("starttime")), F.struct(*TRIP_COLUMNS))
     bikes = (
         trips.where("bikeid IS NOT NULL")
-        .groupBy(*TRIP_KEY)
+        .groupBy(*TRIP_KEY, untimed_row)
         .agg(F.expr(f"bool_or({put_back}) AS put_back"))
         .groupBy("bikeid")
         .agg(F.count("*").alias("ride_count"), F.count_if("put_back").alias("false_starts"))
