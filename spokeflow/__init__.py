@@ -3,6 +3,10 @@
 The steps of the main path, from landed files to a warehouse table, can be imported from here.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 from spokeflow.functions.geo import central_angle_cos, great_circle_km
 from spokeflow.functions.times import measurement_year
 from spokeflow.operators.curation import curate_trips
@@ -19,12 +23,16 @@ from spokeflow.operators.statistics import (
 )
 from spokeflow.plans.daily import run_pipeline
 from spokeflow.sources.catalog import load_table, query_external, register_table, scan_catalog
+from spokeflow.sources.curated import read_curated, write_curated
 from spokeflow.sources.landing import scan_raw
-from spokeflow.sources.parquet import read_curated, scan_parquet, write_curated
+from spokeflow.sources.parquet import scan_parquet
 from spokeflow.sources.snapshots import read_snapshot, write_snapshot
 from spokeflow.streaming.ingest import ingest_new_files
 
-__version__ = "0.1.0"
+# Tasks carry the helpers that they call, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+__version__ = "0.2.0"
 
 __all__ = [
     "apply_mapping",

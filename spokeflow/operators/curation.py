@@ -11,6 +11,11 @@ from spokeflow.schemas import TRIP_MAPPING, FieldMapping
 CONFLICT_POLICIES = ("null", "struct")
 
 
+def check_conflict_policy(on_conflict: str) -> None:
+    if on_conflict not in CONFLICT_POLICIES:
+        raise ValueError(f"on_conflict must be one of {CONFLICT_POLICIES}, not {on_conflict!r}")
+
+
 def _map_keeping_conflicts(raw: DataFrame, fields: list[FieldMapping]) -> DataFrame:
     # Text targets are never split, or one station named "418" would turn every name into a struct.
     numeric = [field for field in fields if field.target_type in ("bigint", "double")]
@@ -30,10 +35,9 @@ def curate_trips(
 
     Sources match whatever their case, spaces and underscores. Text in a numeric column becomes null
     with ``on_conflict="null"``. With ``"struct"`` such a column keeps both, as a struct; its type
-    then depends on the batch, so these batches do not belong in a shared folder.
+    then depends on the batch, which ``read_curated`` allows for.
     """
-    if on_conflict not in CONFLICT_POLICIES:
-        raise ValueError(f"on_conflict must be one of {CONFLICT_POLICIES}, not {on_conflict!r}")
+    check_conflict_policy(on_conflict)
     fields = match_sources(mappings, raw.columns)
     if on_conflict == "struct":
         typed = _map_keeping_conflicts(raw, fields)

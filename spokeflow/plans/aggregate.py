@@ -1,14 +1,41 @@
-"""The aggregate job: from curated Parquet to a snapshot of station-year statistics."""
+"""The aggregate job: from curated Parquet to statistics per station and year or month."""
 
-from datetime import datetime
+from datetime import date, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from spokeflow.operators.statistics import station_year_stats
+from spokeflow.operators import statistics
 from spokeflow.plans.runs import Run
-from spokeflow.sources.parquet import read_curated
+from spokeflow.schemas import MONTH_TYPES, TRIP_TYPES, ddl
+from spokeflow.sources.curated import read_curated
+from spokeflow.sources.folders import Folder
+from spokeflow.sources.parquet import scan_parquet
 from spokeflow.sources.snapshots import write_snapshot
 
+# The first and the last month of a period, each given by any of its days.
+Months = tuple[date, date]
+
+
+def read_months(spark: SparkSession, path: str, months: Months | None = None) -> DataFrame:
+    """A folder partitioned by ``trip_year`` and ``trip_month``; other months are not opened."""
+    folder = Folder(spark, path)
+    if folder.count_matching("[^_.]*") > folder.count_matching("trip_year=*"):
+        raise ValueError(f"{path} is not partitioned by year and month; compact it first")
+    trips = scan_parquet(spark, path, ddl(TRIP_TYPES | MONTH_TYPES))
+    if months is None:
+        return trips
+    first, last = (12 * day.year + day.month for day in months)
+    return trips.where((12 * F.col("trip_year") + F.col("trip_month")).between(first, last))
+
+
+def monthly_statistics(spark: SparkSession, path: str, months: Months | None = None) -> DataFrame:
+    """Trips and their figures per month and start station, from a partitioned folder."""
+    features = statistics.derive_features(read_months(spark, path, months))
+    return features.groupBy(*MONTH_TYPES, "start_station_name").agg(
+        statistics.trip_count(), *statistics.figures(*statistics.MEASURES)
+    )
+
 
 def aggregate_trips(
     spark: SparkSession,
@@ -17,13 +44,18 @@ def aggregate_trips(
     run: Run,
     run_time: datetime | None = None,
     guard: bool = True,
+    months: Months | None = None,
 ) -> str:
-    """Publish the statistics of all curated trips, and return the snapshot's path.
+    """Publish the statistics of all curated trips, or of some ``months``; return the snapshot.
 
     Fails with ``FileExistsError``, changing nothing, if that minute already has a snapshot.
     """
     if not input_folder or not output_base:
         raise ValueError("both an input folder and an output base are required")
     with run.stage(spark, "aggregate"):
-        statistics = station_year_stats(read_curated(spark, input_folder), guard)
-        return write_snapshot(statistics, output_base, run_time, run.run_id)
+        if months is None:
+            trips = read_curated(spark, input_folder)
+        else:
+            trips = read_months(spark, input_folder, months)
+        figures = statistics.station_year_stats(trips, guard)
+        return write_snapshot(figures, output_base, run_time, run.run_id)

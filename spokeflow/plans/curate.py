@@ -1,13 +1,21 @@
 """The curate job: from the raw catalog table to typed Parquet."""
 
+from datetime import datetime
+
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
+from spokeflow.functions.times import wall_clock
 from spokeflow.operators.curation import curate_trips
 from spokeflow.operators.mapping import Mappings
 from spokeflow.plans.runs import Run
 from spokeflow.schemas import TRIP_MAPPING
 from spokeflow.sources.catalog import scan_catalog
-from spokeflow.sources.parquet import batch_folder, write_curated
+from spokeflow.sources.curated import was_published, write_curated
+from spokeflow.sources.parquet import batch_folder
+
+# From when, and before when, rows have landed. Either end may be open.
+Landed = tuple[datetime | None, datetime | None]
 
 
 def curate_table(
@@ -18,14 +26,18 @@ def curate_table(
     run: Run,
     mappings: Mappings = TRIP_MAPPING,
     on_conflict: str = "null",
+    landed: Landed = (None, None),
 ) -> str:
-    """Curate a whole raw table into one new batch of the output folder, and return that batch.
+    """Curate a raw table into one new batch of the output folder, and return that batch.
 
-    The batch is named after the run, so retrying a run that got this far adds nothing.
+    ``landed`` narrows the table by its ``landed_at`` column. The batch is named after the run, so
+    retrying a run that got this far adds nothing.
     """
-    batch = batch_folder(spark, output_folder, run.run_id)
-    if not batch.is_complete():
+    batch, (start, end) = batch_folder(spark, output_folder, run.run_id), landed
+    if not was_published(batch):
         with run.stage(spark, "curate"):
-            curated = curate_trips(scan_catalog(spark, database, table), mappings, on_conflict)
-            write_curated(curated, output_folder, run.run_id)
+            raw = scan_catalog(spark, database, table)
+            raw = raw.where(F.col("landed_at") >= wall_clock(start)) if start else raw
+            raw = raw.where(F.col("landed_at") < wall_clock(end)) if end else raw
+            write_curated(curate_trips(raw, mappings, on_conflict), output_folder, run.run_id)
     return batch.path

@@ -5,14 +5,17 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokeflow.operators.curation import curate_trips
-from spokeflow.operators.skew import lookup_join
+from spokeflow.operators.curation import check_conflict_policy
 from spokeflow.plans.aggregate import aggregate_trips
+from spokeflow.plans.curate import Landed, curate_table
+from spokeflow.plans.restate import crawled_types, curate_changes
 from spokeflow.plans.runs import Run
 from spokeflow.schemas import DELIVERY_PREFIX, STATISTICS_SCHEMA
+from spokeflow.sources.curated import recorded_batches, settle
 from spokeflow.sources.folders import Folder
-from spokeflow.sources.landing import LandingTable, list_files, modified_since_first_of
-from spokeflow.sources.parquet import batch_folder, scan_parquet
+from spokeflow.sources.headers import list_files
+from spokeflow.sources.landing import LandingTable
+from spokeflow.sources.parquet import scan_parquet
 from spokeflow.sources.snapshots import NAME_FORMAT, read_snapshot, snapshot_path
 
 log = logging.getLogger(__name__)
@@ -20,37 +23,32 @@ log = logging.getLogger(__name__)
 DEFAULT_DATABASE = "bike_share"
 DEFAULT_TABLE = "raw_trips"
 
-_BATCH_PREFIX = "landed-"
-# Both lie below the curated folder, where the leading underscore hides them from readers.
+# This lies below the curated folder, where the leading underscore hides it from readers.
 _HEADER_LEDGER = "_landing/headers"
-_BATCH_SOURCES = "_landing/sources"
 
 
 class NothingLanded(FileNotFoundError):
     """No delivery is there to work on. A scheduler should try again later."""
 
 
-def _curate_new_files(landing: LandingTable, curated: Folder) -> None:
-    """Append the accepted files that no earlier run took, as one batch.
-
-    The list of those files is published inside the batch, in the same rename as its rows. Whenever
-    a run stops, a file is therefore either curated and listed, or neither.
-    """
-    spark = landing.spark
+def raw_table(
+    spark: SparkSession,
+    raw_folder: str,
+    curated_folder: str,
+    database: str = DEFAULT_DATABASE,
+    table: str = DEFAULT_TABLE,
+) -> LandingTable:
+    """The catalog table that the daily job keeps over its deliveries."""
+    deliveries = Folder(spark, raw_folder) / DELIVERY_PREFIX
+    ledger = f"{curated_folder}/{_HEADER_LEDGER}"
+    return LandingTable(spark, database, table, deliveries.path, ledger)
 
-    def sources(batches: list[str]) -> DataFrame:
-        return scan_parquet(spark, [f"{b}/{_BATCH_SOURCES}" for b in batches], "file_path string")
 
-    earlier = [f"{curated}/{n}" for n in curated.names() if n.startswith(f"batch={_BATCH_PREFIX}")]
-    new_files = landing.files().where("accepted").join(sources(earlier), "file_path", "left_anti")
-    recent = modified_since_first_of(landing.read(), new_files)
-    if recent is None:
-        return
-    batch = batch_folder(spark, curated.path, f"{_BATCH_PREFIX}{len(earlier):06d}")
-    with batch.publishing() as draft:
-        new_files.select("file_path").distinct().write.parquet(f"{draft}/{_BATCH_SOURCES}")
-        raw = lookup_join(recent, sources([draft.path]), ["file_path"], "left_semi")
-        curate_trips(raw).write.mode("append").parquet(draft.path)
+def _next_run_no(curated: Folder, wanted: int | None) -> int:
+    last = max(int(name.rpartition("-")[2]) for name in ["0", *recorded_batches(curated)])
+    if wanted is not None and wanted <= last:
+        raise ValueError(f"run numbers must rise, and {curated} has had run {last}")
+    return wanted or last + 1
 
 
 def run_daily(
@@ -62,30 +60,56 @@ def run_daily(
     run: Run | None = None,
     database: str = DEFAULT_DATABASE,
     table: str = DEFAULT_TABLE,
+    on_conflict: str = "null",
+    run_no: int | None = None,
 ) -> str:
-    """Catalog and curate what has landed under ``raw_folder/data``; return the new snapshot's path.
+    """Crawl and curate what has landed under ``raw_folder/data``; return the new snapshot's path.
 
-    Each file is curated once, by the first run that sees it, so a run costs what has landed since
-    the last one plus a scan of the curated Parquet, and a rerun counts no trip twice.
+    A file is curated by the first run that sees it, and again by the first that sees its time or
+    size changed; its earlier rows then go, even if the new upload is refused. A run thus costs what
+    has changed plus a scan of the curated Parquet, and a rerun counts no trip twice. Runs that find
+    a change are numbered from 1 unless ``run_no`` is given; see ``restate.run_files``.
     """
+    check_conflict_policy(on_conflict)
     run_time = run_time or datetime.now(UTC)
     run = run or Run(run_time.strftime(NAME_FORMAT), task="daily")
-    deliveries = Folder(spark, raw_folder) / DELIVERY_PREFIX
-    if not deliveries.exists() or list_files(spark, deliveries.path).isEmpty():
-        raise NothingLanded(f"no file has landed under {deliveries}")
+    landing = raw_table(spark, raw_folder, curated_folder, database, table)
+    if not Folder(spark, landing.folder).exists() or list_files(spark, landing.folder).isEmpty():
+        raise NothingLanded(f"no file has landed under {landing.folder}")
     snapshot = Folder(spark, snapshot_path(output_base, run_time))
     if snapshot.exists():
         raise FileExistsError(f"{snapshot} already exists")
 
     curated = Folder(spark, curated_folder)
-    landing = LandingTable(spark, database, table, deliveries.path, f"{curated}/{_HEADER_LEDGER}")
+    settle(curated)
+    run_no = _next_run_no(curated, run_no)
     with run.stage(spark, "catalog"):
-        landing.refresh()
+        present = landing.check_new_files()
     with run.stage(spark, "curate"):
-        _curate_new_files(landing, curated)
+        curate_changes(landing, present, curated, run_no, on_conflict)
+    with run.stage(spark, "crawl"):
+        landing.publish(crawled_types(curated))
     return aggregate_trips(spark, curated.path, output_base, run, run_time)
 
 
+def run_daily_from_table(
+    spark: SparkSession,
+    database: str,
+    table: str,
+    curated_folder: str,
+    output_base: str,
+    run: Run,
+    landed: Landed = (None, None),
+    run_time: datetime | None = None,
+    on_conflict: str = "null",
+) -> str:
+    """The daily job over a raw table that others keep: curate what ``landed`` then, and publish."""
+    curate_table(
+        spark, database, table, curated_folder, run, on_conflict=on_conflict, landed=landed
+    )
+    return aggregate_trips(spark, curated_folder, output_base, run, run_time)
+
+
 def run_pipeline(
     spark: SparkSession,
     raw_folder: str,
@@ -93,14 +117,16 @@ def run_pipeline(
     output_base: str,
     run_time: datetime | None = None,
     database: str = DEFAULT_DATABASE,
+    **options,
 ) -> DataFrame:
-    """Do the work of :func:`run_daily`, and return the statistics that it published.
+    """Do the work of :func:`run_daily`, with its other options, and return what it published.
 
     While no file has landed, nothing is published and there are no rows.
     """
     folders = raw_folder, curated_folder, output_base
     try:
-        return read_snapshot(spark, run_daily(spark, *folders, run_time, database=database))
+        snapshot = run_daily(spark, *folders, run_time, database=database, **options)
     except NothingLanded as waiting:
         log.warning("Nothing was published: %s", waiting)
         return scan_parquet(spark, [], STATISTICS_SCHEMA)
+    return read_snapshot(spark, snapshot)

@@ -1,8 +1,8 @@
 """Ready-made queries over a data folder. Each takes ``(spark, data_dir)`` and returns a DataFrame.
 
-The folder holds ``trips``, ``trip_arrivals``, ``raw_trips`` and ``landing_lines`` as Parquet.
-Queries that write do so in scratch space under ``spark.checkpoint.dir``, and never change the data
-folder.
+The folder holds ``trips``, ``trip_arrivals``, ``raw_trips``, ``landing_lines`` and ``upload_lines``
+as Parquet. Queries that write do so in scratch space under ``spark.checkpoint.dir``, and never
+change the data folder.
 
 Where SQL can state a query's result, a ``..._SQL`` constant beside it does so for DuckDB, and the
 tests hold the two against each other.

@@ -23,8 +23,8 @@ from spokeflow.queries.tables import (
     with_archived_path,
 )
 from spokeflow.reports.raw import delivered_columns
-from spokeflow.schemas import ARRIVAL_SCHEMA, END_POINT, START_POINT, TRIP_MAPPING, TRIP_SCHEMA
-from spokeflow.sources import catalog, landing, parquet, snapshots
+from spokeflow.schemas import END_POINT, START_POINT, TRIP_MAPPING, TRIP_SCHEMA, TRIP_TYPES, ddl
+from spokeflow.sources import catalog, curated, landing, parquet, snapshots
 from spokeflow.sources.replay import restore_files
 from spokeflow.sources.scratch import scratch_folder
 
@@ -54,15 +54,21 @@ INFER_SCHEMA_SQL = f"""
     FROM {_RAW_COLUMNS} LEFT JOIN {sql.RAW_CELLS} USING (column_name) GROUP BY 1"""
 
 
+_NUMBER_TYPES = {"arrival_id": "bigint"} | {
+    name: kind for name, kind in TRIP_TYPES.items() if kind != "string"
+}
+
+
 def register_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The arrivals as SQL clients see them once their files are registered as a table."""
+    """The numbers of the arrivals as SQL clients see them, exported as CSV and registered."""
+    exports = scratch_folder(spark, "exports")
+    arrivals(spark, data_dir).select(*_NUMBER_TYPES).write.csv(f"{exports}/arrivals", header=True)
     with catalog.scratch_database(spark) as database:
-        path = table_path(data_dir, "trip_arrivals")
-        catalog.register_table(spark, f"{database}.arrivals", path, ARRIVAL_SCHEMA, "parquet")
+        catalog.register_table(spark, f"{database}.arrivals", exports.path, ddl(_NUMBER_TYPES))
         return spark.sql(f"SELECT * FROM {database}.arrivals")
 
 
-REGISTER_TABLE_SQL = f"SELECT arrival_id, received_at, {sql.TRIP_FIELDS} FROM trip_arrivals"
+REGISTER_TABLE_SQL = f"SELECT {', '.join(_NUMBER_TYPES)} FROM trip_arrivals"
 
 
 def scan_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,9 +86,9 @@ SCAN_CATALOG_SQL = """
 def write_curated(spark: SparkSession, data_dir: str) -> DataFrame:
     """A curated folder to which the archive and then the arrivals were appended."""
     folder, archive = scratch_folder(spark, "curated").path, trips(spark, data_dir)
-    parquet.write_curated(archive, folder, "archive")
-    parquet.write_curated(arrivals(spark, data_dir).select(archive.columns), folder, "arrivals")
-    return parquet.read_curated(spark, folder)
+    curated.write_curated(archive, folder, "archive")
+    curated.write_curated(arrivals(spark, data_dir).select(archive.columns), folder, "arrivals")
+    return curated.read_curated(spark, folder)
 
 
 WRITE_CURATED_SQL = f"SELECT * FROM {sql.BOTH_TABLES}"

@@ -16,7 +16,8 @@ from spokeflow.plans.runs import Run
 from spokeflow.queries import sql_terms as sql
 from spokeflow.queries.tables import cataloged, raw_trips, split_by_time
 from spokeflow.reports import raw
-from spokeflow.sources.parquet import read_curated, scan_parquet, write_curated
+from spokeflow.sources.curated import read_curated, write_curated
+from spokeflow.sources.parquet import scan_parquet
 from spokeflow.sources.scratch import materialize, scratch_folder
 
 # From this day on, deliveries no longer carry the rider's birth year and gender.

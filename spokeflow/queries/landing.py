@@ -19,8 +19,9 @@ from spokeflow.queries.tables import (
 from spokeflow.reports import deliveries
 from spokeflow.schemas import TRIP_COLUMNS, TRIP_TYPES
 from spokeflow.sources.catalog import scratch_database
+from spokeflow.sources.curated import read_curated, write_curated
 from spokeflow.sources.landing import LandingTable, scan_raw
-from spokeflow.sources.parquet import read_curated, scan_parquet, write_curated
+from spokeflow.sources.parquet import scan_parquet
 from spokeflow.sources.replay import restore_files
 from spokeflow.sources.scratch import materialize, scratch_folder
 from spokeflow.streaming import ingest
@@ -116,7 +117,7 @@ def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 QUARANTINE_BAD_LINES_SQL = f"""
     SELECT file_path, line_no,
            CASE WHEN header IS DISTINCT FROM {sql.STANDARD_HEADER} THEN 'bad_header'
-                WHEN trim(line_text, ' ') = '' THEN 'blank'
+                WHEN trim(record, ' ') = '' THEN 'blank'
                 WHEN cells = header THEN 'header_repeat'
                 WHEN cells IS NULL OR len(cells) != 15 THEN 'malformed' END AS reason,
            line_text
@@ -143,6 +144,7 @@ HARMONIZE_FILE_LAYOUTS_SQL = f"""
                      FOR name IN header] AS names
           FROM {sql.SPLIT_LINES})
     WHERE starts_with(file_path, 'data/') AND len(cells) = len(header) AND cells != header
+      AND NOT is_header
       AND list_has_any(names, {[name.replace("_", "") for name in TRIP_COLUMNS]})"""
 
 

@@ -132,22 +132,28 @@ INFERRED_TYPE = """
 
 STANDARD_HEADER = str(list(DELIVERY_HEADER))
 
-# Every landed line with its cells (null if its quoting is broken) and those of its file's header.
-SPLIT_LINES = '''(
-    SELECT *, first_value(cells) OVER in_file AS header, row_number() OVER in_file = 1 AS is_header
+
+def split_lines(lines: str) -> str:
+    """A subquery: each line with its cells (null if its quoting is broken) and its header's."""
+    return rf'''(
+    SELECT *, first_value(cells) OVER (PARTITION BY file_path ORDER BY line_no) AS header
     FROM (
-        SELECT *, CASE WHEN regexp_full_match(line_text || ',', '(("([^"]|"")*"|[^",]*),)+')
+        SELECT *, CASE WHEN regexp_full_match(record || ',', '(("([^"]|"")*"|[^",]*),)+')
             THEN [CASE WHEN starts_with(cell, '"') THEN replace(cell[2:-2], '""', '"') ELSE cell END
-                  FOR cell IN regexp_extract_all(line_text || ',', '("(?:[^"]|"")*"|[^",]*),', 1)]
+                  FOR cell IN regexp_extract_all(record || ',', '("(?:[^"]|"")*"|[^",]*),', 1)]
             END AS cells
-        FROM landing_lines)
-    WINDOW in_file AS (PARTITION BY file_path ORDER BY line_no))'''
+        FROM (SELECT *, line_no = min(line_no) OVER (PARTITION BY file_path) AS is_header,
+                     regexp_replace(if(is_header AND line_text[1] = chr(65279), line_text[2:],
+                                       line_text), '\r$', '') AS record
+              FROM {lines})))'''
+
 
+SPLIT_LINES = split_lines("landing_lines")
 LOADS = f"header = {STANDARD_HEADER} AND len(cells) = 15 AND cells != header"
 LANDED_ROWS = f"(SELECT * FROM {SPLIT_LINES} WHERE starts_with(file_path, 'data/') AND {LOADS})"
 
 LANDED_CELLS = {name: f"nullif(cells[{n}], '')" for n, name in enumerate(TRIP_COLUMNS, start=1)}
-_TYPED_LANDED_FIELDS = ", ".join(
+TYPED_LANDED_FIELDS = ", ".join(
     f"{typed(cell, TRIP_TYPES[name])} AS {name}" for name, cell in LANDED_CELLS.items()
 )
-CURATED_LANDED = f"(SELECT {_TYPED_LANDED_FIELDS} FROM {LANDED_ROWS})"
+CURATED_LANDED = f"(SELECT {TYPED_LANDED_FIELDS} FROM {LANDED_ROWS})"

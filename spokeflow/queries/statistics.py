@@ -1,6 +1,8 @@
 """The station-year statistics: computing, publishing, serving and comparing them."""
 
+import logging
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,10 +18,12 @@ from spokeflow.queries.tables import arrivals, split_by_time, table_path, trips
 from spokeflow.reports.yearly import compare_statistics
 from spokeflow.schemas import STATION_YEAR, TRIP_COLUMNS
 from spokeflow.sources.catalog import load_table, query_external, scan_catalog, scratch_database
-from spokeflow.sources.scratch import scratch_folder
+from spokeflow.sources.scratch import materialize, scratch_folder
 from spokeflow.sources.snapshots import read_snapshot, read_snapshot_history, write_snapshot
 from spokeflow.sources.versioned import Batch
 
+log = logging.getLogger(__name__)
+
 # The nightly runs that close the archive, and that take stock of the arrivals after it.
 ARCHIVE_RUN = datetime(2020, 1, 1, 3)
 ARRIVAL_RUNS = (datetime(2020, 3, 1, 3), datetime(2020, 5, 1, 3), datetime(2020, 8, 1, 3))
@@ -86,6 +90,31 @@ def load_warehouse_table(spark: SparkSession, data_dir: str) -> DataFrame:
 LOAD_WAREHOUSE_TABLE_SQL = f"""
     {STATION_YEAR_STATS_SQL} UNION ALL {sql.statistics_of("trip_arrivals")}"""
 
+
+def replace_warehouse_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A warehouse table after loading new statistics, a refused load, and a rollback."""
+    base, location = scratch_folder(spark, "snapshots").path, scratch_folder(spark, "warehouse")
+    every_trip = trips(spark, data_dir).union(arrivals(spark, data_dir).select(*TRIP_COLUMNS))
+    new = write_snapshot(statistics.station_year_stats(every_trip), base, ARRIVAL_RUNS[-1])
+    old = archive_snapshot(spark, data_dir, base)
+    narrow = write_snapshot(read_snapshot(spark, old).drop("max_trip_distance"), base)
+    states = []
+    with scratch_database(spark) as database:
+        table = f"{database}.station_years"
+        for load_no, snapshot in enumerate([new, narrow, old], 1):
+            try:
+                load_table(spark, snapshot, table, location=f"{location}/table", mode="overwrite")
+            except ValueError as refusal:
+                log.warning("Load %d was refused: %s", load_no, refusal)
+            loaded = spark.table(table).select(F.lit(load_no).alias("load_no"), "*")
+            states.append(materialize(loaded, "loaded"))
+    return reduce(DataFrame.union, states)
+
+
+REPLACE_WAREHOUSE_TABLE_SQL = f"""
+    SELECT unnest([1, 2]) AS load_no, * FROM ({sql.statistics_of(sql.BOTH_TABLES)})
+    UNION ALL SELECT 3, * FROM ({STATION_YEAR_STATS_SQL})"""
+
 _YEARLY_SUMMARY = """
     SELECT measurement_year,
            count(*) AS station_count,

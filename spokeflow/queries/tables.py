@@ -25,24 +25,28 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def _table(spark: SparkSession, data_dir: str, name: str, schema: str | None = None) -> DataFrame:
+    return scan_parquet(spark, table_path(data_dir, name), schema)
+
+
 def trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The curated archive."""
-    return scan_parquet(spark, table_path(data_dir, "trips"), TRIP_SCHEMA)
+    return _table(spark, data_dir, "trips", TRIP_SCHEMA)
 
 
 def arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed trips received since the archive closed, repeats and corrections among them."""
-    return scan_parquet(spark, table_path(data_dir, "trip_arrivals"), ARRIVAL_SCHEMA)
+    return _table(spark, data_dir, "trip_arrivals", ARRIVAL_SCHEMA)
 
 
 def raw_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered rows with every cell as text. Suppliers decide its columns, so none is declared."""
-    return scan_parquet(spark, table_path(data_dir, "raw_trips"))
+    return _table(spark, data_dir, "raw_trips")
 
 
 def landing_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of every file that reached the landing folder."""
-    return scan_parquet(spark, table_path(data_dir, "landing_lines"), LINE_SCHEMA)
+    return _table(spark, data_dir, "landing_lines", LINE_SCHEMA)
 
 
 def delivery_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,23 +54,37 @@ def delivery_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing_lines(spark, data_dir).where(F.col("file_path").startswith(DELIVERY_PREFIX))
 
 
-def landing_waves(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    """The lines of the files that had wholly landed by the year's end, and those of the others."""
-    lines = landing_lines(spark, data_dir)
+def landing_waves(
+    spark: SparkSession, data_dir: str, cuts: Sequence[datetime] = (YEAR_END,)
+) -> list[DataFrame]:
+    """The lines of the deliveries that had wholly landed by each cut, and those of the others."""
+    lines = delivery_lines(spark, data_dir)
     landed = lines.groupBy("file_path").agg(F.max("landed_at").alias("landed_at"))
-    waves = split_by_time(materialize(landed, "files"), "landed_at", [YEAR_END])
+    waves = split_by_time(materialize(landed, "files"), "landed_at", cuts)
     return [lookup_join(lines, files, ["file_path"], "left_semi") for files in waves]
 
 
+def upload_waves(spark: SparkSession, data_dir: str, cuts: Sequence[datetime]) -> list[DataFrame]:
+    """For the time up to each cut and after the last, the lines of each path's latest upload."""
+    lines = _table(spark, data_dir, "upload_lines", LINE_SCHEMA)
+    deliveries = lines.where(F.col("file_path").startswith(DELIVERY_PREFIX))
+
+    def standing(uploads: DataFrame) -> DataFrame:
+        latest = uploads.groupBy("file_path").agg(F.max("landed_at").alias("landed_at"))
+        return lookup_join(uploads, materialize(latest, "uploads"), latest.columns, "left_semi")
+
+    return list(map(standing, split_by_time(deliveries, "landed_at", cuts)))
+
+
 def empty_deliveries(spark: SparkSession) -> Folder:
     """The folder for deliveries inside a new, empty landing folder."""
     return (scratch_folder(spark, "landing") / DELIVERY_PREFIX).create()
 
 
 def restored_deliveries(spark: SparkSession, data_dir: str) -> Folder:
-    """The folder for deliveries inside a landing folder that holds all landed lines as files."""
+    """The folder for deliveries inside a landing folder that holds all of them as files."""
     deliveries = empty_deliveries(spark)
-    restore_files(landing_lines(spark, data_dir), deliveries.parent.path)
+    restore_files(delivery_lines(spark, data_dir), deliveries.parent.path)
     return deliveries
 
 

@@ -57,6 +57,9 @@ TRIP_KEY = ("bikeid", "starttime")
 ARRIVAL_SCHEMA = f"arrival_id bigint, received_at timestamp_ntz, {TRIP_SCHEMA}"
 LINE_SCHEMA = "file_path string, line_no bigint, landed_at timestamp_ntz, line_text string"
 
+# The partition columns of a compacted folder.
+MONTH_TYPES = {"trip_year": "int", "trip_month": "int"}
+
 STATION_YEAR = ("start_station_name", "measurement_year")
 STATISTICS_TYPES = {
     "start_station_name": "string",

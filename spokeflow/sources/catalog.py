@@ -1,5 +1,6 @@
 """Tables that are read by name: external tables over files, and warehouse tables."""
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -8,10 +9,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from spokeflow.functions.names import quoted, sql_text
+from spokeflow.sources.curated import check_mode
 from spokeflow.sources.folders import Folder
+from spokeflow.sources.jdbc import save_over_jdbc
 from spokeflow.sources.scratch import scratch_folder
 from spokeflow.sources.snapshots import read_snapshot
 
+# Spark matches CSV columns by position. These options make a file with another header an error.
+CSV_OPTIONS = {
+    "header": "true",
+    "enforceSchema": "false",
+    "escape": '"',
+    "recursiveFileLookup": "true",
+}
+
 
 def _create_database_of(spark: SparkSession, table: str) -> None:
     *database, _ = table.split(".")
@@ -34,11 +45,15 @@ def register_table(
     """Publish files as the external table ``database.table``, or refresh it if it is there.
 
     The database is created if absent. A table of that name over other files or with other columns
-    is somebody else's, and is refused rather than replaced.
+    is somebody else's, and is refused rather than replaced. CSV files are read with
+    ``CSV_OPTIONS`` unless ``options`` say otherwise.
     """
     location, columns = Folder(spark, path).path, StructType.fromDDL(schema)
     _create_database_of(spark, name)
     if not spark.catalog.tableExists(name):
+        defaults = CSV_OPTIONS if format.lower() == "csv" else {}
+        given = {key.lower() for key in options}
+        options |= {key: value for key, value in defaults.items() if key.lower() not in given}
         spark.catalog.createTable(name, location, format, columns, **options)
         return
     same_files = Folder(spark, _details(spark, name).get("Location", "/")).path == location
@@ -61,8 +76,23 @@ def scan_catalog(spark: SparkSession, database: str, table: str) -> DataFrame:
     return spark.table(quoted(database, table))
 
 
-def save_table(rows: DataFrame, table: str, location: str | None = None) -> None:
-    """Append rows to a catalog table, creating it (at ``location``, if given) when absent."""
+def _replace_rows(rows: DataFrame, table: str) -> None:
+    """Write beside the table's files and then point it there; Spark's overwrite deletes first."""
+    details = _details(rows.sparkSession, table)
+    if details.get("Provider", "").lower() != "parquet" or "# Partition Information" in details:
+        raise ValueError(f"{table} cannot be replaced safely: it is no unpartitioned Parquet table")
+    home = re.sub(r"(-load-[0-9a-f]{32})?/*$", "", details["Location"], count=1)
+    location = f"{home}-load-{uuid.uuid4().hex}"
+    rows.write.parquet(location)
+    name = quoted(*table.split("."))
+    rows.sparkSession.sql(f"ALTER TABLE {name} SET LOCATION {sql_text(location)}")
+
+
+def save_table(
+    rows: DataFrame, table: str, location: str | None = None, mode: str = "append"
+) -> None:
+    """Add or replace the rows of a catalog table, creating it (at ``location``) when absent."""
+    check_mode(mode)
     spark = rows.sparkSession
     _create_database_of(spark, table)
     if not spark.catalog.tableExists(table):
@@ -72,7 +102,11 @@ def save_table(rows: DataFrame, table: str, location: str | None = None) -> None
     expected, found = _layout(spark.table(table).schema), _layout(rows.schema)
     if sorted(expected) != sorted(found):
         raise ValueError(f"columns {found} do not match those of {table}: {expected}")
-    rows.select(*(quoted(name) for name, _ in expected)).write.insertInto(table)
+    rows = rows.select(*(quoted(name) for name, _ in expected))
+    if mode == "append":
+        rows.write.insertInto(table)
+    else:
+        _replace_rows(rows, table)
 
 
 def load_table(
@@ -81,20 +115,25 @@ def load_table(
     table: str,
     jdbc_url: str | None = None,
     location: str | None = None,
+    mode: str = "append",
     **jdbc_properties: str,
 ) -> None:
-    """Copy one snapshot folder into a warehouse table by appending.
+    """Copy one snapshot folder into a warehouse table, after its rows or in place of them.
 
     The table is in Spark's catalog, or in the database behind ``jdbc_url``. Either is created if
-    absent, and neither takes a snapshot with columns that it lacks.
+    absent, and neither takes a snapshot with other columns. An ``overwrite`` that is refused or
+    fails leaves the earlier rows.
     """
+    check_mode(mode)
     if jdbc_url and location:
         raise ValueError("a location applies only to a table in Spark's catalog")
+    if jdbc_properties and not jdbc_url:
+        raise ValueError(f"connection properties need a jdbc_url: {sorted(jdbc_properties)}")
     rows = read_snapshot(spark, path, schema=None)
     if jdbc_url is None:
-        save_table(rows, table, location)
+        save_table(rows, table, location, mode)
     else:
-        rows.write.jdbc(jdbc_url, table, mode="append", properties=jdbc_properties)
+        save_over_jdbc(rows, jdbc_url, table, mode, jdbc_properties)
 
 
 def query_external(spark: SparkSession, path: str, view: str, sql: str) -> DataFrame:

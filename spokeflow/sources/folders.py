@@ -1,6 +1,7 @@
 """Folder operations on whichever Hadoop file system a path names."""
 
 import json
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -36,6 +37,10 @@ class Folder:
     def parent(self) -> "Folder":
         return Folder(self.spark, self._path.getParent().toString())
 
+    @property
+    def name(self) -> str:
+        return self._path.getName()
+
     @property
     def depth(self) -> int:
         """The number of path segments below the root of the file system."""
@@ -68,13 +73,17 @@ class Folder:
         found = (status.getPath().getName() for status in self._fs.listStatus(self._entry(within)))
         return sorted(name for name in found if not name.startswith(("_", ".")))
 
-    def descendants(self, within: str, depth: int) -> Iterator[str]:
-        """The relative path of each entry that lies exactly ``depth`` levels below ``within``."""
-        if depth == 0:
-            yield within
-            return
-        for name in self.names(within):
-            yield from self.descendants(f"{within}/{name}", depth - 1)
+    def _glob(self, pattern: str):
+        literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path)
+        return self._fs.globStatus(self._path_class(f"{literal}/{pattern}")) or ()
+
+    def matching(self, pattern: str) -> list[str]:
+        """Sorted relative paths of the entries that match a glob pattern, hidden ones included."""
+        paths = (status.getPath().toString().split("/") for status in self._glob(pattern))
+        return sorted("/".join(parts[-1 - pattern.count("/") :]) for parts in paths)
+
+    def count_matching(self, pattern: str) -> int:
+        return len(self._glob(pattern))
 
     def read_json(self, name: str) -> dict:
         stream = self._fs.open(self._entry(name))
@@ -123,7 +132,7 @@ class Folder:
         """
         if self.exists():
             raise FileExistsError(f"{self.path} already exists")
-        parent, name = self.parent, self._path.getName()
+        parent, name = self.parent, self.name
         with parent.staging() as hidden:
             draft = parent / f"{hidden}/draft"
             yield draft

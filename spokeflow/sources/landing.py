@@ -5,7 +5,6 @@ never read by position. Its rows are the well-formed lines of full width, other
 Files are read as splittable text, so a very large one is shared among many tasks.
 """
 
-import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -13,38 +12,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokeflow.functions.cells import cast_cell_sql
-from spokeflow.functions.csv_lines import is_header_sql, is_row_sql, parse_row_sql
-from spokeflow.functions.names import quoted
+from spokeflow.functions.csv_lines import is_row_sql, parse_row_sql, without_return_sql
+from spokeflow.functions.names import quoted, sql_text
 from spokeflow.operators.skew import fits_broadcast, lookup_join
 from spokeflow.schemas import DELIVERY_HEADER
 from spokeflow.sources.catalog import register_table, scan_catalog, unregister_table
 from spokeflow.sources.folders import Folder
-from spokeflow.sources.parquet import append_batch
-from spokeflow.sources.scratch import materialize
-
-log = logging.getLogger(__name__)
+from spokeflow.sources.headers import (
+    FILE_SCHEMA,
+    IDENTITY,
+    IDENTITY_COLUMNS,
+    PIECE_MARK,
+    TEXT_OPTIONS,
+    HeaderLedger,
+    delivery_path_sql,
+    list_files,
+    write_verdicts,
+)
+from spokeflow.sources.scratch import materialize, scratch_folder
 
 TEXT_SCHEMA = "value string"
-TEXT_OPTIONS = {"recursiveFileLookup": "true", "lineSep": "\n"}
-FILE_SCHEMA = "file_uri string, modified_at timestamp, file_path string, accepted boolean"
-
-# A file that is replaced in place has a new identity, and so gets its header checked again.
-_IDENTITY = ["file_uri", "modified_at"]
-_IDENTITY_COLUMNS = (
-    "_metadata.file_path AS file_uri",
-    "_metadata.file_modification_time AS modified_at",
-)
+# Where lines must be shuffled to meet their verdict, a file has a join key for each such slice.
+SLICE_BYTES = 32 * 1024**2
+
 _LINE_COLUMNS = (
-    *_IDENTITY_COLUMNS,
+    *IDENTITY_COLUMNS,
     "_metadata.file_block_start AS block_start",
-    r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line_text",
+    f"{without_return_sql('value')} AS line_text",
 )
-_NAMES_IN_LOG = 20
-
-
-def _relative_path_sql(root: Folder) -> str:
-    below_root = f"regexp_replace(file_uri, '^[^:/]+:(//[^/]*)?(/[^/]+){{{root.depth}}}/', '')"
-    return f"url_decode(replace({below_root}, '+', '%2B'))"
 
 
 def text_lines(text: DataFrame) -> DataFrame:
@@ -52,52 +47,38 @@ def text_lines(text: DataFrame) -> DataFrame:
     return text.selectExpr(*_LINE_COLUMNS)
 
 
-def list_files(spark: SparkSession, path: str) -> DataFrame:
-    """``file_uri`` and ``modified_at`` of every non-empty file below a folder. None is opened."""
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
-    return listing.selectExpr(*_IDENTITY_COLUMNS)
-
+def only_files(rows: DataFrame, files: DataFrame) -> DataFrame:
+    """Narrow a scan to exactly ``files``; no other is opened, whatever its age.
 
-def modified_since_first_of(rows: DataFrame, files: DataFrame) -> DataFrame | None:
-    """Narrow a scan to files no older than the oldest of ``files``; ``None`` if there are none.
-
-    Spark applies this filter to its file listing, so the older files are not opened at all.
+    Spark applies the condition to the file listing that it holds anyway, of which this is a part.
     """
-    oldest = files.selectExpr("unix_micros(min(modified_at))").first()[0]
-    return None if oldest is None else rows.where(f"modified_at >= timestamp_micros({oldest})")
-
-
-def check_headers(lines: DataFrame, root: Folder, header: Sequence[str]) -> DataFrame:
-    """One ``FILE_SCHEMA`` row per file of :func:`text_lines`, which must not have been shuffled."""
-    opening = lines.where("block_start = 0").withColumn("place", F.monotonically_increasing_id())
-    # Comparing two numbers keeps this a hash aggregate; taking the first text would need a sort.
-    first_header = f"min(place) FILTER (WHERE {is_header_sql('line_text', header)})"
-    files = opening.groupBy(*_IDENTITY).agg(F.expr(f"min(place) <=> {first_header} AS accepted"))
-    return files.selectExpr(*_IDENTITY, f"{_relative_path_sql(root)} AS file_path", "accepted")
-
-
-def report_skipped(files: DataFrame) -> None:
-    """Log the files that were refused for their header."""
-    refused = files.where("NOT accepted").select("file_path").orderBy("file_path")
-    names = [row.file_path for row in refused.take(_NAMES_IN_LOG)]
-    if names:
-        total = len(names) if len(names) < _NAMES_IN_LOG else refused.count()
-        log.warning("Skipped %d file(s) for their header, first: %s", total, ", ".join(names))
+    uris = ", ".join(sql_text(file.file_uri) for file in files.select("file_uri").collect())
+    return rows.where(f"file_uri IN ({uris})" if uris else "false")
 
 
 def accepted_rows(lines: DataFrame, files: DataFrame, header: Sequence[str]) -> DataFrame:
     """``file_path`` and the text cells of each row in the accepted ones among stored ``files``."""
-    known = lookup_join(lines, files.where("accepted"), _IDENTITY)
+    accepted = files.where("accepted").selectExpr("file_uri", "file_path", "file_size AS bytes")
+    known = lookup_join(lines, accepted, ["file_uri"], uses="bytes")
     rows = known.where(is_row_sql("line_text", header))
     parsed = rows.selectExpr("file_path", f"{parse_row_sql('line_text', header)} AS cells")
     return parsed.select("file_path", "cells.*")
 
 
-def scan_raw(spark: SparkSession, path: str, header: Sequence[str] = DELIVERY_HEADER) -> DataFrame:
-    """Every CSV file below a folder as one all-text table, with paths relative to the folder."""
+def scan_raw(
+    spark: SparkSession,
+    path: str,
+    header: Sequence[str] = DELIVERY_HEADER,
+    report: str | None = None,
+) -> DataFrame:
+    """Every CSV file below a folder as one all-text table, with paths relative to the folder.
+
+    Skipped files are logged. The verdict on every file is written as a Parquet table to the new
+    folder ``report``, or else to scratch space.
+    """
     lines = text_lines(spark.read.options(**TEXT_OPTIONS).text(path))
-    files = materialize(check_headers(lines, Folder(spark, path), header), "headers")
-    report_skipped(files)
+    table = Folder(spark, report) if report else scratch_folder(spark, "headers") / "files"
+    files = write_verdicts(list_files(spark, path), Folder(spark, path), header, table)
     return accepted_rows(lines, files, header)
 
 
@@ -110,17 +91,28 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     lines = text_lines(spark.read.options(**TEXT_OPTIONS).text(path))
     placed = materialize(lines.withColumn("place", F.monotonically_increasing_id()), "lines")
     split = ["file_uri", "block_start"]
-    sizes = placed.groupBy(*split).agg(F.max("place").alias("last"), F.count("*").alias("size"))
-    splits = sizes.selectExpr(
+    extents = placed.groupBy(*split).agg(
+        F.min("place").alias("first"), F.max("place").alias("last")
+    )
+    # A later piece of a delivery opens with a header that the delivery itself has only once.
+    own = extents.selectExpr(
         *split,
-        f"{_relative_path_sql(Folder(spark, path))} AS file_path",
-        "sum(size) OVER (PARTITION BY file_uri ORDER BY block_start) - last AS shift",
+        "last",
+        f"{delivery_path_sql(Folder(spark, path))} AS file_path",
+        f"try_cast(regexp_extract(file_uri, '{PIECE_MARK}([0-9]+)$', 1) AS bigint) AS piece",
+        "first + if(piece IS NOT NULL AND block_start = 0, 1, 0) AS begin",
     )
-    return lookup_join(placed, materialize(splits, "splits"), split).selectExpr(
-        "file_path",
-        "place + shift AS line_no",
-        "CAST(modified_at AS timestamp_ntz) AS landed_at",
-        "line_text",
+    so_far = "sum(last - begin + 1) OVER (PARTITION BY file_path ORDER BY piece, block_start)"
+    splits = materialize(own.selectExpr("*", f"{so_far} - last AS shift"), "splits")
+    return (
+        lookup_join(placed, splits, split)
+        .where("place >= begin")
+        .selectExpr(
+            "file_path",
+            "place + shift AS line_no",
+            "CAST(modified_at AS timestamp_ntz) AS landed_at",
+            "line_text",
+        )
     )
 
 
@@ -128,9 +120,10 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 class LandingTable:
     """A landing folder published in the catalog, so that any SQL client gets the strict reading.
 
-    ``database.table`` has the header's columns, then ``file_path`` and ``modified_at``. It is
-    defined over two external tables: ``<table>_lines``, the files in place, and ``<table>_files``,
-    the verdict on each header, which is stored in the ``ledger`` folder. No trip data is copied.
+    ``database.table`` has the header's columns, then ``file_path`` and ``modified_at``. It types
+    the view ``<table>_text``, which is defined over two external tables: ``<table>_lines``, the
+    files in place, and ``<table>_files``, the verdict on each header, which is stored in the
+    ``ledger`` folder. No trip data is copied.
     """
 
     spark: SparkSession
@@ -141,72 +134,73 @@ class LandingTable:
     header: Sequence[str] = DELIVERY_HEADER
 
     def refresh(self) -> None:
-        """Register the all-text table if it is absent, and make newly landed files visible."""
+        """Make newly landed files visible. A new table is all text; a typed one keeps its types."""
         self.check_new_files()
-        self.publish({})
+        if not self.spark.catalog.tableExists(f"{self.database}.{self.table}"):
+            self.publish({})
 
-    def check_new_files(self) -> None:
-        """Add a verdict for each file that has none. Files that are long settled stay unopened."""
-        ledger = Folder(self.spark, self.ledger).create()
-        entry = f"{len(ledger.names()):09d}"
-        self._register("lines", self.folder, TEXT_SCHEMA, "text", **TEXT_OPTIONS)
+    def check_new_files(self) -> DataFrame:
+        """Bring the text view up to date, and return the verdicts on the files now present."""
+        root, ledger = Folder(self.spark, self.folder), Folder(self.spark, self.ledger).create()
+        self._register("lines", root.path, TEXT_SCHEMA, "text", **TEXT_OPTIONS)
         self._register("files", ledger.path, FILE_SCHEMA, "parquet", recursiveFileLookup="true")
-        known = self.files()
-        unchecked = list_files(self.spark, self.folder).join(known, _IDENTITY, "left_anti")
-        recent = modified_since_first_of(text_lines(self._part("lines")), unchecked)
-        if recent is not None:
-            verdicts = check_headers(recent, Folder(self.spark, self.folder), self.header)
-            append_batch(verdicts.join(known, _IDENTITY, "left_anti"), ledger.path, entry)
-            self.spark.catalog.refreshTable(self._name_of("files"))
-        report_skipped(self.files())
+        present = HeaderLedger(root, ledger, self.header).check_new_files()
+        for part in ("lines", "files"):
+            self.spark.catalog.refreshTable(self._name_of(part))
+        self._define(f"{self.table}_text", self._text_definition())
+        return present
 
     def publish(self, types: Mapping[str, str]) -> None:
         """Create or redefine the table. Columns that ``types`` does not name are text."""
-        name = quoted(self.database, self.table)
-        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {self._definition(types)}")
+        columns = ", ".join(
+            f"{cast_cell_sql(quoted(name), types.get(name, 'string'))} AS {quoted(name)}"
+            for name in self.header
+        )
+        text = quoted(self.database, f"{self.table}_text")
+        self._define(self.table, f"SELECT {columns}, file_path, modified_at FROM {text}")
 
     def read(self) -> DataFrame:
         """The published table, by name."""
         return scan_catalog(self.spark, self.database, self.table)
 
     def read_text(self) -> DataFrame:
-        """The rows as text, whatever types are published."""
-        return self.spark.sql(self._definition({}))
+        """The rows as text, whatever types are published, with the identity of their file."""
+        return scan_catalog(self.spark, self.database, f"{self.table}_text")
 
     def files(self) -> DataFrame:
         """Every file checked so far, and whether it was accepted."""
-        return self._part("files")
+        return scan_catalog(self.spark, self.database, f"{self.table}_files")
 
     def drop(self) -> None:
         """Take the table out of the catalog. The landed files and the ledger stay."""
-        self.spark.sql(f"DROP VIEW IF EXISTS {quoted(self.database, self.table)}")
+        for view in (self.table, f"{self.table}_text"):
+            self.spark.sql(f"DROP VIEW IF EXISTS {quoted(self.database, view)}")
         for part in ("lines", "files"):
             unregister_table(self.spark, self._name_of(part))
 
     def _name_of(self, part: str) -> str:
         return f"{self.database}.{self.table}_{part}"
 
-    def _part(self, part: str) -> DataFrame:
-        return scan_catalog(self.spark, self.database, f"{self.table}_{part}")
-
     def _register(self, part: str, path: str, schema: str, format: str, **options: str) -> None:
         register_table(self.spark, self._name_of(part), path, schema, format, **options)
 
-    def _definition(self, types: Mapping[str, str]) -> str:
-        columns = ", ".join(
-            f"{cast_cell_sql(quoted('cells', name), types.get(name, 'string'))} AS {quoted(name)}"
-            for name in self.header
-        )
-        # Past the broadcast limit this is a shuffle join, whose large files Spark splits as skewed.
+    def _define(self, view: str, query: str) -> None:
+        self.spark.sql(f"CREATE OR REPLACE VIEW {quoted(self.database, view)} AS {query}")
+
+    def _text_definition(self) -> str:
         hint = "/*+ BROADCAST(verdicts) */" if fits_broadcast(self.files()) else ""
         lines = quoted(self.database, f"{self.table}_lines")
         files = quoted(self.database, f"{self.table}_files")
+        identity = ", ".join(IDENTITY)
         return f"""
-            SELECT {columns}, file_path, modified_at
+            SELECT cells.*, file_path, {identity}
             FROM (
                 SELECT {hint} {parse_row_sql("line_text", self.header)} AS cells,
-                       file_path, modified_at
-                FROM (SELECT {", ".join(_LINE_COLUMNS)} FROM {lines}) AS landed
-                JOIN {files} AS verdicts USING ({", ".join(_IDENTITY)})
+                       file_path, {identity}
+                FROM (SELECT {", ".join(_LINE_COLUMNS)},
+                             _metadata.file_block_start DIV {SLICE_BYTES} AS slice
+                      FROM {lines}) AS landed
+                JOIN (SELECT *, explode(sequence(0, file_size DIV {SLICE_BYTES})) AS slice
+                      FROM {files}) AS verdicts USING ({identity}, slice)
                 WHERE accepted AND {is_row_sql("line_text", self.header)}
             )"""

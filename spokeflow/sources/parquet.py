@@ -1,27 +1,36 @@
-"""Parquet folders, including the curated folder that grows by whole batches."""
+"""Parquet folders, and folders that grow by whole batches."""
 
-import uuid
 from collections.abc import Sequence
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from spokeflow.schemas import TRIP_SCHEMA
+from spokeflow.functions.names import quoted
 from spokeflow.sources.folders import Folder
 
 
 def scan_parquet(
-    spark: SparkSession, path: str | Sequence[str], schema: str | StructType | None = None
+    spark: SparkSession,
+    path: str | Sequence[str],
+    schema: str | StructType | None = None,
+    recursive: bool = False,
 ) -> DataFrame:
-    """Read all Parquet files below one or more paths.
+    """Read the Parquet files of one or more paths.
 
-    With a schema no footer is read for planning, an empty folder or list is an empty table, and a
-    column that a file lacks is null for that file's rows.
+    Folders named ``column=value`` give partition columns, and filters on those skip whole folders.
+    With ``recursive``, all subfolders are read instead, whatever their names.
+
+    With a schema the result has exactly its columns: no footer is read for planning, an empty
+    folder or list is an empty table, and a column that a file lacks is null for that file's rows.
     """
     paths = [path] if isinstance(path, str) else list(path)
-    reader = spark.read.option("recursiveFileLookup", "true")
-    return (reader if schema is None else reader.schema(schema)).parquet(*paths)
+    reader = spark.read.option("recursiveFileLookup", recursive)
+    if schema is None:
+        return reader.parquet(*paths)
+    declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    rows = reader.schema(declared).parquet(*paths)
+    return rows if rows.columns == declared.names else rows.select(*map(quoted, declared.names))
 
 
 def batch_folder(spark: SparkSession, path: str, batch_id: str) -> Folder:
@@ -51,13 +60,3 @@ def write_by_outcome(rows: DataFrame, path: str, outcomes: Sequence[str]) -> dic
         for outcome in outcomes:
             (draft / f"outcome={outcome}").create()
     return {outcome: f"{path}/outcome={outcome}" for outcome in outcomes}
-
-
-def write_curated(trips: DataFrame, path: str, batch_id: str | None = None) -> bool:
-    """Append trips to the curated folder. Give a ``batch_id`` to make retries harmless."""
-    return append_batch(trips, path, batch_id or uuid.uuid4().hex)
-
-
-def read_curated(spark: SparkSession, path: str) -> DataFrame:
-    """The curated folder with all 15 trip columns, whichever of them each batch holds."""
-    return scan_parquet(spark, path, TRIP_SCHEMA)

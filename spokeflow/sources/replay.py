@@ -1,20 +1,28 @@
 """Turning an archive of landed lines back into a landing folder, to run past deliveries again."""
 
+import hashlib
 import re
+import uuid
+from collections.abc import Iterable, Iterator
+from itertools import groupby
 from urllib.parse import quote
 
+import pyarrow as pa
+import pyarrow.fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokeflow.functions.names import ColumnOrName, computed_once
-from spokeflow.operators.skew import hot_key_rows, lookup_join
+from spokeflow.functions.names import ColumnOrName
+from spokeflow.operators.lines import file_headers
+from spokeflow.operators.skew import lookup_join
 from spokeflow.sources.folders import Folder
+from spokeflow.sources.headers import PIECE_MARK
 from spokeflow.sources.scratch import materialize
+from spokeflow.sources.task_files import locate
 
+MIN_PIECE_LINES = 5_000
 MAX_PIECE_LINES = 1_000_000
 
-# File systems allow names of 255 bytes, and hexadecimal doubles the length.
-_NAME_BYTES = 100
 _ONE_LINE = r"if(contains(line_text, '\n'), raise_error('line feed inside a line'), line_text)"
 # Slashes that would make an empty name, dots other than that of a final .csv, and the characters
 # that open a hidden name or a piece number.
@@ -28,76 +36,92 @@ def _restored_path(file_path: str, piece: int) -> str:
     (``_x``, ``.x``) or be taken for compressed (``.gz``).
     """
     path = _RISKY.sub(lambda risky: f"%{ord(risky[0]):02X}", quote(file_path))
-    return f"{path}~{piece}" if piece or not path else path
+    return f"{path}{PIECE_MARK}{piece}" if piece or not path else path
 
 
 def archived_path(restored: ColumnOrName) -> Column:
-    """The ``file_path`` that a file written by :func:`restore_files` had in the archive."""
-    return F.url_decode(F.substring_index(restored, "~", 1))
-
-
-def _in_pieces(lines: DataFrame, sizes: DataFrame, piece_lines: int) -> DataFrame:
-    """Number each line's ``piece`` from 0. A long file's header goes to all of its pieces."""
-    long_files = sizes.where(F.col("size") > piece_lines).selectExpr(
-        "file_path",
-        "first_no",
-        f"ceil(size / {piece_lines:d}) AS pieces",
-        "(last_no - first_no) DIV pieces + 1 AS width",
-    )
-    placed = lookup_join(lines, materialize(long_files, "long-files"), ["file_path"], "left")
-    own = "coalesce((line_no - first_no) DIV width, 0)"
-    return placed.withColumn(
-        "piece", F.expr(f"explode(if(line_no = first_no, sequence(0, pieces - 1), array({own})))")
+    """The ``file_path`` that a delivery written by :func:`restore_files` had in the archive."""
+    return F.url_decode(restored)
+
+
+def _in_pieces(lines: DataFrame, pieces: int) -> DataFrame:
+    """Cut files into ranges of about equal rows, and give each later ``piece`` the header too."""
+    ranges = lines.repartitionByRange(pieces, "file_path", "line_no")
+    ranges = materialize(ranges.withColumn("range", F.spark_partition_id()), "ranges")
+    starts = ranges.groupBy("file_path", "range").agg(F.min("line_no").alias("first_no"))
+    numbered = starts.join(file_headers(ranges), "file_path").selectExpr(
+        "*",
+        "row_number() OVER (PARTITION BY file_path ORDER BY range) - 1 AS piece",
+        "range = max(range) OVER (PARTITION BY file_path) AS is_last",
     )
+    placed = lookup_join(ranges, materialize(numbered, "pieces"), ["file_path", "range"])
+    text = r"if(piece > 0 AND line_no = first_no, header_text || '\n' || line_text, line_text)"
+    return placed.selectExpr("file_path", "line_no", f"{text} AS line_text", "piece", "is_last")
 
 
-def _write_pieces(pieces: DataFrame, root: Folder, tasks: int, path_bytes: int) -> None:
-    """Write each piece as one file under its restored name.
+def _digest(store: pyarrow.fs.FileSystem, path: str) -> bytes:
+    with store.open_input_stream(path, None) as stream:
+        return hashlib.file_digest(stream, "sha256").digest()
 
-    Spark cannot name its output files. It writes them to hidden partition folders that spell the
-    piece and the path in hexadecimal, over as many levels as that takes, and they are renamed.
-    """
-    spelled = {
-        f"bytes_from_{start}": F.concat(F.lit("x"), F.hex(F.substring("utf8", start, _NAME_BYTES)))
-        for start in range(1, path_bytes + 1, _NAME_BYTES)
-    }
-    levels = ["piece", *spelled]
-    # The writer keeps this sort only if it opens with all partition columns. Generating them keeps
-    # the optimizer from dropping one that is constant, as the piece of unsplit files is.
-    files = (
-        pieces.repartition(tasks, "file_path", "piece")
-        .withColumn("utf8", F.col("file_path").cast("binary"))
-        .select(computed_once(piece=F.col("piece"), **spelled), "line_no", "line_text")
-        .sortWithinPartitions(*levels, "line_no")
-        .selectExpr(*levels, f"{_ONE_LINE} AS line")
-    )
-    writer = files.write.option("maxRecordsPerFile", 0).partitionBy(*levels)
-    with root.staging() as hidden:
-        writer.text(f"{root}/{hidden}", compression="none")
-        for written in root.descendants(hidden, depth=len(levels) + 1):
-            piece, *parts = re.findall(r"=x?(\w*)/", written)
-            root.move(written, _restored_path(bytes.fromhex("".join(parts)).decode(), int(piece)))
 
+def _write_pieces(
+    batches: Iterable[pa.RecordBatch], folder: str, replace: bool
+) -> Iterator[pa.RecordBatch]:
+    """Write one task's sorted lines, and yield the paths that other contents have taken.
 
-def restore_files(lines: DataFrame, path: str, piece_lines: int | None = None) -> None:
+    A file appears whole, and writing the same one again changes nothing, so tasks can be retried.
+    """
+    store, base = locate(folder)
+    lines = (line for batch in batches for line in zip(*batch.to_pydict().values(), strict=True))
+    for (file_path, piece, is_last), own in groupby(lines, lambda line: line[:3]):
+        draft, target = f"{base}/_{uuid.uuid4().hex}", f"{base}/{_restored_path(file_path, piece)}"
+        with store.open_output_stream(draft, None, buffer_size=2**20) as stream:
+            stream.writelines(line[3] for line in own)
+        if replace or not store.get_file_info(target).is_file:
+            store.create_dir(target.rpartition("/")[0])
+            store.move(draft, target)
+        else:
+            if _digest(store, draft) != _digest(store, target):
+                yield pa.record_batch({"file_path": [file_path]})
+            store.delete_file(draft)
+        while replace and is_last:
+            piece += 1
+            former_tail = f"{base}/{_restored_path(file_path, piece)}"
+            if not store.get_file_info(former_tail).is_file:
+                break
+            store.open_output_stream(former_tail, None).close()
+
+
+def restore_files(
+    lines: DataFrame, path: str, piece_lines: int | None = None, replace: bool = False
+) -> None:
     """Write archived lines out as the files they came from, below ``path``.
 
-    One task writes one file, so a file longer than ``piece_lines`` is restored in pieces:
-    ``x.csv``, ``x.csv~1`` and so on. By default that length is a quarter of one core's share of
-    all lines, within fixed bounds. A file that is already there is never replaced.
+    One task writes one file, so a file longer than ``piece_lines`` is restored in pieces, which
+    the landing readers take for one delivery. By default that length is a quarter of one core's
+    share of all lines, within fixed bounds. A file that is already there with other contents is an
+    error, unless it is to be overwritten as by a new upload (``replace``).
     """
     spark = lines.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    sizes = lines.groupBy("file_path").agg(
-        F.count("*").alias("size"),
-        F.min("line_no").alias("first_no"),
-        F.max("line_no").alias("last_no"),
-    )
-    extremes = sizes.selectExpr("sum(size)", "max(size)", "max(octet_length(file_path))")
-    total, longest, path_bytes = (value or 0 for value in extremes.first())
+    cores, folder = spark.sparkContext.defaultParallelism, Folder(spark, path).create().path
+    sizes = lines.groupBy("file_path").agg(F.count("*").alias("size"))
+    total, longest = (value or 0 for value in sizes.selectExpr("sum(size)", "max(size)").first())
     if piece_lines is None:
-        piece_lines = min(max(total // (4 * cores), hot_key_rows(spark)), MAX_PIECE_LINES)
-    whole = longest <= piece_lines
-    pieces = lines.withColumn("piece", F.lit(0)) if whole else _in_pieces(lines, sizes, piece_lines)
-    tasks = max(cores, total // piece_lines)
-    _write_pieces(pieces, Folder(spark, path).create(), tasks, path_bytes)
+        piece_lines = min(max(total // (4 * cores), MIN_PIECE_LINES), MAX_PIECE_LINES)
+    lines = lines.selectExpr("file_path", "line_no", f"{_ONE_LINE} AS line_text")
+    pieces = lines.selectExpr("*", "0 AS piece", "true AS is_last")
+    if longest > piece_lines:
+        long_files = materialize(sizes.where(F.col("size") > piece_lines), "long-files")
+        ranges = long_files.agg(F.sum(F.ceil(F.col("size") / piece_lines))).first()[0]
+        cut = _in_pieces(lookup_join(lines, long_files, ["file_path"], "left_semi", "size"), ranges)
+        pieces = lookup_join(pieces, long_files, ["file_path"], "left_anti", "size").union(cut)
+    in_order = (
+        pieces.repartition(max(cores, total // piece_lines), "file_path", "piece")
+        .sortWithinPartitions("file_path", "piece", "line_no")
+        .selectExpr("file_path", "piece", "is_last", r"binary(line_text || '\n')")
+    )
+    taken = in_order.mapInArrow(
+        lambda rows: _write_pieces(rows, folder, replace), "file_path string"
+    )
+    if first_taken := taken.orderBy("file_path").take(1):
+        raise FileExistsError(f"{first_taken[0].file_path} already exists in {folder}")

@@ -1,16 +1,21 @@
 """Curating CSV deliveries as they land."""
 
+from functools import cache
+
 from pyspark.sql import DataFrame, SparkSession
 
 from spokeflow.operators.mapping import Mappings, apply_mapping, checked_mappings
 from spokeflow.schemas import DELIVERY_HEADER, TRIP_MAPPING
 from spokeflow.sources import landing
+from spokeflow.sources.curated import write_curated
 from spokeflow.sources.folders import Folder
-from spokeflow.sources.parquet import batch_folder, scan_parquet
+from spokeflow.sources.headers import FILE_SCHEMA, TEXT_OPTIONS, HeaderLedger
+from spokeflow.sources.parquet import scan_parquet
+from spokeflow.sources.scratch import materialize
 from spokeflow.sources.versioned import Batch
 from spokeflow.streaming.batches import catch_up, file_stream
 
-_VERDICTS = "_landing/headers"
+_VERDICTS = "_landing/streamed"
 
 
 def ingest_new_files(
@@ -23,32 +28,26 @@ def ingest_new_files(
 ) -> None:
     """Append the rows of files that have landed since the last call to a curated folder.
 
-    Every file is taken once. Files with another header are skipped, logged and listed by
+    Every path is taken once. Files with another header are skipped, logged and listed by
     :func:`ingested_files`. All mapped columns are written, even those without values.
     """
     fields, root = checked_mappings(mappings), Folder(spark, source)
-    Folder(spark, target).create()
+    ledger = HeaderLedger(root, (Folder(spark, target) / _VERDICTS).create())
     reader = file_stream(spark, landing.TEXT_SCHEMA, files_per_batch)
-    text = reader.options(**landing.TEXT_OPTIONS).text(root.path)
+    text = reader.options(**TEXT_OPTIONS).text(root.path)
+
+    # The stream fixes its files when it starts, so one look at the folder after that covers all.
+    @cache
+    def verdicts() -> DataFrame:
+        return materialize(ledger.check_new_files(), "headers")
 
     def curate(lines: DataFrame, batch: Batch) -> None:
-        folder = batch_folder(spark, target, str(batch))
-        if folder.is_complete():
-            return
-        with folder.publishing() as draft:
-            verdicts = landing.check_headers(lines, root, DELIVERY_HEADER)
-            verdicts.write.parquet(f"{draft}/{_VERDICTS}")
-            files = scan_parquet(spark, f"{draft}/{_VERDICTS}", landing.FILE_SCHEMA)
-            landing.report_skipped(files)
-            raw = landing.accepted_rows(lines, files, DELIVERY_HEADER)
-            apply_mapping(raw, fields).write.mode("append").parquet(draft.path)
+        raw = landing.accepted_rows(lines, verdicts(), DELIVERY_HEADER)
+        write_curated(apply_mapping(raw, fields), target, str(batch))
 
     catch_up(landing.text_lines(text), checkpoint, curate)
 
 
 def ingested_files(spark: SparkSession, target: str) -> DataFrame:
     """Every file that the stream into ``target`` has seen, and whether it was ``accepted``."""
-    folder = Folder(spark, target)
-    verdicts = (f"{batch}/{_VERDICTS}" for batch in folder.names())
-    paths = [f"{folder}/{name}" for name in verdicts if folder.has(name)]
-    return scan_parquet(spark, paths, landing.FILE_SCHEMA)
+    return scan_parquet(spark, f"{target}/{_VERDICTS}", FILE_SCHEMA)

@@ -7,8 +7,9 @@ from spokeflow.functions.times import period_name, written_date, written_time
 from spokeflow.operators.skew import lookup_join
 from spokeflow.operators.versions import VERSION_ORDER
 from spokeflow.schemas import TRIP_COLUMNS, TRIP_SCHEMA
+from spokeflow.sources.curated import read_curated
 from spokeflow.sources.folders import Folder
-from spokeflow.sources.parquet import append_batch, read_curated
+from spokeflow.sources.parquet import append_batch
 from spokeflow.sources.scratch import materialize
 from spokeflow.sources.versioned import Batch, VersionedTable
 from spokeflow.streaming.batches import catch_up

@@ -56,6 +56,8 @@ def database(spark: SparkSession) -> Iterator[str]:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """A data folder of about twenty thousand realistic trips."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 

@@ -16,6 +16,7 @@ from spokeflow.schemas import DELIVERY_HEADER, TRIP_TYPES
 
 HEADER = ",".join(DELIVERY_HEADER)
 REVERSED_HEADER = ",".join(reversed(DELIVERY_HEADER))
+BYTE_ORDER_MARK = "\ufeff"
 LONG_MAX, LONG_MIN = 2**63 - 1, -(2**63)
 
 _ARROW = {"bigint": pa.int64(), "double": pa.float64(), "string": pa.string()}
@@ -37,6 +38,7 @@ SCHEMAS = {
         }
     ),
 }
+SCHEMAS["upload_lines"] = SCHEMAS["landing_lines"]
 
 
 def trip(**changes) -> dict:
@@ -249,14 +251,38 @@ def _odd_lines(rng: random.Random) -> list[dict]:
         archived("data/broken header.csv", '"' + HEADER, line()),
         archived("data/unrelated.csv", "a,b", "1,2"),
         archived("data/header only.csv", HEADER),
+        archived("data/marked.csv", BYTE_ORDER_MARK + HEADER, *body(), BYTE_ORDER_MARK + HEADER),
+        archived("data/returns.csv", *(text + "\r" for text in [HEADER, *body()])),
         archived("staging/data/plain.csv", *plain),
-        archived("database/notes.log", "upload started", "upload done"),
+        archived("database/notes.log", "upload started", "upload\ndone"),
     ]
     rows = [row for lines in files for row in lines]
     rng.shuffle(rows)
     return rows
 
 
+def _odd_uploads() -> list[dict]:
+    """Paths that are uploaded again before the same run or a later one, in every way."""
+    times = ["2022-08-01", "2022-10-31 23:59:59", "2022-11-01", "2023-03-01"]
+    one, two, marked = line(bikeid=1), line(bikeid=2), BYTE_ORDER_MARK + HEADER + "\r"
+    histories = {
+        "data/settled.csv": {0: [HEADER, one, one]},
+        "data/same size.csv": {0: [HEADER, one], 2: [HEADER, two]},
+        "data/completed.csv": {0: [HEADER, one[:20]], 1: [HEADER, one], 3: [HEADER, one, two]},
+        "data/unchanged.csv": {1: [HEADER, one], 3: [HEADER, one]},
+        "data/emptied.csv": {0: [HEADER, one], 2: [HEADER]},
+        "data/spoilt.csv": {0: [HEADER, one], 3: [REVERSED_HEADER, one]},
+        "data/_put right~1.gz": {0: [REVERSED_HEADER, one], 2: [marked, two + "\r", HEADER]},
+        "staging/ignored.csv": {2: [HEADER, one]},
+    }
+    return [
+        row
+        for path, uploads in histories.items()
+        for moment, lines in uploads.items()
+        for row in archived(path, *lines, landed_at=times[moment])
+    ]
+
+
 def write_odd_folder(folder: Path, seed: int = 7) -> str:
     """A small data folder in which every table is full of edge cases."""
     rng = random.Random(seed)
@@ -267,6 +293,7 @@ def write_odd_folder(folder: Path, seed: int = 7) -> str:
         trip_arrivals=_odd_arrivals(rng, archive),
         raw_trips=_odd_raw_trips(rng),
         landing_lines=_odd_lines(rng),
+        upload_lines=_odd_uploads(),
     )
 
 

@@ -2,18 +2,21 @@
 
 import gzip
 import os
-from datetime import datetime, timedelta
+import time
+from datetime import date, datetime, timedelta
+from unittest import mock
 
 import pytest
 
 from spokeflow import read_curated, read_snapshot, run_pipeline, station_year_stats, write_curated
-from spokeflow.plans import daily, maintenance, resume
-from spokeflow.plans.aggregate import aggregate_trips
+from spokeflow.plans import daily, maintenance, restate, resume
+from spokeflow.plans.aggregate import aggregate_trips, monthly_statistics
 from spokeflow.plans.corrections import TripTable
 from spokeflow.plans.incremental import StatisticsTable, backfill
 from spokeflow.plans.runs import Run
 from spokeflow.plans.screening import quarantine_lines, validate_trips
 from spokeflow.queries import upkeep
+from spokeflow.sources import curated as curated_folder
 from spokeflow.sources.folders import Folder
 from spokeflow.sources.parquet import scan_parquet
 from spokeflow.sources.versioned import Batch
@@ -28,9 +31,9 @@ NIGHTS = [datetime(2020, 3, 2, 3) + timedelta(days=day) for day in range(3)]
 def nightly(spark, database, tmp_path):
     """Run the daily job for a night, and return the minimum, average and maximum durations."""
 
-    def run(night: int) -> list[tuple]:
+    def run(night: int, **options) -> list[tuple]:
         folders = (str(tmp_path / name) for name in ("raw", "curated", "snapshots"))
-        published = run_pipeline(spark, *folders, NIGHTS[night], database)
+        published = run_pipeline(spark, *folders, NIGHTS[night], database, **options)
         return [row[2:5] for row in published.collect()]
 
     return run
@@ -55,27 +58,87 @@ def test_daily_runs_curate_each_file_once(spark, nightly, tmp_path):
     assert files_below(tmp_path) == before
 
 
-def test_a_daily_run_does_not_open_files_that_are_settled(nightly, tmp_path):
-    packed = tmp_path / "raw/data/a.csv.gz"
+@pytest.mark.parametrize("days_old", [0, 30])
+def test_a_daily_run_does_not_open_files_that_are_settled(nightly, tmp_path, days_old):
+    packed, yesterday = tmp_path / "raw/data/a.csv.gz", int(time.time()) - 86_400
     packed.parent.mkdir(parents=True)
     packed.write_bytes(gzip.compress(f"{HEADER}\n{line(tripduration=100)}".encode()))
-    os.utime(packed, (1_000_000, 1_000_000))
+    os.utime(packed, (yesterday, yesterday))
     nightly(0)
 
     # Corrupted on purpose, and left looking unchanged: opening it again would fail the run.
-    packed.write_bytes(b"not gzip at all")
-    os.utime(packed, (1_000_000, 1_000_000))
-    land(tmp_path / "raw", "data/b.csv", HEADER, line(tripduration=400))
+    packed.write_bytes(b"?" * packed.stat().st_size)
+    os.utime(packed, (yesterday, yesterday))
+    land(tmp_path / "raw", "data/b.csv", HEADER, line(tripduration=400), days_old=days_old)
     assert nightly(1) == [(100, 250.0, 400)]
 
 
-@pytest.mark.parametrize("step", ["curate_trips", "aggregate_trips"])
-def test_a_stopped_daily_run_can_be_repeated(spark, nightly, tmp_path, step):
+def test_changed_files_are_restated_and_listed(spark, nightly, tmp_path):
+    raw, curated = tmp_path / "raw/data", Folder(spark, tmp_path / "curated")
+    for name in ("grown", "corrected", "spoilt", "settled"):
+        land(raw, f"{name}.csv", HEADER, line(tripduration=100), days_old=1)
+    nightly(0)
+    land(raw, "grown.csv", HEADER, line(tripduration=100), line(tripduration=700))
+    land(raw, "corrected.csv", HEADER, line(tripduration=300))
+    land(raw, "spoilt.csv", REVERSED_HEADER, line())
+    assert nightly(1) == [(100, 300.0, 700)]
+
+    assert_rows(
+        restate.run_files(curated).where("run_no = 2").select("file_path", "status", "row_count"),
+        [
+            ("grown.csv", "restated", 2),
+            ("corrected.csv", "restated", 1),
+            ("spoilt.csv", "refused", 0),
+        ],
+    )
+    # A plain reader, which knows nothing of replaced batches, sees the same.
+    assert_rows(
+        spark.read.parquet(curated.path).select("file_path", "run_no"),
+        [("settled.csv", 1), ("corrected.csv", 2), ("grown.csv", 2), ("grown.csv", 2)],
+    )
+
+
+def test_a_file_can_be_restated_after_deduplication(spark, nightly, tmp_path):
+    land(tmp_path / "raw", "data/a.csv", HEADER, line(), line(), days_old=1)
+    nightly(0)
+    maintenance.deduplicate_folder(spark, f"{tmp_path}/curated")
+    land(tmp_path / "raw", "data/a.csv", HEADER, line(tripduration=5))
+    assert nightly(1) == [(5, 5.0, 5)]
+
+
+@pytest.mark.parametrize(
+    ("owner", "step", "after"),
+    [
+        (curated_folder, "settle", 0),
+        (restate, "curate_trips", 0),
+        (curated_folder, "settle", 1),
+        (daily, "aggregate_trips", 0),
+    ],
+)
+def test_a_stopped_daily_run_can_be_repeated(spark, nightly, tmp_path, owner, step, after):
     land(tmp_path / "raw", "data/a.csv", HEADER, line())
-    with stopping_at(daily, step):
-        nightly(0)
-    assert nightly(0) == [(600, 600.0, 600)]
-    assert read_curated(spark, str(tmp_path / "curated")).count() == 1
+    land(tmp_path / "raw", "data/b.csv", HEADER, line(tripduration=1))
+    nightly(0)
+    for name in ("b", "c"):
+        land(tmp_path / "raw", f"data/{name}.csv", HEADER, line())
+    with stopping_at(owner, step, after):
+        nightly(1)
+    assert nightly(1) == [(600, 600.0, 600)]
+    assert read_curated(spark, str(tmp_path / "curated")).count() == 3
+
+
+def test_daily_runs_keep_the_table_typed_and_can_keep_conflicts(spark, database, nightly, tmp_path):
+    land(tmp_path / "raw", "data/a.csv", HEADER, line(tripduration=100))
+    nightly(0)
+    assert dict(spark.table(f"{database}.raw_trips").dtypes)["tripduration"] == "bigint"
+
+    durations = ["3e2", "1.5", "412 s", "1e30"]
+    land(tmp_path / "raw", "data/b.csv", HEADER, *(line(tripduration=text) for text in durations))
+    assert nightly(1, on_conflict="struct") == [(100, 200.0, 300)]
+    types = dict(spark.table(f"{database}.raw_trips").dtypes)
+    assert (types["tripduration"], types["bikeid"]) == ("string", "bigint")
+    stored = curated_folder.read_curated_in_full(spark, f"{tmp_path}/curated")
+    assert_rows(stored.selectExpr("explode(conflicts)"), [("tripduration", "412 s")])
 
 
 def test_the_daily_job_waits_for_a_delivery(spark, tmp_path):
@@ -189,6 +252,40 @@ def test_a_stopped_deduplication_loses_no_trip(spark, tmp_path, moves_done):
     assert_rows(maintenance.deduplicate_folder(spark, folder).select("copies"), [(1,), (1,)])
 
 
+@pytest.mark.parametrize("moves_done", [1, 2, 3, 6])
+def test_deduplication_moves_no_single_files_even_when_stopped(spark, tmp_path, moves_done):
+    folder = tmp_path / "curated"
+    rows = frame(spark, [trip(bikeid=number) for number in range(40)])
+    write_curated(rows, str(folder))
+    rows.repartition(40, "bikeid").write.mode("append").parquet(str(folder))
+    with stopping_at(Folder, "move", after=moves_done):
+        maintenance.deduplicate_folder(spark, str(folder))
+
+    with mock.patch.object(Folder, "move", autospec=True, side_effect=Folder.move) as move:
+        maintenance.deduplicate_folder(spark, str(folder))
+    assert move.call_count < 10
+    assert_rows(spark.read.parquet(str(folder)).select(*rows.columns), rows)
+
+
+def test_a_period_is_aggregated_without_opening_other_months(spark, tmp_path):
+    rows = [trip(starttime=f"{month}-05", tripduration=9) for month in ("2018-12", "2019-01")]
+    maintenance.compact_trips(frame(spark, [*rows, trip()]), f"{tmp_path}/compact")
+    # Corrupted on purpose: opening June would fail.
+    next((tmp_path / "compact/trip_year=2019/trip_month=6").glob("part-*")).write_text("June")
+
+    winter = date(2018, 12, 1), date(2019, 2, 1)
+    months = monthly_statistics(spark, f"{tmp_path}/compact", winter)
+    assert_rows(
+        months.select("trip_year", "trip_month", "trip_count"), [(2018, 12, 1), (2019, 1, 1)]
+    )
+    snapshot = aggregate_trips(
+        spark, f"{tmp_path}/compact", f"{tmp_path}/out", Run("1"), months=winter
+    )
+    assert_rows(read_snapshot(spark, snapshot).select("max_trip_duration"), [(9,), (9,)])
+    with pytest.raises(ValueError, match="not partitioned"):
+        monthly_statistics(spark, snapshot, winter)
+
+
 def test_compaction_bounds_files_and_loses_nothing(spark, tmp_path):
     rows, folder = frame(spark, [trip()] * 5 + [trip(starttime="soon")]), f"{tmp_path}/compact"
     maintenance.compact_trips(rows.repartition(6), folder, rows_per_file=3)

@@ -1,16 +1,20 @@
 """Reading landed files. The deliveries are made up, and several are broken on purpose."""
 
 import gzip
+import zlib
 
 import pytest
 
 from spokeflow import scan_raw
 from spokeflow.plans.crawl import crawl
+from spokeflow.queries.landing import reconcile_landed_files, scan_raw_files
 from spokeflow.schemas import DELIVERY_HEADER, DELIVERY_TYPES
-from spokeflow.sources.landing import LandingTable, list_files, read_lines
+from spokeflow.sources import headers, landing
+from spokeflow.sources.headers import list_files
+from spokeflow.sources.landing import LandingTable, read_lines
 from spokeflow.sources.replay import archived_path, restore_files
 from tests.comparison import assert_rows, files_below
-from tests.conditions import SMALL_SPLITS
+from tests.conditions import NO_BROADCAST, SMALL_SPLITS
 from tests.made_up import HEADER, REVERSED_HEADER, archived, csv_line, frame, land, line
 
 
@@ -41,7 +45,7 @@ def test_scan_takes_sound_rows_of_sound_files_and_reports_the_rest(spark, data,
             ("packed.csv.gz", "4", "1"),
         ],
     )
-    assert "Skipped 1 file(s) for their header, first: reversed.csv" in caplog.text
+    assert "Skipped 1 file(s) for their header: reversed.csv" in caplog.text
 
 
 def test_a_header_decides_for_every_split_of_a_large_file(spark, configure, data):
@@ -111,3 +115,80 @@ def test_long_files_and_awkward_paths_come_back_whole(spark, data):
     assert_rows(found, [(path, str(number)) for path in paths for number in range(5)])
     assert [entry.name for entry in data.parent.iterdir()] == ["data"]
     assert list_files(spark, str(data)).count() == 2 * len(paths)
+
+
+def test_every_skipped_file_is_named_in_the_log_and_in_a_table(spark, data, tmp_path, caplog):
+    names = [f"refused-{number:02d}.csv" for number in range(25)]
+    for name in names:
+        land(data, name, REVERSED_HEADER, line())
+    assert scan_raw(spark, str(data), report=f"{tmp_path}/report").isEmpty()
+    report = spark.read.parquet(f"{tmp_path}/report")
+    assert_rows(report.select("file_path", "accepted"), [(name, False) for name in names])
+    assert f"Skipped 25 file(s) for their header: {', '.join(names)}" in caplog.text
+
+
+def test_a_check_reports_only_its_own_refusals(data, table, caplog):
+    land(data, "monday.csv", REVERSED_HEADER)
+    table.refresh()
+    caplog.clear()
+    land(data, "tuesday.csv", REVERSED_HEADER)
+    table.refresh()
+    assert "Skipped 1 file(s) for their header: tuesday.csv" in caplog.text
+
+
+def test_a_long_file_is_restored_in_even_pieces_and_is_one_delivery(spark, data, caplog):
+    rows = archived("bad.csv", REVERSED_HEADER, *[line()] * 12_000)
+    rows[-1]["line_no"] = 10**15
+    restore_files(frame(spark, rows, "landing_lines"), str(data))
+
+    sizes = [size for size, _ in files_below(data).values()]
+    assert len(sizes) == 3 and max(sizes) < 1.5 * min(sizes)
+    assert scan_raw(spark, str(data)).isEmpty()
+    assert "Skipped 1 file(s) for their header: bad.csv (" in caplog.text
+    lines = read_lines(spark, str(data)).select("file_path", "line_no", "line_text")
+    assert_rows(lines, [("bad.csv", n, row["line_text"]) for n, row in enumerate(rows, 1)])
+
+
+def test_a_shorter_upload_leaves_nothing_of_a_longer_one(spark, data):
+    for bikes in (range(12), [99]):
+        rows = archived("a.csv", HEADER, *(line(bikeid=bike) for bike in bikes))
+        restore_files(frame(spark, rows, "landing_lines"), str(data), piece_lines=4, replace=True)
+        assert_rows(scan_raw(spark, str(data)).select("bikeid"), [(str(bike),) for bike in bikes])
+
+
+def test_a_header_is_judged_without_reading_on(data, table):
+    lines = [HEADER, *(line(bikeid=7919**3 * number % 10**12) for number in range(100_000))]
+    data.mkdir(parents=True)
+    # Cut off on purpose: reading this file to its end fails.
+    (data / "cut.csv.gz").write_bytes(gzip.compress("\n".join(lines).encode())[:-1_000])
+    table.refresh()
+    assert_rows(table.files().select("file_path", "accepted"), [("cut.csv.gz", True)])
+
+
+@pytest.mark.parametrize("reachable", [True, False])
+def test_files_that_only_spark_can_open_are_judged_alike(spark, data, monkeypatch, reachable):
+    monkeypatch.setattr(headers, "is_reachable", lambda path: reachable)
+    land(data, "plain.csv", HEADER, line(bikeid=1), line_end="\r\n")
+    for name, header in (("sound", HEADER), ("reversed", REVERSED_HEADER)):
+        text = f"{header}\n{line(bikeid=2)}\n{HEADER}"
+        (data / f"{name}.csv.deflate").write_bytes(zlib.compress(text.encode()))
+    assert_rows(scan_raw(spark, str(data)).select("bikeid"), [("1",), ("2",)])
+
+
+def test_a_large_file_is_spread_when_verdicts_are_not_broadcast(
+    configure, monkeypatch, data, table
+):
+    configure(NO_BROADCAST | SMALL_SPLITS | {"spark.sql.adaptive.enabled": "false"})
+    monkeypatch.setattr(landing, "SLICE_BYTES", 16 * 1024)
+    land(data, "large.csv", HEADER, *[line()] * 5_000)
+    table.refresh()
+    per_task = table.read().selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    counts = [row["count"] for row in per_task.collect()]
+    assert sum(counts) == 5_000 and max(counts) < 2_000
+
+
+def test_the_audit_counts_the_rows_that_the_scan_loads(spark, odd_dir):
+    audited = reconcile_landed_files(spark, odd_dir).where("loaded_rows > 0")
+    loaded = dict(audited.select("file_path", "loaded_rows").collect())
+    assert {"data/marked.csv", "data/returns.csv"} <= loaded.keys()
+    assert_rows(scan_raw_files(spark, odd_dir).groupBy("file_path").count(), loaded.items())

@@ -4,10 +4,13 @@ import re
 
 import pytest
 
-from spokeflow import apply_mapping, station_year_stats
+from spokeflow import apply_mapping, scan_parquet, station_year_stats
 from spokeflow.operators.mapping import match_sources
+from spokeflow.plans.maintenance import compact_trips
 from spokeflow.queries import curation, fleet, quality, reporting, tables
+from spokeflow.reports.fleet import overlapping_rides
 from spokeflow.schemas import END_POINT, START_POINT, TRIP_MAPPING
+from tests.made_up import frame, trip
 
 # The JVM leaves longer methods to its interpreter, which is several times slower.
 COMPILED_METHOD_BYTES = 8_000
@@ -57,6 +60,25 @@ def test_splitting_costs_nothing_without_a_hot_bike(spark, sample_dir, explain):
     assert "Join" not in plan and plan.count("FileScan") == 1
 
 
+def test_evenly_used_bikes_are_not_split_however_busy(spark, explain):
+    times = (
+        f"string(timestamp_seconds(id + {shift})) AS {end}time"
+        for shift, end in enumerate(["start", "stop"])
+    )
+    plan = explain(
+        overlapping_rides(spark.range(40 * 20_000).selectExpr("id % 40 AS bikeid", *times))
+    )
+    assert "Join" not in plan and plan.count("Range (") == 1
+
+
+def test_a_year_filter_prunes_the_partitions_of_a_compacted_folder(spark, tmp_path, explain):
+    compact_trips(frame(spark, [trip(), trip(starttime="2018-06-01")]), f"{tmp_path}/compact")
+    for schema in (None, "trip_year int, bikeid bigint"):
+        year = scan_parquet(spark, f"{tmp_path}/compact", schema).where("trip_year = 2018")
+        assert re.search(r"PartitionFilters: \[[^]]*trip_year#\d+ = 2018", explain(year))
+        assert year.count() == 1
+
+
 def test_the_longest_generated_methods_can_be_compiled(spark, sample_dir, explain):
     raw = tables.raw_trips(spark, sample_dir)
     for rows in (

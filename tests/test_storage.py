@@ -11,12 +11,12 @@ from spokeflow import station_year_stats
 from spokeflow.plans.warehouse import load_new_snapshots
 from spokeflow.schemas import TRIP_TYPES
 from spokeflow.sources import catalog, snapshots
+from spokeflow.sources.curated import read_curated, write_curated
 from spokeflow.sources.folders import Folder
-from spokeflow.sources.parquet import read_curated, write_curated
-from spokeflow.sources.scratch import materialize, scratch_folder
+from spokeflow.sources.scratch import materialize, scratch_folder, workspace
 from spokeflow.sources.versioned import Batch, VersionedTable
 from tests.comparison import assert_rows, files_below
-from tests.made_up import frame, trip
+from tests.made_up import frame, land, trip
 
 MONDAY, TUESDAY = datetime(2020, 3, 2, 3, 0), datetime(2020, 3, 3, 3, 0)
 
@@ -56,6 +56,18 @@ def test_curated_batches_with_different_columns_read_as_one_table(spark, tmp_pat
     assert before.items() <= files_below(tmp_path).items()
 
 
+def test_overwriting_a_curated_folder_sets_its_batches_aside(spark, tmp_path):
+    old, new, folder = frame(spark, [trip()]), frame(spark, [trip(bikeid=8)]), str(
+        tmp_path / "trips"
+    )
+    write_curated(old, folder, "old")
+    write_curated(new, folder, "new", mode="overwrite")
+    assert not write_curated(old, folder, "old")
+    assert_rows(read_curated(spark, folder), new)
+    with pytest.raises(ValueError, match="mode"):
+        write_curated(old, folder, mode="upsert")
+
+
 def test_a_minute_has_one_snapshot(spark, figures, tmp_path):
     path = snapshots.write_snapshot(figures, str(tmp_path), MONDAY)
     before = files_below(tmp_path)
@@ -113,6 +125,43 @@ def test_a_registered_table_sees_new_files_and_outlives_its_entry(spark, databas
     assert len(files_below(tmp_path)) == 2
 
 
+def test_a_csv_table_never_reads_a_reordered_file_by_position(spark, database, tmp_path):
+    def register():
+        schema = "tripduration int, bikeid int, name string"
+        catalog.register_table(spark, f"{database}.t", str(tmp_path), schema)
+        return catalog.scan_catalog(spark, database, "t")
+
+    land(tmp_path, "nested/a.csv", "tripduration,bikeid,name", '600,7,"Pier ""9"", North"')
+    assert_rows(register(), [(600, 7, 'Pier "9", North')])
+    land(tmp_path, "b.csv", "bikeid,tripduration,name", "7,600,A")
+    with pytest.raises(Exception, match="header does not conform"):
+        register().collect()
+
+
+@pytest.mark.parametrize("url", [None, "jdbc:derby:memory:replaced"])
+def test_an_overwrite_replaces_all_rows_or_none(spark, database, figures, tmp_path, url):
+    # Derby ships with Spark and runs inside the session's own process, in memory.
+    spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
+    table, properties = ("latest", {"create": "true"}) if url else (f"{database}.latest", {})
+    snapshot_times = (MONDAY.replace(hour=hour) for hour in range(9))
+
+    def load(rows, mode="overwrite", damage=lambda path: None):
+        path = snapshots.write_snapshot(rows, str(tmp_path), next(snapshot_times))
+        damage(Path(path))
+        catalog.load_table(spark, path, table, url, mode=mode, **properties)
+
+    load(figures)
+    load(named := figures.dropna())
+    with pytest.raises(ValueError, match="do not match"):
+        load(figures.drop("max_trip_distance"))
+    with pytest.raises(ValueError, match="mode"):
+        load(figures, mode="merge")
+    with pytest.raises(Exception, match="part-z"):
+        # Made up so that the load fails after it has begun.
+        load(figures, damage=lambda path: (path / "part-z.parquet").write_text("damaged"))
+    assert_rows(spark.read.jdbc(url, table) if url else spark.table(table), named)
+
+
 def test_loads_append_the_named_snapshot_and_refuse_others(spark, database, figures, tmp_path):
     table = f"{database}.station_years"
     sound = snapshots.write_snapshot(figures, str(tmp_path), MONDAY)
@@ -165,3 +214,11 @@ def test_scratch_tables_lie_in_the_shared_checkpoint_folder(spark):
     assert scratch_folder(spark, "any").parent.path == Folder(spark, shared).path
     assert all(Folder(spark, shared).path in Folder(spark, f).path for f in stored.inputFiles())
     assert_rows(stored, spark.range(3))
+
+
+def test_a_workspace_removes_its_own_tables_and_no_others(spark):
+    with workspace(spark, "test") as work:
+        temporary = work.store(spark.range(3), "numbers")
+        result = materialize(temporary, "numbers")
+    assert not any(Folder(spark, name).exists() for name in temporary.inputFiles())
+    assert_rows(result, spark.range(3))
