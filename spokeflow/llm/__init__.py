@@ -4,10 +4,3 @@ Documents have an integer ``doc_id`` and a ``text``; pages have an integer ``pag
 and ``html``. Every operator selects the columns that it needs before doing anything else, so other
 columns cannot clash with its own, and an empty table gives an empty result.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Tasks carry the helpers that they call, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -163,7 +163,9 @@ def _bridged(chain: Iterable[Match], a: Sequence, b: Sequence) -> Iterator[Align
             gaps = a[core.end : start + shared], b[core.source_end : source_start + shared]
             if (edits := edit_distance(*gaps, MAX_GAP_EDITS)) is not None:
                 matched = core.matched + max(map(len, gaps)) - edits + length - shared
-                core = Alignment(core.start, end, core.source_start, source_end, matched, core.edits + edits)
+                core = Alignment(
+                    core.start, end, core.source_start, source_end, matched, core.edits + edits
+                )
                 continue
             yield core
         core = Alignment(start, end, source_start, source_end, length, 0)

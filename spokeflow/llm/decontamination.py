@@ -13,7 +13,7 @@ WINDOW_WORDS = 10
 
 
 def benchmark_windows(benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
-    """Each distinct run of ``window_words`` words of an item as ``terms``; a shorter item is one."""
+    """Each run of ``window_words`` words of an item as ``terms``; a shorter item is one run."""
     if window_words < 1:
         raise ValueError(f"window_words must be positive, not {window_words}")
     items = benchmark.select("item_id", word_list("text", ALPHANUMERIC).alias("words"))
@@ -73,7 +73,9 @@ def find_contamination(
 ) -> DataFrame:
     """``contamination`` through an index that is built for this one benchmark and then removed."""
     with workspace(docs.sparkSession, "index") as work:
-        return contamination(build_index(docs, work.new_path("index")), benchmark, window_words, slop)
+        return contamination(
+            build_index(docs, work.new_path("index")), benchmark, window_words, slop
+        )
 
 
 def drop_contaminated(

@@ -34,7 +34,7 @@ def without_white_space(text: str = "text") -> Column:
 
 def row_key() -> list[Column]:
     """``doc_id`` and ``variant`` of a document, by which its verdict is found."""
-    return [F.col("doc_id").cast("long"), F.xxhash64("text").alias("variant")]
+    return [F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("variant")]
 
 
 def _blocks(docs: DataFrame, size: int) -> DataFrame:

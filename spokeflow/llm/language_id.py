@@ -54,7 +54,8 @@ _SMOOTHING_VOTES = 2.0
 _CLAIM_TRUST = 0.8
 _DECLARATIONS = (
     r"""(?i)<html\b[^>]*?\blang\s*=\s*["']?\s*([a-z]{2,3})\b""",
-    r"""(?i)<meta\b[^>]*?(?:content-language|og:locale)[^>]*?content\s*=\s*["']?([a-z]{2,3})(?![a-z])""",
+    r"""(?i)<meta\b[^>]*?(?:content-language|og:locale)"""
+    r"""[^>]*?content\s*=\s*["']?([a-z]{2,3})(?![a-z])""",
 )
 
 
@@ -75,16 +76,19 @@ def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     folding = bytes(b if b > 127 or chr(b).isalpha() else 0 for b in range(256)).lower()
     data, bounds = concatenated(texts)
     letters = np.insert(np.frombuffer(data.translate(folding), np.uint8), bounds, 0)
-    codes = letters[:-2].astype(np.uint32) << 16 | letters[1:-1].astype(np.uint32) << 8 | letters[2:]
+    wide = letters.astype(np.uint32)
+    codes = wide[:-2] << 16 | wide[1:-1] << 8 | wide[2:]
     centres = np.flatnonzero(letters[1:-1])
     buckets = codes[centres] * np.uint32(0x9E3779B1) >> 32 - _BUCKET_BITS
     return buckets.astype(np.intp), np.searchsorted(centres, bounds + np.arange(len(bounds)))
 
 
 def train_language_model(docs: DataFrame) -> LanguageModel:
-    """Count the trigrams of every whole ``text`` under its ``lang``; unlabelled rows are left out."""
+    """Count the trigrams of every whole ``text`` that has a ``lang``."""
     labelled = docs.where(~F.col("lang").isin("", UNDETERMINED)).select("lang", text_bytes())
-    languages = sorted(row.lang for row in labelled.select("lang").distinct().take(MAX_LANGUAGES + 1))
+    languages = sorted(
+        row.lang for row in labelled.select("lang").distinct().take(MAX_LANGUAGES + 1)
+    )
     if len(languages) > MAX_LANGUAGES:
         raise ValueError(f"the lang column has more than {MAX_LANGUAGES} different values")
 
@@ -119,7 +123,9 @@ def _text_evidence(
             filled = np.diff(bounds) > 0
             scores = np.zeros((len(chunk), len(shared.value)))
             for column, table in enumerate(shared.value):
-                scores[filled, column] = np.add.reduceat(table.astype(float)[buckets], bounds[:-1][filled])
+                scores[filled, column] = np.add.reduceat(
+                    table.astype(float)[buckets], bounds[:-1][filled]
+                )
             votes = np.exp((scores - scores.max(axis=1, keepdims=True)) / _OVERLAP)
             votes /= votes.sum(axis=1, keepdims=True)
             lists = as_lists(votes.ravel(), np.arange(len(bounds)) * votes.shape[1])
@@ -132,12 +138,16 @@ def _text_evidence(
 
 def _normalised(weights: Column) -> Column:
     """An array scaled to add up to 1."""
-    return F.aggregate(
-        weights, F.lit(0.0), lambda a, b: a + b, lambda sum_: F.transform(weights, lambda x: x / sum_)
-    )
+
+    def scaled(total: Column) -> Column:
+        return F.transform(weights, lambda weight: weight / total)
+
+    return F.aggregate(weights, F.lit(0.0), lambda total, weight: total + weight, scaled)
 
 
-def _summed(rows: DataFrame, keys: Iterable[str], shares: Column, size: int, name: str) -> DataFrame:
+def _summed(
+    rows: DataFrame, keys: Iterable[str], shares: Column, size: int, name: str
+) -> DataFrame:
     sums = F.array(*(F.sum(F.col("share")[i]) for i in range(size)))
     return rows.withColumn("share", shares).groupBy(*keys).agg(sums.alias(name))
 
@@ -152,11 +162,11 @@ def _smoothed(votes: str, own: Column, wider: Column) -> Column:
 def _leaning(claim: Column, overall: Column, languages: tuple[str, ...]) -> Column:
     """What to expect of a claimed language before seeing how such claims hold."""
     claimed = F.when(claim.isin(*languages), claim).otherwise(UNDETERMINED)
-    leaning = F.zip_with(
-        F.lit(list(languages)),
-        overall,
-        lambda name, share: _CLAIM_TRUST * (name == claimed).cast("int") + (1 - _CLAIM_TRUST) * share,
-    )
+
+    def mixed(name: Column, share: Column) -> Column:
+        return _CLAIM_TRUST * (name == claimed).cast("int") + (1 - _CLAIM_TRUST) * share
+
+    leaning = F.zip_with(F.lit(list(languages)), overall, mixed)
     return F.when(claim.isNull(), overall).otherwise(leaning)
 
 
@@ -166,7 +176,9 @@ def _host_priors(voters: DataFrame, overall: Column, languages: tuple[str, ...])
     Each host has one vote in its domain and each domain one in its suffix, however large it is.
     """
     size = len(languages)
-    hosts = _summed(voters.where("host IS NOT NULL"), ["host"], F.col("cast_vote"), size, "host_votes")
+    hosts = _summed(
+        voters.where("host IS NOT NULL"), ["host"], F.col("cast_vote"), size, "host_votes"
+    )
     names = {"domain": domain_of(F.col("host")), "suffix": suffix_of(F.col("host"))}
     hosts = materialize(hosts.withColumns(names), "hosts")
 
@@ -176,22 +188,34 @@ def _host_priors(voters: DataFrame, overall: Column, languages: tuple[str, ...])
     domains = _summed(hosts, ["suffix", "domain"], one_vote("host_votes"), size, "domain_votes")
     domains = materialize(domains, "domains")
     suffixes = _summed(domains, ["suffix"], one_vote("domain_votes"), size, "suffix_votes")
-    countries = [x for name, codes in SUFFIXES.items() for code in codes.split() for x in (code, name)]
-    national = F.try_element_at(F.create_map(*map(F.lit, countries)), F.substring_index("suffix", ".", -1))
-    suffixes = materialize(suffixes.withColumn("base", _leaning(national, overall, languages)), "suffixes")
+    countries = [
+        x for name, codes in SUFFIXES.items() for code in codes.split() for x in (code, name)
+    ]
+    national = F.try_element_at(
+        F.create_map(*map(F.lit, countries)), F.substring_index("suffix", ".", -1)
+    )
+    suffixes = materialize(
+        suffixes.withColumn("base", _leaning(national, overall, languages)), "suffixes"
+    )
 
     placed = lookup_join(lookup_join(hosts, domains, ["suffix", "domain"]), suffixes, ["suffix"])
     suffix_prior = _smoothed("suffix_votes", one_vote("domain_votes"), F.col("base"))
     domain_prior = _smoothed("domain_votes", one_vote("host_votes"), F.col("suffix_prior"))
-    priors = placed.withColumn("suffix_prior", suffix_prior).withColumn("domain_prior", domain_prior)
+    priors = placed.withColumn("suffix_prior", suffix_prior).withColumn(
+        "domain_prior", domain_prior
+    )
     return materialize(priors.select("host", "host_votes", "domain_prior"), "host-priors")
 
 
 def _fused(evidence: DataFrame, languages: tuple[str, ...], min_confidence: float) -> DataFrame:
     """Combine each row's ``vote`` with its ``host`` and its ``declared`` language."""
     size, has_letters = len(languages), F.col("n_letters") > 0
-    voters = evidence.withColumn("cast_vote", F.when(has_letters, F.col("vote")).otherwise(F.lit([0.0] * size)))
-    claims = materialize(_summed(voters, ["declared"], F.col("cast_vote"), size, "claim_votes"), "claims")
+    voters = evidence.withColumn(
+        "cast_vote", F.when(has_letters, F.col("vote")).otherwise(F.lit([0.0] * size))
+    )
+    claims = materialize(
+        _summed(voters, ["declared"], F.col("cast_vote"), size, "claim_votes"), "claims"
+    )
     totals = _summed(claims, [], F.col("claim_votes"), size, "votes").first().votes
     totals = np.array([(total or 0) + 1.0 for total in totals])
     overall = F.lit((totals / totals.sum()).tolist())
@@ -201,9 +225,15 @@ def _fused(evidence: DataFrame, languages: tuple[str, ...], min_confidence: floa
     weighed = (
         lookup_join(placed, claims.where("declared IS NOT NULL"), ["declared"], "left")
         .withColumn("expected", _leaning(F.col("declared"), overall, languages))
-        .withColumn("claim_odds", F.zip_with(if_declared, overall, lambda given, share: given / share))
-        .withColumn("prior", _smoothed("host_votes", F.col("cast_vote"), F.coalesce("domain_prior", overall)))
-        .withColumn("joint", F.expr("transform(arrays_zip(vote, claim_odds, prior), x -> x.vote * x.claim_odds * x.prior)"))
+        .withColumn(
+            "claim_odds", F.zip_with(if_declared, overall, lambda given, share: given / share)
+        )
+        .withColumn(
+            "prior",
+            _smoothed("host_votes", F.col("cast_vote"), F.coalesce("domain_prior", overall)),
+        )
+        .withColumn("factors", F.arrays_zip("vote", "claim_odds", "prior"))
+        .withColumn("joint", F.transform("factors", lambda x: x.vote * x.claim_odds * x.prior))
         .withColumn("posterior", _normalised(F.col("joint")))
     )
 
@@ -215,7 +245,7 @@ def _fused(evidence: DataFrame, languages: tuple[str, ...], min_confidence: floa
         *evidence.drop("n_letters", "vote").columns,
         likeliest("vote").alias("text_language"),
         likeliest("posterior").alias("language"),
-        F.when(has_letters, F.round(F.array_max("posterior"), 9)).otherwise(0.0).alias("confidence"),
+        F.expr("if(n_letters > 0, round(array_max(posterior), 9), 0) AS confidence"),
     )
     is_known = F.col("language") != UNDETERMINED if size > 1 else has_letters
     return decided.withColumn("kept", is_known & (F.col("confidence") >= min_confidence))
@@ -238,7 +268,9 @@ def identify_pages(
 
     A null address or a missing declaration is simply no evidence, and null html has no letters.
     """
-    stated = (F.nullif(F.regexp_extract("html", pattern, 1), F.lit("")) for pattern in _DECLARATIONS)
+    stated = (
+        F.nullif(F.regexp_extract("html", pattern, 1), F.lit("")) for pattern in _DECLARATIONS
+    )
     rows = pages.select(
         "page_id",
         host_of(F.col("url")).alias("host"),
@@ -254,13 +286,13 @@ def identify_documents(
 ) -> DataFrame:
     """Per row: ``text_language``, the fused ``language``, its ``confidence``, and ``kept``.
 
-    A document's ``source`` serves as its host; a null source is no evidence. A text without letters,
+    A document's ``source`` serves as its host, unless it is null. A text without letters,
     null included, is ``und`` with confidence 0. A row is kept if its language is known with at
     least ``min_confidence``; a model without languages keeps all that have letters. Ties go to the
     first language by name. Repeated rows each vote and each get a row. Texts are read whole.
     """
     rows = docs.select(
-        "doc_id", F.col("source").alias("host"), F.lit(None).cast("string").alias("declared"), text_bytes()
+        "doc_id", F.expr("source AS host"), F.expr("string(NULL) AS declared"), text_bytes()
     )
     evidence = materialize(_text_evidence(rows, model, lambda texts: texts), "evidence")
     return _fused(evidence, model.languages, min_confidence)

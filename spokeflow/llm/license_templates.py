@@ -1,5 +1,6 @@
 """Wording by which common licences are granted or named."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 # Names that count only word for word, as (label, phrase).
@@ -25,7 +26,12 @@ OTHER_PHRASES = (
     ("all-rights-reserved", "All rights reserved"),
 )
 # The conditions of the Creative Commons licences, and the combinations in which they come.
-_CONDITIONS = {"by": "Attribution", "nc": "NonCommercial", "nd": "NoDerivatives", "sa": "ShareAlike"}
+_CONDITIONS = {
+    "by": "Attribution",
+    "nc": "NonCommercial",
+    "nd": "NoDerivatives",
+    "sa": "ShareAlike",
+}
 _COMBINATIONS = ("by", "by-sa", "by-nd", "by-nc", "by-nc-sa", "by-nc-nd")
 _VERSIONS = ("2.0", "2.5", "3.0", "4.0")
 
@@ -79,5 +85,7 @@ def _creative_commons_phrases() -> list[tuple[str, str]]:
 def standard_templates(spark: SparkSession) -> DataFrame:
     """``label``, ``template`` and the ``min_coverage`` of its words that a match needs."""
     phrases = (*BASE_PHRASES, *OTHER_PHRASES, *_creative_commons_phrases())
-    rows = [(*phrase, 1.0) for phrase in phrases] + [(*notice, NOTICE_COVERAGE) for notice in NOTICES]
-    return spark.createDataFrame(rows, "label string, template string, min_coverage double").coalesce(1)
+    rows = [(*phrase, 1.0) for phrase in phrases]
+    rows += [(*notice, NOTICE_COVERAGE) for notice in NOTICES]
+    columns = list(zip(*rows, strict=True))
+    return spark.createDataFrame(pa.table(columns, ["label", "template", "min_coverage"]))

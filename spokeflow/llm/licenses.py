@@ -70,9 +70,9 @@ def _prepared(templates: DataFrame, gram_words: int) -> tuple[DataFrame, list[in
     k-grams, which gives the votes that a true match is sure to have.
     """
     coverage = F.coalesce(F.col("min_coverage").cast("double"), F.lit(1.0))
-    split = templates.select("label", "template", coverage.alias("min_coverage")).dropna().distinct()
-    split = split.withColumn("words", word_list("template", ALPHANUMERIC)).where("size(words) > 0")
-    sized = split.selectExpr(
+    given = templates.select("label", "template", coverage.alias("min_coverage")).dropna()
+    split = given.distinct().withColumn("words", word_list("template", ALPHANUMERIC))
+    sized = split.where("size(words) > 0").selectExpr(
         "xxhash64(label, template, min_coverage) AS template_id",
         "label",
         "template",
@@ -91,7 +91,9 @@ def _bands(votes: DataFrame) -> DataFrame:
     diagonals = votes.groupBy(*pair, "diagonal").agg(F.count("*").alias("votes"))
     in_order = Window.partitionBy(*pair).orderBy("diagonal")
     is_apart = F.col("diagonal") - F.lag("diagonal").over(in_order) > F.col("slack")
-    numbered = diagonals.withColumn("apart", is_apart).withColumn("band", F.count_if("apart").over(in_order))
+    numbered = diagonals.withColumn("apart", is_apart).withColumn(
+        "band", F.count_if("apart").over(in_order)
+    )
     return (
         numbered.groupBy(*pair, "band")
         .agg(
@@ -110,8 +112,12 @@ def _verified(words: Words, row: int, band: dict) -> Iterator[tuple]:
     for diagonal in band["diagonals"]:
         if diagonal + len(template) // 2 in taken and slack:
             continue
-        places = range(max(diagonal - slack, 0), min(diagonal + len(template) + slack, words.counts[row]))
-        nearby = [words.data[words.starts[origin + i] : words.ends[origin + i]].lower() for i in places]
+        places = range(
+            max(diagonal - slack, 0), min(diagonal + len(template) + slack, words.counts[row])
+        )
+        nearby = [
+            words.data[words.starts[origin + i] : words.ends[origin + i]].lower() for i in places
+        ]
         *runs, _ = SequenceMatcher(None, nearby, template, autojunk=False).get_matching_blocks()
         matched = sum(run.size for run in runs)
         if runs and matched >= len(template) - slack:
@@ -134,7 +140,9 @@ def find_licenses(docs: DataFrame, templates: DataFrame, gram_words: int = GRAM_
     if gram_words < 1:
         raise ValueError(f"gram_words must be positive, not {gram_words}")
     templates, widths = _prepared(templates, gram_words)
-    wording = templates.selectExpr("template_id", "slack", "sure_votes", "width AS own_width", "template")
+    wording = templates.selectExpr(
+        "template_id", "slack", "sure_votes", "width AS own_width", "template"
+    )
     places = _grams(wording.withColumn("text", text_bytes("template")).drop("template"), widths)
     places = places.where("width = own_width").drop("width", "own_width")
     places = materialize(places.withColumnRenamed("position", "offset"), "template-grams")
@@ -155,4 +163,6 @@ def find_licenses(docs: DataFrame, templates: DataFrame, gram_words: int = GRAM_
             ]
             yield pa.record_batch([chunk["doc_id"], words.counts, spans], schema=_FINDINGS)
 
-    return lookup_join(texts, candidates, _ROW, "left").mapInArrow(verify, from_arrow_schema(_FINDINGS))
+    return lookup_join(texts, candidates, _ROW, "left").mapInArrow(
+        verify, from_arrow_schema(_FINDINGS)
+    )

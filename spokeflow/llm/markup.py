@@ -34,10 +34,10 @@ _CLOSED_BY = {
 }
 # Words in a class, id or role by which sites name the parts around an article.
 _FURNITURE_WORDS = frozenset(
-    """ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies footer header masthead menu modal nav navbar
-    navigation newsletter notice pagination popup promo related replies share sidebar social sponsor
-    sponsored subscribe toolbar""".split()
+    """ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment
+    comments complementary consent contentinfo cookie cookies footer header masthead menu modal nav
+    navbar navigation newsletter notice pagination popup promo related replies share sidebar social
+    sponsor sponsored subscribe toolbar""".split()
 )
 _ARTICLE_NAMES = frozenset("role=main itemprop=articlebody".split())
 # A class such as "has-sidebar" or "tag-social" describes the page, not the element.

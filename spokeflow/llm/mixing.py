@@ -54,7 +54,9 @@ def document_sizes(docs: DataFrame) -> DataFrame:
 
 def _source_sizes(sizes: DataFrame) -> DataFrame:
     """One row per source. Tree nodes hold a count for each, so their number is checked."""
-    sources = materialize(sizes.groupBy("source").agg(F.sum("size").alias("source_size")), "sources")
+    sources = materialize(
+        sizes.groupBy("source").agg(F.sum("size").alias("source_size")), "sources"
+    )
     if (count := sources.count()) > MAX_SOURCES:
         raise ValueError(f"{count} sources are more than {MAX_SOURCES}; mix coarser groups of them")
     return sources
@@ -123,7 +125,9 @@ def hypergeometric(total: Column, marked: Column, drawn: Column, uniform: Column
         start = F.expr("struct(0D AS mass, 0D AS log_next, 0L AS passed)")
         return F.aggregate(F.sequence(low, high), start, step)
 
-    return _let(uniform * walk(F.lit(0.0)).mass, lambda goal: F.least(low + walk(goal).passed, high))
+    return _let(
+        uniform * walk(F.lit(0.0)).mass, lambda goal: F.least(low + walk(goal).passed, high)
+    )
 
 
 def _halved(nodes: DataFrame, shard_blocks: int, seed: int) -> DataFrame:
@@ -186,7 +190,8 @@ def permuted(index: Column, size: Column, key: Column) -> Column:
 
     def swap_or_not(place: Column, step: Column) -> Column:
         partner = F.pmod(F.pmod(F.xxhash64(key, step), size) - place, size)
-        return F.when(F.xxhash64(key, step, F.greatest(place, partner)) < 0, partner).otherwise(place)
+        swaps = F.xxhash64(key, step, F.greatest(place, partner)) < 0
+        return F.when(swaps, partner).otherwise(place)
 
     return F.aggregate(F.sequence(F.lit(1), F.lit(_PERMUTATION_STEPS)), index, swap_or_not)
 
@@ -270,7 +275,9 @@ def mix_sources(
     tapes = materialize(numbered, "tapes")
     placed = materialize(_laid_out(sizes, tapes, seed), "tape-places")
     dealt = _dealt_blocks(tapes, shard_blocks, seed)
-    pieces = materialize(dealt.join(_cut_into_blocks(placed, block_words), ["tape", "block"]), "mix")
+    pieces = materialize(
+        dealt.join(_cut_into_blocks(placed, block_words), ["tape", "block"]), "mix"
+    )
 
     # A piece finds its row by where that starts on the tape, which also tells repeats apart.
     start = F.expr(f"block * {block_words} + block_offset - first_word - epoch * source_size")
@@ -288,15 +295,10 @@ def mixed_texts(docs: DataFrame, mix: Mix) -> DataFrame:
 
     Pieces keep their white space: those of one document and epoch add up to its text.
     """
-    key = ["doc_id", "variant"]
-    piece = F.struct(*mix.pieces.drop(*key).columns)
-    wanted = mix.pieces.groupBy(*key).agg(F.collect_list(piece).alias("pieces"))
-    texts = null_safe_join(docs.select(*row_key(), "text"), wanted, key)
-    # The join has brought repeats together, so setting them aside needs no further shuffle.
-    same_row = Window.partitionBy(
-        *(part for name in key for part in (F.coalesce(name, F.lit(0)), F.isnull(name)))
-    )
-    once = texts.withColumn("copy", F.row_number().over(same_row.orderBy(F.lit(0)))).where("copy = 1")
+    piece = F.struct(*mix.pieces.drop("doc_id", "variant").columns)
+    by_row = mix.pieces.groupBy(F.struct("doc_id", "variant").alias("row"))
+    texts = docs.select(F.struct(*row_key()).alias("row"), "text").dropDuplicates(["row"])
+    wanted = texts.join(by_row.agg(F.collect_list(piece).alias("pieces")), "row")
     words = F.regexp_extract_all("text", F.lit(_WORD_WITH_SPACING), 0)
     cut = F.transform(
         "pieces",
@@ -305,6 +307,6 @@ def mixed_texts(docs: DataFrame, mix: Mix) -> DataFrame:
         ),
     )
     # Exploding a single array pins the split, which would otherwise be redone for every piece.
-    split = once.select("doc_id", "pieces", F.explode(F.array(words)).alias("words"))
+    split = wanted.select("row.doc_id", "pieces", F.explode(F.array(words)).alias("words"))
     pieces = split.select("doc_id", F.inline(cut))
     return pieces.repartition("shard").sortWithinPartitions("shard", "position", "block_offset")

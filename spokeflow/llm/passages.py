@@ -8,6 +8,8 @@ only the words along promising chains are fetched and aligned.
 
 Windows are one k-mer shorter than a seed has words, so every joint between two pieces of older
 text is spanned by a seed of its own. A passage is thus found even if it was pieced together.
+Where a phrase recurs in quick succession, its first occurrence in the corpus may be a run too short
+to count, so such places also get a seed of a whole passage's length.
 """
 
 from collections import defaultdict
@@ -27,6 +29,7 @@ from spokeflow.llm.words import (
     as_packed,
     chunks,
     encoded_texts,
+    fold_hashes,
     gram_hashes,
     ranges,
 )
@@ -37,10 +40,14 @@ SEED_WORDS = 10
 MIN_WORDS = 50
 
 _MATCH = pa.struct(dict.fromkeys(Match._fields, pa.int32()))
-_CHAINS = pa.schema({"doc_id": pa.int64(), "source_doc_id": pa.int64(), "matches": pa.list_(_MATCH)})
+_CHAINS = pa.schema(
+    {"doc_id": pa.int64(), "source_doc_id": pa.int64(), "matches": pa.list_(_MATCH)}
+)
 _PLACE = ("doc_id", "first_word", "last_word")
 _PASSAGES = pa.schema(
-    dict.fromkeys((*_PLACE, *(f"source_{name}" for name in _PLACE), "n_matched", "n_edits"), pa.int64())
+    dict.fromkeys(
+        (*_PLACE, *(f"source_{name}" for name in _PLACE), "n_matched", "n_edits"), pa.int64()
+    )
 )
 _WORD_BYTES = 4
 
@@ -58,16 +65,36 @@ def _minimizers(grams: np.ndarray, bounds: np.ndarray, window: int) -> np.ndarra
     return chosen[np.diff(chosen, prepend=-1) != 0]
 
 
-def _seeds(texts: DataFrame, seed_words: int) -> DataFrame:
+def _recurring(seeds: np.ndarray, places: np.ndarray, reach: int) -> np.ndarray:
+    """Which of the seeds, given in order of place, come again within ``reach`` words."""
+    recurs = np.zeros(len(seeds), bool)
+    for step in range(1, min(reach, len(seeds) - 1) + 1):
+        same = np.flatnonzero(seeds[step:] == seeds[:-step])
+        recurs[same[places[same + step] - places[same] <= reach]] = True
+    return recurs
+
+
+def _seeds(texts: DataFrame, seed_words: int, min_words: int) -> DataFrame:
+    """``doc_id``, ``seed`` and ``position`` of the minimizers, and of the long seeds of runs."""
+
+    def rows(chunk: pa.RecordBatch, words: Words, seeds: np.ndarray, places: np.ndarray):
+        bounds = np.searchsorted(places, words.bounds)
+        positions = (places - np.repeat(words.bounds[:-1], np.diff(bounds))).astype(np.int32)
+        lists = [as_lists(values, bounds) for values in (seeds.view(np.int64), positions)]
+        return pa.record_batch([chunk["doc_id"], *lists], ["doc_id", "seed", "position"])
+
     def pick(batches):
         for chunk in chunks(batches):
             words = Words(chunk["text"], NON_BLANK)
-            grams, bounds = gram_hashes(words.hashes(), words.bounds, seed_words)
+            hashes = words.hashes()
+            grams, bounds = gram_hashes(hashes, words.bounds, seed_words)
             chosen = _minimizers(grams, bounds, seed_words - 1)
-            own = np.searchsorted(chosen, bounds)
-            positions = (chosen - np.repeat(bounds[:-1], np.diff(own))).astype(np.int32)
-            lists = [as_lists(values, own) for values in (grams[chosen].view(np.int64), positions)]
-            yield pa.record_batch([chunk["doc_id"], *lists], ["doc_id", "seed", "position"])
+            owners = np.searchsorted(bounds, chosen, "right") - 1
+            seeds, places = grams[chosen], chosen - bounds[owners] + words.bounds[owners]
+            yield rows(chunk, words, seeds, places)
+            has_room = places + min_words <= words.bounds[owners + 1]
+            runs = places[has_room & _recurring(seeds, places, min_words)]
+            yield rows(chunk, words, fold_hashes(hashes[runs + i] for i in range(min_words)), runs)
 
     picked = texts.mapInArrow(pick, "doc_id long, seed array<long>, position array<int>")
     return picked.select("doc_id", F.inline(F.arrays_zip("seed", "position")))
@@ -78,7 +105,9 @@ def _first_occurrences(seeds: DataFrame) -> DataFrame:
     # One decimal holds both document and position, which keeps the aggregate a hashed one.
     place = F.expr("CAST(doc_id AS decimal(19)) * 2147483648 + position")
     groups = seeds.groupBy("seed").agg(
-        F.min(place).alias("place"), F.max("doc_id").alias("last_doc_id"), F.count("*").alias("uses")
+        F.min(place).alias("place"),
+        F.max("doc_id").alias("last_doc_id"),
+        F.count("*").alias("uses"),
     )
     firsts = groups.where("uses > 1").selectExpr(
         "seed",
@@ -120,7 +149,9 @@ def _chains(anchors: DataFrame, seed_words: int, min_words: int) -> DataFrame:
 
     def chain(batches):
         for batch in batches:
-            flat = np.column_stack([field.to_numpy() for field in batch["anchors"].flatten().flatten()])
+            flat = np.column_stack(
+                [field.to_numpy() for field in batch["anchors"].flatten().flatten()]
+            )
             lists = np.split(flat, np.cumsum(batch["anchors"].value_lengths().to_numpy())[:-1])
             rows = []
             for doc_id, own in zip(batch["doc_id"].to_pylist(), lists, strict=True):
@@ -152,26 +183,35 @@ def _requests(chains: DataFrame, margin: int) -> DataFrame:
     sides = (
         f"""named_struct('side', {side}, 'doc_id', {prefix}doc_id,
             'origin', greatest(matches[0].{prefix}start - {margin}, 0),
-            'end', element_at(matches, -1).{prefix}start + element_at(matches, -1).length + {margin})"""
+            'end', last.{prefix}start + last.length + {margin})"""
         for side, prefix in enumerate(("", "source_"))
     )
-    return chains.selectExpr("chain_id", f"inline(array({', '.join(sides)}))")
+    ended = chains.withColumn("last", F.element_at("matches", -1))
+    return ended.selectExpr("chain_id", f"inline(array({', '.join(sides)}))")
 
 
 def _aligned(chains: DataFrame, min_words: int) -> DataFrame:
     def passages_of(chain: dict) -> Iterator[tuple]:
         here, there = chain["here"]["origin"], chain["there"]["origin"]
         a, b = (memoryview(chain[side]["words"]).cast("I") for side in ("here", "there"))
-        matches = (Match(m["start"] - here, m["source_start"] - there, m["length"]) for m in chain["matches"])
+        matches = (
+            Match(m["start"] - here, m["source_start"] - there, m["length"])
+            for m in chain["matches"]
+        )
         for found in align_chain(matches, a, b):
             if found.matched >= min_words:
                 copy = (chain["doc_id"], here + found.start, here + found.end - 1)
-                source = (chain["source_doc_id"], there + found.source_start, there + found.source_end - 1)
+                source = (
+                    chain["source_doc_id"],
+                    there + found.source_start,
+                    there + found.source_end - 1,
+                )
                 yield *copy, *source, found.matched, found.edits
 
     def align(batches):
         for batch in batches:
-            if rows := [row for chain in batch.to_struct_array() for row in passages_of(chain.as_py())]:
+            rows = [row for chain in batch.to_struct_array() for row in passages_of(chain.as_py())]
+            if rows:
                 yield pa.record_batch(list(zip(*rows, strict=True)), schema=_PASSAGES)
 
     return chains.mapInArrow(align, from_arrow_schema(_PASSAGES))
@@ -180,7 +220,8 @@ def _aligned(chains: DataFrame, min_words: int) -> DataFrame:
 def _outermost(passages: DataFrame) -> DataFrame:
     """Leave out each passage that lies within another of the same document."""
     order = ("first_word", F.desc("last_word"), "n_edits", "source_doc_id", "source_first_word")
-    earlier = Window.partitionBy("doc_id").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    in_order = Window.partitionBy("doc_id").orderBy(*order)
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     marked = passages.withColumn("reached", F.max("last_word").over(earlier))
     return marked.where("reached IS NULL OR reached < last_word").drop("reached")
 
@@ -200,23 +241,29 @@ def repeated_passages(
         raise ValueError("seed_words must be from 2 to 256, and at most half of min_words")
     texts = encoded_texts(docs).where("doc_id IS NOT NULL")
     with workspace(docs.sparkSession, "passages") as work:
-        seeds = _seeds(texts, seed_words)
+        seeds = _seeds(texts, seed_words, min_words)
         firsts = work.store(_first_occurrences(seeds), "seeds")
         anchors = lookup_join(seeds, firsts, ["seed"], uses="uses").where("doc_id != source_doc_id")
         chains = _chains(anchors, seed_words, min_words)
-        chains = work.store(chains.withColumn("chain_id", F.monotonically_increasing_id()), "chains")
+        chains = work.store(
+            chains.withColumn("chain_id", F.monotonically_increasing_id()), "chains"
+        )
 
         requests = _requests(chains, 2 * min_words)
         involved = work.store(requests.groupBy("doc_id").count(), "involved")
         words = _word_hashes(lookup_join(texts, involved.select("doc_id"), ["doc_id"], "left_semi"))
-        served = salted_join(requests, words, ["doc_id"], find_hot_keys(involved, ["doc_id"], "count"))
+        served = salted_join(
+            requests, words, ["doc_id"], find_hot_keys(involved, ["doc_id"], "count")
+        )
         stretch = f"substr(words, origin * {_WORD_BYTES} + 1, (end - origin) * {_WORD_BYTES})"
         sides = served.selectExpr("chain_id", "side", f"struct(origin, {stretch} AS words) AS own")
         paired = sides.groupBy("chain_id").agg(
             F.expr("max(own) FILTER (WHERE side = 0) AS here"),
             F.expr("max(own) FILTER (WHERE side = 1) AS there"),
         )
-        return materialize(_outermost(_aligned(chains.join(paired, "chain_id"), min_words)), "passages")
+        return materialize(
+            _outermost(_aligned(chains.join(paired, "chain_id"), min_words)), "passages"
+        )
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
@@ -228,19 +275,23 @@ def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     def cut(batches):
         for chunk in chunks(batches):
             words = Words(chunk["text"], NON_BLANK)
-            kept_bytes, kept_words = np.ones(len(words.data), bool), np.ones(len(words.starts), bool)
+            kept_bytes = np.ones(len(words.data), bool)
+            kept_words = np.ones(len(words.starts), bool)
             next_starts = np.append(words.starts[1:], len(words.data))
             for row, spans in enumerate(chunk["spans"].to_pylist()):
                 for first, last in np.reshape(spans or (), (-1, 2)).astype(int) + words.bounds[row]:
                     if first <= (last := min(last, words.bounds[row + 1] - 1)):
                         stop = min(next_starts[last], words.byte_bounds[row + 1])
-                        kept_bytes[words.starts[first] : stop] = kept_words[first : last + 1] = False
+                        kept_bytes[words.starts[first] : stop] = False
+                        kept_words[first : last + 1] = False
             bounds = np.searchsorted(np.flatnonzero(kept_bytes), words.byte_bounds)
             texts = as_packed(np.frombuffer(words.data, np.uint8)[kept_bytes], bounds)
             removed = np.diff(np.searchsorted(np.flatnonzero(~kept_words), words.bounds))
             yield pa.record_batch({"doc_id": chunk["doc_id"], "text": texts, "n_removed": removed})
 
-    spans = passages.groupBy("doc_id").agg(F.collect_set(F.array("first_word", "last_word")).alias("spans"))
+    spans = passages.groupBy("doc_id").agg(
+        F.collect_set(F.array("first_word", "last_word")).alias("spans")
+    )
     marked = lookup_join(encoded_texts(docs), materialize(spans, "spans"), ["doc_id"], "left")
     cleaned = marked.mapInArrow(cut, "doc_id long, text binary, n_removed long")
     return cleaned.withColumn("text", F.col("text").cast("string"))

@@ -119,7 +119,8 @@ class _Segment:
         by_rarity = np.argsort(self.sizes[phrases], axis=1, kind="stable")
         rarest = phrases[np.arange(len(phrases)), by_rarity[:, 0]]
         which = np.repeat(np.arange(len(phrases)), self.sizes[rarest])
-        starts = self.positions[ranges(self.bounds[rarest], self.sizes[rarest])] - by_rarity[which, 0]
+        occurrences = self.positions[ranges(self.bounds[rarest], self.sizes[rarest])]
+        starts = occurrences - by_rarity[which, 0]
         for offsets in by_rarity.T[1:]:
             expected = starts + offsets[which]
             nearest = self.at_or_after(phrases[which, offsets[which]], expected - slop)
@@ -133,7 +134,8 @@ class _Segment:
         if slop == 0:
             return np.stack([which, starts, starts + length - 1])
         # Walk forward from each possible start to the earliest end, then back to the latest start.
-        which, starts = np.repeat(which, slop + 1), np.add.outer(starts, -np.arange(slop + 1)).ravel()
+        which = np.repeat(which, slop + 1)
+        starts = np.subtract.outer(starts, np.arange(slop + 1)).ravel()
         last = starts - 1
         for terms in phrases.T:
             last = self.at_or_after(terms[which], last + 1)
@@ -162,7 +164,9 @@ def _search_segment(rows: pa.Table, asked: pa.Table, slop: int) -> pa.Table:
             doc = np.searchsorted(segment.doc_starts, first, "right") - 1
             origin = segment.doc_starts[doc]
             columns = [ids[part][which], segment.doc_ids.take(doc), first - origin, last - origin]
-            found.append(pa.table(columns, _MATCH_COLUMNS).filter(last < segment.doc_starts[doc + 1]))
+            found.append(
+                pa.table(columns, _MATCH_COLUMNS).filter(last < segment.doc_starts[doc + 1])
+            )
     return pa.concat_tables(found)
 
 

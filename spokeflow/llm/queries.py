@@ -145,7 +145,8 @@ shingles AS (
     SELECT DISTINCT doc_id,
            unnest([words[i:i + 4] FOR i IN range(1, greatest(len(words) - 4, 1) + 1)]) AS shingle
     FROM texts WHERE len(words) > 0),
-sizes AS (SELECT doc_id, count(shingle) AS n FROM texts LEFT JOIN shingles USING (doc_id) GROUP BY 1),
+sizes AS (
+    SELECT doc_id, count(shingle) AS n FROM texts LEFT JOIN shingles USING (doc_id) GROUP BY 1),
 shared AS (
     SELECT a.doc_id AS src, b.doc_id AS dst, count(*) AS n
     FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL),
@@ -174,7 +175,9 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def license_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences that each document names or quotes; ``score`` is its best span's coverage."""
-    found = licenses.find_licenses(read_table(spark, data_dir, "documents"), standard_templates(spark))
+    found = licenses.find_licenses(
+        read_table(spark, data_dir, "documents"), standard_templates(spark)
+    )
     phrases = [phrase for _, phrase in BASE_PHRASES]
 
     def labels(spans: str) -> Column:

@@ -9,7 +9,9 @@ from spokeflow.operators.skew import lookup_join
 from spokeflow.sources.scratch import materialize
 
 
-def filter_by_keys(docs: DataFrame, keys: Sequence[Column], listed: DataFrame, how: str) -> DataFrame:
+def filter_by_keys(
+    docs: DataFrame, keys: Sequence[Column], listed: DataFrame, how: str
+) -> DataFrame:
     """The rows whose ``keys`` are (``left_semi``) or are not (``left_anti``) in a stored table.
 
     Rows travel as one struct, so none of their column names can clash with those of the join.

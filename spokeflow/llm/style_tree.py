@@ -51,7 +51,9 @@ _IDS = pa.list_(pa.int64())
 _OUTLINE = {
     "layout": pa.int64(),
     "elements": pa.list_(
-        pa.struct({"node": pa.int64(), "parent": pa.int64(), "label": pa.string(), "style": pa.int64()})
+        pa.struct(
+            {"node": pa.int64(), "parent": pa.int64(), "label": pa.string(), "style": pa.int64()}
+        )
     ),
     "contents": pa.list_(
         pa.struct(
@@ -59,7 +61,10 @@ _OUTLINE = {
         )
     ),
 }
-_RUNS = {"layout": pa.int64(), "runs": pa.list_(pa.struct({"leaf": pa.int64(), "text": pa.string()}))}
+_RUNS = {
+    "layout": pa.int64(),
+    "runs": pa.list_(pa.struct({"leaf": pa.int64(), "text": pa.string()})),
+}
 
 
 class StyleTree(NamedTuple):
@@ -80,12 +85,16 @@ def _parsed(pages: DataFrame, describe: Callable[[Page], tuple], columns: dict)
     def parse(batches):
         for chunk in chunks(batches):
             sources = zip(chunk["host"].to_pylist(), chunk["text"].to_pylist(), strict=True)
-            rows = [describe(Page(host, markup.decode(errors="replace"))) for host, markup in sources]
+            rows = [
+                describe(Page(host, markup.decode(errors="replace"))) for host, markup in sources
+            ]
             yield pa.record_batch([*chunk.columns[:3], *zip(*rows, strict=True)], schema=schema)
 
     # A page without a host is a site of its own.
     host = F.coalesce(host_of(F.col("url")), F.xxhash64("page_id", "html").cast("string"))
-    sites = pages.select(F.col("page_id").cast("long"), "url", host.alias("host"), text_bytes("html"))
+    sites = pages.select(
+        F.col("page_id").cast("long"), "url", host.alias("host"), text_bytes("html")
+    )
     return sites.mapInArrow(parse, from_arrow_schema(schema))
 
 
@@ -127,7 +136,8 @@ def _scored_leaves(contents: DataFrame, priors: Mapping[str, Prior]) -> DataFram
         F.sum("chars").alias("chars"), F.log(F.count("*")).alias("information")
     )
     spread = sentences.groupBy("leaf").agg(
-        F.sum("chars").alias("chars"), F.expr("sum(chars * information) / sum(chars) AS information")
+        F.sum("chars").alias("chars"),
+        F.expr("sum(chars * information) / sum(chars) AS information"),
     )
     leaves = contents.groupBy("leaf", "role", "path").agg(F.count("*").alias("pages"))
     table = F.create_map(*(F.lit(x) for role, prior in priors.items() for x in (role, list(prior))))

@@ -3,7 +3,7 @@
 Every distinct word of a batch goes once through the lexicon's Levenshtein automaton. Each match is
 then weighed by its context window: words aimed at the reader raise it, while quotation marks,
 reporting words and negations lower it. A logistic model turns the amount and density of what
-remains into a score. The lexicon is a seed list plus what labelled documents teach, in any language.
+remains into a score. The lexicon is a seed list plus what labelled documents teach.
 """
 
 import re
@@ -33,6 +33,11 @@ SEED_TERMS = tuple(
     """asshole bastard bitch clown cretin dimwit disgusting dumbass idiot imbecile jerk loser moron
     pathetic scum scumbag stupid trash worthless""".split()
 )
+# Ordinary English words that are an edit or two away from a seed term.
+SEED_LOOKALIKES = frozenset(
+    """batch birch blown botch brash closer crash crown ditch flown hitch idiom itch laser
+    loner looser lose loses lover lower maroon mormon pitch poser thrash witch wordless""".split()
+)
 # Words near an insult that aim it at the reader, report it, or deny it, in four languages.
 ADDRESSING = frozenset("you your yours yourself du dich dein tu toi vous eres usted".split())
 REPORTING = frozenset(
@@ -48,7 +53,9 @@ CALIBRATION_ROWS = 200_000
 
 _ADDRESSED, _REPORTED, _NEGATED, _QUOTED, _PER_EDIT = 2.0, 0.3, 0.5, 0.2, 0.6
 _NEGATION_WORDS = 3
-_OPEN_QUOTE = re.compile(r"""(?:[“„«‘]|(?<![^\s(\[:])["'](?!\s))(?:[^"'“”„«»‘’]|(?<=\w)['’](?=\w))*$""")
+_OPEN_QUOTE = re.compile(
+    r"""(?:[“„«‘]|(?<![^\s(\[:])["'](?!\s))(?:[^"'“”„«»‘’]|(?<=\w)['’](?=\w))*$"""
+)
 _CLOSE_QUOTE = re.compile(r"""["'“”»’](?!\w)""")
 _LEAST_SUPPORT, _LEAST_PRECISION, _LONGEST_TERM = 2, 0.8, 40
 _CALIBRATION_FOLDS = 4
@@ -73,7 +80,7 @@ class ToxicityModel:
     """
 
     terms: tuple[str, ...] = SEED_TERMS
-    innocent: frozenset[str] = frozenset()
+    innocent: frozenset[str] = SEED_LOOKALIKES
     weights: tuple[float, float, float] = (-5.0, 1.0, 2.0)
 
 
@@ -103,7 +110,9 @@ def _hits_in(words: Words, lexicon: FuzzyLexicon, innocent: frozenset[str]) -> p
         start = words.ends[first] if first >= words.bounds[row] else words.byte_bounds[row]
         stop = words.starts[last] if last < words.bounds[row + 1] else words.byte_bounds[row + 1]
         cuts = (start, words.starts[place], words.ends[place], stop)
-        before, own, after = (words.data[a:b].decode(errors="replace") for a, b in zip(cuts, cuts[1:]))
+        before, own, after = (
+            words.data[a:b].decode(errors="replace") for a, b in zip(cuts, cuts[1:])
+        )
         opening, closing = re.match(r"\W*", own)[0], re.search(r"\W*$", own)[0]
         edits, term = matches[codes[place]]
         context = context_weight(before + opening, closing + after)
@@ -177,7 +186,9 @@ def _word_counts(examples: DataFrame) -> DataFrame:
             keys = np.sort(words.owners() << 32 | codes)
             rows, codes = np.divmod(keys[np.diff(keys, prepend=-1) != 0], 2**32)
             toxic, folds = (np.array(chunk[name])[rows] for name in ("toxic", "calibrates"))
-            spellings = pa.array(map(_plain, vocabulary.to_numpy(zero_copy_only=False)), pa.string())
+            spellings = pa.array(
+                map(_plain, vocabulary.to_numpy(zero_copy_only=False)), pa.string()
+            )
             for fold in (False, True):
                 documents = np.bincount(codes[folds == fold], minlength=len(spellings))
                 toxic_ones = np.bincount(codes[toxic & (folds == fold)], minlength=len(spellings))
@@ -185,15 +196,22 @@ def _word_counts(examples: DataFrame) -> DataFrame:
                 counts = pa.record_batch(columns, ["word", "calibrates", "documents", "toxic"])
                 yield counts.filter(documents > 0)
 
-    counts = examples.mapInArrow(count, "word string, calibrates boolean, documents long, toxic long")
+    counts = examples.mapInArrow(
+        count, "word string, calibrates boolean, documents long, toxic long"
+    )
     usable = counts.where(F.length("word").between(2, _LONGEST_TERM))
     return usable.groupBy("word").agg(
         *(F.sum(name).alias(name) for name in ("documents", "toxic")),
-        *(F.expr(f"sum(if(calibrates, 0, {name})) AS other_{name}") for name in ("documents", "toxic")),
+        *(
+            F.expr(f"sum(if(calibrates, 0, {name})) AS other_{name}")
+            for name in ("documents", "toxic")
+        ),
     )
 
 
-def _learned_lexicon(counts: DataFrame, toxic_share: float, seed_terms: Iterable[str]) -> ToxicityModel:
+def _learned_lexicon(
+    counts: DataFrame, toxic_share: float, seed_terms: Iterable[str]
+) -> ToxicityModel:
     """Add the words that mark toxic documents beyond chance, and exempt harmless lookalikes."""
     precision = F.try_divide("toxic", "documents")
     # A Chernoff bound on the chance of so many toxic documents, against the number of words tried.
@@ -201,7 +219,9 @@ def _learned_lexicon(counts: DataFrame, toxic_share: float, seed_terms: Iterable
         (F.col("documents") - F.col("toxic")) * F.log((1 - precision) / (1 - toxic_share)), F.lit(0)
     )
     tried = counts.where(F.col("documents") >= _LEAST_SUPPORT)
-    marking = tried.where((precision >= _LEAST_PRECISION) & (surprise > np.log1p(tried.count() / 10)))
+    marking = tried.where(
+        (precision >= _LEAST_PRECISION) & (surprise > np.log1p(tried.count() / 10))
+    )
     learned = marking.orderBy(surprise.desc(), "word").take(MAX_TERMS)
     terms = tuple(sorted({*seed_terms, *(row.word for row in learned)}))
 
@@ -215,7 +235,7 @@ def _learned_lexicon(counts: DataFrame, toxic_share: float, seed_terms: Iterable
     harmless = harmless.select("word", "documents")
     lookalikes = harmless.mapInArrow(keep_lookalikes, harmless.schema)
     commonest = lookalikes.orderBy(F.desc("documents"), "word").take(MAX_INNOCENT_WORDS)
-    return ToxicityModel(terms, frozenset(row.word for row in commonest))
+    return ToxicityModel(terms, SEED_LOOKALIKES.difference(terms) | {row.word for row in commonest})
 
 
 def _fitted_weights(rows: np.ndarray, prior: np.ndarray) -> tuple[float, ...]:

@@ -19,7 +19,6 @@ from itertools import count
 from urllib.parse import quote
 
 import pyarrow as pa
-import pyarrow.fs
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,6 +28,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from spokeflow.operators.skew import lookup_join
 from spokeflow.sources.folders import Folder
 from spokeflow.sources.scratch import materialize
+from spokeflow.sources.task_files import locate
 
 REVISIT_BYTES = 1000
 DICTIONARY_BYTES = 110 * 1024
@@ -46,7 +46,9 @@ _BATCH_BYTES = 4 * 1024**2
 _INDEX = pa.schema(
     {"page_id": pa.int64(), "archive": pa.string(), "offset": pa.int64(), "length": pa.int64()}
 )
-_RAW_RECORDS = pa.schema({"warc_head": pa.string(), "http_head": pa.string(), "payload": pa.binary()})
+_RAW_RECORDS = pa.schema(
+    {"warc_head": pa.string(), "http_head": pa.string(), "payload": pa.binary()}
+)
 
 
 def _record_id(crawl: str, page_id: str) -> Column:
@@ -114,7 +116,9 @@ def warc_records(
         },
     )
     blocks = _with_originals(pages, revisit_bytes).withColumn("block", block)
-    return blocks.select("page_id", F.concat(warc_head, "block", F.lit(b"\r\n\r\n")).alias("record"))
+    return blocks.select(
+        "page_id", F.concat(warc_head, "block", F.lit(b"\r\n\r\n")).alias("record")
+    )
 
 
 def train_dictionary(
@@ -137,11 +141,6 @@ def train_dictionary(
     return zstandard.train_dictionary(size, samples, k=200, d=8, split_point=1.0).as_bytes()
 
 
-def _locate(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    """The file system and path within it, for a path as Hadoop prints it."""
-    return pyarrow.fs.FileSystem.from_uri(quote(path, safe="/:@"))
-
-
 def _batched(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     held, size = [], 0
     for row in rows:
@@ -169,7 +168,7 @@ def _write_archives(
     )
     stem = f"part-{TaskContext.get().partitionId():05d}-{uuid.uuid4().hex}"
     names = (f"{stem}-{number:03d}.warc.zst" for number in count())
-    store, base = _locate(folder)
+    store, base = locate(folder)
     pending = next(frames, None)
     while pending:
         name = next(names)
@@ -225,13 +224,15 @@ def read_index(spark: SparkSession, path: str) -> DataFrame:
 
 def _read_archive(path: str, expected: int) -> Iterator[tuple]:
     """The header sections and the payload of each record of one file, as it streams in."""
-    store, name = _locate(path)
+    store, name = locate(path)
     with store.open_input_stream(name, None) as archive:
         magic, size = struct.unpack(_FRAME_HEADER, archive.read(struct.calcsize(_FRAME_HEADER)))
         if magic != DICTIONARY_FRAME_MAGIC:
             raise ValueError(f"{path} does not begin with a dictionary frame")
         dictionary = zstandard.ZstdCompressionDict(zstandard.decompress(archive.read(size)))
-        frames = zstandard.ZstdDecompressor(dictionary).stream_reader(archive, read_across_frames=True)
+        frames = zstandard.ZstdDecompressor(dictionary).stream_reader(
+            archive, read_across_frames=True
+        )
         stream = io.BufferedReader(frames)
         for number in range(expected):
             head = b""
@@ -282,10 +283,12 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
 
 
 def restore_pages(records: DataFrame) -> DataFrame:
-    """``page_id``, ``url`` and ``html`` from ``read_warc``, revisits filled from their responses."""
+    """``page_id``, ``url`` and ``html`` from ``read_warc``, with revisits filled in."""
     responses = records.where("refers_to IS NULL")
     revisits = records.where("refers_to IS NOT NULL")
-    revisits = materialize(revisits.select("page_id", "url", "refers_to", "declared_digest"), "revisits")
+    revisits = materialize(
+        revisits.select("page_id", "url", "refers_to", "declared_digest"), "revisits"
+    )
     key = ["refers_to", "declared_digest"]
     wanted = materialize(revisits.groupBy(*key).count(), "revisited")
     payloads = responses.selectExpr("page_id AS refers_to", "declared_digest", "payload")
