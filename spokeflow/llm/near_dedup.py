@@ -9,15 +9,21 @@ Documents that agree on a band of the signature share a bucket. A bucket is neve
 its pairs, as only the components matter:
 
 1. Equal sets are reduced to one representative.
-2. Each member is compared with the bucket's pivot, which settles a group of copies of any size.
-3. Buckets that still span several components are cut into tiles, where signatures are compared.
-   A member names only its likeliest partners in other components. The allowance grows from pass to
-   pass until none is withheld, so every plausible pair is either tested or already connected.
+2. Each bucket's pivot is compared with its members, which settles a group of copies of any size.
+3. Buckets that still span several components are cut into tiles. There the members outside the
+   largest component are compared with the others by signature, and then with the plausible ones.
+
+Full sets are compared a shelf at a time. A shelf holds a few hundred documents that share a pivot,
+and a probing document meets all of them in one lookup. So no pair is ever a row, and of the links
+found only those are passed on that connect something new.
 """
 
 import hashlib
 import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import batched, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -37,17 +43,20 @@ from spokeflow.llm.words import (
     fold_hashes,
     gram_hashes,
     offsets_of,
+    ranges,
 )
 from spokeflow.operators.graph import connected_components
 from spokeflow.operators.skew import find_hot_keys, lookup_join, salted_join
 from spokeflow.sources.scratch import Workspace, materialize, workspace
 
 TILE_MEMBERS = 512
+SHELF_DOCUMENTS = 128
+SHELF_SHINGLES = 500_000
 
-_FIRST_ALLOWANCE = 8
-_ALLOWANCE_GROWTH = 32
+_LINKS_PER_BATCH = 10_000
 _SAFETY_DEVIATIONS = 5
 _SHINGLES_IN_CACHE = 65_536
+_TILE_FIELDS = ("doc_id", "component_id", "shelf", "is_main", "block", "opposite")
 
 
 @dataclass(frozen=True)
@@ -152,31 +161,66 @@ def _full_sets(texts: DataFrame, scheme: MinMaxHash) -> DataFrame:
     def shingle(batches):
         for chunk in chunks(batches):
             sets = as_packed(*scheme.shingle_sets(chunk["text"]))
-            yield pa.record_batch({"doc_id": chunk["doc_id"], "shingles": sets})
-
-    return texts.mapInArrow(shingle, "doc_id long, shingles binary")
-
-
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int, work: Workspace) -> DataFrame:
-    """Those of the stored pairs (``src``, ``dst``) whose full sets are similar enough."""
-
-    def is_similar(left: pa.Scalar, right: pa.Scalar) -> bool:
-        both = np.frombuffer(left.as_py() + right.as_py(), np.uint64)
-        shared = int(np.count_nonzero(np.diff(np.sort(both, kind="stable")) == 0))
-        return 100 * shared >= percent * (len(both) - shared) > 0
+            yield chunk.select(["doc_id", "shelf"]).append_column("shingles", sets)
+
+    return texts.mapInArrow(shingle, "doc_id long, shelf long, shingles binary")
+
+
+class _Shelf:
+    """The sets of a few documents, inverted so that one lookup intersects a set with them all."""
+
+    def __init__(self, documents: Iterable[tuple[int, np.ndarray]]):
+        ids, sets = zip(*documents, strict=True)
+        self._ids, self._sizes = np.array(ids), np.array([len(own) for own in sets])
+        self._groups = np.arange(len(ids))
+        shingles = np.concatenate(sets)
+        order = np.argsort(shingles)
+        self._shingles, self._owners = shingles[order], np.repeat(self._groups, self._sizes)[order]
+
+    def link(self, probe: np.ndarray, percent: int) -> list[int]:
+        """The documents similar to ``probe``, less those that earlier probes have connected."""
+        first, last = (np.searchsorted(self._shingles, probe, side) for side in ("left", "right"))
+        shared = np.bincount(self._owners[ranges(first, last - first)], minlength=len(self._ids))
+        union = self._sizes + len(probe) - shared
+        groups = np.unique(self._groups[(100 * shared >= percent * union) & (shared > 0)])
+        if len(groups) > 1:
+            self._groups[np.isin(self._groups, groups)] = groups[0]
+        return self._ids[groups].tolist()
+
+
+def _confirmed(probes: DataFrame, sets: DataFrame, percent: int, work: Workspace) -> DataFrame:
+    """Edges that connect each probe (``doc_id``, ``shelf``) with all it is similar to there."""
+
+    def links(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, int]]:
+        rows = (
+            ((shelf, is_probe), (doc_id, np.frombuffer(shingles.as_py(), np.uint64)))
+            for batch in batches
+            for shelf, is_probe, doc_id, shingles in zip(
+                *(column.to_pylist() for column in batch.columns[:3]), batch[3], strict=True
+            )
+        )
+        for (_, is_probe), own in groupby(rows, itemgetter(0)):
+            if not is_probe:
+                shelf = _Shelf(map(itemgetter(1), own))
+                continue
+            for _, (doc_id, shingles) in own:
+                yield from ((doc_id, x) for x in shelf.link(shingles, percent) if x != doc_id)
 
     def confirm(batches):
-        for batch in batches:
-            similar = list(map(is_similar, batch["src_set"], batch["dst_set"]))
-            yield batch.select(["src", "dst"]).filter(pa.array(similar, pa.bool_()))
-
-    loaded = pairs
-    for end in ("dst", "src"):
-        wanted = work.store(pairs.select(end).distinct(), "wanted")
-        named = sets.selectExpr(f"doc_id AS {end}", f"shingles AS {end}_set")
-        needed = lookup_join(named, wanted, [end], "left_semi")
-        loaded = salted_join(loaded, needed, [end], find_hot_keys(pairs, [end]))
-    return work.store(loaded.mapInArrow(confirm, "src long, dst long"), "links")
+        for found in batched(links(batches), _LINKS_PER_BATCH):
+            yield pa.record_batch(list(np.array(found).T), ["src", "dst"])
+
+    probes = work.store(probes.distinct(), "probes")
+    probing = work.store(probes.groupBy("doc_id").count(), "probing")
+    needed = lookup_join(sets.drop("shelf"), probing, ["doc_id"], "left_semi")
+    loaded = salted_join(probes, needed, ["doc_id"], find_hot_keys(probing, ["doc_id"], "count"))
+    visited = work.store(probes.select("shelf").distinct(), "shelves")
+    stocked = lookup_join(sets, visited, ["shelf"], "left_semi")
+    rows = stocked.selectExpr("shelf", "false AS is_probe", "doc_id", "shingles").union(
+        loaded.selectExpr("shelf", "true", "doc_id", "shingles")
+    )
+    in_turn = rows.repartition("shelf").sortWithinPartitions("shelf", "is_probe")
+    return work.store(in_turn.mapInArrow(confirm, "src long, dst long"), "links")
 
 
 def _bucket_members(distinct_sets: DataFrame, work: Workspace) -> DataFrame:
@@ -187,6 +231,21 @@ def _bucket_members(distinct_sets: DataFrame, work: Workspace) -> DataFrame:
     return work.store(lookup_join(entries, shared, ["bucket"], uses="n").drop("n"), "members")
 
 
+def _shelves(members: DataFrame, signed: DataFrame, work: Workspace) -> DataFrame:
+    """The ``shelf`` and ``sketch`` of each member. A shelf's members share their first pivot."""
+    homes = members.groupBy("doc_id").agg(F.min("pivot").alias("pivot"))
+    homes = work.store(
+        homes.join(signed.select("doc_id", "n_shingles", "sketch"), "doc_id"), "homes"
+    )
+    needed = F.greatest(F.count("*") / SHELF_DOCUMENTS, F.sum("n_shingles") / SHELF_SHINGLES)
+    sizes = homes.groupBy("pivot").agg(F.ceil(needed).alias("shelves"), F.count("*").alias("n"))
+    sized = lookup_join(
+        homes, work.store(sizes.where("shelves > 1"), "sizes"), ["pivot"], "left", "n"
+    )
+    shelf = F.xxhash64("pivot", F.pmod(F.xxhash64("doc_id"), "shelves"))
+    return work.store(sized.select("doc_id", shelf.alias("shelf"), "sketch"), "shelves")
+
+
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
     labelled = lookup_join(rows, components, ["doc_id"], "left")
     return labelled.withColumn("component_id", F.coalesce("component_id", "doc_id"))
@@ -200,7 +259,7 @@ def _unsettled(members: DataFrame, components: DataFrame, work: Workspace) -> Da
         F.max(F.struct("size", "component_id")).alias("main"), F.sum("size").alias("n")
     )
     mixed = work.store(buckets.where("main.size < n"), "buckets")
-    return work.store(lookup_join(labelled, mixed, ["bucket"], uses="n"), "members")
+    return lookup_join(labelled, mixed, ["bucket"], uses="n")
 
 
 def _tiles(members: DataFrame, tile_members: int) -> DataFrame:
@@ -214,38 +273,39 @@ def _tiles(members: DataFrame, tile_members: int) -> DataFrame:
     is_main, luck = F.col("component_id") == F.col("main.component_id"), F.xxhash64("doc_id")
     block = F.when(is_main, outer + F.pmod(luck, inner)).otherwise(F.pmod(luck, outer))
     opposite = F.sequence(F.lit(0), F.when(is_main, outer).otherwise(outer + inner) - 1)
-    placed = members.withColumn("block", block).withColumn("opposite", F.explode(opposite))
+    placed = members.withColumns(
+        {"is_main": is_main, "block": block, "opposite": F.explode(opposite)}
+    )
     tiles = placed.groupBy("bucket", F.least("block", "opposite"), F.greatest("block", "opposite"))
-    member = F.struct("doc_id", "component_id", "block", "opposite", "sketch")
-    return tiles.agg(F.sort_array(F.collect_list(member)).alias("members")).select("members")
+    member = F.struct(*_TILE_FIELDS, "sketch")
+    return tiles.agg(F.collect_list(member).alias("members")).select("members")
 
 
-def _likely_partners(tiles: DataFrame, scheme: MinMaxHash, allowance: int) -> DataFrame:
-    """Up to ``allowance`` plausible ``partners`` per tile member, and if any were ``withheld``."""
+def _plausible_shelves(tiles: DataFrame, scheme: MinMaxHash) -> DataFrame:
+    """For members outside the main component, each ``shelf`` that has a plausible partner."""
 
     def propose(batches):
         for batch in batches:
             members = batch["members"].flatten()
-            ids, components, blocks, opposites = (
-                members.field(name).to_numpy()
-                for name in ("doc_id", "component_id", "block", "opposite")
+            ids, components, shelves, is_main, blocks, opposites = (
+                np.asarray(members.field(name)) for name in _TILE_FIELDS
             )
             sketches = np.frombuffer(concatenated(members.field("sketch"))[0], np.uint8)
             sketches = sketches.reshape(-1, scheme.values)
-            bounds, found = offsets_of(batch["members"].value_lengths().to_numpy()), []
-            for start, stop in zip(bounds, bounds[1:]):
-                for own in range(start, stop):
-                    is_foreign = components[start:stop] != components[own]
-                    others = start + (is_foreign & (blocks[start:stop] == opposites[own])).nonzero()[0]
+            bounds, found = offsets_of(batch["members"].value_lengths().to_numpy()), set()
+            for tile in map(slice, bounds, bounds[1:]):
+                for own in tile.start + np.flatnonzero(~is_main[tile]):
+                    is_open = components[tile] != components[own]
+                    is_open &= blocks[tile] == opposites[own]
+                    is_open &= is_main[tile] | (ids[tile] < ids[own])
+                    others = tile.start + np.flatnonzero(is_open)
                     agreement = (sketches[others] == sketches[own]).sum(axis=1, dtype=np.int32)
-                    if plausible := int((agreement >= scheme.least_agreement).sum()):
-                        best = np.argsort(-agreement, kind="stable")[: min(plausible, allowance)]
-                        found.append((ids[own], ids[others[best]], plausible > allowance))
+                    plausible = shelves[others[agreement >= scheme.least_agreement]]
+                    found.update((ids[own], shelf) for shelf in set(plausible.tolist()))
             if found:
-                columns = [pa.array(column) for column in zip(*found, strict=True)]
-                yield pa.record_batch(columns, ["doc_id", "partners", "withheld"])
+                yield pa.record_batch(list(np.array(list(found)).T), ["doc_id", "shelf"])
 
-    return tiles.mapInArrow(propose, "doc_id long, partners array<long>, withheld boolean")
+    return tiles.mapInArrow(propose, "doc_id long, shelf long")
 
 
 def _merged(components: DataFrame, links: DataFrame, work: Workspace) -> DataFrame:
@@ -278,27 +338,19 @@ def near_duplicates(
         distinct_sets = lookup_join(linkable, copies, ["doc_id", "digest"], "left_anti")
 
         members = _bucket_members(distinct_sets, work)
-        # One pivot per member is enough here: the tiles take care of whatever stays apart.
-        pivots = work.store(members.groupBy("doc_id").agg(F.min("pivot").alias("pivot")), "pivots")
-        texts = lookup_join(encoded_texts(docs), pivots.select("doc_id"), ["doc_id"], "left_semi")
+        shelves = _shelves(members, linkable, work)
+        places = work.store(shelves.select("doc_id", "shelf").distinct(), "places")
+        texts = lookup_join(encoded_texts(docs), places, ["doc_id"])
         sets = work.store(_full_sets(texts, scheme), "sets")
-        tested = pivots.where("pivot != doc_id").selectExpr("pivot AS src", "doc_id AS dst")
-        links = _confirmed(tested, sets, scheme.threshold_percent, work)
+        pivots = members.where("pivot != doc_id").join(places, "doc_id")
+        probes = pivots.selectExpr("pivot AS doc_id", "shelf")
+        links = _confirmed(probes, sets, scheme.threshold_percent, work)
         components = _merged(copies.select("doc_id", "component_id"), links, work)
 
-        allowance, withheld = _FIRST_ALLOWANCE, True
-        while withheld and not (members := _unsettled(members, components, work)).isEmpty():
-            tiles = _tiles(members.join(linkable.select("doc_id", "sketch"), "doc_id"), tile_members)
-            named = work.store(_likely_partners(tiles, scheme, allowance), "partners")
-            pairs = named.select("doc_id", F.explode("partners").alias("partner")).selectExpr(
-                "least(doc_id, partner) AS src", "greatest(doc_id, partner) AS dst"
-            )
-            pairs = work.store(pairs.distinct().join(tested, ["src", "dst"], "left_anti"), "pairs")
-            if not pairs.isEmpty():
-                links = _confirmed(pairs, sets, scheme.threshold_percent, work)
-                components = components if links.isEmpty() else _merged(components, links, work)
-            tested, allowance = tested.union(pairs), allowance * _ALLOWANCE_GROWTH
-            withheld = not named.where("withheld").isEmpty()
+        tiles = _tiles(_unsettled(members, components, work).join(shelves, "doc_id"), tile_members)
+        links = _confirmed(_plausible_shelves(tiles, scheme), sets, scheme.threshold_percent, work)
+        if not links.isEmpty():
+            components = _merged(components, links, work)
 
         verdicts = _with_component(signed.select("doc_id", "n_shingles"), components)
         return materialize(verdicts.withColumn("kept", F.expr("doc_id <=> component_id")), "near")
