@@ -61,11 +61,11 @@ _TILE_FIELDS = ("doc_id", "component_id", "shelf", "is_main", "block", "opposite
 
 @dataclass(frozen=True)
 class MinMaxHash:
-    """The hashing scheme. By default a pair at exactly 75% is missed twice in 100,000 times."""
+    """The hashing scheme. By default a pair at exactly 75% is missed once in ten million times."""
 
     shingle_words: int = 5
     threshold_percent: int = 75
-    permutations: int = 100
+    permutations: int = 150
     band_values: int = 5
     seed: int = 0
 
