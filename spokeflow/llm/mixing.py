@@ -130,56 +130,69 @@ def hypergeometric(total: Column, marked: Column, drawn: Column, uniform: Column
     )
 
 
+def _drawn_for_left_half(wanted: Column, seed: int) -> Column:
+    """Of ``wanted`` blocks drawn from a node, how many come from its first 0, 1, 2... tapes.
+
+    The count is known for none and for all of the tapes. Each step fills in the counts midway
+    between known ones, by a draw that divides that stretch's share between its two halves.
+    """
+
+    def blocks_of_first(tapes: Column) -> Column:
+        return F.coalesce(F.get("tapes", F.least(tapes, F.size("tapes")) - 1).upto, F.lit(0))
+
+    def refined(known: Column, half: Column) -> Column:
+        def with_midpoint(count: Column, place: Column) -> Column:
+            low, middle, high = (blocks_of_first((2 * place + step) * half) for step in range(3))
+            urn = F.struct(
+                (high - low).alias("total"),
+                (middle - low).alias("marked"),
+                (F.get(known, place + 1) - count).alias("drawn"),
+                _uniform(F.lit(seed), F.col("shard"), F.col("shards"), half, place).alias("luck"),
+            )
+            draw = _let(urn, lambda own: hypergeometric(own.total, own.marked, own.drawn, own.luck))
+            is_last = place == F.size(known) - 1
+            return F.when(is_last, F.array(count)).otherwise(F.array(count, count + draw))
+
+        return F.flatten(F.transform(known, with_midpoint))
+
+    halves = "transform(sequence(length(bin(size(tapes) - 1)) - 1, 0), bit -> shiftleft(1, bit))"
+    return F.aggregate(F.expr(halves), F.array(F.lit(0), wanted).cast("array<long>"), refined)
+
+
 def _halved(nodes: DataFrame, shard_blocks: int, seed: int) -> DataFrame:
-    """Split each node of several shards in two, drawing source by source for the left half."""
+    """Split each node of several shards in two. Each half keeps only the tapes that it drew."""
     half = F.expr("shards div 2")
-
-    def draw(urn: Column, quota: Column) -> Column:
-        luck = _uniform(F.lit(seed), F.col("shard"), F.col("shards"), F.size(urn.counts))
-        return _let(
-            hypergeometric(urn.total, quota, urn.wanted, luck),
-            lambda count: F.struct(
-                (urn.total - quota).alias("total"),
-                (urn.wanted - count).alias("wanted"),
-                F.array_append(urn.counts, count).alias("counts"),
-            ),
-        )
-
-    full_urn = F.struct(
-        F.expr("aggregate(quotas, 0L, (sum, quota) -> sum + quota) AS total"),
-        (half * shard_blocks).alias("wanted"),
-        F.array().cast("array<long>").alias("counts"),
+    drawn = nodes.withColumns(
+        {"half": half, "left": _drawn_for_left_half(half * shard_blocks, seed)}
     )
-    drawn = nodes.withColumns({"half": half, "left": F.aggregate("quotas", full_urn, draw).counts})
-    children = """inline(array(
-        struct(shard, half AS shards, left AS quotas, firsts),
-        struct(shard + half AS shard, shards - half AS shards,
-               zip_with(quotas, left, (quota, gone) -> quota - gone) AS quotas,
-               zip_with(firsts, left, (first, gone) -> first + gone) AS firsts)))"""
-    return drawn.selectExpr(children).where("shards > 0")
+    gone = "(left[i + 1] - left[i])"
+    children = f"""inline(array(
+        struct(shard, half AS shards, transform(tapes, (own, i) -> struct(
+            own.tape, own.first, {gone} AS quota, left[i + 1] AS upto)) AS tapes),
+        struct(shard + half AS shard, shards - half AS shards, transform(tapes, (own, i) -> struct(
+            own.tape, own.first + {gone} AS first, own.quota - {gone} AS quota,
+            own.upto - left[i + 1] AS upto)) AS tapes)))"""
+    halves = drawn.selectExpr(children).where("shards > 0")
+    return halves.withColumn("tapes", F.filter("tapes", lambda own: own.quota > 0))
 
 
 def split_quotas(quotas: DataFrame, shard_blocks: int, seed: int) -> DataFrame:
     """Divide each ``tape``'s ``blocks`` among shards, all but the last of ``shard_blocks`` blocks.
 
-    Tapes are numbered from 0. Gives ``shard``, ``tape``, its ``quota`` there, and ``first``, the
-    number of its blocks in earlier shards.
+    Gives ``shard``, ``tape``, ``first``, the number of its blocks in earlier shards, and its
+    ``quota`` in this one.
     """
     shards = -(-(quotas.agg(F.sum("blocks")).first()[0] or 0) // shard_blocks)
-    root = quotas.agg(F.sort_array(F.collect_list(F.struct("tape", "blocks"))).alias("tapes"))
-    nodes = root.selectExpr(
-        "0L AS shard",
-        f"{shards}L AS shards",
-        "tapes.blocks AS quotas",
-        "array_repeat(0L, size(tapes)) AS firsts",
+    tapes = quotas.where("blocks > 0").selectExpr(
+        "tape", "0L AS first", "blocks AS quota", "sum(blocks) OVER (ORDER BY tape) AS upto"
     )
+    root = tapes.agg(F.sort_array(F.collect_list(F.struct("*"))).alias("tapes"))
+    nodes = root.selectExpr("0L AS shard", f"{shards}L AS shards", "tapes")
     for level in range(1, max(shards - 1, 0).bit_length() + 1):
         nodes = _halved(nodes, shard_blocks, seed)
         if level % _LEVELS_PER_STAGE == 0:
             nodes = nodes.repartition(min(2**level, shuffle_tasks(quotas.sparkSession)), "shard")
-    leaves = nodes.selectExpr("shard", "posexplode(arrays_zip(quotas, firsts)) AS (tape, own)")
-    shares = leaves.selectExpr("shard", "tape", "own.quotas AS quota", "own.firsts AS first")
-    return shares.where("quota > 0")
+    return nodes.select("shard", F.inline("tapes")).drop("upto")
 
 
 def permuted(index: Column, size: Column, key: Column) -> Column:

@@ -60,7 +60,7 @@ def test_the_tree_fills_every_shard_and_spends_every_quota(spark):
     table = spark.createDataFrame(list(enumerate(quotas)), "tape int, blocks long")
     rows = sorted(mixing.split_quotas(table, shard_blocks=40, seed=0).collect())
     filled, spent = Counter(), Counter()
-    for shard, tape, quota, first in rows:
+    for shard, tape, first, quota in rows:
         assert first == spent[tape]
         filled[shard] += quota
         spent[tape] += quota
@@ -70,6 +70,13 @@ def test_the_tree_fills_every_shard_and_spends_every_quota(spark):
     assert statistics.variance(own) == pytest.approx(40 * 0.5 * 0.5, rel=0.3)
 
 
+def test_thousands_of_small_sources_are_spread_evenly(spark):
+    quotas = spark.range(3_000).selectExpr("int(id) AS tape", "1L AS blocks")
+    shares = mixing.split_quotas(quotas, shard_blocks=1_000, seed=0)
+    shards = shares.groupBy("shard").agg(F.sum("quota"), F.avg("tape")).collect()
+    assert [row[1:] for row in shards] == [(1_000, pytest.approx(1_500, abs=90))] * 3
+
+
 def test_pieces_add_up_to_their_texts_whatever_the_partitioning(spark, configure, rng):
     rows = [
         (n, f"\n {prose(rng, rng.randint(1, 60))}\tend ", None, "abc"[n % 3]) for n in range(30)
