@@ -12,6 +12,8 @@ PLAIN, ARTICLE, OUTSIDE, FURNITURE = "plain", "article", "outside", "furniture"
 
 # Deeper elements are folded into their ancestor at this depth, with all their text.
 MAX_DEPTH = 48
+# Undeclared text of which more than this share is link text is a menu, unless it is a heading.
+MENU_LINK_SHARE = 0.7
 
 # HTML elements by how they bear on a page's text.
 _CONTAINERS = frozenset(
@@ -23,6 +25,8 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _UNSHOWN = "script|style|title|textarea|noscript|template|iframe|svg|object|canvas|audio|video"
 _FURNITURE_TAGS = frozenset("aside button dialog footer form header menu nav select".split())
 _FLOWING = frozenset("p li dd dt tr h2 h3 h4 h5 h6 blockquote pre".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_PROSE = _CONTAINERS - {"article", "div", "main", "section"}
 _CLOSED_BY = {
     "p": _CONTAINERS - {"button", "select"},
     "li": {"li"},
@@ -41,7 +45,7 @@ _FURNITURE_WORDS = frozenset(
 )
 _ARTICLE_NAMES = frozenset("role=main itemprop=articlebody".split())
 # A class such as "has-sidebar" or "tag-social" describes the page, not the element.
-_STATE_WORDS = frozenset("has no with without is tag category".split())
+_STATE_WORDS = frozenset("has no with without is open closed enabled tag category".split())
 
 _MARKUP = re.compile(
     rf"""<!--.*?(?:-->|\Z)
@@ -53,6 +57,7 @@ _MARKUP = re.compile(
 )
 _NAMING = re.compile(r"""(?<![\w-])(class|id|role|itemprop)\s*=\s*("[^"]*|'[^']*|[^\s"']+)""")
 _HIDDEN = re.compile(r"""display\s*:\s*none|\shidden(?=\s*(?:=|/?$)|\s+[\w-]+=)""")
+_SEPARATORS = re.compile(r"\W+")
 _DIGITS = re.compile(r"[0-9]+")
 
 
@@ -72,6 +77,15 @@ class Element:
     children: Counter = field(default_factory=Counter)
 
 
+@dataclass(slots=True)
+class _Run:
+    """Consecutive text of one element."""
+
+    element: Element
+    parts: list[str] = field(default_factory=list)
+    linked_chars: int = 0
+
+
 def _names(attributes: str) -> list[str]:
     """An element's classes, id and roles, less the numbers that differ from page to page."""
     attributes = _DIGITS.sub("", attributes.lower())
@@ -101,17 +115,20 @@ def _role(tag: str, names: list[str], parent: Element) -> str:
 
 
 class Page:
-    """A page's block ``elements``, and its ``runs`` of text in order, each with its element.
+    """A page's block ``elements``, and its runs of text in order, each with its element.
 
     Inline markup is dissolved. Elements at the same place on any two pages of a host get the same
-    id, as do the paragraphs or list items of one parent. A run ends in a space if a block does.
+    id, as do the paragraphs or list items of one parent. Within an article, unnamed headings, lists
+    and tables count as their parent's text, so recurring ones are not taken for a template. A run
+    ends in a space if a block does.
     """
 
     def __init__(self, host: str, markup: str):
         self._open = [Element("", "body", PLAIN, (identify(host),))]
         self._open_tags: Counter = Counter()
         self.elements = {self._open[0].path[-1]: self._open[0]}
-        self.runs: list[tuple[Element, list[str]]] = []
+        self._runs: list[_Run] = []
+        self._in_link = False
         position = 0
         for found in _MARKUP.finditer(markup):
             if found.start() > position:
@@ -122,13 +139,16 @@ class Page:
         self._add_text(html.unescape(markup[position:]))
 
     def _add_text(self, text: str) -> None:
-        if self.runs and self.runs[-1][0].path == self._open[-1].path:
-            self.runs[-1][1].append(text)
-        elif text:
-            self.runs.append((self._open[-1], [text]))
+        if not self._runs or self._runs[-1].element.path != self._open[-1].path:
+            self._runs.append(_Run(self._open[-1]))
+        self._runs[-1].parts.append(text)
+        if self._in_link:
+            self._runs[-1].linked_chars += len(_SEPARATORS.sub("", text))
 
     def _add_tag(self, tag: str, attributes: str, is_end: bool) -> None:
         is_block = tag in _CONTAINERS or tag in ("br", "hr")
+        if tag == "a" or (is_block and is_end):
+            self._in_link = not is_end and "href" in attributes.lower()
         if is_end:
             while self._open_tags[tag] and self._close() != tag:
                 pass
@@ -151,7 +171,9 @@ class Page:
         if tag not in _CONTAINERS and role == parent.role and not self._open_tags[tag]:
             return
         label = " ".join([tag, *names])
-        if len(parent.path) < MAX_DEPTH:
+        if role == parent.role == ARTICLE and tag in _PROSE and not names:
+            path = parent.path
+        elif len(parent.path) < MAX_DEPTH:
             parent.children[label] += 1
             rank = 0 if tag in _FLOWING else parent.children[label]
             path = (*parent.path, identify(parent.path[-1], label, rank))
@@ -163,8 +185,18 @@ class Page:
         self._open_tags[tag] += 1
 
     def contents(self) -> list[tuple[Element, str, str]]:
-        """Each run's element, role and text. Beside a declared article, plain text is outside."""
-        runs = [(element, "".join(parts)) for element, parts in self.runs]
-        has_article = any(element.role == ARTICLE and text.strip() for element, text in runs)
-        plain = OUTSIDE if has_article else PLAIN
-        return [(own, plain if own.role == PLAIN else own.role, text) for own, text in runs]
+        """Each run's element, role and text.
+
+        Undeclared text is outside if the page declares an article, or if it is mostly links.
+        """
+        runs = [(run, "".join(run.parts)) for run in self._runs]
+        has_article = any(run.element.role == ARTICLE and text.strip() for run, text in runs)
+
+        def role_of(run: _Run, text: str) -> str:
+            if run.element.role != PLAIN or not (has_article or run.linked_chars):
+                return run.element.role
+            is_linked = run.linked_chars > MENU_LINK_SHARE * len(_SEPARATORS.sub("", text))
+            is_menu = is_linked and run.element.tag not in _HEADINGS
+            return OUTSIDE if has_article or is_menu else PLAIN
+
+        return [(run.element, role_of(run, text), text) for run, text in runs if text]

@@ -70,7 +70,7 @@ _RUNS = {
 class StyleTree(NamedTuple):
     """``nodes`` are the scored elements of all hosts, ``leaves`` their content nodes.
 
-    ``layouts`` lists each combination of leaves that some page has.
+    ``layouts`` lists each combination of leaves that some pages have, and their ``count``.
     """
 
     nodes: DataFrame
@@ -186,7 +186,7 @@ def build_style_tree(pages: DataFrame, priors: Mapping[str, Prior] = PRIORS) ->
         leaves = materialize(_scored_leaves(contents, priors), "leaves")
         elements = work.store(_scored_styles(outlines), "elements")
         nodes = materialize(_composite_importance(leaves, elements), "nodes")
-        layouts = materialize(contents.select("layout", "leaf").distinct(), "layouts")
+        layouts = materialize(contents.groupBy("layout", "leaf").count(), "layouts")
     return StyleTree(nodes, leaves, layouts)
 
 
@@ -201,10 +201,9 @@ def _noise_by_layout(tree: StyleTree, threshold: float) -> DataFrame:
     )
     scores = tree.nodes.selectExpr("node", "importance AS branch_importance")
     weakest = F.least("importance", "branch_importance")
-    noisy = lookup_join(branches, scores, ["node"], "left").where(
-        (weakest == 0) | (weakest < threshold * F.col("main.importance"))
-    )
-    return noisy.groupBy("layout").agg(F.collect_set("leaf").alias("noise"))
+    is_noise = (weakest == 0) | (weakest < threshold * F.col("main.importance"))
+    layouts = lookup_join(branches, scores, ["node"], "left").groupBy("layout", "count")
+    return layouts.agg(F.collect_set(F.when(is_noise, F.col("leaf"))).alias("noise"))
 
 
 def extract_main_text(
@@ -218,7 +217,10 @@ def extract_main_text(
     with a null address is judged alone. Repeated rows count as pages and each get a row.
     """
     noise = materialize(_noise_by_layout(build_style_tree(pages, priors), threshold), "noise")
-    judged = lookup_join(_parsed(pages, _runs, _RUNS), noise, ["layout"], "left")
+    # Pages without text share a layout that the tree has not counted, and must not be a hot key.
+    layout = F.expr("if(exists(runs, run -> run.leaf IS NOT NULL), layout, xxhash64(page_id))")
+    parsed = _parsed(pages, _runs, _RUNS).withColumn("layout", layout)
+    judged = lookup_join(parsed, noise, ["layout"], "left", uses="count")
     kept = F.expr("filter(runs, run -> array_contains(noise, run.leaf) IS NOT TRUE).text")
     text = F.trim(F.regexp_replace(F.array_join(kept, ""), "  +", " "))
     return judged.select("page_id", "url", text.alias("text"))

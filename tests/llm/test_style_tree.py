@@ -36,6 +36,10 @@ def declared_text(markup: str) -> str:
         ("<form><article>a</article><select><option>x</select></form>", "a"),
         ('<body class="sidebar"><div class="has-sidebar">a<div class="ad-slot">x</div>', "a"),
         ('a <span class="ad">x<span>x</span>x</span> b<p hidden>x</p></div>c', "a b c"),
+        (
+            "<div><a href=1>x</a> | <a href=2>x</a></div><h1><a href=3>a</a></h1>b <a href=4>c",
+            "a b c",
+        ),
         ("<div>" * 5_000 + "a<nav>x</nav>b", "a b"),
     ],
     ids=lambda value: value[:30],
@@ -66,6 +70,14 @@ def test_repetition_alone_reveals_a_template_that_declares_nothing(spark, rng):
     assert_rows(extract_main_text(frame(spark, rows, "pages")), expected)
 
 
+def test_an_article_keeps_recurring_headings_but_not_a_recurring_box(spark, rng):
+    stories = [prose(rng, 30) for _ in range(40)]
+    markup = '<article><h2>Method</h2><p>{}</p><div class="k7">Tell a friend</div></article>'
+    rows = [(n, "http://a.example", markup.format(story)) for n, story in enumerate(stories)]
+    found = extract_main_text(frame(spark, rows, "pages")).select("page_id", "text")
+    assert_rows(found, enumerate(f"Method {story}" for story in stories))
+
+
 def test_lone_pages_copies_and_empty_pages_keep_what_they_have(spark):
     copied = "<nav>Home</nav><h1>Title</h1><p>Same&nbsp; story."
     rows = [(n, "http://copies.example/", copied) for n in [1, 1, *range(2, 30)]]
