@@ -121,23 +121,19 @@ def warc_records(
     )
 
 
-def train_dictionary(
-    records: DataFrame, size: int = DICTIONARY_BYTES, sample_records: int = DICTIONARY_RECORDS
-) -> bytes:
-    """A dictionary from the ``sample_records`` records of least hash; empty if there are none.
+def _sampled(records: DataFrame, pages: DataFrame, size: int) -> DataFrame:
+    """The ``size`` records of least hash, found from the ids so that no other record is built."""
+    lot = F.xxhash64(F.col("page_id").cast("long"))
+    last_lot = pages.select("page_id").orderBy(lot).limit(size).agg(F.max(lot)).first()[0]
+    return records.where(lot <= last_lot).orderBy(lot, F.xxhash64("record")).limit(size)
 
-    Each lends at most 32 KiB to the sample, which bounds the memory that training takes.
-    """
-    lots = records.select(
-        F.xxhash64("page_id").alias("lot"),
-        F.substring("record", 1, _SAMPLE_BYTES_PER_RECORD).alias("sample"),
-    )
-    # Finding the last winning lot first keeps every task from sending a full sample of its own.
-    last_lot = lots.select("lot").orderBy("lot").limit(sample_records).agg(F.max("lot")).first()[0]
-    if last_lot is None:
+
+def train_dictionary(sample: DataFrame, size: int = DICTIONARY_BYTES) -> bytes:
+    """A dictionary from a bounded sample of records, each lending up to 32 KiB; empty if none."""
+    drawn = sample.select(F.substring("record", 1, _SAMPLE_BYTES_PER_RECORD)).collect()
+    if not drawn:
         return b""
-    drawn = lots.where(F.col("lot") <= last_lot).orderBy("lot", "sample").take(sample_records)
-    samples = [bytes(row.sample) for row in drawn] * -(-_LEAST_SAMPLES // len(drawn))
+    samples = [bytes(record) for (record,) in drawn] * -(-_LEAST_SAMPLES // len(drawn))
     return zstandard.train_dictionary(size, samples, k=200, d=8, split_point=1.0).as_bytes()
 
 
@@ -203,12 +199,14 @@ def write_warc(
     percent-encoded. Executors write through Arrow, so ``path`` must be on a mounted file system,
     HDFS or an object store that Arrow knows.
     """
+    if dictionary_records < 1:
+        raise ValueError(f"dictionary_records must be positive, not {dictionary_records}")
     spark = pages.sparkSession
     folder = Folder(spark, path)
     if folder.names() or folder.has(INDEX_FOLDER):
         raise FileExistsError(f"{folder} is not empty")
     records = warc_records(pages, crawl, captured_at or datetime.now(UTC), revisit_bytes)
-    dictionary = train_dictionary(records, sample_records=dictionary_records)
+    dictionary = train_dictionary(_sampled(records, pages, dictionary_records))
     target = folder.create().path
 
     def write(batches):
