@@ -247,7 +247,7 @@ def _fused(evidence: DataFrame, languages: tuple[str, ...], min_confidence: floa
         likeliest("posterior").alias("language"),
         F.expr("if(n_letters > 0, round(array_max(posterior), 9), 0) AS confidence"),
     )
-    is_known = F.col("language") != UNDETERMINED if size > 1 else has_letters
+    is_known = F.col("language") != UNDETERMINED if size > 1 else F.col("confidence") > 0
     return decided.withColumn("kept", is_known & (F.col("confidence") >= min_confidence))
 
 
