@@ -2,8 +2,14 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``docs`` is what the stage before it kept and
 ``sf_dir`` is the data folder. All but the last return rows of ``docs`` unchanged.
+
+Run it as ``spark-submit corpus_pipeline.py DATA_DIR NEW_FOLDER``.
 """
 
+import argparse
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from spokeflow.llm import decontamination, exact_dedup, language_id, mixing, near_dedup
@@ -45,11 +51,32 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents, storing each one's output as Parquet."""
-    *filters, (last_name, last_stage) = STAGES
+@contextmanager
+def _staged(spark: SparkSession, sf_dir: str) -> Iterator[DataFrame]:
+    """The last stage's result, over the others' stored output, which goes when the block ends."""
+    *filters, (_, last_stage) = STAGES
     docs = read_table(spark, sf_dir, "documents")
     with workspace(spark, "corpus") as work:
         for name, stage in filters:
             docs = work.store(stage(spark, docs, sf_dir), name)
-        return materialize(last_stage(spark, docs, sf_dir), last_name)
+        yield last_stage(spark, docs, sf_dir)
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply all stages to the folder's documents, storing each one's output as Parquet."""
+    with _staged(spark, sf_dir) as mix:
+        return materialize(mix, "mix")
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="holds documents.parquet and benchmark.parquet")
+    parser.add_argument("new_folder", help="receives the mix as Parquet")
+    args = parser.parse_args()
+    spark = SparkSession.builder.appName("corpus pipeline").getOrCreate()
+    with _staged(spark, args.data_dir) as mix:
+        mix.write.parquet(args.new_folder)
+
+
+if __name__ == "__main__":
+    main()
