@@ -4,23 +4,34 @@ from posixpath import basename
 
 from pyspark.sql import SparkSession
 
-from spokeflow.sources.catalog import save_table
+from spokeflow.sources.catalog import check_target, save_table
+from spokeflow.sources.jdbc import open_over_jdbc, save_over_jdbc
 from spokeflow.sources.snapshots import list_snapshots, read_snapshots
 
 
 def load_new_snapshots(
-    spark: SparkSession, base: str, table: str, location: str | None = None
+    spark: SparkSession,
+    base: str,
+    table: str,
+    location: str | None = None,
+    jdbc_url: str | None = None,
+    **jdbc_properties: str,
 ) -> list[str]:
-    """Append the complete snapshots that a catalog table lacks, and return their names.
+    """Append the complete snapshots that a warehouse table lacks, and return their names.
 
     Rows carry their ``snapshot_name``, so the table itself tells what has been loaded. Nobody has
     to name a snapshot, a missed night is made up for, and a retry adds nothing.
     """
-    loaded = set()
-    if spark.catalog.tableExists(table):
-        names = spark.table(table).select("snapshot_name").distinct()
-        loaded = {name for (name,) in names.collect()}
+    check_target(jdbc_url, location, jdbc_properties)
+    held = read_snapshots(spark, [])
+    if jdbc_url:
+        held = open_over_jdbc(held, jdbc_url, table, jdbc_properties)
+    elif spark.catalog.tableExists(table):
+        held = spark.table(table)
+    loaded = {name for (name,) in held.select("snapshot_name").distinct().collect()}
     missing = [path for path in list_snapshots(spark, base) if basename(path) not in loaded]
-    if missing:
+    if missing and jdbc_url:
+        save_over_jdbc(read_snapshots(spark, missing), jdbc_url, table, "append", jdbc_properties)
+    elif missing:
         save_table(read_snapshots(spark, missing), table, location)
     return [basename(path) for path in missing]

@@ -109,6 +109,13 @@ def save_table(
         _replace_rows(rows, table)
 
 
+def check_target(jdbc_url: str | None, location: str | None, jdbc_properties: dict) -> None:
+    if jdbc_url and location:
+        raise ValueError("a location applies only to a table in Spark's catalog")
+    if jdbc_properties and not jdbc_url:
+        raise ValueError(f"connection properties need a jdbc_url: {sorted(jdbc_properties)}")
+
+
 def load_table(
     spark: SparkSession,
     path: str,
@@ -125,10 +132,7 @@ def load_table(
     fails leaves the earlier rows.
     """
     check_mode(mode)
-    if jdbc_url and location:
-        raise ValueError("a location applies only to a table in Spark's catalog")
-    if jdbc_properties and not jdbc_url:
-        raise ValueError(f"connection properties need a jdbc_url: {sorted(jdbc_properties)}")
+    check_target(jdbc_url, location, jdbc_properties)
     rows = read_snapshot(spark, path, schema=None)
     if jdbc_url is None:
         save_table(rows, table, location, mode)

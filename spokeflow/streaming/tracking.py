@@ -9,7 +9,7 @@ from spokeflow.operators.versions import VERSION_ORDER
 from spokeflow.schemas import TRIP_COLUMNS, TRIP_SCHEMA
 from spokeflow.sources.curated import read_curated
 from spokeflow.sources.folders import Folder
-from spokeflow.sources.parquet import append_batch
+from spokeflow.sources.parquet import append_batch, scan_parquet
 from spokeflow.sources.scratch import materialize
 from spokeflow.sources.versioned import Batch, VersionedTable
 from spokeflow.streaming.batches import catch_up
@@ -69,14 +69,15 @@ def pass_on_new_trips(
     def append_new(rows: DataFrame, batch: Batch) -> None:
         hashes = materialize(rows.select(start_period, row_hash).distinct(), "offered")
         periods = [name for (name,) in hashes.select("period").distinct().collect()]
-        reader = spark.read.schema(f"{TRIP_SCHEMA}, batch string, period string")
-        nearby = reader.parquet(folder.path).where(F.col("period").isin(periods))
-        likely = lookup_join(nearby.select("*", row_hash), hashes, hashes.columns, "left_semi")
-        # Only stored rows have a batch, so this finds repeats within and across batches at once.
+        own_periods = folder.matching(f"batch=*/period={{{','.join(periods)}}}")
+        nearby = scan_parquet(spark, [f"{folder}/{name}" for name in own_periods], TRIP_SCHEMA)
+        nearby = nearby.select("*", start_period, row_hash, F.lit(True).alias("stored"))
+        likely = lookup_join(nearby, hashes, hashes.columns, "left_semi")
+        # Only stored rows are marked, so this finds repeats within and across batches at once.
         new = (
             rows.unionByName(likely, allowMissingColumns=True)
             .groupBy(*TRIP_COLUMNS)
-            .agg(F.count("batch").alias("stored_copies"))
+            .agg(F.count("stored").alias("stored_copies"))
             .where("stored_copies = 0")
             .select(*TRIP_COLUMNS, start_period)
         )
