@@ -1,7 +1,8 @@
 """From raw documents to shuffled training shards, in five stages.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``docs`` is what the stage before it kept and
-``sf_dir`` is the data folder. All but the last return rows of ``docs`` unchanged.
+``sf_dir`` is the data folder. All but the last return rows of ``docs`` unchanged, with any extra
+columns. All read whole texts of any length, and give no rows for an empty table.
 
 Run it as ``spark-submit corpus_pipeline.py DATA_DIR NEW_FOLDER``.
 """
@@ -18,27 +19,44 @@ from spokeflow.sources.scratch import materialize, workspace
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that have no letters or are in none of the corpus's labelled languages."""
+    """Drop documents that have no letters or are in none of the corpus's labelled languages.
+
+    Null and empty texts go. A null ``lang`` or ``source`` does no harm, and repeated rows share
+    one verdict.
+    """
     return language_id.drop_unidentified(docs, language_id.train_language_model(docs))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of the documents that are equal but for white space."""
+    """Keep one of the documents that are equal but for white space.
+
+    That is the longest, then the one of smallest id. Null counts as empty, and of repeated rows one
+    stays.
+    """
     return exact_dedup.drop_exact_duplicates(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group that is linked at 75% of its five-word shingles."""
+    """Keep one document of each group that is linked at 75% of its five-word shingles.
+
+    That is the one of smallest id. Rows without words or id stay; repeated rows share one verdict.
+    """
     return near_dedup.drop_near_duplicates(docs)
 
 
 def drop_benchmark_quotes(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that share ten consecutive words with an item of the folder's benchmark."""
+    """Drop documents that share ten consecutive words with an item of the folder's benchmark.
+
+    A shorter item must occur whole. Null and empty texts stay; repeated rows share one verdict.
+    """
     return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The texts of the standard mix, piece by piece, with their shard and place in it."""
+    """The texts of the standard mix, piece by piece, with their shard and place in it.
+
+    Null is a source of its own, texts without words give no piece, and a repeated row counts again.
+    """
     return mixing.mixed_texts(docs, weighted_mix(docs))
 
 
