@@ -47,8 +47,7 @@ REPORTING = frozenset(
 NEGATING = frozenset("not never aren isn kein keine nicht pas nunca".split())
 
 CONTEXT_WORDS = 6
-MAX_TERMS = 20_000
-MAX_INNOCENT_WORDS = 100_000
+LEXICON_WORDS = 50_000
 CALIBRATION_ROWS = 200_000
 
 _ADDRESSED, _REPORTED, _NEGATED, _QUOTED, _PER_EDIT = 2.0, 0.3, 0.5, 0.2, 0.6
@@ -210,7 +209,7 @@ def _word_counts(examples: DataFrame) -> DataFrame:
 
 
 def _learned_lexicon(
-    counts: DataFrame, toxic_share: float, seed_terms: Iterable[str]
+    counts: DataFrame, toxic_share: float, seed_terms: Iterable[str], size: int
 ) -> ToxicityModel:
     """Add the words that mark toxic documents beyond chance, and exempt harmless lookalikes."""
     precision = F.try_divide("toxic", "documents")
@@ -222,7 +221,7 @@ def _learned_lexicon(
     marking = tried.where(
         (precision >= _LEAST_PRECISION) & (surprise > np.log1p(tried.count() / 10))
     )
-    learned = marking.orderBy(surprise.desc(), "word").take(MAX_TERMS)
+    learned = marking.orderBy(surprise.desc(), "word").take(size)
     terms = tuple(sorted({*seed_terms, *(row.word for row in learned)}))
 
     def keep_lookalikes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -234,7 +233,7 @@ def _learned_lexicon(
     harmless = counts.where((precision < 0.5) & ~F.col("word").isin(*seed_terms))
     harmless = harmless.select("word", "documents")
     lookalikes = harmless.mapInArrow(keep_lookalikes, harmless.schema)
-    commonest = lookalikes.orderBy(F.desc("documents"), "word").take(MAX_INNOCENT_WORDS)
+    commonest = lookalikes.orderBy(F.desc("documents"), "word").take(size)
     return ToxicityModel(terms, SEED_LOOKALIKES.difference(terms) | {row.word for row in commonest})
 
 
@@ -254,14 +253,15 @@ def train_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     seed_terms: tuple[str, ...] = SEED_TERMS,
+    lexicon_words: int = LEXICON_WORDS,
     calibration_rows: int = CALIBRATION_ROWS,
 ) -> ToxicityModel:
     """Learn a model from the documents that have a ``toxic`` label; null labels are none.
 
-    Words are counted over all labelled texts. The model keeps the ``MAX_TERMS`` surest terms and
-    the ``MAX_INNOCENT_WORDS`` commonest lookalikes. Its three weights are fitted on at most
-    ``calibration_rows`` rows, scored with a lexicon that has not seen them. A document labelled
-    both ways counts as toxic. Without examples of both kinds, the seed terms are all there is.
+    Words are counted over all labelled texts. The model goes to every task, so it holds at most
+    ``lexicon_words`` terms, the surest, and as many lookalikes. Its three weights are fitted on at
+    most ``calibration_rows`` rows, scored with a lexicon that has not seen them. A document
+    labelled both ways is toxic. Without examples of both kinds, the seed terms are all there is.
     """
     with workspace(docs.sparkSession, "toxicity") as work:
         chosen = _independent_examples(docs, labels, work)
@@ -271,11 +271,12 @@ def train_toxicity(
         examples = lookup_join(encoded_texts(docs), chosen, ["doc_id"])
         counts = work.store(_word_counts(examples), "counts")
         others = counts.selectExpr("word", "other_documents AS documents", "other_toxic AS toxic")
-        unseeing = _learned_lexicon(others, toxic_share, seed_terms)
+        unseeing = _learned_lexicon(others, toxic_share, seed_terms, lexicon_words)
         sample = chosen.where("calibrates").orderBy(F.xxhash64("doc_id")).limit(calibration_rows)
         sample = work.store(sample, "sample")
         texts = lookup_join(docs.select("doc_id", "text"), sample, ["doc_id"], "left_semi")
         scored = find_insults(texts, unseeing).join(sample, "doc_id")
         rows = sorted(scored.select(F.col("toxic").cast("double"), *_features()).collect())
         weights = _fitted_weights(np.reshape(rows, (-1, 4)), np.array(unseeing.weights))
-        return replace(_learned_lexicon(counts, toxic_share, seed_terms), weights=weights)
+        learned = _learned_lexicon(counts, toxic_share, seed_terms, lexicon_words)
+        return replace(learned, weights=weights)
