@@ -56,6 +56,7 @@ SHELF_SHINGLES = 500_000
 _LINKS_PER_BATCH = 10_000
 _SAFETY_DEVIATIONS = 5
 _SHINGLES_IN_CACHE = 65_536
+_SET = ("doc_id", "shingles")
 _TILE_FIELDS = ("doc_id", "component_id", "shelf", "is_main", "block", "opposite")
 
 
@@ -214,12 +215,19 @@ def _confirmed(probes: DataFrame, sets: DataFrame, percent: int, work: Workspace
     probing = work.store(probes.groupBy("doc_id").count(), "probing")
     needed = lookup_join(sets.drop("shelf"), probing, ["doc_id"], "left_semi")
     loaded = salted_join(probes, needed, ["doc_id"], find_hot_keys(probing, ["doc_id"], "count"))
-    visited = work.store(probes.select("shelf").distinct(), "shelves")
-    stocked = lookup_join(sets, visited, ["shelf"], "left_semi")
-    rows = stocked.selectExpr("shelf", "false AS is_probe", "doc_id", "shingles").union(
-        loaded.selectExpr("shelf", "true", "doc_id", "shingles")
+    # A shelf with many probes is set up several times, each for a bounded share of them.
+    sittings = probes.groupBy("shelf").agg(
+        F.count("*").alias("n"), F.ceil(F.count("*") / SHELF_DOCUMENTS).alias("sittings")
     )
-    in_turn = rows.repartition("shelf").sortWithinPartitions("shelf", "is_probe")
+    sittings = work.store(sittings, "sittings")
+    stocked = lookup_join(sets, sittings, ["shelf"]).selectExpr(
+        "shelf", "explode(sequence(0, sittings - 1)) AS turn", "false AS is_probe", *_SET
+    )
+    visiting = lookup_join(loaded, sittings, ["shelf"], uses="n").selectExpr(
+        "shelf", "pmod(xxhash64(shelf, doc_id), sittings)", "true", *_SET
+    )
+    rows = stocked.union(visiting).selectExpr("xxhash64(shelf, turn) AS sitting", "is_probe", *_SET)
+    in_turn = rows.repartition("sitting").sortWithinPartitions("sitting", "is_probe")
     return work.store(in_turn.mapInArrow(confirm, "src long, dst long"), "links")
 
 
