@@ -78,9 +78,15 @@ def _seeds(texts: DataFrame, seed_words: int, min_words: int) -> DataFrame:
     """``doc_id``, ``seed`` and ``position`` of the minimizers, and of the long seeds of runs."""
 
     def rows(chunk: pa.RecordBatch, words: Words, seeds: np.ndarray, places: np.ndarray):
-        bounds = np.searchsorted(places, words.bounds)
-        positions = (places - np.repeat(words.bounds[:-1], np.diff(bounds))).astype(np.int32)
-        lists = [as_lists(values, bounds) for values in (seeds.view(np.int64), positions)]
+        owners = np.searchsorted(words.bounds, places, "right") - 1
+        positions = (places - words.bounds[owners]).astype(np.int32)
+        # Of one seed over and over, its first, its last and one per half passage are enough.
+        repeats = (np.diff(seeds) == 0) & (np.diff(owners) == 0)
+        is_near = np.diff(positions // (min_words // 2)) == 0
+        kept = np.ones(len(seeds), bool)
+        kept[1:-1] = ~(repeats[:-1] & repeats[1:] & is_near[:-1])
+        bounds = np.searchsorted(places[kept], words.bounds)
+        lists = [as_lists(values[kept], bounds) for values in (seeds.view(np.int64), positions)]
         return pa.record_batch([chunk["doc_id"], *lists], ["doc_id", "seed", "position"])
 
     def pick(batches):
@@ -131,14 +137,11 @@ def _document_chains(
         for source, seeds in by_source.items()
         for chain in collinear_chains(merge_seeds(seeds, seed_words), seed_words - 1)
     ]
-    # Words that a long exact match explains need no second source. In a run of one repeated
-    # phrase, every seed is a chain of its own, and one per seed length covers the run.
-    explained, tried = np.zeros(anchors[-1, 0] + seed_words, bool), set()
+    # Words that a long exact match explains need no second source.
+    explained = np.zeros(anchors[-1, 0] + seed_words, bool)
     for source, chain in sorted(chains, key=lambda found: -sum(m.length for m in found[1])):
-        spot = (source, chain[0].source_start, chain[0].start // seed_words)
-        if spot in tried or all(explained[m.start : m.start + m.length].all() for m in chain):
+        if all(explained[m.start : m.start + m.length].all() for m in chain):
             continue
-        tried.add(spot)
         for match in chain:
             explained[match.start : match.start + match.length] |= match.length >= min_words
         yield source, chain

@@ -28,7 +28,7 @@ def test_the_automaton_finds_what_comparing_with_every_term_finds(terms, words):
     [
         ("what an ", " indeed", 1.0),
         ("you are an ", "!", 2.0),
-        ("it's the driver's ", " fault, isn't it", 1.0),
+        ("it's the cook's ", " fault, isn't it", 1.0),
         ('he wrote "you\'re an ', '" and left', 0.06),
         ('"Fine," you ', ', "go"', 2.0),
         ("that is not ", "", 0.5),
