@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokeflow.llm.addresses import domain_of, host_of, suffix_of
+from spokeflow.llm.batches import map_batches
 from spokeflow.llm.markup import FURNITURE, Page
 from spokeflow.llm.selection import drop_documents
 from spokeflow.llm.words import as_lists, chunks, concatenated, text_bytes
@@ -102,7 +103,7 @@ def train_language_model(docs: DataFrame) -> LanguageModel:
         cells = np.flatnonzero(counts)
         yield pa.record_batch({"cell": cells, "n": counts.ravel()[cells]})
 
-    cells = labelled.mapInArrow(count, "cell long, n long").groupBy("cell").sum("n").toArrow()
+    cells = map_batches(labelled, count, "cell long, n long").groupBy("cell").sum("n").toArrow()
     counts = np.zeros((len(languages) + 1, 2**_BUCKET_BITS))
     counts.flat[cells[0].to_numpy()] = cells[1].to_numpy()
     counts[-1] = 1
@@ -133,7 +134,7 @@ def _text_evidence(
             yield kept.append_column("vote", lists)
 
     schema = f"{rows.drop('text').schema.toDDL()}, n_letters long, vote array<double>"
-    return rows.mapInArrow(weigh, schema)
+    return map_batches(rows, weigh, schema)
 
 
 def _normalised(weights: Column) -> Column:

@@ -15,8 +15,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
+from spokeflow.llm.batches import map_batches
 from spokeflow.llm.exact_dedup import row_key
 from spokeflow.llm.words import (
     ALPHANUMERIC,
@@ -59,7 +59,7 @@ def _grams(texts: DataFrame, widths: Sequence[int]) -> DataFrame:
                 yield sized.append_column("grams", as_lists(grams.view(np.int64), bounds))
 
     keys = texts.drop("text")
-    rolled = texts.mapInArrow(roll, f"{keys.schema.toDDL()}, width int, grams array<long>")
+    rolled = map_batches(texts, roll, f"{keys.schema.toDDL()}, width int, grams array<long>")
     return rolled.select(*keys.columns, "width", F.posexplode("grams").alias("position", "gram"))
 
 
@@ -163,6 +163,4 @@ def find_licenses(docs: DataFrame, templates: DataFrame, gram_words: int = GRAM_
             ]
             yield pa.record_batch([chunk["doc_id"], words.counts, spans], schema=_FINDINGS)
 
-    return lookup_join(texts, candidates, _ROW, "left").mapInArrow(
-        verify, from_arrow_schema(_FINDINGS)
-    )
+    return map_batches(lookup_join(texts, candidates, _ROW, "left"), verify, _FINDINGS)

@@ -30,6 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spokeflow.llm.batches import map_batches
 from spokeflow.llm.selection import drop_documents
 from spokeflow.llm.words import (
     NON_BLANK,
@@ -155,7 +156,7 @@ def sign_documents(docs: DataFrame, scheme: MinMaxHash = MinMaxHash()) -> DataFr
             )
 
     schema = "doc_id long, n_shingles long, digest binary, buckets array<long>, sketch binary"
-    return encoded_texts(docs).mapInArrow(sign, schema)
+    return map_batches(encoded_texts(docs), sign, schema)
 
 
 def _full_sets(texts: DataFrame, scheme: MinMaxHash) -> DataFrame:
@@ -164,7 +165,7 @@ def _full_sets(texts: DataFrame, scheme: MinMaxHash) -> DataFrame:
             sets = as_packed(*scheme.shingle_sets(chunk["text"]))
             yield chunk.select(["doc_id", "shelf"]).append_column("shingles", sets)
 
-    return texts.mapInArrow(shingle, "doc_id long, shelf long, shingles binary")
+    return map_batches(texts, shingle, "doc_id long, shelf long, shingles binary")
 
 
 class _Shelf:
@@ -228,7 +229,7 @@ def _confirmed(probes: DataFrame, sets: DataFrame, percent: int, work: Workspace
     )
     rows = stocked.union(visiting).selectExpr("xxhash64(shelf, turn) AS sitting", "is_probe", *_SET)
     in_turn = rows.repartition("sitting").sortWithinPartitions("sitting", "is_probe")
-    return work.store(in_turn.mapInArrow(confirm, "src long, dst long"), "links")
+    return work.store(map_batches(in_turn, confirm, "src long, dst long"), "links")
 
 
 def _bucket_members(distinct_sets: DataFrame, work: Workspace) -> DataFrame:
@@ -313,7 +314,7 @@ def _plausible_shelves(tiles: DataFrame, scheme: MinMaxHash) -> DataFrame:
             if found:
                 yield pa.record_batch(list(np.array(list(found)).T), ["doc_id", "shelf"])
 
-    return tiles.mapInArrow(propose, "doc_id long, shelf long")
+    return map_batches(tiles, propose, "doc_id long, shelf long")
 
 
 def _merged(components: DataFrame, links: DataFrame, work: Workspace) -> DataFrame:

@@ -19,8 +19,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
+from spokeflow.llm.batches import map_batches
 from spokeflow.llm.chaining import Match, align_chain, collinear_chains, merge_seeds
 from spokeflow.llm.words import (
     NON_BLANK,
@@ -102,7 +102,7 @@ def _seeds(texts: DataFrame, seed_words: int, min_words: int) -> DataFrame:
             runs = places[has_room & _recurring(seeds, places, min_words)]
             yield rows(chunk, words, fold_hashes(hashes[runs + i] for i in range(min_words)), runs)
 
-    picked = texts.mapInArrow(pick, "doc_id long, seed array<long>, position array<int>")
+    picked = map_batches(texts, pick, "doc_id long, seed array<long>, position array<int>")
     return picked.select("doc_id", F.inline(F.arrays_zip("seed", "position")))
 
 
@@ -168,7 +168,7 @@ def _chains(anchors: DataFrame, seed_words: int, min_words: int) -> DataFrame:
 
     anchor = F.struct("position", "source_doc_id", "source_position")
     listed = anchors.groupBy("doc_id").agg(F.sort_array(F.collect_set(anchor)).alias("anchors"))
-    return listed.mapInArrow(chain, from_arrow_schema(_CHAINS))
+    return map_batches(listed, chain, _CHAINS)
 
 
 def _word_hashes(texts: DataFrame) -> DataFrame:
@@ -178,7 +178,7 @@ def _word_hashes(texts: DataFrame) -> DataFrame:
             packed = as_packed(words.hashes().astype(np.uint32), words.bounds)
             yield pa.record_batch({"doc_id": chunk["doc_id"], "words": packed})
 
-    return texts.mapInArrow(encode, "doc_id long, words binary")
+    return map_batches(texts, encode, "doc_id long, words binary")
 
 
 def _requests(chains: DataFrame, margin: int) -> DataFrame:
@@ -217,7 +217,7 @@ def _aligned(chains: DataFrame, min_words: int) -> DataFrame:
             if rows:
                 yield pa.record_batch(list(zip(*rows, strict=True)), schema=_PASSAGES)
 
-    return chains.mapInArrow(align, from_arrow_schema(_PASSAGES))
+    return map_batches(chains, align, _PASSAGES)
 
 
 def _outermost(passages: DataFrame) -> DataFrame:
@@ -296,5 +296,5 @@ def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
         F.collect_set(F.array("first_word", "last_word")).alias("spans")
     )
     marked = lookup_join(encoded_texts(docs), materialize(spans, "spans"), ["doc_id"], "left")
-    cleaned = marked.mapInArrow(cut, "doc_id long, text binary, n_removed long")
+    cleaned = map_batches(marked, cut, "doc_id long, text binary, n_removed long")
     return cleaned.withColumn("text", F.col("text").cast("string"))

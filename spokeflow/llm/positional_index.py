@@ -16,6 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokeflow.llm.batches import map_batches
 from spokeflow.llm.words import (
     ALPHANUMERIC,
     Words,
@@ -42,7 +43,8 @@ def build_index(docs: DataFrame, path: str, segment_bytes: int = SEGMENT_BYTES)
     """Index every word of every row in the new folder ``path``, and return the index.
 
     Words are runs of letters, digits and non-ASCII characters, with A-Z lower-cased. A null text
-    has none. A text longer than a segment is a segment of its own. Repeated rows are all indexed.
+    has none. A segment ends after ``segment_bytes`` or with its Arrow batch, but never within a
+    text. Repeated rows are all indexed.
     """
 
     def rows(segment: int, terms: pa.Array, positions, bounds, doc_ids: pa.Array):
@@ -68,7 +70,7 @@ def build_index(docs: DataFrame, path: str, segment_bytes: int = SEGMENT_BYTES)
             bounds = offsets_of(np.bincount(codes))
             yield rows(segment, terms, by_term, bounds, pa.nulls(len(terms), doc_ids.type))
 
-    postings = encoded_texts(docs).mapInArrow(invert, INDEX_SCHEMA)
+    postings = map_batches(encoded_texts(docs), invert, INDEX_SCHEMA)
     postings.write.option("parquet.enable.dictionary", "false").parquet(path)
     return open_index(docs.sparkSession, path)
 
@@ -87,7 +89,7 @@ def indexed_documents(index: DataFrame) -> DataFrame:
                 yield pa.record_batch({"doc_id": ids.values, "n_words": counts})
 
     directories = index.where("term IS NULL").select("doc_ids", "positions")
-    return directories.mapInArrow(unpack, "doc_id long, n_words long")
+    return map_batches(directories, unpack, "doc_id long, n_words long")
 
 
 class _Segment:

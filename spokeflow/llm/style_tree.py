@@ -20,9 +20,9 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from spokeflow.llm.addresses import host_of
+from spokeflow.llm.batches import map_batches
 from spokeflow.llm.markup import ARTICLE, FURNITURE, OUTSIDE, PLAIN, Page, identify
 from spokeflow.llm.words import chunks, text_bytes
 from spokeflow.operators.skew import lookup_join
@@ -95,7 +95,7 @@ def _parsed(pages: DataFrame, describe: Callable[[Page], tuple], columns: dict)
     sites = pages.select(
         F.col("page_id").cast("long"), "url", host.alias("host"), text_bytes("html")
     )
-    return sites.mapInArrow(parse, from_arrow_schema(schema))
+    return map_batches(sites, parse, schema)
 
 
 def _outline(page: Page) -> tuple:

@@ -14,8 +14,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
+from spokeflow.llm.batches import map_batches
 from spokeflow.llm.lexicon import FuzzyLexicon
 from spokeflow.llm.words import (
     ALPHANUMERIC,
@@ -129,7 +129,7 @@ def find_insults(docs: DataFrame, model: ToxicityModel = ToxicityModel()) -> Dat
             hits = _hits_in(words, lexicon, model.innocent)
             yield pa.record_batch([chunk["doc_id"], words.counts, hits], schema=_HITS)
 
-    return encoded_texts(docs).mapInArrow(scan, from_arrow_schema(_HITS))
+    return map_batches(encoded_texts(docs), scan, _HITS)
 
 
 def _features() -> list[Column]:
@@ -167,8 +167,10 @@ def _independent_examples(docs: DataFrame, labels: DataFrame, work: Workspace) -
 
     known = labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("int")).dropna()
     known = work.store(known.groupBy("doc_id").agg((F.max("toxic") > 0).alias("toxic")), "labels")
-    families = lookup_join(encoded_texts(docs), known, ["doc_id"]).mapInArrow(
-        name_families, "doc_id long, toxic boolean, family long"
+    families = map_batches(
+        lookup_join(encoded_texts(docs), known, ["doc_id"]),
+        name_families,
+        "doc_id long, toxic boolean, family long",
     )
     chosen = families.groupBy("family", "toxic").agg(F.min("doc_id").alias("doc_id"))
     calibrates = F.pmod(F.xxhash64("doc_id"), F.lit(_CALIBRATION_FOLDS)) == 0
@@ -195,8 +197,8 @@ def _word_counts(examples: DataFrame) -> DataFrame:
                 counts = pa.record_batch(columns, ["word", "calibrates", "documents", "toxic"])
                 yield counts.filter(documents > 0)
 
-    counts = examples.mapInArrow(
-        count, "word string, calibrates boolean, documents long, toxic long"
+    counts = map_batches(
+        examples, count, "word string, calibrates boolean, documents long, toxic long"
     )
     usable = counts.where(F.length("word").between(2, _LONGEST_TERM))
     return usable.groupBy("word").agg(
@@ -232,7 +234,7 @@ def _learned_lexicon(
 
     harmless = counts.where((precision < 0.5) & ~F.col("word").isin(*seed_terms))
     harmless = harmless.select("word", "documents")
-    lookalikes = harmless.mapInArrow(keep_lookalikes, harmless.schema)
+    lookalikes = map_batches(harmless, keep_lookalikes, harmless.schema)
     commonest = lookalikes.orderBy(F.desc("documents"), "word").take(size)
     return ToxicityModel(terms, SEED_LOOKALIKES.difference(terms) | {row.word for row in commonest})
 

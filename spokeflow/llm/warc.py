@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from spokeflow.llm.batches import map_batches
 from spokeflow.operators.skew import lookup_join
 from spokeflow.sources.folders import Folder
 from spokeflow.sources.scratch import materialize
@@ -212,7 +213,7 @@ def write_warc(
     def write(batches):
         return _batched(_write_archives(batches, target, dictionary, level, archive_bytes), _INDEX)
 
-    records.mapInArrow(write, from_arrow_schema(_INDEX)).write.parquet(f"{target}/{INDEX_FOLDER}")
+    map_batches(records, write, _INDEX).write.parquet(f"{target}/{INDEX_FOLDER}")
     return read_index(spark, target)
 
 
@@ -269,7 +270,7 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     spread = archives.repartitionByRange(max(archives.count(), 1), "archive")
     page_number = r"<[^\r]*:(-?\d+)>"
     kind = _field("warc_head", "WARC-Type")
-    return spread.mapInArrow(read, from_arrow_schema(_RAW_RECORDS)).select(
+    return map_batches(spread, read, _RAW_RECORDS).select(
         _field("warc_head", "WARC-Record-ID", page_number).try_cast("long").alias("page_id"),
         F.nullif(_field("warc_head", "WARC-Target-URI"), F.lit("about:invalid")).alias("url"),
         kind.alias("record_type"),
