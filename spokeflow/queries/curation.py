@@ -54,7 +54,8 @@ CURATE_TRIPS_SQL = f"SELECT * FROM {sql.CURATED_RAW}"
 
 def curate_trips_keep_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields written when numeric columns that also hold text are kept as structs."""
-    return raw.describe_fields(scan_parquet(spark, _run_curate_job(spark, data_dir, "struct")))
+    folder = _run_curate_job(spark, data_dir, "struct")
+    return raw.describe_fields(scan_parquet(spark, folder, recursive=True))
 
 
 CURATE_TRIPS_KEEP_CONFLICTS_SQL = f"""
