@@ -63,7 +63,7 @@ _TILE_FIELDS = ("doc_id", "component_id", "shelf", "is_main", "block", "opposite
 
 @dataclass(frozen=True)
 class MinMaxHash:
-    """The hashing scheme. By default a pair at exactly 75% is missed once in ten million times."""
+    """The hashing scheme. By default, one in ten million pairs at exactly 75% shares no band."""
 
     shingle_words: int = 5
     threshold_percent: int = 75

@@ -6,10 +6,11 @@ Each seed is joined to its first occurrence in the corpus alone: a passage in a
 gives a million matches, not their pairs. A document's matches with each source are chained, and
 only the words along promising chains are fetched and aligned.
 
-Windows are one k-mer shorter than a seed has words, so every joint between two pieces of older
-text is spanned by a seed of its own. A passage is thus found even if it was pieced together.
-Where a phrase recurs in quick succession, its first occurrence in the corpus may be a run too short
-to count, so such places also get a seed of a whole passage's length.
+Windows are one k-mer shorter than a seed has words, so every joint between two stretches of older
+text is spanned by a seed of its own, and a passage is found even if it was pieced together. Where a
+phrase recurs in quick succession, its first occurrence in the corpus may be a run too short to
+count, so such places also get a seed of a whole passage's length. What can be missed is a passage
+that is long enough only by an end of fewer words than a seed, added to a third document's text.
 """
 
 from collections import defaultdict
