@@ -57,6 +57,7 @@ _MARKUP = re.compile(
 )
 _NAMING = re.compile(r"""(?<![\w-])(class|id|role|itemprop)\s*=\s*("[^"]*|'[^']*|[^\s"']+)""")
 _HIDDEN = re.compile(r"""display\s*:\s*none|\shidden(?=\s*(?:=|/?$)|\s+[\w-]+=)""")
+_LONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _SEPARATORS = re.compile(r"\W+")
 _DIGITS = re.compile(r"[0-9]+")
 
@@ -86,6 +87,11 @@ class _Run:
     linked_chars: int = 0
 
 
+def _decoded(text: str) -> str:
+    """Resolve character references. Python refuses very long numbers, so those are shortened."""
+    return html.unescape(_LONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text
+
+
 def _names(attributes: str) -> list[str]:
     """An element's classes, id and roles, less the numbers that differ from page to page."""
     attributes = _DIGITS.sub("", attributes.lower())
@@ -100,6 +106,9 @@ def _names(attributes: str) -> list[str]:
 def _role(tag: str, names: list[str], parent: Element) -> str:
     if tag == "main" or not _ARTICLE_NAMES.isdisjoint(names):
         return ARTICLE
+    # The names of an article's headings echo their wording, and those in code mark its syntax.
+    if parent.tag == "pre" or (tag in _HEADINGS and parent.role == ARTICLE):
+        return parent.role
     signs = {tag} & _FURNITURE_TAGS
     for name in names:
         kind, *words = re.split(r"[^a-z]+", name)
@@ -132,11 +141,11 @@ class Page:
         position = 0
         for found in _MARKUP.finditer(markup):
             if found.start() > position:
-                self._add_text(html.unescape(markup[position : found.start()]))
+                self._add_text(_decoded(markup[position : found.start()]))
             position = found.end()
             if tag := found["tag"]:
                 self._add_tag(tag.lower(), found["attributes"], bool(found["end"]))
-        self._add_text(html.unescape(markup[position:]))
+        self._add_text(_decoded(markup[position:]))
 
     def _add_text(self, text: str) -> None:
         if not self._runs or self._runs[-1].element.path != self._open[-1].path:

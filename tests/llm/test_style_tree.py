@@ -40,6 +40,8 @@ def declared_text(markup: str) -> str:
             "<div><a href=1>x</a> | <a href=2>x</a></div><h1><a href=3>a</a></h1>b <a href=4>c",
             "a b c",
         ),
+        ('<main><h2 id="related-work">a</h2><pre>b <span class="comment"># c', "a b # c"),
+        (f"&#{'0' * 5_000}65; &#{'9' * 5_000};", "A \ufffd"),
         ("<div>" * 5_000 + "a<nav>x</nav>b", "a b"),
     ],
     ids=lambda value: value[:30],
