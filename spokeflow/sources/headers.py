@@ -32,8 +32,8 @@ IDENTITY_COLUMNS = (
 # A large delivery may go on in "NAME~piece-1" and so forth, each beginning with the header again.
 PIECE_MARK = "~piece-"
 
-# Hadoop frames these codecs in a way of its own, so only Spark's reader can open them.
-_HADOOP_CODECS = r"\.(deflate|lz4|snappy)$"
+# Compressed files that only Spark's reader recognises, or frames in the same way.
+_HADOOP_CODECS = r"\.(deflate|gzip|lz4|snappy|zstd)$"
 # Room for the outer quotes, a byte order mark and the line end.
 _HEADER_MARGIN_BYTES = 16
 _NAMES_PER_LOG_LINE = 100
