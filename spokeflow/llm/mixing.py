@@ -308,10 +308,14 @@ def mixed_texts(docs: DataFrame, mix: Mix) -> DataFrame:
 
     Pieces keep their white space: those of one document and epoch add up to its text.
     """
-    piece = F.struct(*mix.pieces.drop("doc_id", "variant").columns)
-    by_row = mix.pieces.groupBy(F.struct("doc_id", "variant").alias("row"))
-    texts = docs.select(F.struct(*row_key()).alias("row"), "text").dropDuplicates(["row"])
-    wanted = texts.join(by_row.agg(F.collect_list(piece).alias("pieces")), "row")
+    key = ("doc_id", "variant")
+    pieces = mix.pieces.select(*key, F.struct(*mix.pieces.drop(*key).columns).alias("piece"))
+    # One aggregation both joins texts with their pieces and sets repeated rows aside.
+    both = docs.select(*row_key(), "text").unionByName(pieces, allowMissingColumns=True)
+    joined = both.groupBy(*key).agg(
+        F.max("text").alias("text"), F.expr("array_agg(piece) AS pieces")
+    )
+    wanted = joined.where("size(pieces) > 0")
     words = F.regexp_extract_all("text", F.lit(_WORD_WITH_SPACING), 0)
     cut = F.transform(
         "pieces",
@@ -320,6 +324,6 @@ def mixed_texts(docs: DataFrame, mix: Mix) -> DataFrame:
         ),
     )
     # Exploding a single array pins the split, which would otherwise be redone for every piece.
-    split = wanted.select("row.doc_id", "pieces", F.explode(F.array(words)).alias("words"))
-    pieces = split.select("doc_id", F.inline(cut))
-    return pieces.repartition("shard").sortWithinPartitions("shard", "position", "block_offset")
+    split = wanted.select("doc_id", "pieces", F.explode(F.array(words)).alias("words"))
+    filled = split.select("doc_id", F.inline(cut))
+    return filled.repartition("shard").sortWithinPartitions("shard", "position", "block_offset")
