@@ -16,7 +16,7 @@ Batches = Iterable[pa.RecordBatch]
 def map_batches(
     rows: DataFrame, function: Callable[[Batches], Batches], schema: pa.Schema | StructType | str
 ) -> DataFrame:
-    """``mapInArrow`` with small batches, and workers that give their memory back afterwards.
+    """``mapInArrow`` with small batches, and workers that give memory back as they go.
 
     Spark's default of 64 MB a batch is held several times over outside the JVM's heap. Unless the
     session has chosen a size, this sets it to ``BATCH_BYTES``.
@@ -26,8 +26,9 @@ def map_batches(
         settings.set(BATCH_SETTING, str(BATCH_BYTES))
 
     def run(batches: Batches) -> Batches:
-        yield from function(batches)
-        pa.default_memory_pool().release_unused()
+        for batch in function(batches):
+            pa.default_memory_pool().release_unused()
+            yield batch
 
     columns = from_arrow_schema(schema) if isinstance(schema, pa.Schema) else schema
     return rows.mapInArrow(run, columns)

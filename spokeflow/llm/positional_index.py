@@ -9,6 +9,8 @@ A search sends each phrase only to the segments that hold its rarest term. There
 terms are shifted by their offsets in the phrase and intersected, rarest first.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -32,13 +34,27 @@ from spokeflow.llm.words import (
 from spokeflow.operators.skew import lookup_join
 from spokeflow.sources.scratch import materialize
 
-SEGMENT_BYTES = 6 * 1024**2
+SEGMENT_BYTES = 4 * 1024**2
 INDEX_SCHEMA = "segment long, term binary, frequency long, positions binary, doc_ids array<long>"
 
 _MATCH_COLUMNS = ("phrase_id", "doc_id", "first_word", "last_word")
 _CANDIDATES_AT_ONCE = 500_000
 
 
+def _coded(texts: pa.Array) -> tuple[np.ndarray, pa.Array, np.ndarray]:
+    words = Words(texts, ALPHANUMERIC)
+    return words.bounds, *words.encoded()
+
+
+def _by_term(codes: np.ndarray) -> np.ndarray:
+    """All positions, ordered by their term and then by themselves."""
+    keys = codes.astype(np.int64)
+    keys <<= 32
+    keys |= np.arange(len(codes), dtype=np.uint32)
+    keys.sort()
+    return keys.astype(np.uint32)
+
+
 def build_index(docs: DataFrame, path: str, segment_bytes: int = SEGMENT_BYTES) -> DataFrame:
     """Index every word of every row in the new folder ``path``, and return the index.
 
@@ -58,17 +74,18 @@ def build_index(docs: DataFrame, path: str, segment_bytes: int = SEGMENT_BYTES)
             }
         )
 
+    def inverted(segment: int, chunk: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        doc_starts, terms, codes = _coded(chunk["text"])
+        doc_ids = as_lists(chunk["doc_id"], np.array([0, len(chunk)]))
+        whole = offsets_of([len(doc_starts)])
+        yield rows(segment, pa.nulls(1, pa.binary()), doc_starts, whole, doc_ids)
+        bounds = offsets_of(np.bincount(codes))
+        yield rows(segment, terms, _by_term(codes), bounds, pa.nulls(len(terms), doc_ids.type))
+
     def invert(batches):
         first_segment = TaskContext.get().partitionId() << 32
         for segment, chunk in enumerate(chunks(batches, segment_bytes), first_segment):
-            words = Words(chunk["text"], ALPHANUMERIC)
-            doc_ids = as_lists(chunk["doc_id"], np.array([0, len(chunk)]))
-            whole = offsets_of([len(words.bounds)])
-            yield rows(segment, pa.nulls(1, pa.binary()), words.bounds, whole, doc_ids)
-            terms, codes = words.encoded()
-            by_term = np.sort(codes.astype(np.int64) << 32 | np.arange(len(codes))) & 0xFFFFFFFF
-            bounds = offsets_of(np.bincount(codes))
-            yield rows(segment, terms, by_term, bounds, pa.nulls(len(terms), doc_ids.type))
+            yield from inverted(segment, chunk)
 
     postings = map_batches(encoded_texts(docs), invert, INDEX_SCHEMA)
     postings.write.option("parquet.enable.dictionary", "false").parquet(path)
