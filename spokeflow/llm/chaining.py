@@ -175,9 +175,8 @@ def _bridged(chain: Iterable[Match], a: Sequence, b: Sequence) -> Iterator[Align
 
 def align_chain(chain: Iterable[Match], a: Sequence, b: Sequence) -> Iterator[Alignment]:
     """The alignments along a chain, each extended at both ends for as long as that pays."""
-    reached = 0
+    last = None
     for core in _bridged(chain, a, b):
-        if core.end > reached:
-            alignment = _extended(core, a, b)
-            reached = alignment.end
-            yield alignment
+        if not last or core.end > last.end or core.matched > last.matched:
+            last = _extended(core, a, b)
+            yield last

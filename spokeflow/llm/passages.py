@@ -6,11 +6,10 @@ Each seed is joined to its first occurrence in the corpus alone: a passage in a
 gives a million matches, not their pairs. A document's matches with each source are chained, and
 only the words along promising chains are fetched and aligned.
 
-Windows are one k-mer shorter than a seed has words, so every joint between two stretches of older
-text is spanned by a seed of its own, and a passage is found even if it was pieced together. Where a
-phrase recurs in quick succession, its first occurrence in the corpus may be a run too short to
-count, so such places also get a seed of a whole passage's length. What can be missed is a passage
-that is long enough only by an end of fewer words than a seed, added to a third document's text.
+First occurrences can lead astray: all seeds of a passage may stand first in texts that have only
+a part of it. So wherever a passage's length of words has only shared seeds, yet no one source has
+them in a row, that whole window becomes a seed. The few such seeds that the first search has not
+covered are searched in the same way, which leaves no exact repetition undetected.
 """
 
 from collections import defaultdict
@@ -29,13 +28,15 @@ from spokeflow.llm.words import (
     as_lists,
     as_packed,
     chunks,
+    concatenated,
     encoded_texts,
     fold_hashes,
     gram_hashes,
+    offsets_of,
     ranges,
 )
 from spokeflow.operators.skew import find_hot_keys, lookup_join, salted_join
-from spokeflow.sources.scratch import materialize, workspace
+from spokeflow.sources.scratch import Workspace, materialize, workspace
 
 SEED_WORDS = 10
 MIN_WORDS = 50
@@ -51,6 +52,8 @@ _PASSAGES = pa.schema(
     )
 )
 _WORD_BYTES = 4
+# Within a batch, a place is a row's number in the upper bits and a position in so many lower ones.
+_POSITION_BITS = 32
 
 
 def _minimizers(grams: np.ndarray, bounds: np.ndarray, window: int) -> np.ndarray:
@@ -66,42 +69,24 @@ def _minimizers(grams: np.ndarray, bounds: np.ndarray, window: int) -> np.ndarra
     return chosen[np.diff(chosen, prepend=-1) != 0]
 
 
-def _recurring(seeds: np.ndarray, places: np.ndarray, reach: int) -> np.ndarray:
-    """Which of the seeds, given in order of place, come again within ``reach`` words."""
-    recurs = np.zeros(len(seeds), bool)
-    for step in range(1, min(reach, len(seeds) - 1) + 1):
-        same = np.flatnonzero(seeds[step:] == seeds[:-step])
-        recurs[same[places[same + step] - places[same] <= reach]] = True
-    return recurs
-
-
 def _seeds(texts: DataFrame, seed_words: int, min_words: int) -> DataFrame:
-    """``doc_id``, ``seed`` and ``position`` of the minimizers, and of the long seeds of runs."""
-
-    def rows(chunk: pa.RecordBatch, words: Words, seeds: np.ndarray, places: np.ndarray):
-        owners = np.searchsorted(words.bounds, places, "right") - 1
-        positions = (places - words.bounds[owners]).astype(np.int32)
-        # Of one seed over and over, its first, its last and one per half passage are enough.
-        repeats = (np.diff(seeds) == 0) & (np.diff(owners) == 0)
-        is_near = np.diff(positions // (min_words // 2)) == 0
-        kept = np.ones(len(seeds), bool)
-        kept[1:-1] = ~(repeats[:-1] & repeats[1:] & is_near[:-1])
-        bounds = np.searchsorted(places[kept], words.bounds)
-        lists = [as_lists(values[kept], bounds) for values in (seeds.view(np.int64), positions)]
-        return pa.record_batch([chunk["doc_id"], *lists], ["doc_id", "seed", "position"])
+    """``doc_id``, ``seed`` and ``position`` of the minimizers."""
 
     def pick(batches):
         for chunk in chunks(batches):
             words = Words(chunk["text"], NON_BLANK)
-            hashes = words.hashes()
-            grams, bounds = gram_hashes(hashes, words.bounds, seed_words)
+            grams, bounds = gram_hashes(words.hashes(), words.bounds, seed_words)
             chosen = _minimizers(grams, bounds, seed_words - 1)
             owners = np.searchsorted(bounds, chosen, "right") - 1
-            seeds, places = grams[chosen], chosen - bounds[owners] + words.bounds[owners]
-            yield rows(chunk, words, seeds, places)
-            has_room = places + min_words <= words.bounds[owners + 1]
-            runs = places[has_room & _recurring(seeds, places, min_words)]
-            yield rows(chunk, words, fold_hashes(hashes[runs + i] for i in range(min_words)), runs)
+            seeds, positions = grams[chosen].view(np.int64), np.int32(chosen - bounds[owners])
+            # Of one seed over and over, its first, its last and one per half passage are enough.
+            repeats = (np.diff(seeds) == 0) & (np.diff(owners) == 0)
+            is_near = np.diff(positions // (min_words // 2)) == 0
+            kept = np.ones(len(seeds), bool)
+            kept[1:-1] = ~(repeats[:-1] & repeats[1:] & is_near[:-1])
+            kept_bounds = np.searchsorted(chosen[kept], bounds)
+            lists = [as_lists(values[kept], kept_bounds) for values in (seeds, positions)]
+            yield pa.record_batch([chunk["doc_id"], *lists], ["doc_id", "seed", "position"])
 
     picked = map_batches(texts, pick, "doc_id long, seed array<long>, position array<int>")
     return picked.select("doc_id", F.inline(F.arrays_zip("seed", "position")))
@@ -126,6 +111,13 @@ def _first_occurrences(seeds: DataFrame) -> DataFrame:
     return firsts.where("source_doc_id < last_doc_id").drop("last_doc_id")
 
 
+def _anchors(seeds: DataFrame, firsts: DataFrame) -> DataFrame:
+    """Per document, its ``anchors``: where each of its shared seeds stands, here and first."""
+    anchor = F.struct("position", "source_doc_id", "source_position")
+    shared = lookup_join(seeds, firsts, ["seed"], uses="uses")
+    return shared.groupBy("doc_id").agg(F.sort_array(F.collect_set(anchor)).alias("anchors"))
+
+
 def _document_chains(
     anchors: np.ndarray, seed_words: int, min_words: int
 ) -> Iterator[tuple[int, list[Match]]]:
@@ -167,9 +159,11 @@ def _chains(anchors: DataFrame, seed_words: int, min_words: int) -> DataFrame:
             if rows:
                 yield pa.record_batch(list(zip(*rows, strict=True)), schema=_CHAINS)
 
-    anchor = F.struct("position", "source_doc_id", "source_position")
-    listed = anchors.groupBy("doc_id").agg(F.sort_array(F.collect_set(anchor)).alias("anchors"))
-    return map_batches(listed, chain, _CHAINS)
+    foreign = anchors.withColumn(
+        "anchors", F.filter("anchors", lambda own: own.source_doc_id != F.col("doc_id"))
+    )
+    chains = map_batches(foreign.where("size(anchors) > 0"), chain, _CHAINS)
+    return chains.withColumn("chain_id", F.monotonically_increasing_id())
 
 
 def _word_hashes(texts: DataFrame) -> DataFrame:
@@ -221,6 +215,118 @@ def _aligned(chains: DataFrame, min_words: int) -> DataFrame:
     return map_batches(chains, align, _PASSAGES)
 
 
+def _passages_along(
+    chains: DataFrame, words: DataFrame, min_words: int, work: Workspace
+) -> DataFrame:
+    """Fetch the words on both sides of each stored chain, and store what their alignment finds."""
+    requests = _requests(chains, 2 * min_words)
+    served = salted_join(requests, words, ["doc_id"], find_hot_keys(requests, ["doc_id"]))
+    stretch = f"substr(words, origin * {_WORD_BYTES} + 1, (end - origin) * {_WORD_BYTES})"
+    sides = served.selectExpr("chain_id", "side", f"struct(origin, {stretch} AS words) AS own")
+    paired = sides.groupBy("chain_id").agg(
+        F.expr("max(own) FILTER (WHERE side = 0) AS here"),
+        F.expr("max(own) FILTER (WHERE side = 1) AS there"),
+    )
+    return work.store(_aligned(chains.join(paired, "chain_id"), min_words), "passages")
+
+
+def _places(lists: pa.Array, field: str) -> np.ndarray:
+    """The positions in a column of lists of structs, made to ascend from one row to the next."""
+    rows = np.repeat(np.arange(len(lists)), lists.value_lengths().fill_null(0).to_numpy())
+    return (rows << _POSITION_BITS) + lists.flatten().field(field).to_numpy()
+
+
+def _stretches(places: np.ndarray, is_joined: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first and last of each run of places; ``is_joined`` ties a place to the next."""
+    cuts = np.flatnonzero(~is_joined)
+    return places[np.append(0, cuts + 1)], places[np.append(cuts, -1)]
+
+
+def _doubtful_windows(anchors: DataFrame, seed_words: int, min_words: int) -> DataFrame:
+    """Per document, the ranges of ``starts`` of windows that may be in another document too.
+
+    A window that lies in an exact match with an earlier document is left out: that match reports
+    it, and it is nobody's first occurrence.
+    """
+
+    def windows_within(places: np.ndarray, is_joined: np.ndarray, margin: int) -> np.ndarray:
+        first, last = _stretches(places, is_joined)
+        first = first - np.minimum(margin, first % 2**_POSITION_BITS)
+        return ranges(first, np.maximum(last + seed_words + margin - min_words + 1 - first, 0))
+
+    def doubt(batches):
+        for batch in batches:
+            places = _places(batch["anchors"], "position")
+            _, sources, source_positions = map(np.asarray, batch["anchors"].flatten().flatten())
+            steps, source_steps = np.diff(places), np.diff(source_positions)
+            is_next, same_source = steps < seed_words, np.diff(sources) == 0
+            is_thinned = same_source & (source_steps == 0) & (steps <= min_words)
+            is_foreign = sources != batch["doc_id"].to_numpy()[places >> _POSITION_BITS]
+            is_exact = is_next & same_source & (source_steps == steps) & is_foreign[1:]
+            shared = windows_within(places, is_next | is_thinned, seed_words - 2)
+            starts = np.setdiff1d(shared, windows_within(places, is_exact, 0), assume_unique=True)
+            if len(starts):
+                first, last = _stretches(starts, np.diff(starts) == 1)
+                rows, positions = np.divmod(first, 2**_POSITION_BITS)
+                columns = [batch["doc_id"].take(rows), positions, last - first + 1]
+                yield pa.record_batch(columns, ["doc_id", "first", "size"])
+
+    doubtful = map_batches(anchors, doubt, "doc_id long, first long, size long")
+    return doubtful.groupBy("doc_id").agg(F.collect_list(F.struct("first", "size")).alias("starts"))
+
+
+def _window_seeds(
+    windows: DataFrame, found: DataFrame, seed_words: int, min_words: int
+) -> DataFrame:
+    """A seed for each window of ``starts`` in ``words``, and whether it still ``is_open``.
+
+    An open window has a short seed's length of words outside all passages that were ``found``.
+    """
+
+    def hash_windows(batches):
+        for batch in batches:
+            packed, byte_bounds = concatenated(batch["words"])
+            words, bounds = np.frombuffer(packed, np.uint32), byte_bounds // _WORD_BYTES
+            depth = np.zeros(len(words) + 1, np.int32)
+            for field, change in (("first_word", 1), ("end", -1)):
+                rows, positions = np.divmod(_places(batch["spans"], field), 2**_POSITION_BITS)
+                np.add.at(depth, np.minimum(bounds[rows] + positions, bounds[rows + 1]), change)
+            left_out = offsets_of(np.cumsum(depth) == 0)
+
+            sizes = batch["starts"].flatten().field("size").to_numpy()
+            places = ranges(_places(batch["starts"], "first"), sizes)
+            rows, positions = np.divmod(places, 2**_POSITION_BITS)
+            has_room = positions + min_words <= np.diff(bounds)[rows]
+            rows, positions = rows[has_room], positions[has_room]
+            starts = bounds[rows] + positions
+            yield pa.record_batch(
+                {
+                    "doc_id": batch["doc_id"].take(rows),
+                    "seed": fold_hashes(words[starts + i] for i in range(min_words)).view(np.int64),
+                    "position": np.int32(positions),
+                    "is_open": left_out[starts + min_words] - left_out[starts] >= seed_words,
+                }
+            )
+
+    span = F.struct("first_word", (F.col("last_word") + 1).alias("end"))
+    spans = found.groupBy("doc_id").agg(F.collect_list(span).alias("spans"))
+    schema = "doc_id long, seed long, position int, is_open boolean"
+    return map_batches(windows.join(spans, "doc_id", "left"), hash_windows, schema)
+
+
+def _open_anchors(seeds: DataFrame, min_words: int, work: Workspace) -> DataFrame:
+    """The anchors of the open ones among stored window seeds."""
+    # Where one window recurs within half its length, the first and the last cover those between.
+    nearby = seeds.where("is_open").groupBy(
+        "doc_id", "seed", F.expr(f"position div {min_words // 2}")
+    )
+    ends = nearby.agg(F.expr("array_distinct(array(min(position), max(position))) AS ends"))
+    asking = work.store(ends.select("doc_id", "seed", F.explode("ends").alias("position")), "open")
+    wanted = work.store(asking.select("seed").distinct(), "wanted")
+    firsts = _first_occurrences(lookup_join(seeds, wanted, ["seed"], "left_semi"))
+    return _anchors(asking, work.store(firsts, "seeds"))
+
+
 def _outermost(passages: DataFrame) -> DataFrame:
     """Leave out each passage that lies within another of the same document."""
     order = ("first_word", F.desc("last_word"), "n_edits", "source_doc_id", "source_first_word")
@@ -237,7 +343,10 @@ def repeated_passages(
 
     Gives ``doc_id``, ``first_word`` and ``last_word`` (from 0), the same three of the ``source_``,
     ``n_matched`` and ``n_edits``. Words are runs of non-blank characters with A-Z lower-cased, over
-    whole texts. An edited passage is found through its unchanged runs of ``seed_words`` or more.
+    whole texts. Every exact repetition is found: of any ``min_words`` consecutive words that an
+    earlier document has too, fewer than ``seed_words`` lie outside the reported passages. An edited
+    passage is found through its unchanged runs of ``seed_words`` or more.
+
     Null and short texts, and rows without an id, have no passages. Rows with the same id are one
     document: they do not repeat each other, nor does a text repeat itself.
     """
@@ -247,27 +356,22 @@ def repeated_passages(
     with workspace(docs.sparkSession, "passages") as work:
         seeds = _seeds(texts, seed_words, min_words)
         firsts = work.store(_first_occurrences(seeds), "seeds")
-        anchors = lookup_join(seeds, firsts, ["seed"], uses="uses").where("doc_id != source_doc_id")
-        chains = _chains(anchors, seed_words, min_words)
-        chains = work.store(
-            chains.withColumn("chain_id", F.monotonically_increasing_id()), "chains"
-        )
-
-        requests = _requests(chains, 2 * min_words)
-        involved = work.store(requests.groupBy("doc_id").count(), "involved")
-        words = _word_hashes(lookup_join(texts, involved.select("doc_id"), ["doc_id"], "left_semi"))
-        served = salted_join(
-            requests, words, ["doc_id"], find_hot_keys(involved, ["doc_id"], "count")
-        )
-        stretch = f"substr(words, origin * {_WORD_BYTES} + 1, (end - origin) * {_WORD_BYTES})"
-        sides = served.selectExpr("chain_id", "side", f"struct(origin, {stretch} AS words) AS own")
-        paired = sides.groupBy("chain_id").agg(
-            F.expr("max(own) FILTER (WHERE side = 0) AS here"),
-            F.expr("max(own) FILTER (WHERE side = 1) AS there"),
-        )
-        return materialize(
-            _outermost(_aligned(chains.join(paired, "chain_id"), min_words)), "passages"
-        )
+        anchors = work.store(_anchors(seeds, firsts), "anchors")
+        chains = work.store(_chains(anchors, seed_words, min_words), "chains")
+        doubtful = work.store(_doubtful_windows(anchors, seed_words, min_words), "windows")
+
+        chained = chains.select(F.explode(F.array("doc_id", "source_doc_id")))
+        involved = work.store(doubtful.select("doc_id").union(chained).distinct(), "involved")
+        words = _word_hashes(lookup_join(texts, involved, ["doc_id"], "left_semi"))
+        words = work.store(words, "words")
+        found = _passages_along(chains, words, min_words, work)
+
+        windows = _window_seeds(doubtful.join(words, "doc_id"), found, seed_words, min_words)
+        anchors = _open_anchors(work.store(windows, "window-seeds"), min_words, work)
+        chains = work.store(_chains(anchors, min_words, min_words), "chains")
+        if not chains.isEmpty():
+            found = found.union(_passages_along(chains, words, min_words, work))
+        return materialize(_outermost(found), "passages")
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:

@@ -86,3 +86,35 @@ def test_sample_passages_cover_what_comparing_all_windows_finds(spark, sample_di
         assert edit_distance(copy, source, row.n_edits) is not None
         covered.update((row.doc_id, place) for place in range(row.first_word, row.last_word + 1))
     assert repeated and repeated <= covered
+
+
+def test_a_passage_is_found_although_a_third_document_has_all_its_seeds(spark, rng):
+    passages = [words(rng, 50) for _ in range(10)]
+    texts = [
+        " ".join(part)
+        for own in passages
+        for part in (own[1:-1], ["first", *own], ["a", "second", *own])
+    ]
+    expected = [(3 * n + 2, 2, 51, 3 * n + 1, 1, 50, 50, 0) for n in range(len(passages))]
+    assert_rows(repeated_passages(frame(spark, list(enumerate(texts)))), expected)
+
+
+@pytest.mark.parametrize(("min_words", "seed_words"), [(50, 10), (12, 6), (8, 2)])
+def test_no_repeated_window_is_missed_in_patchworks_and_runs(spark, rng, min_words, seed_words):
+    texts = [words(rng, 2 * min_words), ["la"] * min_words, ["to", "and", "fro"] * seed_words]
+    for _ in range(400):
+        cuts = ((own, rng.randrange(len(own))) for own in rng.choices(texts, k=3))
+        pieces = (own[start : start + rng.randint(1, min_words + 5)] for own, start in cuts)
+        texts.append([word for piece in pieces for word in piece * rng.choice([1, 1, 2, 5])])
+    docs = frame(spark, [(doc_id, " ".join(own)) for doc_id, own in enumerate(texts)])
+    covered = {
+        (row.doc_id, place)
+        for row in repeated_passages(docs, min_words, seed_words).collect()
+        for place in range(row.first_word, row.last_word + 1)
+    }
+    owners, left_out = {}, []
+    for doc_id, own in enumerate(texts):
+        for start in range(len(own) - min_words + 1):
+            if owners.setdefault(tuple(own[start : start + min_words]), doc_id) != doc_id:
+                left_out.append(sum((doc_id, start + i) not in covered for i in range(min_words)))
+    assert max(left_out) < seed_words
