@@ -15,7 +15,9 @@ import struct
 import uuid
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
-from itertools import count
+from itertools import count, groupby
+from operator import itemgetter
+from typing import BinaryIO
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -221,34 +223,66 @@ def read_index(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(from_arrow_schema(_INDEX)).parquet(f"{path}/{INDEX_FOLDER}")
 
 
+def _decompressor(archive: BinaryIO, path: str) -> zstandard.ZstdDecompressor:
+    """Read the frame that opens a file, and set up its dictionary."""
+    magic, size = struct.unpack(_FRAME_HEADER, archive.read(struct.calcsize(_FRAME_HEADER)))
+    if magic != DICTIONARY_FRAME_MAGIC:
+        raise ValueError(f"{path} does not begin with a dictionary frame")
+    dictionary = zstandard.ZstdCompressionDict(zstandard.decompress(archive.read(size)))
+    return zstandard.ZstdDecompressor(dictionary)
+
+
+def _next_record(stream: BinaryIO, fault: str) -> tuple:
+    """The header sections and the payload of one record; ``fault`` is raised if it is cut short."""
+    head = b""
+    while (line := stream.readline()).strip():
+        head += line
+    length = re.search(rb"\nContent-Length: (\d+)\r", head)
+    block = stream.read(int(length[1])) if length else b""
+    if stream.read(4) != b"\r\n\r\n":
+        raise ValueError(fault)
+    http_head, _, payload = block.partition(b"\r\n\r\n")
+    return head.decode(errors="replace"), http_head.decode(errors="replace"), payload
+
+
 def _read_archive(path: str, expected: int) -> Iterator[tuple]:
-    """The header sections and the payload of each record of one file, as it streams in."""
+    """Each record of one file, as it streams in."""
     store, name = locate(path)
     with store.open_input_stream(name, None) as archive:
-        magic, size = struct.unpack(_FRAME_HEADER, archive.read(struct.calcsize(_FRAME_HEADER)))
-        if magic != DICTIONARY_FRAME_MAGIC:
-            raise ValueError(f"{path} does not begin with a dictionary frame")
-        dictionary = zstandard.ZstdCompressionDict(zstandard.decompress(archive.read(size)))
-        frames = zstandard.ZstdDecompressor(dictionary).stream_reader(
-            archive, read_across_frames=True
-        )
+        frames = _decompressor(archive, path).stream_reader(archive, read_across_frames=True)
         stream = io.BufferedReader(frames)
-        for number in range(expected):
-            head = b""
-            while (line := stream.readline()).strip():
-                head += line
-            length = re.search(rb"\nContent-Length: (\d+)\r", head)
-            block = stream.read(int(length[1])) if length else b""
-            if stream.read(4) != b"\r\n\r\n":
-                raise ValueError(f"{path} breaks off after {number} of its {expected} records")
-            http_head, _, payload = block.partition(b"\r\n\r\n")
-            yield head.decode(errors="replace"), http_head.decode(errors="replace"), payload
+        for done in range(expected):
+            yield _next_record(stream, f"{path} breaks off after {done} of its {expected} records")
+
+
+def _read_frames(path: str, entries: Iterable[dict]) -> Iterator[tuple]:
+    """The records of one file at the given ``offset`` and ``length``."""
+    store, name = locate(path)
+    with store.open_input_file(name) as archive:
+        decompressor = _decompressor(archive, path)
+        for offset, length in map(itemgetter("offset", "length"), entries):
+            stream = io.BufferedReader(decompressor.stream_reader(archive.read_at(length, offset)))
+            yield _next_record(stream, f"{path} breaks off in the record at byte {offset}")
 
 
 def _field(head: str, name: str, pattern: str = r"([^\r]*)") -> Column:
     return F.regexp_extract(head, rf"\n{name}: {pattern}", 1)
 
 
+def _described(records: DataFrame) -> DataFrame:
+    page_number = r"<[^\r]*:(-?\d+)>"
+    kind = _field("warc_head", "WARC-Type")
+    return records.select(
+        _field("warc_head", "WARC-Record-ID", page_number).try_cast("long").alias("page_id"),
+        F.nullif(_field("warc_head", "WARC-Target-URI"), F.lit("about:invalid")).alias("url"),
+        kind.alias("record_type"),
+        _field("warc_head", "WARC-Refers-To", page_number).try_cast("long").alias("refers_to"),
+        F.when(kind == "response", F.col("payload")).alias("payload"),
+        _field("http_head", "Content-Length").cast("long").alias("declared_bytes"),
+        _field("warc_head", "WARC-Payload-Digest", r"sha1:(\w+)").alias("declared_digest"),
+    )
+
+
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
     """One row per record in a folder that ``write_warc`` made. A damaged archive is an error.
 
@@ -268,17 +302,29 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
 
     archives = materialize(read_index(spark, folder).groupBy("archive").count(), "archives")
     spread = archives.repartitionByRange(max(archives.count(), 1), "archive")
-    page_number = r"<[^\r]*:(-?\d+)>"
-    kind = _field("warc_head", "WARC-Type")
-    return map_batches(spread, read, _RAW_RECORDS).select(
-        _field("warc_head", "WARC-Record-ID", page_number).try_cast("long").alias("page_id"),
-        F.nullif(_field("warc_head", "WARC-Target-URI"), F.lit("about:invalid")).alias("url"),
-        kind.alias("record_type"),
-        _field("warc_head", "WARC-Refers-To", page_number).try_cast("long").alias("refers_to"),
-        F.when(kind == "response", F.col("payload")).alias("payload"),
-        _field("http_head", "Content-Length").cast("long").alias("declared_bytes"),
-        _field("warc_head", "WARC-Payload-Digest", r"sha1:(\w+)").alias("declared_digest"),
-    )
+    return _described(map_batches(spread, read, _RAW_RECORDS))
+
+
+def fetch_records(entries: DataFrame, path: str) -> DataFrame:
+    """The rows of ``read_warc`` for some ``entries`` of the folder's index, one for each.
+
+    Only the dictionary and the wanted frames of a file are read, in the order in which they lie.
+    Files without a wanted record are not opened.
+    """
+    folder = Folder(entries.sparkSession, path).path
+
+    def read(batches):
+        wanted = (entry for batch in batches for entry in batch.to_pylist())
+        records = (
+            record
+            for name, own in groupby(wanted, itemgetter("archive"))
+            for record in _read_frames(f"{folder}/{name}", own)
+        )
+        return _batched(records, _RAW_RECORDS)
+
+    by_file = entries.select("archive", "offset", "length").repartition("archive")
+    in_order = by_file.sortWithinPartitions("archive", "offset")
+    return _described(map_batches(in_order, read, _RAW_RECORDS))
 
 
 def restore_pages(records: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ import struct
 import pytest
 import zstandard
 
-from spokeflow.llm.warc import read_warc, restore_pages, write_warc
+from spokeflow.llm.warc import fetch_records, read_warc, restore_pages, write_warc
 from tests.comparison import assert_rows
 from tests.llm.made_up import frame, prose
 
@@ -51,3 +51,21 @@ def test_each_record_is_a_frame_that_the_embedded_dictionary_makes_small(spark,
         assert record.startswith(b"WARC/1.1\r\nWARC-Type: response\r\n")
         assert record.endswith(f"\r\n\r\n{rows[page_id][2]}\r\n\r\n".encode())
         assert length < len(zstandard.compress(record)) / 3
+
+
+def test_single_records_are_fetched_without_reading_the_others(spark, rng, tmp_path):
+    texts = [prose(rng, 300) for _ in range(30)] * 2 + [None]
+    rows = [(n, f"http://a.example/{n}", text) for n, text in enumerate(texts)]
+    folder, is_wanted = tmp_path / "warc", "page_id % 10 = 0"
+    index = write_warc(frame(spark, rows, "pages").repartition(3), str(folder))
+    expected = read_warc(spark, str(folder)).where(is_wanted).collect()
+    assert {row.record_type for row in expected} == {"response", "revisit"}
+
+    # All other records are overwritten on purpose.
+    for entry in index.where(f"NOT ({is_wanted})").collect():
+        with open(folder / entry.archive, "r+b") as archive:
+            archive.seek(entry.offset)
+            archive.write(bytes(entry.length))
+    wanted = index.where(is_wanted)
+    assert_rows(fetch_records(wanted.union(wanted), str(folder)), expected * 2)
+    assert_rows(fetch_records(index.where("page_id < 0"), str(folder)), [])
