@@ -54,9 +54,9 @@ _OVERLAP = 3
 _SMOOTHING_VOTES = 2.0
 _CLAIM_TRUST = 0.8
 _DECLARATIONS = (
-    r"""(?i)<html\b[^>]*?\blang\s*=\s*["']?\s*([a-z]{2,3})\b""",
-    r"""(?i)<meta\b[^>]*?(?:content-language|og:locale)"""
-    r"""[^>]*?content\s*=\s*["']?([a-z]{2,3})(?![a-z])""",
+    r"""(?i)<html\b[^<>]*?\blang\s*=\s*["']?\s*([a-z]{2,3})\b""",
+    r"""(?i)<meta\b[^<>]*?(?:content-language|og:locale)"""
+    r"""[^<>]*?content\s*=\s*["']?([a-z]{2,3})(?![a-z])""",
 )
 
 

@@ -54,6 +54,7 @@ def test_origin_decides_where_the_text_cannot_and_only_there(spark, model, rng):
         (None, f"<nav>{prose(rng, 90)}</nav>{prose(rng, 20, 'de')}", "de"),
         ("http://three.test/", "<html lang=en>Это совсем другой язык и другое письмо", "und"),
         ("http://three.test/", None, "und"),
+        ("http://three.test/", "<html <meta " * 50_000, "und"),
     ]
     rows += [(page_id, url, markup) for page_id, (url, markup, _) in enumerate(cases)]
     found = language_id.identify_pages(frame(spark, rows, "pages"), model).where("page_id >= 0")
