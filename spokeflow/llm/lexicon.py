@@ -2,8 +2,8 @@
 
 from collections.abc import Iterable
 
-# Digits that are written for the letters they resemble.
-_LOOKALIKES = str.maketrans("013457", "oieast")
+# Digits and signs that are written for the letters they resemble.
+_LOOKALIKES = str.maketrans("013457!$@", "oieastisa")
 _CACHED_MOVES = 300_000
 _ROOT = 0
 

@@ -1,14 +1,16 @@
 """Toxicity scores from fuzzy lexicon matches and the words around them.
 
-Every distinct word of a batch goes once through the lexicon's Levenshtein automaton. Each match is
-then weighed by its context window: words aimed at the reader raise it, while quotation marks,
-reporting words and negations lower it. A logistic model turns the amount and density of what
-remains into a score. The lexicon is a seed list plus what labelled documents teach.
+Every distinct word of a batch goes once through the lexicon's Levenshtein automaton, with any signs
+that mask its letters, and also with stretched letters cut back. Each match is then weighed by its
+context window: words aimed at the reader raise it, while quotation marks, reporting words and
+negations lower it. A logistic model turns the amount and density of what remains into a score. The
+lexicon is a seed list plus what labelled documents teach.
 """
 
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -56,6 +58,8 @@ _OPEN_QUOTE = re.compile(
     r"""(?:[“„«‘]|(?<![^\s(\[:])["'](?!\s))(?:[^"'“”„«»‘’]|(?<=\w)['’](?=\w))*$"""
 )
 _CLOSE_QUOTE = re.compile(r"""["'“”»’](?!\w)""")
+_STRETCHED = re.compile(r"(.)\1{2,}")
+_MASKS = b"*!$@"
 _LEAST_SUPPORT, _LEAST_PRECISION, _LONGEST_TERM = 2, 0.8, 40
 _CALIBRATION_FOLDS = 4
 _NEWTON_STEPS = 50
@@ -98,24 +102,56 @@ def _plain(word: bytes) -> str:
     return word.decode(errors="replace").strip("“”„«»‘’¡¿…").lower()
 
 
+def _lookup(word: str, lexicon: FuzzyLexicon, innocent: frozenset[str]) -> tuple[int, str] | None:
+    """The edits and the term that a word stands for. Stretching its letters counts as one edit."""
+    if word in innocent:
+        return None
+    if (match := lexicon.nearest(word)) or not _STRETCHED.search(word):
+        return match
+    shortened = {_STRETCHED.sub(letters, word) for letters in (r"\1", r"\1\1")}
+    matches = filter(None, map(lexicon.nearest, shortened - innocent))
+    return min(((1, term) for edits, term in matches if edits == 0), default=None)
+
+
+def _masked_pairs(words: Words, is_free: np.ndarray) -> Iterator[tuple[int, str]]:
+    """Places and spellings of two free words with only masking signs between, as in ``st*pid``."""
+    gaps, after = words.starts[1:] - words.ends[:-1], words.ends[:-1]
+    signs = np.frombuffer(words.data, np.uint8)[np.stack([after, after + gaps - 1])]
+    is_masked = np.isin(signs, list(_MASKS)).all(axis=0) & (gaps <= 2)
+    is_masked &= is_free[:-1] & is_free[1:] & (np.diff(words.owners()) == 0)
+    for place in np.flatnonzero(is_masked):
+        yield place, _plain(words.data[words.starts[place] : words.ends[place + 1]])
+
+
+def _context_at(words: Words, row: int, first: int, last: int) -> float:
+    """The ``context_weight`` of the window around the words from ``first`` to ``last``."""
+    earlier, later = first - CONTEXT_WORDS - 1, last + CONTEXT_WORDS + 1
+    start = words.ends[earlier] if earlier >= words.bounds[row] else words.byte_bounds[row]
+    stop = words.starts[later] if later < words.bounds[row + 1] else words.byte_bounds[row + 1]
+    cuts = (start, words.starts[first], words.ends[last], stop)
+    before, own, after = (words.data[a:b].decode(errors="replace") for a, b in pairwise(cuts))
+    opening, closing = re.match(r"\W*", own)[0], re.search(r"\W*$", own)[0]
+    return context_weight(before + opening, closing + after)
+
+
 def _hits_in(words: Words, lexicon: FuzzyLexicon, innocent: frozenset[str]) -> pa.Array:
     vocabulary, codes = words.encoded()
     spellings = list(map(_plain, vocabulary.to_numpy(zero_copy_only=False)))
-    matches = [None if word in innocent else lexicon.nearest(word) for word in spellings]
-    places = np.flatnonzero(np.fromiter(map(bool, matches), bool)[codes])
-    hits = []
-    for place, row in zip(places, np.searchsorted(words.bounds, places, "right") - 1, strict=True):
-        first, last = place - CONTEXT_WORDS - 1, place + CONTEXT_WORDS + 1
-        start = words.ends[first] if first >= words.bounds[row] else words.byte_bounds[row]
-        stop = words.starts[last] if last < words.bounds[row + 1] else words.byte_bounds[row + 1]
-        cuts = (start, words.starts[place], words.ends[place], stop)
-        before, own, after = (
-            words.data[a:b].decode(errors="replace") for a, b in zip(cuts, cuts[1:])
-        )
-        opening, closing = re.match(r"\W*", own)[0], re.search(r"\W*$", own)[0]
-        edits, term = matches[codes[place]]
-        context = context_weight(before + opening, closing + after)
-        hits.append((place - words.bounds[row], spellings[codes[place]], term, edits, context))
+    matches = [_lookup(word, lexicon, innocent) for word in spellings]
+    is_hit = np.fromiter(map(bool, matches), bool)[codes]
+    found = [(at, at, spellings[codes[at]], matches[codes[at]]) for at in np.flatnonzero(is_hit)]
+    found += [
+        (at, at + 1, word, match)
+        for at, word in _masked_pairs(words, ~is_hit)
+        if (match := _lookup(word, lexicon, innocent))
+    ]
+    found.sort()
+    places = [first for first, *_ in found]
+    rows = np.searchsorted(words.bounds, places, "right") - 1
+    hits = [
+        (first - words.bounds[row], word, term, edits, _context_at(words, row, first, last))
+        for row, (first, last, word, (edits, term)) in zip(rows, found, strict=True)
+    ]
     return as_lists(pa.array(hits, _HIT), np.searchsorted(places, words.bounds))
 
 

@@ -6,7 +6,7 @@ from hypothesis import strategies as st
 
 from spokeflow.llm import queries
 from spokeflow.llm.lexicon import FuzzyLexicon, allowed_edits
-from spokeflow.llm.toxicity import context_weight, score_toxicity, train_toxicity
+from spokeflow.llm.toxicity import context_weight, find_insults, score_toxicity, train_toxicity
 from tests.comparison import assert_rows, fetch
 from tests.llm.distances import levenshtein
 from tests.llm.made_up import frame, prose, write_corpus
@@ -59,6 +59,24 @@ def test_misspelled_abuse_is_flagged_and_its_quotation_is_not(spark, rng):
     assert rows[2].score == rows[3].score == rows[4].score > 0
 
 
+def test_masked_and_stretched_insults_are_found_but_no_words_are_run_together(spark):
+    cases = [
+        ("so st*pid, a$$hole", [(1, "stupid", 1), (3, "asshole", 0)]),
+        ("Stuuuupid loooserrr asssshole", [(0, "stupid", 1), (1, "loser", 1), (2, "asshole", 1)]),
+        ("idiot!moron", [(0, "idiot", 0), (1, "moron", 0)]),
+        ("mor on, lo* er, 2*3, me@example.org, cloooser, sooo", []),
+        ("st*", []),
+        ("pid", []),
+        ("id", []),
+        ("iot", []),
+    ]
+    docs = frame(spark, [(n, text) for n, (text, _) in enumerate(cases)]).coalesce(1)
+    found = [row.hits for row in sorted(find_insults(docs).collect())]
+    assert [[(hit.position, hit.term, hit.edits) for hit in hits] for hits in found] == [
+        hits for _, hits in cases
+    ]
+
+
 def test_training_learns_terms_and_lookalikes_but_not_the_words_of_copies(spark, rng):
     toxic = [f"{prose(rng, 30)} grumblefax {prose(rng, 9)} grumblefax" for _ in range(30)]
     toxic += [f"bystander {toxic[0]}"] * 50
