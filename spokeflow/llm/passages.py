@@ -238,15 +238,16 @@ def _places(lists: pa.Array, field: str) -> np.ndarray:
 
 def _stretches(places: np.ndarray, is_joined: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The first and last of each run of places; ``is_joined`` ties a place to the next."""
-    cuts = np.flatnonzero(~is_joined)
-    return places[np.append(0, cuts + 1)], places[np.append(cuts, -1)]
+    is_cut = np.ones(len(places) + 1, bool)
+    is_cut[1:-1] = ~is_joined
+    return places[is_cut[:-1]], places[is_cut[1:]]
 
 
 def _doubtful_windows(anchors: DataFrame, seed_words: int, min_words: int) -> DataFrame:
     """Per document, the ranges of ``starts`` of windows that may be in another document too.
 
-    A window that lies in an exact match with an earlier document is left out: that match reports
-    it, and it is nobody's first occurrence.
+    A window ``is_borrowed`` if all its seeds stand in earlier documents; any other can only be a
+    first occurrence. Those within one exact match are left out, as that match reports them.
     """
 
     def windows_within(places: np.ndarray, is_joined: np.ndarray, margin: int) -> np.ndarray:
@@ -254,25 +255,39 @@ def _doubtful_windows(anchors: DataFrame, seed_words: int, min_words: int) -> Da
         first = first - np.minimum(margin, first % 2**_POSITION_BITS)
         return ranges(first, np.maximum(last + seed_words + margin - min_words + 1 - first, 0))
 
+    def windows_over(anchored: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The windows that may have no other seeds, and those that lie in one exact match."""
+        places, (steps, source_changes, source_steps) = anchored[0], np.diff(anchored)
+        is_next, same_source = steps < seed_words, source_changes == 0
+        is_thinned = same_source & (source_steps == 0) & (steps <= min_words)
+        return (
+            windows_within(places, is_next | is_thinned, seed_words - 2),
+            windows_within(places, is_next & same_source & (source_steps == steps), 0),
+        )
+
     def doubt(batches):
         for batch in batches:
             places = _places(batch["anchors"], "position")
-            _, sources, source_positions = map(np.asarray, batch["anchors"].flatten().flatten())
-            steps, source_steps = np.diff(places), np.diff(source_positions)
-            is_next, same_source = steps < seed_words, np.diff(sources) == 0
-            is_thinned = same_source & (source_steps == 0) & (steps <= min_words)
-            is_foreign = sources != batch["doc_id"].to_numpy()[places >> _POSITION_BITS]
-            is_exact = is_next & same_source & (source_steps == steps) & is_foreign[1:]
-            shared = windows_within(places, is_next | is_thinned, seed_words - 2)
-            starts = np.setdiff1d(shared, windows_within(places, is_exact, 0), assume_unique=True)
-            if len(starts):
+            anchored = np.stack([places, *batch["anchors"].flatten().flatten()[1:]])
+            is_foreign = anchored[1] != batch["doc_id"].to_numpy()[places >> _POSITION_BITS]
+            shared, _ = windows_over(anchored)
+            borrowed, matched = windows_over(anchored[:, is_foreign])
+            for is_borrowed, windows in ((False, (shared, borrowed)), (True, (borrowed, matched))):
+                starts = np.setdiff1d(*windows, assume_unique=True)
                 first, last = _stretches(starts, np.diff(starts) == 1)
                 rows, positions = np.divmod(first, 2**_POSITION_BITS)
-                columns = [batch["doc_id"].take(rows), positions, last - first + 1]
-                yield pa.record_batch(columns, ["doc_id", "first", "size"])
+                yield pa.record_batch(
+                    {
+                        "doc_id": batch["doc_id"].take(rows),
+                        "first": positions,
+                        "size": last - first + 1,
+                        "is_borrowed": np.full(len(rows), is_borrowed),
+                    }
+                )
 
-    doubtful = map_batches(anchors, doubt, "doc_id long, first long, size long")
-    return doubtful.groupBy("doc_id").agg(F.collect_list(F.struct("first", "size")).alias("starts"))
+    found = map_batches(anchors, doubt, "doc_id long, first long, size long, is_borrowed boolean")
+    starts = F.collect_list(F.struct("first", "size", "is_borrowed"))
+    return found.groupBy("doc_id").agg(starts.alias("starts"))
 
 
 def _window_seeds(
@@ -280,7 +295,7 @@ def _window_seeds(
 ) -> DataFrame:
     """A seed for each window of ``starts`` in ``words``, and whether it still ``is_open``.
 
-    An open window has a short seed's length of words outside all passages that were ``found``.
+    An open window is borrowed, and has a short seed's length of words outside all ``found``.
     """
 
     def hash_windows(batches):
@@ -293,18 +308,19 @@ def _window_seeds(
                 np.add.at(depth, np.minimum(bounds[rows] + positions, bounds[rows + 1]), change)
             left_out = offsets_of(np.cumsum(depth) == 0)
 
-            sizes = batch["starts"].flatten().field("size").to_numpy()
+            _, sizes, is_borrowed = map(np.array, batch["starts"].flatten().flatten())
             places = ranges(_places(batch["starts"], "first"), sizes)
             rows, positions = np.divmod(places, 2**_POSITION_BITS)
             has_room = positions + min_words <= np.diff(bounds)[rows]
             rows, positions = rows[has_room], positions[has_room]
             starts = bounds[rows] + positions
+            is_uncovered = left_out[starts + min_words] - left_out[starts] >= seed_words
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"].take(rows),
                     "seed": fold_hashes(words[starts + i] for i in range(min_words)).view(np.int64),
                     "position": np.int32(positions),
-                    "is_open": left_out[starts + min_words] - left_out[starts] >= seed_words,
+                    "is_open": is_uncovered & np.repeat(is_borrowed, sizes)[has_room],
                 }
             )
 
