@@ -14,7 +14,7 @@ from spokeflow.sources import catalog, snapshots
 from spokeflow.sources.curated import read_curated, write_curated
 from spokeflow.sources.folders import Folder
 from spokeflow.sources.scratch import materialize, scratch_folder, workspace
-from spokeflow.sources.versioned import Batch, VersionedTable
+from spokeflow.sources.versioned import Batch, VersionedTable, superseded_folders
 from tests.comparison import assert_rows, files_below
 from tests.made_up import frame, land, trip
 
@@ -95,7 +95,15 @@ def test_versioned_updates_rewrite_only_their_partitions(spark, tmp_path):
 
     assert_rows(table.read(), spark.range(20).union(added))
     assert before.items() <= files_below(tmp_path).items()
-    assert table.superseded_folders() == [f"{tmp_path}/v000000001/part=1"]
+    assert superseded_folders(spark, table.path) == [f"{tmp_path}/v000000001/part=1"]
+
+
+def test_only_earlier_versions_of_an_unpartitioned_table_are_superseded(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), "id bigint")
+    for number in range(2):
+        table.replace(spark.range(3), Batch("load", number))
+    (tmp_path / "notes").mkdir()
+    assert superseded_folders(spark, table.path) == [f"{tmp_path}/v000000001"]
 
 
 def test_versioned_batches_count_once_in_any_order(spark, tmp_path):
