@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokeflow.llm.positional_index import build_index, indexed_documents, search
-from spokeflow.llm.selection import drop_documents
+from spokeflow.llm.selection import drop_rejected
 from spokeflow.llm.words import ALPHANUMERIC, word_list
 from spokeflow.operators.skew import lookup_join, null_safe_join
 from spokeflow.sources.scratch import materialize, workspace
@@ -81,6 +81,12 @@ def find_contamination(
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS, slop: int = 0
 ) -> DataFrame:
-    """The rows of ``docs``, with all their columns, in which no benchmark window occurs."""
-    report = find_contamination(docs, benchmark, window_words, slop)
-    return drop_documents(docs, report.where("n_hit > 0"))
+    """The rows of ``docs``, with all their columns, in which no benchmark window occurs.
+
+    Each row has its own verdict, even if its id is null or that of another row.
+    """
+
+    def quoting(rows: DataFrame) -> DataFrame:
+        return find_contamination(rows, benchmark, window_words, slop).where("n_hit > 0")
+
+    return drop_rejected(docs, ["text"], quoting)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from spokeflow.llm.addresses import domain_of, host_of, suffix_of
 from spokeflow.llm.batches import map_batches
 from spokeflow.llm.markup import FURNITURE, Page
-from spokeflow.llm.selection import drop_documents
+from spokeflow.llm.selection import drop_rejected
 from spokeflow.llm.words import as_lists, chunks, concatenated, text_bytes
 from spokeflow.operators.skew import lookup_join
 from spokeflow.sources.scratch import materialize
@@ -302,5 +302,12 @@ def identify_documents(
 def drop_unidentified(
     docs: DataFrame, model: LanguageModel, min_confidence: float = MIN_CONFIDENCE
 ) -> DataFrame:
-    """The rows of ``docs``, with all their columns, that ``identify_documents`` keeps."""
-    return drop_documents(docs, identify_documents(docs, model, min_confidence).where("NOT kept"))
+    """The rows of ``docs``, with all their columns, that ``identify_documents`` keeps.
+
+    Each row has its own verdict, even if its id is null or that of another row.
+    """
+
+    def unidentified(rows: DataFrame) -> DataFrame:
+        return identify_documents(rows, model, min_confidence).where("NOT kept")
+
+    return drop_rejected(docs, ["text", "source"], unidentified)

@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokeflow.llm.batches import map_batches
-from spokeflow.llm.selection import drop_documents
+from spokeflow.llm.selection import drop_rejected
 from spokeflow.llm.words import (
     NON_BLANK,
     Words,
@@ -366,5 +366,13 @@ def near_duplicates(
 
 
 def drop_near_duplicates(docs: DataFrame, scheme: MinMaxHash = MinMaxHash()) -> DataFrame:
-    """The rows of ``docs``, with all their columns, that ``near_duplicates`` keeps."""
-    return drop_documents(docs, near_duplicates(docs, scheme).where("NOT kept"))
+    """The rows of ``docs``, with all their columns, that ``near_duplicates`` keeps.
+
+    Different texts under one id are separate documents here. One of them ranks by that id, and the
+    others after all ids below 2**62.
+    """
+
+    def copies(rows: DataFrame) -> DataFrame:
+        return near_duplicates(rows.where("given_id IS NOT NULL"), scheme).where("NOT kept")
+
+    return drop_rejected(docs, ["text"], copies)

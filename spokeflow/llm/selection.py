@@ -1,6 +1,6 @@
 """Applying an operator's verdicts to the documents that it judged."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from spokeflow.operators.skew import lookup_join
 from spokeflow.sources.scratch import materialize
 
+_FIRST_STAND_IN = 2**62
+
 
 def filter_by_keys(
     docs: DataFrame, keys: Sequence[Column], listed: DataFrame, how: str
@@ -20,7 +22,34 @@ def filter_by_keys(
     return lookup_join(keyed, listed, listed.columns, how).select("row.*")
 
 
-def drop_documents(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """``docs`` with all their columns, less every row whose ``doc_id`` is in ``rejected``."""
-    ids = materialize(rejected.select("doc_id").distinct(), "rejected")
-    return filter_by_keys(docs, [F.col("doc_id").cast("long")], ids, "left_anti")
+def _with_own_ids(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add a ``doc_id`` that rows with one ``given_id`` share only if their ``columns`` are equal.
+
+    One content keeps the given id, and the others get a hash above all usual ids. Where no id is
+    repeated, which the ids alone show, no text is read.
+    """
+    repeated = materialize(rows.groupBy("given_id").count().where("count > 1"), "repeated-ids")
+    if repeated.isEmpty():
+        return rows.withColumn("doc_id", F.col("given_id"))
+    content = F.xxhash64("given_id", *columns, *map(F.isnull, columns))
+    sharing = lookup_join(rows, repeated, ["given_id"], uses="count").groupBy("given_id", "count")
+    holders = materialize(sharing.agg(F.min(content).alias("holder")), "id-holders")
+    stand_in = F.shiftrightunsigned(content, 2) + _FIRST_STAND_IN
+    return lookup_join(rows, holders, ["given_id"], "left", uses="count").withColumn(
+        "doc_id", F.when(content != F.col("holder"), stand_in).otherwise(F.col("given_id"))
+    )
+
+
+def drop_rejected(
+    docs: DataFrame, columns: Sequence[str], reject: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """``docs`` with all their columns, less the rows whose ``doc_id`` ``reject`` returns.
+
+    ``reject`` gets the ``columns`` that it judges by, the ``given_id``, and a ``doc_id`` that tells
+    apart different rows under one id or none. So no row goes for the fault of its namesake.
+    """
+    given_id = F.col("doc_id").cast("long").alias("given_id")
+    rows = _with_own_ids(docs.select(given_id, *columns, F.struct("*").alias("row")), columns)
+    rejected = reject(rows.select("doc_id", "given_id", *columns)).select("doc_id").distinct()
+    kept = lookup_join(rows, materialize(rejected, "rejected"), ["doc_id"], "left_anti")
+    return kept.select("row.*")

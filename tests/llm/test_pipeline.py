@@ -2,10 +2,13 @@
 
 from collections import Counter
 
+import pytest
+
 from corpus_pipeline import STAGES
 from spokeflow.llm.queries import read_table
 from spokeflow.sources.scratch import materialize
 from tests.comparison import assert_rows
+from tests.conditions import LARGE_CLUSTER
 from tests.llm.made_up import edited, frame, prose, write_corpus
 
 
@@ -28,3 +31,24 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, rng, tmp_path):
     for piece in STAGES[-1][1](spark, docs, data_dir).collect():
         taken[piece.source] += len(piece.text.split())
     assert taken == {"de": 2_000, "en": 1_000}
+
+
+@pytest.mark.parametrize(
+    ("name", "settings"),
+    [("language_id", LARGE_CLUSTER), ("near_dedup", {}), ("decontamination", {})],
+)
+def test_a_clean_row_stays_when_another_with_its_id_goes(
+    spark, configure, rng, tmp_path, name, settings
+):
+    configure(settings)
+    item = prose(rng, 12)
+    clean = [(doc_id, prose(rng, 100), "en", "web") for doc_id in (1, 2, 2, None, None)]
+    clean.append(clean[1])
+    faulty = {
+        "language_id": [(2, "404"), (None, None)],
+        "near_dedup": [(2, edited(rng, clean[0][1], 1))],
+        "decontamination": [(2, item), (None, f"{prose(rng, 9)} {item}")],
+    }
+    data_dir = write_corpus(tmp_path, documents=clean + faulty[name], benchmark=[(1, item)])
+    kept = dict(STAGES)[name](spark, read_table(spark, data_dir, "documents"), data_dir)
+    assert_rows(kept, frame(spark, clean))
