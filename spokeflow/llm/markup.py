@@ -14,6 +14,10 @@ PLAIN, ARTICLE, OUTSIDE, FURNITURE = "plain", "article", "outside", "furniture"
 MAX_DEPTH = 48
 # Undeclared text of which more than this share is link text is a menu, unless it is a heading.
 MENU_LINK_SHARE = 0.7
+# A form, or a box such as "content-sidebar-wrap", is the page's frame and not furniture if it holds
+# an article and most of what could be the main text, or else this share and length of the latter.
+FRAME_TEXT_SHARE = 0.9
+FRAME_CHARS = 150
 
 # HTML elements by how they bear on a page's text.
 _CONTAINERS = frozenset(
@@ -43,7 +47,9 @@ _FURNITURE_WORDS = frozenset(
     navbar navigation newsletter notice pagination popup promo related replies share sidebar social
     sponsor sponsored subscribe toolbar""".split()
 )
-_ARTICLE_NAMES = frozenset("role=main itemprop=articlebody".split())
+# In a longer name, these may tell how the page within is laid out.
+_LAYOUT_WORDS = frozenset("footer header menu nav navbar navigation sidebar".split())
+_ARTICLE_NAMES = frozenset("role=main itemprop=articlebody itemprop=article-body".split())
 # A class such as "has-sidebar" or "tag-social" describes the page, not the element.
 _STATE_WORDS = frozenset("has no with without is open closed enabled tag category".split())
 
@@ -55,11 +61,12 @@ _MARKUP = re.compile(
     |<[!?/][^>]*+(?:>|\Z)""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
-_NAMING = re.compile(r"""(?<![\w-])(class|id|role|itemprop)\s*=\s*("[^"]*|'[^']*|[^\s"']+)""")
-_HIDDEN = re.compile(r"""display\s*:\s*none|\shidden(?=\s*(?:=|/?$)|\s+[\w-]+=)""")
+_NAMING = re.compile(r"""(?i)(?<![\w-])(class|id|role|itemprop)\s*=\s*("[^"]*|'[^']*|[^\s"']+)""")
+_HIDDEN = re.compile(r"""(?i)display\s*:\s*none|\shidden(?=\s*(?:=|/?$)|\s+[\w-]+=)""")
 _LONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _SEPARATORS = re.compile(r"\W+")
 _DIGITS = re.compile(r"[0-9]+")
+_HUMP = re.compile(r"[A-Z](?<=[a-z].)(?=[a-z])")
 
 
 def identify(*parts: object) -> int:
@@ -69,12 +76,17 @@ def identify(*parts: object) -> int:
 
 @dataclass(slots=True)
 class Element:
-    """An element. ``path`` holds the site-wide ids of its ancestors and ends with its own."""
+    """An element. ``path`` holds the site-wide ids of its ancestors and ends with its own.
+
+    ``boxes`` are those among them that are furniture unless they turn out to frame the page.
+    """
 
     tag: str
     label: str
     role: str
     path: tuple[int, ...]
+    boxes: frozenset[int] = frozenset()
+    in_article_tag: bool = False
     children: Counter = field(default_factory=Counter)
 
 
@@ -94,33 +106,40 @@ def _decoded(text: str) -> str:
 
 def _names(attributes: str) -> list[str]:
     """An element's classes, id and roles, less the numbers that differ from page to page."""
-    attributes = _DIGITS.sub("", attributes.lower())
+    attributes = _DIGITS.sub("", attributes)
     names = [
-        f"{kind}={name}"
+        f"{kind}={name}".lower()
         for kind, value in _NAMING.findall(attributes)
-        for name in value.lstrip("\"'").split()
+        for name in _HUMP.sub(r"-\g<0>", value).lstrip("\"'").split()
     ]
     return sorted([*names, "hidden"] if _HIDDEN.search(attributes) else names)
 
 
-def _role(tag: str, names: list[str], parent: Element) -> str:
-    if tag == "main" or not _ARTICLE_NAMES.isdisjoint(names):
-        return ARTICLE
+def _role(tag: str, names: list[str], parent: Element) -> tuple[str, bool]:
+    """An element's role, and whether that holds only if the element frames the page."""
     # The names of an article's headings echo their wording, and those in code mark its syntax.
     if parent.tag == "pre" or (tag in _HEADINGS and parent.role == ARTICLE):
-        return parent.role
+        return parent.role, False
     signs = {tag} & _FURNITURE_TAGS
+    may_frame = parent.role == PLAIN and tag in ("div", "form", "section", "table")
     for name in names:
-        kind, *words = re.split(r"[^a-z]+", name)
+        kind, *words = re.findall(r"[a-z]+", name)
         if kind == "hidden":
-            return FURNITURE
-        if _STATE_WORDS.isdisjoint(words):
-            signs |= _FURNITURE_WORDS.intersection(words)
-    # An article's own header holds its title, and some sites wrap whole pages in a form.
+            return FURNITURE, False
+        if _STATE_WORDS.isdisjoint(words) and (own := _FURNITURE_WORDS.intersection(words)):
+            signs |= own
+            may_frame &= own <= _LAYOUT_WORDS and len(own) < len(words)
+    # An article's own header holds its title.
     if signs - ({"header"} if parent.role == ARTICLE else set()):
-        return FURNITURE
+        return (PLAIN, True) if may_frame else (FURNITURE, False)
     opens_article = tag == "article" and (parent.role != FURNITURE or parent.tag == "form")
-    return ARTICLE if opens_article else parent.role
+    return ARTICLE if opens_article else parent.role, False
+
+
+def _is_menu(run: _Run, text: str) -> bool:
+    if not run.linked_chars or run.element.tag in _HEADINGS:
+        return False
+    return run.linked_chars > MENU_LINK_SHARE * len(_SEPARATORS.sub("", text))
 
 
 class Page:
@@ -176,7 +195,8 @@ class Page:
 
     def _begin(self, tag: str, names: list[str]) -> None:
         parent = self._open[-1]
-        role = _role(tag, names, parent)
+        is_main = tag == "main" or not _ARTICLE_NAMES.isdisjoint(names)
+        role, is_box = (ARTICLE, False) if is_main else _role(tag, names, parent)
         if tag not in _CONTAINERS and role == parent.role and not self._open_tags[tag]:
             return
         label = " ".join([tag, *names])
@@ -188,24 +208,52 @@ class Page:
             path = (*parent.path, identify(parent.path[-1], label, rank))
         else:
             above = parent.path[: MAX_DEPTH - 1]
-            label, path = "...", (*above, identify(above[-1], role))
-        known = self.elements.setdefault(path[-1], Element(tag, label, role, path))
-        self._open.append(known if known.tag == tag else Element(tag, label, role, path))
+            is_boxed = is_box or not parent.boxes.issubset(above)
+            label, path = "...", (*above, identify(above[-1], role, is_boxed))
+        boxes = frozenset() if is_main else parent.boxes | {path[-1]} if is_box else parent.boxes
+        own = Element(tag, label, role, path, boxes, parent.in_article_tag or tag == "article")
+        known = self.elements.setdefault(path[-1], own)
+        if known.tag == tag:
+            own.children = known.children
+        self._open.append(own)
         self._open_tags[tag] += 1
 
+    def _frames(self, runs: list[tuple[Element, bool, str]]) -> set[int]:
+        """The boxes that frame the page. None does if an article is declared outside them all."""
+        if any(own.role == ARTICLE and not own.boxes for own in self.elements.values()):
+            return set()
+        total, held, with_article = 0, Counter(), set()
+        for element, is_menu, text in runs:
+            if element.role != FURNITURE and not is_menu:
+                total += (chars := len(text.strip()))
+                held.update(dict.fromkeys(element.boxes, chars))
+                if element.role == ARTICLE:
+                    with_article |= element.boxes
+        least = max(FRAME_CHARS, FRAME_TEXT_SHARE * total)
+        return {box for box in held if held[box] > (total / 2 if box in with_article else least)}
+
     def contents(self) -> list[tuple[Element, str, str]]:
         """Each run's element, role and text.
 
-        Undeclared text is outside if the page declares an article, or if it is mostly links.
+        Undeclared text is outside if the page declares an article with more than links in it. Text
+        that is mostly links is outside too, unless it stands in that article.
         """
-        runs = [(run, "".join(run.parts)) for run in self._runs]
-        has_article = any(run.element.role == ARTICLE and text.strip() for run, text in runs)
-
-        def role_of(run: _Run, text: str) -> str:
-            if run.element.role != PLAIN or not (has_article or run.linked_chars):
-                return run.element.role
-            is_linked = run.linked_chars > MENU_LINK_SHARE * len(_SEPARATORS.sub("", text))
-            is_menu = is_linked and run.element.tag not in _HEADINGS
-            return OUTSIDE if has_article or is_menu else PLAIN
-
-        return [(run.element, role_of(run, text), text) for run, text in runs if text]
+        texts = ((run, "".join(run.parts)) for run in self._runs)
+        runs = [(run.element, _is_menu(run, text), text) for run, text in texts if text]
+        frames = self._frames(runs)
+        declared = [
+            element
+            for element, is_menu, text in runs
+            if element.role == ARTICLE and element.boxes <= frames and not is_menu and text.strip()
+        ]
+        has_article_tag = any(element.in_article_tag for element in declared)
+
+        def role_of(element: Element, is_menu: bool) -> str:
+            if element.role == FURNITURE or not element.boxes <= frames:
+                return FURNITURE
+            if element.role == PLAIN:
+                return OUTSIDE if declared or is_menu else PLAIN
+            is_inside = declared and (element.in_article_tag or not has_article_tag)
+            return OUTSIDE if is_menu and not is_inside else ARTICLE
+
+        return [(element, role_of(element, is_menu), text) for element, is_menu, text in runs]

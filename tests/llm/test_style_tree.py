@@ -50,6 +50,40 @@ def test_markup_is_read_leniently(markup, expected):
     assert declared_text(markup) == expected
 
 
+@pytest.mark.parametrize(
+    "markup",
+    [
+        '<form id="page"><div class="menu">x</div><div><p>{}</div></form><form>x</form>',
+        '<div class="content-sidebar-wrap"><article>{}</article><div class="left-sidebar">x</div>',
+        '<form><div class="sticky-header"><p>{}<div class="site-footer">x</div></div></form>',
+        '<p>{}<div class="left-sidebar"><article>x</article></div>',
+        '<p>{}<section><article><a href="/x">x</a></article></section>',
+        '<main><article>{}</article><ul><li><a href="/1">x</a><li><a href="/2">x</a></ul></main>',
+        '<article>{}</article><div class="commentList"><article>x</article></div>',
+        '<div ID="mainMenu">x</div><div class="hasSidebar">{}</div><p class="cookieBanner">x',
+        '<div itemProp="articleBody">{}</div><p>x',
+        "<div>" * 99 + '{}<div class="site-footer"><p>x',
+    ],
+    ids=lambda value: value[:40],
+)
+def test_a_story_is_told_from_the_frames_and_boxes_around_it(rng, markup):
+    story = prose(rng, 40)
+    assert declared_text(markup.format(story)) == story
+
+
+@pytest.mark.parametrize(
+    "markup",
+    [
+        '<article></article><div class="site-footer">{}</div>',
+        '<div class="sidebar">{}</div>',
+        '<div class="comment-list"><article>{}</article></div>',
+        '<form>Sign in</form><footer class="site-footer">{}</footer>',
+    ],
+)
+def test_furniture_is_not_taken_for_the_story_of_a_page_without_one(rng, markup):
+    assert declared_text(markup.format(prose(rng, 40))) == ""
+
+
 @given(
     st.lists(st.sampled_from("<p> </p> <div> </div> <li> <td> <b> </b> <br> </body> x y".split()))
 )
