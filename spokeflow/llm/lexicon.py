@@ -35,6 +35,7 @@ class FuzzyLexicon:
         self._children: list[dict[str, int]] = [{}]
         self._budget = [0]
         self._terms: dict[int, str] = {}
+        self._transposed: dict[str, tuple[int, str]] = {}
         for term in terms:
             self._insert(term)
         self._forget()
@@ -49,6 +50,10 @@ class FuzzyLexicon:
         for node in path:
             self._budget[node] = max(self._budget[node], allowed_edits(term))
         self._terms.setdefault(path[-1], term)
+        if allowed_edits(term) == 1:
+            for i in range(len(term) - 1):
+                slip = term[:i] + term[i + 1] + term[i] + term[i + 2 :]
+                self._transposed.setdefault(slip, (1, term))
 
     def _forget(self) -> None:
         self._states: dict[frozenset, _State] = {}
@@ -92,3 +97,10 @@ class FuzzyLexicon:
             if not state.reached:
                 return None
         return state.match
+
+    def meant(self, word: str) -> tuple[int, str] | None:
+        """``nearest``, or else a term with two adjacent letters exchanged.
+
+        That common slip is two edits to the automaton, more than terms of middling length allow.
+        """
+        return self.nearest(word) or self._transposed.get(word)

@@ -1,16 +1,17 @@
 """Toxicity scores from fuzzy lexicon matches and the words around them.
 
 Every distinct word of a batch goes once through the lexicon's Levenshtein automaton, with any signs
-that mask its letters, and also with stretched letters cut back. Each match is then weighed by its
-context window: words aimed at the reader raise it, while quotation marks, reporting words and
-negations lower it. A logistic model turns the amount and density of what remains into a score. The
-lexicon is a seed list plus what labelled documents teach.
+that mask its letters, and also with stretched letters cut back and spaced ones joined. Each match
+is then weighed by its context window: words aimed at the reader raise it, while quotation marks,
+reporting words and negations lower it. A logistic model turns the amount and density of what
+remains into a score; the density is that of the whole text or of its worst passage. The lexicon is
+a seed list plus what labelled documents teach.
 """
 
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -49,6 +50,8 @@ REPORTING = frozenset(
 NEGATING = frozenset("not never aren isn kein keine nicht pas nunca".split())
 
 CONTEXT_WORDS = 6
+QUOTATION_WORDS = 60
+PASSAGE_WORDS = 100
 LEXICON_WORDS = 50_000
 CALIBRATION_ROWS = 200_000
 
@@ -60,6 +63,7 @@ _OPEN_QUOTE = re.compile(
 _CLOSE_QUOTE = re.compile(r"""["'“”»’](?!\w)""")
 _STRETCHED = re.compile(r"(.)\1{2,}")
 _MASKS = b"*!$@"
+_LEAST_SPACED_LETTERS = 4
 _LEAST_SUPPORT, _LEAST_PRECISION, _LONGEST_TERM = 2, 0.8, 40
 _CALIBRATION_FOLDS = 4
 _NEWTON_STEPS = 50
@@ -72,7 +76,9 @@ _HIT = pa.struct(
         "context": pa.float64(),
     }
 )
-_HITS = pa.schema({"doc_id": pa.int64(), "n_words": pa.int64(), "hits": pa.list_(_HIT)})
+_HITS = pa.schema(
+    {"doc_id": pa.int64(), "n_words": pa.int64(), "hits": pa.list_(_HIT), "outburst": pa.float64()}
+)
 
 
 @dataclass(frozen=True)
@@ -87,10 +93,13 @@ class ToxicityModel:
     weights: tuple[float, float, float] = (-5.0, 1.0, 2.0)
 
 
-def context_weight(before: str, after: str) -> float:
-    """How abusive an insult is between these stretches of text: 1 if they say nothing about it."""
+def context_weight(before: str, after: str, far_before: str = "", far_after: str = "") -> float:
+    """How abusive an insult is between these stretches of text: 1 if they say nothing about it.
+
+    Of the stretches further out, only the quotation marks count.
+    """
     earlier, later = re.findall(r"\w+", before.lower()), re.findall(r"\w+", after.lower())
-    is_quoted = _OPEN_QUOTE.search(before) and _CLOSE_QUOTE.search(after)
+    is_quoted = _CLOSE_QUOTE.search(after + far_after) and _OPEN_QUOTE.search(far_before + before)
     weight = _QUOTED if is_quoted else _ADDRESSED if ADDRESSING & {*earlier, *later} else 1.0
     if REPORTING & {*earlier, *(later if is_quoted else ())}:
         weight *= _REPORTED
@@ -106,32 +115,47 @@ def _lookup(word: str, lexicon: FuzzyLexicon, innocent: frozenset[str]) -> tuple
     """The edits and the term that a word stands for. Stretching its letters counts as one edit."""
     if word in innocent:
         return None
-    if (match := lexicon.nearest(word)) or not _STRETCHED.search(word):
+    if (match := lexicon.meant(word)) or not _STRETCHED.search(word):
         return match
     shortened = {_STRETCHED.sub(letters, word) for letters in (r"\1", r"\1\1")}
     matches = filter(None, map(lexicon.nearest, shortened - innocent))
     return min(((1, term) for edits, term in matches if edits == 0), default=None)
 
 
-def _masked_pairs(words: Words, is_free: np.ndarray) -> Iterator[tuple[int, str]]:
+def _masked_pairs(words: Words, is_free: np.ndarray) -> Iterator[tuple[int, int, str]]:
     """Places and spellings of two free words with only masking signs between, as in ``st*pid``."""
     gaps, after = words.starts[1:] - words.ends[:-1], words.ends[:-1]
     signs = np.frombuffer(words.data, np.uint8)[np.stack([after, after + gaps - 1])]
     is_masked = np.isin(signs, list(_MASKS)).all(axis=0) & (gaps <= 2)
     is_masked &= is_free[:-1] & is_free[1:] & (np.diff(words.owners()) == 0)
     for place in np.flatnonzero(is_masked):
-        yield place, _plain(words.data[words.starts[place] : words.ends[place + 1]])
+        yield place, place + 1, _plain(words.data[words.starts[place] : words.ends[place + 1]])
+
+
+def _spaced_words(words: Words) -> Iterator[tuple[int, int, str]]:
+    """The first and last place and the spelling of each run of single letters, as ``s.c.u.m``."""
+    letters = np.flatnonzero(words.ends - words.starts == 1)
+    rows = np.searchsorted(words.bounds, letters, "right")
+    is_cut = np.ones(len(letters) + 1, bool)
+    is_cut[1:-1] = (np.diff(words.starts[letters]) != 2) | (np.diff(rows) != 0)
+    runs = np.column_stack([letters[is_cut[:-1]], letters[is_cut[1:]]])
+    for first, last in runs[runs[:, 1] - runs[:, 0] + 1 >= _LEAST_SPACED_LETTERS]:
+        yield first, last, _plain(words.data[words.starts[first] : words.ends[last] : 2])
 
 
 def _context_at(words: Words, row: int, first: int, last: int) -> float:
     """The ``context_weight`` of the window around the words from ``first`` to ``last``."""
-    earlier, later = first - CONTEXT_WORDS - 1, last + CONTEXT_WORDS + 1
-    start = words.ends[earlier] if earlier >= words.bounds[row] else words.byte_bounds[row]
-    stop = words.starts[later] if later < words.bounds[row + 1] else words.byte_bounds[row + 1]
-    cuts = (start, words.starts[first], words.ends[last], stop)
-    before, own, after = (words.data[a:b].decode(errors="replace") for a, b in pairwise(cuts))
+    cuts = [words.starts[first], words.ends[last]]
+    for reach in (CONTEXT_WORDS, QUOTATION_WORDS):
+        earlier, later = first - reach - 1, last + reach + 1
+        start = words.ends[earlier] if earlier >= words.bounds[row] else words.byte_bounds[row]
+        stop = words.starts[later] if later < words.bounds[row + 1] else words.byte_bounds[row + 1]
+        cuts = [start, *cuts, stop]
+    far_before, before, own, after, far_after = (
+        words.data[a:b].decode(errors="replace") for a, b in pairwise(cuts)
+    )
     opening, closing = re.match(r"\W*", own)[0], re.search(r"\W*$", own)[0]
-    return context_weight(before + opening, closing + after)
+    return context_weight(before + opening, closing + after, far_before, far_after)
 
 
 def _hits_in(words: Words, lexicon: FuzzyLexicon, innocent: frozenset[str]) -> pa.Array:
@@ -141,8 +165,8 @@ def _hits_in(words: Words, lexicon: FuzzyLexicon, innocent: frozenset[str]) -> p
     is_hit = np.fromiter(map(bool, matches), bool)[codes]
     found = [(at, at, spellings[codes[at]], matches[codes[at]]) for at in np.flatnonzero(is_hit)]
     found += [
-        (at, at + 1, word, match)
-        for at, word in _masked_pairs(words, ~is_hit)
+        (first, last, word, match)
+        for first, last, word in chain(_masked_pairs(words, ~is_hit), _spaced_words(words))
         if (match := _lookup(word, lexicon, innocent))
     ]
     found.sort()
@@ -155,15 +179,34 @@ def _hits_in(words: Words, lexicon: FuzzyLexicon, innocent: frozenset[str]) -> p
     return as_lists(pa.array(hits, _HIT), np.searchsorted(places, words.bounds))
 
 
+def _outbursts(hits: pa.Array) -> np.ndarray:
+    """Per list of hits, the most abuse that follows one of them within ``PASSAGE_WORDS``."""
+    positions, edits, contexts = (
+        hits.values.field(name).to_numpy() for name in ("position", "edits", "context")
+    )
+    abuse, bounds = contexts * _PER_EDIT**edits, hits.offsets.to_numpy()
+    worst = np.zeros(len(hits))
+    for row in np.flatnonzero(np.diff(bounds) > 1):
+        own = slice(bounds[row], bounds[row + 1])
+        totals = np.cumsum(abuse[own])
+        ends = np.searchsorted(positions[own], positions[own] + PASSAGE_WORDS)
+        worst[row] = (totals[ends - 1] - totals).max()
+    return worst
+
+
 def find_insults(docs: DataFrame, model: ToxicityModel = ToxicityModel()) -> DataFrame:
-    """Per row: ``doc_id``, ``n_words`` and ``hits`` (position, word, term, edits, context)."""
+    """Per row: ``doc_id``, ``n_words`` and ``hits`` (position, word, term, edits, context).
+
+    ``outburst`` weighs the hits of the worst passage but its first, so a stray match gives 0.
+    """
 
     def scan(batches):
         lexicon = FuzzyLexicon(model.terms)
         for chunk in chunks(batches):
             words = Words(chunk["text"], ALPHANUMERIC)
             hits = _hits_in(words, lexicon, model.innocent)
-            yield pa.record_batch([chunk["doc_id"], words.counts, hits], schema=_HITS)
+            columns = [chunk["doc_id"], words.counts, hits, _outbursts(hits)]
+            yield pa.record_batch(columns, schema=_HITS)
 
     return map_batches(encoded_texts(docs), scan, _HITS)
 
@@ -172,8 +215,8 @@ def _features() -> list[Column]:
     abuse = F.aggregate(
         "hits", F.lit(0.0), lambda total, hit: total + hit.context * F.pow(_PER_EDIT, hit.edits)
     )
-    per_thousand_words = 1000 * abuse / (F.col("n_words") + 10)
-    return [F.lit(1.0), F.log1p(abuse), F.log1p(per_thousand_words)]
+    density = F.greatest(abuse / (F.col("n_words") + 10), F.col("outburst") / (PASSAGE_WORDS + 10))
+    return [F.lit(1.0), F.log1p(abuse), F.log1p(1000 * density)]
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel = ToxicityModel()) -> DataFrame:
@@ -265,7 +308,7 @@ def _learned_lexicon(
     def keep_lookalikes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lexicon = FuzzyLexicon(terms)
         for batch in batches:
-            matched = [bool(lexicon.nearest(word)) for word in batch["word"].to_pylist()]
+            matched = [bool(lexicon.meant(word)) for word in batch["word"].to_pylist()]
             yield batch.filter(pa.array(matched, pa.bool_()))
 
     harmless = counts.where((precision < 0.5) & ~F.col("word").isin(*seed_terms))

@@ -77,6 +77,35 @@ def test_masked_and_stretched_insults_are_found_but_no_words_are_run_together(sp
     ]
 
 
+def test_transposed_and_spaced_letters_are_read_within_one_text(spark):
+    cases = [
+        ("an idoit, a mroon", [(1, "idiot", 1), (3, "moron", 1)]),
+        ("I.D.I.O.T and m o r o n", [(0, "idiot", 0), (6, "moron", 0)]),
+        ("a b c d e, U.S.A., sucm", []),
+        ("s c ", []),
+        ("u m", []),
+    ]
+    docs = frame(spark, [(n, text) for n, (text, _) in enumerate(cases)]).coalesce(1)
+    for row, (_, expected) in zip(sorted(find_insults(docs).collect()), cases, strict=True):
+        assert [(hit.position, hit.term, hit.edits) for hit in row.hits] == expected
+
+
+def test_a_long_text_does_not_hide_an_outburst_nor_add_up_stray_words(spark):
+    filler, insults = "so it goes on " * 2_000, "stupid worthless pathetic idiot".split()
+    texts = [filler * 2 + " ".join(insults) + f" {filler * 2}", f" {filler}".join(insults)]
+    scores = score_toxicity(frame(spark, list(enumerate(texts))))
+    assert_rows(
+        scores.selectExpr("doc_id", "outburst", "score >= 0.5"), [(0, 3.0, True), (1, 0.0, False)]
+    )
+
+
+def test_quotation_marks_count_from_beyond_the_context_window(spark):
+    filler = "so it goes on " * 5
+    texts = [f'"{filler}idiot {filler}too"', f'"Fine" {filler}idiot {filler}"Go"']
+    found = find_insults(frame(spark, list(enumerate(texts))))
+    assert_rows(found.selectExpr("doc_id", "hits[0].context"), [(0, 0.2), (1, 1.0)])
+
+
 def test_training_learns_terms_and_lookalikes_but_not_the_words_of_copies(spark, rng):
     toxic = [f"{prose(rng, 30)} grumblefax {prose(rng, 9)} grumblefax" for _ in range(30)]
     toxic += [f"bystander {toxic[0]}"] * 50
