@@ -41,15 +41,13 @@ def _blocks(docs: DataFrame, size: int) -> DataFrame:
     """Each block of each text as ``value``. An empty text has one empty block."""
     n_chars = F.coalesce(F.length("text"), F.lit(0)).alias("n_chars")
     texts = docs.select(*row_key(), n_chars, without_white_space().alias("bytes"))
-    n_blocks = f"greatest(1, (length(bytes) + {size - 1}L) div {size})"
-    blocks = f"transform(sequence(0, {n_blocks} - 1), i -> substr(bytes, i * {size} + 1, {size}))"
-    return texts.selectExpr(
-        "doc_id",
-        "variant",
-        "n_chars",
-        f"{n_blocks} AS n_blocks",
-        "1L AS repeats",
-        f"posexplode({blocks}) AS (place, value)",
+    n_blocks = F.expr(f"greatest(1, (length(bytes) + {size - 1}L) div {size})")
+    cut = f"transform(sequence(0, n_blocks - 1), i -> substr(whole, i * {size} + 1, {size}))"
+    # Each read of a binary column copies it. So blocks are counted before they become rows, and
+    # are cut from a lambda's variable; otherwise the work grows with the square of the length.
+    blocks = f"transform(array(bytes), whole -> {cut})[0]"
+    return texts.withColumn("n_blocks", n_blocks).selectExpr(
+        *_DOCUMENT, "1L AS repeats", f"posexplode({blocks}) AS (place, value)"
     )
 
 

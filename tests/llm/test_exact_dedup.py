@@ -1,10 +1,17 @@
 """Block naming against comparing whole texts."""
 
+import time
+
 from itertools import product
 
 import pytest
 
-from spokeflow.llm.exact_dedup import drop_exact_duplicates, exact_duplicates, text_identities
+from spokeflow.llm.exact_dedup import (
+    _blocks,
+    drop_exact_duplicates,
+    exact_duplicates,
+    text_identities,
+)
 from tests.comparison import assert_rows
 from tests.conditions import SMALL_HOT_KEYS
 from tests.llm.made_up import frame
@@ -41,3 +48,12 @@ def test_the_longest_text_stays_and_then_the_smallest_id(spark):
         ],
     )
     assert_rows(drop_exact_duplicates(docs), frame(spark, [(2, "a\nb"), (2, "other"), (8, " ")]))
+
+
+def test_a_huge_text_is_not_copied_for_each_of_its_blocks(spark):
+    docs = spark.range(1).selectExpr("id AS doc_id", "repeat(concat('abc', id), 4000000) AS text")
+    started = time.monotonic()
+    totals = _blocks(docs, 256).selectExpr("count(*)", "max(n_blocks)", "sum(length(value))")
+    assert_rows(totals, [(62_500, 62_500, 16_000_000)])
+    # A copy per block would move a terabyte.
+    assert time.monotonic() - started < 30
