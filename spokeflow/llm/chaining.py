@@ -7,6 +7,7 @@ from typing import NamedTuple
 
 GAP_COST = 0.25
 MAX_GAP_EDITS = 10
+FLANK_WORDS = 27
 
 _EDIT_PENALTY = 3
 _DROP_LIMIT = 12
@@ -137,6 +138,21 @@ def extension(a: Sequence, b: Sequence) -> tuple[int, int, int]:
     return best[1:]
 
 
+def may_grow(match: Match, a: Sequence, b: Sequence, matched: int) -> bool:
+    """False only if ``FLANK_WORDS`` on each side prove that extension stays below ``matched``.
+
+    An extension that gets through a flank has made few edits there, or it would have been dropped.
+    One that does not gains at most the words that the two flanks have in common.
+    """
+    most_edits = (FLANK_WORDS - 1 + _DROP_LIMIT) // _EDIT_PENALTY + 1
+    flanks = (
+        (words[max(at - FLANK_WORDS, 0) : at], words[at + match.length :][:FLANK_WORDS])
+        for words, at in ((a, match.start), (b, match.source_start))
+    )
+    common = [sum(map(set(there).__contains__, here)) for here, there in zip(*flanks, strict=True)]
+    return max(common) >= FLANK_WORDS - most_edits or match.length + sum(common) >= matched
+
+
 def _extended(core: Alignment, a: Sequence, b: Sequence) -> Alignment:
     back, source_back, edits_before = extension(a[: core.start][::-1], b[: core.source_start][::-1])
     ahead, source_ahead, edits_after = extension(a[core.end :], b[core.source_end :])

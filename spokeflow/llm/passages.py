@@ -4,7 +4,7 @@ Seeds are word k-mers chosen as minimizers, so equal text gives equal seeds wher
 (Roberts and others, "Reducing storage requirements for biological sequence comparison", 2004).
 Each seed is joined to its first occurrence in the corpus alone: a passage in a million documents
 gives a million matches, not their pairs. A document's matches with each source are chained, and
-only the words along promising chains are fetched and aligned.
+the words along the chains are fetched and aligned. A single seed is enough for a chain.
 
 First occurrences can lead astray: all seeds of a passage may stand first in texts that have only
 a part of it. So wherever a passage's length of words has only shared seeds, yet no one source has
@@ -17,11 +17,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokeflow.llm.batches import map_batches
-from spokeflow.llm.chaining import Match, align_chain, collinear_chains, merge_seeds
+from spokeflow.llm.chaining import (
+    FLANK_WORDS,
+    Match,
+    align_chain,
+    collinear_chains,
+    may_grow,
+    merge_seeds,
+)
 from spokeflow.llm.words import (
     NON_BLANK,
     Words,
@@ -38,7 +45,7 @@ from spokeflow.llm.words import (
 from spokeflow.operators.skew import find_hot_keys, lookup_join, salted_join
 from spokeflow.sources.scratch import Workspace, materialize, workspace
 
-SEED_WORDS = 10
+SEED_WORDS = 5
 MIN_WORDS = 50
 
 _MATCH = pa.struct(dict.fromkeys(Match._fields, pa.int32()))
@@ -114,7 +121,7 @@ def _first_occurrences(seeds: DataFrame) -> DataFrame:
 def _anchors(seeds: DataFrame, firsts: DataFrame) -> DataFrame:
     """Per document, its ``anchors``: where each of its shared seeds stands, here and first."""
     anchor = F.struct("position", "source_doc_id", "source_position")
-    shared = lookup_join(seeds, firsts, ["seed"], uses="uses")
+    shared = lookup_join(seeds, firsts.hint("shuffle_hash"), ["seed"], uses="uses")
     return shared.groupBy("doc_id").agg(F.sort_array(F.collect_set(anchor)).alias("anchors"))
 
 
@@ -141,7 +148,7 @@ def _document_chains(
 
 
 def _chains(anchors: DataFrame, seed_words: int, min_words: int) -> DataFrame:
-    """The chains within stretches where repeated seeds, of any source, span half a passage."""
+    """The chains of each document's anchors in earlier documents, however short."""
 
     def chain(batches):
         for batch in batches:
@@ -151,11 +158,8 @@ def _chains(anchors: DataFrame, seed_words: int, min_words: int) -> DataFrame:
             lists = np.split(flat, np.cumsum(batch["anchors"].value_lengths().to_numpy())[:-1])
             rows = []
             for doc_id, own in zip(batch["doc_id"].to_pylist(), lists, strict=True):
-                stretches = np.split(own, np.flatnonzero(np.diff(own[:, 0]) > min_words) + 1)
-                long = [s for s in stretches if 2 * (s[-1, 0] + seed_words - s[0, 0]) >= min_words]
-                if long:
-                    chains = _document_chains(np.concatenate(long), seed_words, min_words)
-                    rows += [(doc_id, source, list(map(tuple, found))) for source, found in chains]
+                chains = _document_chains(own, seed_words, min_words)
+                rows += [(doc_id, source, list(map(tuple, found))) for source, found in chains]
             if rows:
                 yield pa.record_batch(list(zip(*rows, strict=True)), schema=_CHAINS)
 
@@ -181,35 +185,71 @@ def _requests(chains: DataFrame, margin: int) -> DataFrame:
     sides = (
         f"""named_struct('side', {side}, 'doc_id', {prefix}doc_id,
             'origin', greatest(matches[0].{prefix}start - {margin}, 0),
-            'end', last.{prefix}start + last.length + {margin})"""
+            'end', last.{prefix}start + last.length + {margin},
+            'matches', if({side} = 0, matches, NULL))"""
         for side, prefix in enumerate(("", "source_"))
     )
     ended = chains.withColumn("last", F.element_at("matches", -1))
     return ended.selectExpr("chain_id", f"inline(array({', '.join(sides)}))")
 
 
+def _with_words(
+    chains: DataFrame, words: DataFrame, margin: int, is_hot: Column | None
+) -> DataFrame:
+    """Add each chain's words ``here`` and ``there``, with ``margin`` more at both ends."""
+    served = salted_join(_requests(chains, margin), words, ["doc_id"], is_hot)
+    stretch = f"substr(words, origin * {_WORD_BYTES} + 1, (end - origin) * {_WORD_BYTES})"
+    own = f"struct(doc_id, origin, {stretch} AS words, matches) AS own"
+    sides = served.selectExpr("chain_id", "side", own)
+    paired = sides.groupBy("chain_id").agg(
+        F.expr("max(own) FILTER (WHERE side = 0) AS here"),
+        F.expr("max(own) FILTER (WHERE side = 1) AS there"),
+    )
+    return paired.selectExpr("*", "here.doc_id", "there.doc_id AS source_doc_id", "here.matches")
+
+
+def _unpacked(batch: pa.RecordBatch) -> Iterator[tuple]:
+    """Per chain with words: both origins, its matches counted from those, and both stretches."""
+    origins, stretches = (
+        [batch[side].field(name).to_pylist() for side in ("here", "there")]
+        for name in ("origin", "words")
+    )
+    for matches, here, there, a, b in zip(
+        batch["matches"].to_pylist(), *origins, *stretches, strict=True
+    ):
+        moved = [Match(m["start"] - here, m["source_start"] - there, m["length"]) for m in matches]
+        yield here, there, moved, memoryview(a).cast("I"), memoryview(b).cast("I")
+
+
+def _viable(
+    chains: DataFrame, words: DataFrame, min_words: int, is_hot: Column | None
+) -> DataFrame:
+    """All chains but the lone matches whose flanks prove that aligning them gives no passage."""
+
+    def probe(batches):
+        for batch in batches:
+            kept = [may_grow(match, a, b, min_words) for _, _, [match], a, b in _unpacked(batch)]
+            yield batch.select(columns).filter(pa.array(kept, pa.bool_()))
+
+    columns = chains.columns
+    is_lone = F.expr(f"size(matches) = 1 AND matches[0].length < {min_words}")
+    flanked = _with_words(chains.where(is_lone), words, FLANK_WORDS, is_hot)
+    return chains.where(~is_lone).union(map_batches(flanked, probe, chains.schema))
+
+
 def _aligned(chains: DataFrame, min_words: int) -> DataFrame:
-    def passages_of(chain: dict) -> Iterator[tuple]:
-        here, there = chain["here"]["origin"], chain["there"]["origin"]
-        a, b = (memoryview(chain[side]["words"]).cast("I") for side in ("here", "there"))
-        matches = (
-            Match(m["start"] - here, m["source_start"] - there, m["length"])
-            for m in chain["matches"]
-        )
-        for found in align_chain(matches, a, b):
-            if found.matched >= min_words:
-                copy = (chain["doc_id"], here + found.start, here + found.end - 1)
-                source = (
-                    chain["source_doc_id"],
-                    there + found.source_start,
-                    there + found.source_end - 1,
-                )
-                yield *copy, *source, found.matched, found.edits
+    def passages_of(batch: pa.RecordBatch) -> Iterator[tuple]:
+        ids = (batch[name].to_pylist() for name in ("doc_id", "source_doc_id"))
+        for doc_id, source_id, (here, there, *chain) in zip(*ids, _unpacked(batch), strict=True):
+            for found in align_chain(*chain):
+                if found.matched >= min_words:
+                    copy = (doc_id, here + found.start, here + found.end - 1)
+                    source = (source_id, there + found.source_start, there + found.source_end - 1)
+                    yield *copy, *source, found.matched, found.edits
 
     def align(batches):
         for batch in batches:
-            rows = [row for chain in batch.to_struct_array() for row in passages_of(chain.as_py())]
-            if rows:
+            if rows := list(passages_of(batch)):
                 yield pa.record_batch(list(zip(*rows, strict=True)), schema=_PASSAGES)
 
     return map_batches(chains, align, _PASSAGES)
@@ -219,15 +259,10 @@ def _passages_along(
     chains: DataFrame, words: DataFrame, min_words: int, work: Workspace
 ) -> DataFrame:
     """Fetch the words on both sides of each stored chain, and store what their alignment finds."""
-    requests = _requests(chains, 2 * min_words)
-    served = salted_join(requests, words, ["doc_id"], find_hot_keys(requests, ["doc_id"]))
-    stretch = f"substr(words, origin * {_WORD_BYTES} + 1, (end - origin) * {_WORD_BYTES})"
-    sides = served.selectExpr("chain_id", "side", f"struct(origin, {stretch} AS words) AS own")
-    paired = sides.groupBy("chain_id").agg(
-        F.expr("max(own) FILTER (WHERE side = 0) AS here"),
-        F.expr("max(own) FILTER (WHERE side = 1) AS there"),
-    )
-    return work.store(_aligned(chains.join(paired, "chain_id"), min_words), "passages")
+    margin = 2 * min_words
+    is_hot = find_hot_keys(_requests(chains, margin), ["doc_id"])
+    viable = _with_words(_viable(chains, words, min_words, is_hot), words, margin, is_hot)
+    return work.store(_aligned(viable, min_words), "passages")
 
 
 def _places(lists: pa.Array, field: str) -> np.ndarray:
@@ -361,7 +396,8 @@ def repeated_passages(
     ``n_matched`` and ``n_edits``. Words are runs of non-blank characters with A-Z lower-cased, over
     whole texts. Every exact repetition is found: of any ``min_words`` consecutive words that an
     earlier document has too, fewer than ``seed_words`` lie outside the reported passages. An edited
-    passage is found through its unchanged runs of ``seed_words`` or more.
+    passage is found through its unchanged runs: one of ``2 * seed_words - 2`` words always has a
+    seed, one below ``seed_words`` never.
 
     Null and short texts, and rows without an id, have no passages. Rows with the same id are one
     document: they do not repeat each other, nor does a text repeat itself.

@@ -10,3 +10,18 @@ def levenshtein(a: Sequence, b: Sequence) -> int:
         for j, right in enumerate(b):
             row.append(min(above[j] + (left != right), above[j + 1] + 1, row[j] + 1))
     return row[-1]
+
+
+def locally_matched(a, b) -> int:
+    """The equal words in the best local alignment, from the whole table of Smith and Waterman."""
+    best, above = (0, 0), [(0, 0)] * (len(b) + 1)
+    for own in a:
+        row = [(0, 0)]
+        for place, other in enumerate(b):
+            # Matches are counted downwards, so that of equal scores the shorter alignment wins.
+            score, count = above[place]
+            paired = (score + 1, count - 1) if own == other else (score - 2, count)
+            score, count = max(above[place + 1], row[-1])
+            row.append(max((0, 0), paired, (score - 3, count)))
+        best, above = max(best, *row), row
+    return -best[1]

@@ -4,11 +4,18 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from spokeflow.llm.chaining import GAP_COST, Match, chain_scores, edit_distance
+from spokeflow.llm.chaining import (
+    GAP_COST,
+    Match,
+    align_chain,
+    chain_scores,
+    edit_distance,
+    may_grow,
+)
 from spokeflow.llm.passages import remove_passages, repeated_passages
 from spokeflow.llm.queries import read_table
 from tests.comparison import assert_rows, fetch
-from tests.llm.distances import levenshtein
+from tests.llm.distances import levenshtein, locally_matched
 from tests.llm.made_up import frame, prose, tokens, words
 
 MATCHES = st.lists(st.builds(Match, st.integers(0, 99), st.integers(0, 99), st.integers(1, 20)))
@@ -118,3 +125,46 @@ def test_no_repeated_window_is_missed_in_patchworks_and_runs(spark, rng, min_wor
             if owners.setdefault(tuple(own[start : start + min_words]), doc_id) != doc_id:
                 left_out.append(sum((doc_id, start + i) not in covered for i in range(min_words)))
     assert max(left_out) < seed_words
+
+
+def with_edits(rng, passage: list[str], share: float) -> list[str]:
+    """A made-up copy with that share of its words changed, left out or followed by another."""
+    copy = list(passage)
+    for place in sorted(rng.sample(range(len(copy)), round(share * len(copy))), reverse=True):
+        copy[place : place + 1] = rng.choice([["changed"], [], [copy[place], "added"]])
+    return copy
+
+
+def padded(spark, rng, passages: list[list[str]]):
+    """A document per passage, which stands between words of its own."""
+    texts = (" ".join([*words(rng, 30), *own, *words(rng, 30)]) for own in passages)
+    return frame(spark, list(enumerate(texts)))
+
+
+def test_edited_passages_are_found_wherever_full_alignment_finds_them(spark, rng):
+    passages, expected = [], set()
+    for number in range(0, 600, 2):
+        own = words(rng, rng.randint(55, 100))
+        passages += [own, with_edits(rng, own, rng.uniform(0.05, 0.1))]
+        if locally_matched(*passages[-2:]) >= 50:
+            expected.add((number + 1, number))
+    found = repeated_passages(padded(spark, rng, passages)).select("doc_id", "source_doc_id")
+    assert len(expected) > 250 and expected - set(map(tuple, found.collect())) == set()
+
+
+def test_one_seed_is_enough_for_a_passage(spark, rng):
+    own = words(rng, 78)
+    changed = {*range(4, 35, 5), *range(43, 78, 5)}
+    copy = ["changed" if place in changed else word for place, word in enumerate(own)]
+    found = repeated_passages(padded(spark, rng, [own, copy]))
+    assert_rows(found, [(1, 30, 107, 0, 30, 107, 64, 14)])
+
+
+def test_flanks_rule_out_no_match_that_alignment_would_extend(rng):
+    for _ in range(2_000):
+        before, seed, after = words(rng, 60), words(rng, 5), words(rng, 60)
+        opening, ending = (with_edits(rng, own, rng.random()) for own in (before, after))
+        a, b, match = before + seed + after, opening + seed + ending, Match(60, len(opening), 5)
+        [found] = align_chain([match], a, b)
+        assert may_grow(match, a, b, found.matched)
+    assert not may_grow(Match(60, 60, 5), a, words(rng, 60) + seed + words(rng, 60), 50)
