@@ -9,7 +9,9 @@ the words along the chains are fetched and aligned. A single seed is enough for
 First occurrences can lead astray: all seeds of a passage may stand first in texts that have only
 a part of it. So wherever a passage's length of words has only shared seeds, yet no one source has
 them in a row, that whole window becomes a seed. The few such seeds that the first search has not
-covered are searched in the same way, which leaves no exact repetition undetected.
+covered are searched in the same way, which leaves no exact repetition undetected. Edits spoil such
+windows, so any two shared seeds within a passage's length become a seed as well. That leads to the
+first text that has both about as far apart, whichever texts have them singly.
 """
 
 from collections import defaultdict
@@ -34,6 +36,7 @@ from spokeflow.llm.words import (
     Words,
     as_lists,
     as_packed,
+    bounded_slices,
     chunks,
     concatenated,
     encoded_texts,
@@ -59,6 +62,9 @@ _PASSAGES = pa.schema(
     )
 )
 _WORD_BYTES = 4
+# Edits may move the two seeds of a pair together or apart by so many words.
+_PAIR_DRIFT = 5
+_PAIRS_PER_BATCH = 200_000
 # Within a batch, a place is a row's number in the upper bits and a position in so many lower ones.
 _POSITION_BITS = 32
 
@@ -77,7 +83,7 @@ def _minimizers(grams: np.ndarray, bounds: np.ndarray, window: int) -> np.ndarra
 
 
 def _seeds(texts: DataFrame, seed_words: int, min_words: int) -> DataFrame:
-    """``doc_id``, ``seed`` and ``position`` of the minimizers."""
+    """``doc_id``, ``seed`` and ``position`` of the minimizers of texts that can hold a passage."""
 
     def pick(batches):
         for chunk in chunks(batches):
@@ -91,6 +97,7 @@ def _seeds(texts: DataFrame, seed_words: int, min_words: int) -> DataFrame:
             is_near = np.diff(positions // (min_words // 2)) == 0
             kept = np.ones(len(seeds), bool)
             kept[1:-1] = ~(repeats[:-1] & repeats[1:] & is_near[:-1])
+            kept &= words.counts[owners] >= min_words
             kept_bounds = np.searchsorted(chosen[kept], bounds)
             lists = [as_lists(values[kept], kept_bounds) for values in (seeds, positions)]
             yield pa.record_batch([chunk["doc_id"], *lists], ["doc_id", "seed", "position"])
@@ -118,13 +125,16 @@ def _first_occurrences(seeds: DataFrame) -> DataFrame:
     return firsts.where("source_doc_id < last_doc_id").drop("last_doc_id")
 
 
-def _anchors(seeds: DataFrame, firsts: DataFrame) -> DataFrame:
-    """Per document, its ``anchors``: where each of its shared seeds stands, here and first."""
+def _per_document(shared: DataFrame) -> DataFrame:
     anchor = F.struct("position", "source_doc_id", "source_position")
-    shared = lookup_join(seeds, firsts.hint("shuffle_hash"), ["seed"], uses="uses")
     return shared.groupBy("doc_id").agg(F.sort_array(F.collect_set(anchor)).alias("anchors"))
 
 
+def _anchors(seeds: DataFrame, firsts: DataFrame) -> DataFrame:
+    """Per document, its ``anchors``: where each of its shared seeds stands, here and first."""
+    return _per_document(lookup_join(seeds, firsts.hint("shuffle_hash"), ["seed"], uses="uses"))
+
+
 def _document_chains(
     anchors: np.ndarray, seed_words: int, min_words: int
 ) -> Iterator[tuple[int, list[Match]]]:
@@ -166,8 +176,7 @@ def _chains(anchors: DataFrame, seed_words: int, min_words: int) -> DataFrame:
     foreign = anchors.withColumn(
         "anchors", F.filter("anchors", lambda own: own.source_doc_id != F.col("doc_id"))
     )
-    chains = map_batches(foreign.where("size(anchors) > 0"), chain, _CHAINS)
-    return chains.withColumn("chain_id", F.monotonically_increasing_id())
+    return map_batches(foreign.where("size(anchors) > 0"), chain, _CHAINS)
 
 
 def _word_hashes(texts: DataFrame) -> DataFrame:
@@ -258,7 +267,8 @@ def _aligned(chains: DataFrame, min_words: int) -> DataFrame:
 def _passages_along(
     chains: DataFrame, words: DataFrame, min_words: int, work: Workspace
 ) -> DataFrame:
-    """Fetch the words on both sides of each stored chain, and store what their alignment finds."""
+    """Fetch the words on both sides of each chain, and store what their alignment finds."""
+    chains = work.store(chains.withColumn("chain_id", F.monotonically_increasing_id()), "chains")
     margin = 2 * min_words
     is_hot = find_hot_keys(_requests(chains, margin), ["doc_id"])
     viable = _with_words(_viable(chains, words, min_words, is_hot), words, margin, is_hot)
@@ -325,6 +335,13 @@ def _doubtful_windows(anchors: DataFrame, seed_words: int, min_words: int) -> Da
     return found.groupBy("doc_id").agg(starts.alias("starts"))
 
 
+def _with_spans(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """Add the sorted ``spans`` of each document's passages, which are null if it has none."""
+    span = F.struct("first_word", (F.col("last_word") + 1).alias("end"))
+    spans = found.groupBy("doc_id").agg(F.sort_array(F.collect_list(span)).alias("spans"))
+    return docs.join(spans, "doc_id", "left")
+
+
 def _window_seeds(
     windows: DataFrame, found: DataFrame, seed_words: int, min_words: int
 ) -> DataFrame:
@@ -359,10 +376,8 @@ def _window_seeds(
                 }
             )
 
-    span = F.struct("first_word", (F.col("last_word") + 1).alias("end"))
-    spans = found.groupBy("doc_id").agg(F.collect_list(span).alias("spans"))
     schema = "doc_id long, seed long, position int, is_open boolean"
-    return map_batches(windows.join(spans, "doc_id", "left"), hash_windows, schema)
+    return map_batches(_with_spans(windows, found), hash_windows, schema)
 
 
 def _open_anchors(seeds: DataFrame, min_words: int, work: Workspace) -> DataFrame:
@@ -378,6 +393,72 @@ def _open_anchors(seeds: DataFrame, min_words: int, work: Workspace) -> DataFram
     return _anchors(asking, work.store(firsts, "seeds"))
 
 
+def _pair_seeds(
+    anchors: DataFrame, found: DataFrame, seed_words: int, min_words: int, asking: bool
+) -> DataFrame:
+    """A ``seed`` for each two nearby anchors and their rough distance; ``position`` and ``gap``.
+
+    Pairs within one of the ``found`` passages, or on one diagonal of one source, lead nowhere new.
+    The ``asking`` ones have both anchors in earlier documents and one outside all passages. They
+    come with every rough distance that they may have had before edits.
+    """
+
+    def pair(batches):
+        for batch in batches:
+            places = _places(batch["anchors"], "position")
+            positions, sources, origins = map(np.array, batch["anchors"].flatten().flatten())
+            doc_ids = batch["doc_id"].to_numpy()[places >> _POSITION_BITS]
+            names, shifts = fold_hashes([sources, origins.astype(np.uint64)]), origins - positions
+            ends = np.maximum.accumulate(np.append(0, _places(batch["spans"], "end")))
+            reached = ends[np.searchsorted(_places(batch["spans"], "first_word"), places, "right")]
+            is_open, is_foreign = reached < places + seed_words, sources != doc_ids
+            reach = min_words if asking else min_words + _PAIR_DRIFT
+            nearest = np.searchsorted(places, np.maximum(places, reached - seed_words), "right")
+            sizes = np.maximum(np.searchsorted(places, places + reach, "right") - nearest, 0)
+            for part in bounded_slices(sizes, _PAIRS_PER_BATCH):
+                a = np.repeat(np.arange(part.start, part.stop), sizes[part])
+                b = ranges(nearest[part], sizes[part])
+                kept = (sources[a] != sources[b]) | (shifts[a] != shifts[b])
+                if asking:
+                    kept &= is_foreign[a] & is_foreign[b] & (is_open[a] | is_open[b])
+                a, b = a[kept], b[kept]
+                gaps = positions[b] - positions[a]
+                for drift in (0, 2 * _PAIR_DRIFT) if asking else (_PAIR_DRIFT,):
+                    distances = ((gaps + drift) // (2 * _PAIR_DRIFT)).astype(np.uint64)
+                    seeds = fold_hashes([names[a], names[b], distances]).view(np.int64)
+                    yield pa.record_batch(
+                        {"doc_id": doc_ids[a], "seed": seeds, "position": positions[a], "gap": gaps}
+                    )
+
+    schema = "doc_id long, seed long, position int, gap int"
+    return map_batches(_with_spans(anchors, found), pair, schema)
+
+
+def _pair_anchors(
+    anchors: DataFrame, found: DataFrame, seed_words: int, min_words: int, work: Workspace
+) -> DataFrame:
+    """New anchors for the pairs that ``found`` leaves open, in the first document of each pair."""
+    asking, offered = (
+        _pair_seeds(anchors, found, seed_words, min_words, asks) for asks in (True, False)
+    )
+    # One decimal holds document, position and gap, which keeps the aggregate a hashed one.
+    gaps = min_words + _PAIR_DRIFT + 1
+    size = gaps << _POSITION_BITS
+    place = F.expr(f"CAST(doc_id AS decimal(19)) * {size} + (position * {gaps}L + gap)")
+    firsts = offered.groupBy("seed").agg(F.min(place).alias("place"), F.count("*").alias("uses"))
+    firsts = work.store(firsts, "pairs").hint("shuffle_hash")
+    served = lookup_join(asking, firsts, ["seed"], uses="uses")
+    served = served.withColumn("rest", F.pmod("place", F.lit(size)).cast("long"))
+    served = served.withColumn("source_doc_id", F.expr(f"(place - rest) div {size}"))
+    ends = served.where("source_doc_id < doc_id").selectExpr(
+        "doc_id",
+        "source_doc_id",
+        f"""stack(2, position, int(rest div {gaps}),
+            position + gap, int(rest div {gaps} + rest % {gaps})) AS (position, source_position)""",
+    )
+    return _per_document(ends)
+
+
 def _outermost(passages: DataFrame) -> DataFrame:
     """Leave out each passage that lies within another of the same document."""
     order = ("first_word", F.desc("last_word"), "n_edits", "source_doc_id", "source_first_word")
@@ -397,7 +478,8 @@ def repeated_passages(
     whole texts. Every exact repetition is found: of any ``min_words`` consecutive words that an
     earlier document has too, fewer than ``seed_words`` lie outside the reported passages. An edited
     passage is found through its unchanged runs: one of ``2 * seed_words - 2`` words always has a
-    seed, one below ``seed_words`` never.
+    seed, one below ``seed_words`` never. It is aligned with the first document that has one of
+    those seeds, and the first that has any two of them; it is missed if none of these holds it.
 
     Null and short texts, and rows without an id, have no passages. Rows with the same id are one
     document: they do not repeat each other, nor does a text repeat itself.
@@ -409,20 +491,17 @@ def repeated_passages(
         seeds = _seeds(texts, seed_words, min_words)
         firsts = work.store(_first_occurrences(seeds), "seeds")
         anchors = work.store(_anchors(seeds, firsts), "anchors")
-        chains = work.store(_chains(anchors, seed_words, min_words), "chains")
         doubtful = work.store(_doubtful_windows(anchors, seed_words, min_words), "windows")
 
-        chained = chains.select(F.explode(F.array("doc_id", "source_doc_id")))
-        involved = work.store(doubtful.select("doc_id").union(chained).distinct(), "involved")
-        words = _word_hashes(lookup_join(texts, involved, ["doc_id"], "left_semi"))
+        words = _word_hashes(lookup_join(texts, anchors.select("doc_id"), ["doc_id"], "left_semi"))
         words = work.store(words, "words")
-        found = _passages_along(chains, words, min_words, work)
+        found = _passages_along(_chains(anchors, seed_words, min_words), words, min_words, work)
 
         windows = _window_seeds(doubtful.join(words, "doc_id"), found, seed_words, min_words)
-        anchors = _open_anchors(work.store(windows, "window-seeds"), min_words, work)
-        chains = work.store(_chains(anchors, min_words, min_words), "chains")
-        if not chains.isEmpty():
-            found = found.union(_passages_along(chains, words, min_words, work))
+        exact = _open_anchors(work.store(windows, "window-seeds"), min_words, work)
+        paired = _pair_anchors(anchors, found, seed_words, min_words, work)
+        chains = _chains(exact, min_words, min_words).union(_chains(paired, seed_words, min_words))
+        found = found.union(_passages_along(chains, words, min_words, work))
         return materialize(_outermost(found), "passages")
 
 

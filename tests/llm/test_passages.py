@@ -15,6 +15,7 @@ from spokeflow.llm.chaining import (
 from spokeflow.llm.passages import remove_passages, repeated_passages
 from spokeflow.llm.queries import read_table
 from tests.comparison import assert_rows, fetch
+from tests.conditions import LARGE_CLUSTER
 from tests.llm.distances import levenshtein, locally_matched
 from tests.llm.made_up import frame, prose, tokens, words
 
@@ -168,3 +169,22 @@ def test_flanks_rule_out_no_match_that_alignment_would_extend(rng):
         [found] = align_chain([match], a, b)
         assert may_grow(match, a, b, found.matched)
     assert not may_grow(Match(60, 60, 5), a, words(rng, 60) + seed + words(rng, 60), 50)
+
+
+def test_an_edited_passage_is_found_although_its_lines_stand_first_elsewhere(spark, rng):
+    lines = [(words(rng, 35), words(rng, 35)) for _ in range(20)]
+    texts = [" ".join(own) for a, b in lines for own in (a, b, a + b, [*a, "x", *b])]
+    expected = [(n + 3, 0, 70, n + 2, 0, 69, 70, 1) for n in range(0, len(texts), 4)]
+    assert_rows(repeated_passages(frame(spark, list(enumerate(texts)))), expected)
+
+
+@pytest.mark.parametrize("settings", [{}, LARGE_CLUSTER])
+def test_pairs_of_seeds_lead_past_long_texts_with_the_same_lines(spark, rng, configure, settings):
+    configure(settings)
+    passages = []
+    for _ in range(20):
+        a, b = words(rng, 35), words(rng, 35)
+        parts = [a, b, a + b[:10], a[-10:] + b, b + a, a + words(rng, 25) + b]
+        passages += [*parts, a + b, [*a, "x", *b]]
+    expected = [(n + 7, 30, 100, n + 6, 30, 99, 70, 1) for n in range(0, len(passages), 8)]
+    assert_rows(repeated_passages(padded(spark, rng, passages)), expected)
