@@ -20,14 +20,8 @@ from pyspark.sql import functions as F
 
 from spokeflow.llm.batches import map_batches
 from spokeflow.llm.lexicon import FuzzyLexicon
-from spokeflow.llm.words import (
-    ALPHANUMERIC,
-    Words,
-    as_lists,
-    chunks,
-    encoded_texts,
-    gram_hashes,
-)
+from spokeflow.llm.near_dedup import near_duplicates
+from spokeflow.llm.words import ALPHANUMERIC, Words, as_lists, chunks, encoded_texts
 from spokeflow.operators.skew import lookup_join
 from spokeflow.sources.scratch import Workspace, workspace
 
@@ -229,35 +223,32 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel = ToxicityModel()) -> D
     return find_insults(docs, model).withColumn("score", 1 / (1 + F.exp(-evidence)))
 
 
-def _independent_examples(docs: DataFrame, labels: DataFrame, work: Workspace) -> DataFrame:
-    """``doc_id``, ``toxic`` and ``calibrates`` of one labelled document per family of copies.
+def _families(docs: DataFrame, labels: DataFrame, work: Workspace) -> DataFrame:
+    """``family``, ``toxic``, ``calibrates`` and ``has_copies`` of each labelled ``doc_id``.
 
-    A family shares its least shingle hash. Without this, every rare word of one much-copied toxic
-    text would pass for an insult.
+    A family holds the confirmed near copies with one label, and is named by its least id. Without
+    families, every rare word of one much-copied toxic text would pass for an insult.
     """
-
-    def name_families(batches):
-        for chunk in chunks(batches):
-            words = Words(chunk["text"], ALPHANUMERIC)
-            grams, bounds = gram_hashes(words.hashes(), words.bounds, 5)
-            family, filled = chunk["doc_id"].to_numpy().copy(), np.diff(bounds) > 0
-            family[filled] = np.minimum.reduceat(grams.view(np.int64), bounds[:-1][filled])
-            yield chunk.drop_columns("text").append_column("family", pa.array(family))
-
     known = labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("int")).dropna()
     known = work.store(known.groupBy("doc_id").agg((F.max("toxic") > 0).alias("toxic")), "labels")
-    families = map_batches(
-        lookup_join(encoded_texts(docs), known, ["doc_id"]),
-        name_families,
-        "doc_id long, toxic boolean, family long",
-    )
-    chosen = families.groupBy("family", "toxic").agg(F.min("doc_id").alias("doc_id"))
-    calibrates = F.pmod(F.xxhash64("doc_id"), F.lit(_CALIBRATION_FOLDS)) == 0
-    return work.store(chosen.select("doc_id", "toxic", calibrates.alias("calibrates")), "examples")
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    texts = work.store(lookup_join(texts, known, ["doc_id"], "left_semi"), "labelled")
+    copies = near_duplicates(texts).select("doc_id", "component_id")
+    members = work.store(lookup_join(copies, known, ["doc_id"]), "members")
+    key = ["component_id", "toxic"]
+    families = members.groupBy(key).agg(F.min("doc_id").alias("family"), F.count("*").alias("size"))
+    named = lookup_join(members.distinct(), work.store(families, "families"), key, uses="size")
+    calibrates = f"pmod(xxhash64(family), {_CALIBRATION_FOLDS}) = 0 AS calibrates"
+    named = named.selectExpr("doc_id", "family", "toxic", calibrates, "size > 1 AS has_copies")
+    return work.store(named, "examples")
 
 
 def _word_counts(examples: DataFrame) -> DataFrame:
-    """Per word and fold, the ``documents`` that have it and how many of them are ``toxic``."""
+    """Per word and fold, the ``documents`` that have it and how many of them are ``toxic``.
+
+    A family counts as one document that has the words of all its members.
+    """
+    names = ["word", "calibrates", "family", "documents", "toxic"]
 
     def count(batches):
         for chunk in chunks(batches):
@@ -265,21 +256,36 @@ def _word_counts(examples: DataFrame) -> DataFrame:
             vocabulary, codes = words.encoded()
             keys = np.sort(words.owners() << 32 | codes)
             rows, codes = np.divmod(keys[np.diff(keys, prepend=-1) != 0], 2**32)
-            toxic, folds = (np.array(chunk[name])[rows] for name in ("toxic", "calibrates"))
+            toxic, folds, families, is_copied = (
+                np.array(chunk[name])[rows]
+                for name in ("toxic", "calibrates", "family", "has_copies")
+            )
             spellings = pa.array(
                 map(_plain, vocabulary.to_numpy(zero_copy_only=False)), pa.string()
             )
+            # Texts without copies are added up at once. The others' words keep their family.
+            no_family = pa.nulls(len(spellings), pa.int64())
             for fold in (False, True):
-                documents = np.bincount(codes[folds == fold], minlength=len(spellings))
-                toxic_ones = np.bincount(codes[toxic & (folds == fold)], minlength=len(spellings))
-                columns = [spellings, np.full(len(spellings), fold), documents, toxic_ones]
-                counts = pa.record_batch(columns, ["word", "calibrates", "documents", "toxic"])
+                is_counted = (folds == fold) & ~is_copied
+                documents = np.bincount(codes[is_counted], minlength=len(spellings))
+                toxic_ones = np.bincount(codes[toxic & is_counted], minlength=len(spellings))
+                columns = [spellings, np.full(len(spellings), fold), no_family]
+                counts = pa.record_batch([*columns, documents, toxic_ones], names)
                 yield counts.filter(documents > 0)
+            own = np.flatnonzero(is_copied)
+            columns = [spellings.take(codes[own]), folds[own], families[own]]
+            yield pa.record_batch([*columns, np.ones_like(own), toxic[own].astype(np.int64)], names)
 
     counts = map_batches(
-        examples, count, "word string, calibrates boolean, documents long, toxic long"
+        examples, count, "word string, calibrates boolean, family long, documents long, toxic long"
     )
     usable = counts.where(F.length("word").between(2, _LONGEST_TERM))
+    usable = usable.groupBy("word", "calibrates", "family").agg(
+        *(
+            F.expr(f"if(family IS NULL, sum({name}), max({name})) AS {name}")
+            for name in ("documents", "toxic")
+        )
+    )
     return usable.groupBy("word").agg(
         *(F.sum(name).alias(name) for name in ("documents", "toxic")),
         *(
@@ -339,17 +345,19 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Learn a model from the documents that have a ``toxic`` label; null labels are none.
 
-    Words are counted over all labelled texts. The model goes to every task, so it holds at most
-    ``lexicon_words`` terms, the surest, and as many lookalikes. Its three weights are fitted on at
-    most ``calibration_rows`` rows, scored with a lexicon that has not seen them. A document
-    labelled both ways is toxic. Without examples of both kinds, the seed terms are all there is.
+    Words are counted over all labelled texts, once per family of confirmed near copies. The model
+    goes to every task, so it holds at most ``lexicon_words`` terms, the surest, and as many
+    lookalikes. Its three weights are fitted on the first documents of at most ``calibration_rows``
+    families, scored with a lexicon that has not seen those families. A document labelled both ways
+    is toxic. Without examples of both kinds, the seed terms are all there is.
     """
     with workspace(docs.sparkSession, "toxicity") as work:
-        chosen = _independent_examples(docs, labels, work)
+        members = _families(docs, labels, work)
+        chosen = members.where("doc_id = family")
         toxic_share = chosen.agg(F.avg(F.col("toxic").cast("int"))).first()[0]
         if toxic_share in (None, 0, 1):
             return ToxicityModel(seed_terms)
-        examples = lookup_join(encoded_texts(docs), chosen, ["doc_id"])
+        examples = lookup_join(encoded_texts(docs), members, ["doc_id"])
         counts = work.store(_word_counts(examples), "counts")
         others = counts.selectExpr("word", "other_documents AS documents", "other_toxic AS toxic")
         unseeing = _learned_lexicon(others, toxic_share, seed_terms, lexicon_words)

@@ -134,3 +134,20 @@ def test_held_out_labels_are_predicted_and_never_used(spark, sample_dir, tmp_pat
     docs = fetch("SELECT doc_id, text FROM documents", sample_dir)
     other_dir = write_corpus(tmp_path, documents=docs, labels=flipped)
     assert_rows(queries.toxicity_scores(spark, other_dir), scores)
+
+
+def learned_terms(spark, toxic: list[str], clean: list[str]) -> tuple[str, ...]:
+    labels = [(n, int(n < len(toxic))) for n in range(len(toxic + clean))]
+    docs = frame(spark, list(enumerate(toxic + clean)))
+    return train_toxicity(docs, frame(spark, labels, "labels")).terms
+
+
+def test_training_counts_the_words_of_later_copies_and_of_texts_that_share_a_line(spark, rng):
+    originals = [prose(rng, 300) for _ in range(8)]
+    toxic = originals + [f"{text} grumblefax" for text in originals]
+    insults = [f"snarkle{letter}" for letter in "abcdefghij"]
+    for insult in insults:
+        line = prose(rng, 80)
+        toxic += [f"{line} {prose(rng, 20)} {insult}" for _ in range(3)]
+    clean = [prose(rng, 40) for _ in range(400)]
+    assert {"grumblefax", *insults} <= set(learned_terms(spark, toxic, clean))
