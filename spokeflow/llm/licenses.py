@@ -33,6 +33,8 @@ from spokeflow.sources.scratch import materialize
 GRAM_WORDS = 3
 
 _ROW = ["doc_id", "variant"]
+# Two spans claim the same stretch if they share so much of what they cover together.
+_SAME_STRETCH = 0.75
 _SPAN = pa.struct(
     {
         "first_word": pa.int64(),
@@ -105,8 +107,12 @@ def _bands(votes: DataFrame) -> DataFrame:
     )
 
 
-def _verified(words: Words, row: int, band: dict) -> Iterator[tuple]:
-    """Align a template with the text along a band's diagonals, the strongest first."""
+def _verified(words: Words, row: int, band: dict) -> Iterator[tuple[tuple, int | None]]:
+    """Align a template with the text along a band's diagonals, the strongest first.
+
+    Each span comes with its fit: the words matched less those left out or put in, or ``None`` if
+    the template must be exact.
+    """
     template, slack, origin = band["words"], band["slack"], words.bounds[row]
     taken: set[int] = set()
     for diagonal in band["diagonals"]:
@@ -125,7 +131,24 @@ def _verified(words: Words, row: int, band: dict) -> Iterator[tuple]:
             taken.update(range(first, last + 1))
             text = words.data[words.starts[origin + first] : words.ends[origin + last]]
             found = (band["label"], band["template"], matched / len(template))
-            yield first, last, *found, text.decode(errors="replace")
+            fit = 3 * matched - len(template) - (last + 1 - first) if slack else None
+            yield (first, last, *found, text.decode(errors="replace")), fit
+
+
+def _best_fitting(fits: dict[tuple, int | None]) -> list[tuple]:
+    """Licences borrow each other's wording: of those that claim one stretch, keep the closest."""
+    spans, beaten, reaching = sorted(fits), set(), []
+    for span in (span for span in spans if fits[span] is not None):
+        first, last, label, *_ = span
+        reaching = [other for other in reaching if other[1] >= first]
+        for other in reaching:
+            other_first, other_last, other_label, *_ = other
+            shared = min(last, other_last) + 1 - first
+            is_same = shared >= _SAME_STRETCH * (max(last, other_last) + 1 - other_first)
+            if is_same and label != other_label and fits[span] != fits[other]:
+                beaten.add(min(span, other, key=fits.get))
+        reaching.append(span)
+    return [span for span in spans if span not in beaten]
 
 
 def find_licenses(docs: DataFrame, templates: DataFrame, gram_words: int = GRAM_WORDS) -> DataFrame:
@@ -135,7 +158,8 @@ def find_licenses(docs: DataFrame, templates: DataFrame, gram_words: int = GRAM_
     appear in order. At 1 or null they must be consecutive, and every place is reported. A span has
     ``first_word`` and ``last_word`` from 0, ``label``, ``template``, ``coverage`` and its ``text``.
     Case of A-Z and ASCII punctuation do not matter. Null and empty texts have no spans, templates
-    without words or label are ignored, and repeated rows each get the same result.
+    without words or label are ignored, and repeated rows each get the same result. Where inexact
+    templates of several labels match the same stretch, only the closest is reported.
     """
     if gram_words < 1:
         raise ValueError(f"gram_words must be positive, not {gram_words}")
@@ -158,7 +182,9 @@ def find_licenses(docs: DataFrame, templates: DataFrame, gram_words: int = GRAM_
         for chunk in chunks(batches):
             words = Words(chunk["text"], ALPHANUMERIC)
             spans = [
-                sorted({span for band in bands or () for span in _verified(words, row, band)})
+                _best_fitting(
+                    {span: fit for band in bands or () for span, fit in _verified(words, row, band)}
+                )
                 for row, bands in enumerate(chunk["bands"].to_pylist())
             ]
             yield pa.record_batch([chunk["doc_id"], words.counts, spans], schema=_FINDINGS)

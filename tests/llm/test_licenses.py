@@ -1,6 +1,6 @@
 """Licence names and notices, exact and reworded. The documents are made up."""
 
-from spokeflow.llm.license_templates import NOTICES, standard_templates
+from spokeflow.llm.license_templates import NOTICES, WHOLE_NOTICES, standard_templates
 from spokeflow.llm.licenses import find_licenses
 from tests.comparison import assert_rows
 from tests.llm.made_up import alphanumeric, frame, prose
@@ -52,3 +52,28 @@ def test_exact_templates_are_found_at_every_place(spark, rng):
     ]
     spans = found.selectExpr("doc_id", "inline(spans)")
     assert_rows(spans.select("doc_id", "first_word", "label"), expected)
+
+
+def test_whole_notices_and_their_paragraphs_are_covered_under_their_own_label(spark):
+    cases = [
+        (label, text)
+        for label, notice in WHOLE_NOTICES.items()
+        for text in (notice, *notice.split("\n\n"))
+    ]
+    docs = frame(spark, [(n, text) for n, (_, text) in enumerate(cases)])
+    rows = sorted(find_licenses(docs, standard_templates(spark)).collect())
+    assert WHOLE_NOTICES.keys() == dict(NOTICES).keys()
+    for row, (label, _) in zip(rows, cases, strict=True):
+        covered = {at for span in row.spans for at in range(span.first_word, span.last_word + 1)}
+        assert covered == set(range(row.n_words))
+        assert {span.label for span in row.spans} == {label}
+
+
+def test_a_reworded_condition_is_found_without_the_opening_or_the_name(spark):
+    texts = [
+        "The above copyright notice and this permission notice must be included in all copies or "
+        "large portions of the Software.",
+        "For more information, please refer to http://example.org/",
+    ]
+    found = find_licenses(frame(spark, list(enumerate(texts))), standard_templates(spark))
+    assert_rows(found.select("doc_id", "spans.label"), [(0, ["mit"]), (1, [])])
