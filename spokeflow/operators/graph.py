@@ -53,24 +53,42 @@ def _merge_with_neighbours(links: DataFrame, seed: int) -> DataFrame:
     return neighbourhoods.agg(F.expr(f"min(least({', '.join(ends)})).id AS label"))
 
 
-def _merge_remainder(links: DataFrame) -> DataFrame:
-    """One ``label`` per component of a graph that has been counted to fit a task."""
+def _merge_within_partitions(links: DataFrame, seed: int, limit: int) -> DataFrame:
+    """Links with the same components: each task turns its own into stars, ``limit`` at a time.
 
-    def merge(batches):
-        if not (batches := list(batches)):
-            return
-        table = pa.Table.from_batches(batches)
+    A star's centre is its node of least hash, into which the pass with that ``seed`` merges it.
+    """
+
+    def stars(table: pa.Table) -> pa.RecordBatch:
         ends = pa.concat_arrays([*table["src"].chunks, *table["dst"].chunks]).dictionary_encode()
         pairs = ends.indices.to_numpy().reshape(2, -1)
-        root = np.arange(len(ends.dictionary))
+        luck = np.empty(len(ends.dictionary), np.int64)
+        luck[pairs] = [table[name].to_numpy() for name in ("src_luck", "dst_luck")]
+        order = np.argsort(luck)
+        nodes, pairs = ends.dictionary.take(order), np.argsort(order)[pairs]
+        root = np.arange(len(nodes))
         while ((roots := root[pairs])[0] != roots[1]).any():
             np.minimum.at(root, roots.max(axis=0), roots.min(axis=0))
             while ((above := root[root]) != root).any():
                 root = above
-        yield pa.record_batch({"node": ends.dictionary, "label": ends.dictionary.take(root)})
+        return pa.record_batch({"src": nodes, "dst": nodes.take(root)})
 
+    def merge(batches):
+        held, size = [], 0
+        for piece in (own[at : at + limit] for own in batches for at in range(0, len(own), limit)):
+            if size + len(piece) > limit:
+                yield stars(pa.Table.from_batches(held))
+                held, size = [], 0
+            held.append(piece)
+            size += len(piece)
+        if held:
+            yield stars(pa.Table.from_batches(held))
+
+    if limit < 2:
+        return links
+    hashes = (f"xxhash64({end}, {seed}) AS {end}_luck" for end in ("src", "dst"))
     kind = links.schema["src"].dataType.simpleString()
-    return links.coalesce(1).mapInArrow(merge, f"node {kind}, label {kind}")
+    return links.selectExpr("src", "dst", *hashes).mapInArrow(merge, f"src {kind}, dst {kind}")
 
 
 def connected_components(edges: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
@@ -79,28 +97,31 @@ def connected_components(edges: DataFrame, links_per_task: int = LINKS_PER_TASK)
     Direction is ignored, and a loop just declares its node. This is randomised contraction
     (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020): every node merges
     into the member of its neighbourhood with the least hash. The graph shrinks by a constant factor
-    per pass, so even a long chain needs only a logarithmic number of them. The last
-    ``links_per_task`` links are merged in one step, which saves the many passes over next to
-    nothing. Hubs and giant components are hot keys of the joins, and are split as such.
+    per pass, so even a long chain needs only a logarithmic number of them. Passes go on until no
+    link is left. Before each, every task merges its own links, ``links_per_task`` at a time, which
+    saves most passes. Hubs and giant components are hot keys of the joins, and are split as such.
     """
     with workspace(edges.sparkSession, "components") as work:
-        links, passes = work.store(edges.select("src", "dst"), "links"), []
-        while links.count() > links_per_task:
+        links = _merge_within_partitions(edges.select("src", "dst"), 0, links_per_task)
+        links, passes = work.store(links, "links"), []
+        while not passes or not links.isEmpty():
             passes.append(work.store(_merge_with_neighbours(links, len(passes)), "merges"))
             merged = relabel(links, passes[-1]).where("src != dst")
             ordered = merged.selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst")
-            links = work.store(ordered.distinct(), "links")
-        labels = _merge_remainder(links)
+            links = _merge_within_partitions(ordered.distinct(), len(passes), links_per_task)
+            links = work.store(links, "links")
+        labels = passes.pop()
         for merges in reversed(passes):
             later = work.store(labels.selectExpr("node AS label", "label AS merged"), "labels")
             moved = lookup_join(merges, later, ["label"], "left")
             labels = moved.selectExpr("node", "coalesce(merged, label) AS label")
-        labels = materialize(labels.repartition("node"), "labels")
+        labels = materialize(labels, "labels")
     components = labels.groupBy("label").agg(
         F.min("node").alias("component_id"), F.count("node").alias("component_size")
     )
     components = materialize(components, "components")
-    return lookup_join(labels, components, ["label"], uses="component_size").drop("label")
+    sized = lookup_join(labels, components, ["label"], uses="component_size", unique="node")
+    return sized.drop("label")
 
 
 def _rank_pass(scores: DataFrame, flows: DataFrame) -> DataFrame:

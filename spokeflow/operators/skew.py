@@ -96,13 +96,15 @@ def salted_join(
     keys: Sequence[str],
     is_hot: Column | None,
     how: str = "inner",
+    unique: str | None = None,
 ) -> DataFrame:
     """Join by shuffle, spreading the facts of each key that passes ``is_hot`` over many tasks."""
     if is_hot is None:
         return null_safe_join(facts, lookup, keys, how)
     salts = F.when(is_hot, salt_count(facts.sparkSession)).otherwise(1)
     # Salting by input partition, not by content, also spreads rows that are exact copies.
-    salted_facts = facts.withColumn("_salt", F.spark_partition_id() % salts)
+    spread = F.xxhash64(unique) if unique else F.spark_partition_id()
+    salted_facts = facts.withColumn("_salt", F.pmod(spread, salts).cast("int"))
     salted_lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return null_safe_join(salted_facts, salted_lookup, [*keys, "_salt"], how).drop("_salt")
 
@@ -113,6 +115,7 @@ def lookup_join(
     keys: Sequence[str],
     how: str = "inner",
     uses: str | None = None,
+    unique: str | None = None,
 ) -> DataFrame:
     """Join a large table to one with few rows per key, however unevenly the keys are used.
 
@@ -120,10 +123,11 @@ def lookup_join(
     joined by shuffle, with each hot key salted over many tasks. Measuring reads the lookup, so pass
     a stored or materialized table. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     If the lookup's column ``uses`` counts the facts of each key, they are not counted again.
+    If the facts' column ``unique`` tells them apart, it spreads them more finely.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be joined with how={how!r}")
     if fits_broadcast(lookup):
         return null_safe_join(facts, F.broadcast(lookup), keys, how)
     is_hot = find_hot_keys(lookup, keys, uses) if uses else find_hot_keys(facts, keys)
-    return salted_join(facts, lookup, keys, is_hot, how)
+    return salted_join(facts, lookup, keys, is_hot, how, unique)

@@ -88,6 +88,19 @@ def test_components_of_a_long_chain_a_pair_and_a_loner(spark, links_per_task):
     assert_rows(connected_components(edge_table(spark, edges), links_per_task), expected)
 
 
+def test_a_small_graph_is_merged_in_the_tasks_that_hold_it(spark, monkeypatch):
+    chain = spark.range(0, 400, 1, 4).selectExpr("id AS src", "id + 1 AS dst")
+    map_in_arrow, tasks = type(chain).mapInArrow, []
+
+    def counted(rows, *args):
+        tasks.append(rows.rdd.getNumPartitions())
+        return map_in_arrow(rows, *args)
+
+    monkeypatch.setattr(type(chain), "mapInArrow", counted)
+    assert_rows(connected_components(chain), [(node, 0, 401) for node in range(401)])
+    assert tasks[0] == 4
+
+
 def test_a_giant_component_is_spread_over_tasks(spark, configure):
     configure(NO_BROADCAST | {"spark.sql.adaptive.enabled": "false"})
     star = spark.range(3_000).selectExpr("id AS src", "0L AS dst")
