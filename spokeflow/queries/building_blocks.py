@@ -3,6 +3,8 @@
 They show how a step is called, and let one be checked or timed without the job around it.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +25,7 @@ from spokeflow.queries.tables import (
     with_archived_path,
 )
 from spokeflow.reports.raw import delivered_columns
-from spokeflow.schemas import END_POINT, START_POINT, TRIP_MAPPING, TRIP_SCHEMA, TRIP_TYPES, ddl
+from spokeflow.schemas import ARRIVAL_SCHEMA, END_POINT, START_POINT, TRIP_MAPPING, TRIP_SCHEMA
 from spokeflow.sources import catalog, curated, landing, parquet, snapshots
 from spokeflow.sources.replay import restore_files
 from spokeflow.sources.scratch import scratch_folder
@@ -54,21 +56,33 @@ INFER_SCHEMA_SQL = f"""
     FROM {_RAW_COLUMNS} LEFT JOIN {sql.RAW_CELLS} USING (column_name) GROUP BY 1"""
 
 
-_NUMBER_TYPES = {"arrival_id": "bigint"} | {
-    name: kind for name, kind in TRIP_TYPES.items() if kind != "string"
+# Under these options, CSV keeps quotes, line breaks, outer spaces and microseconds.
+_LOSSLESS_CSV = {
+    "header": "true",
+    "quote": '"',
+    "escape": '"',
+    "quoteAll": "true",
+    "multiLine": "true",
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 
 
 def register_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The numbers of the arrivals as SQL clients see them, exported as CSV and registered."""
+    """The arrivals as SQL clients see them, exported as CSV and registered."""
     exports = scratch_folder(spark, "exports")
-    arrivals(spark, data_dir).select(*_NUMBER_TYPES).write.csv(f"{exports}/arrivals", header=True)
+    # Spark reads even a quoted marker as null, so the marker must be a text that no cell holds.
+    options = _LOSSLESS_CSV | {"nullValue": f"null-{uuid.uuid4().hex}"}
+    arrivals(spark, data_dir).write.format("csv").options(**options).save(f"{exports}/arrivals")
     with catalog.scratch_database(spark) as database:
-        catalog.register_table(spark, f"{database}.arrivals", exports.path, ddl(_NUMBER_TYPES))
-        return spark.sql(f"SELECT * FROM {database}.arrivals")
+        name = f"{database}.arrivals"
+        catalog.register_table(spark, name, exports.path, ARRIVAL_SCHEMA, **options)
+        return spark.sql(f"SELECT * FROM {name}")
 
 
-REGISTER_TABLE_SQL = f"SELECT {', '.join(_NUMBER_TYPES)} FROM trip_arrivals"
+REGISTER_TABLE_SQL = f"SELECT arrival_id, received_at, {sql.TRIP_FIELDS} FROM trip_arrivals"
 
 
 def scan_catalog(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from spokeflow import station_year_stats
 from spokeflow.plans.warehouse import load_new_snapshots
+from spokeflow.queries import building_blocks
+from spokeflow.queries.tables import arrivals
 from spokeflow.schemas import TRIP_TYPES
 from spokeflow.sources import catalog, snapshots
 from spokeflow.sources.curated import read_curated, write_curated
@@ -16,7 +18,7 @@ from spokeflow.sources.folders import Folder
 from spokeflow.sources.scratch import materialize, scratch_folder, workspace
 from spokeflow.sources.versioned import Batch, VersionedTable, superseded_folders
 from tests.comparison import assert_rows, files_below
-from tests.made_up import frame, land, trip
+from tests.made_up import arrival, frame, land, trip, write_data_folder
 
 MONDAY, TUESDAY = datetime(2020, 3, 2, 3, 0), datetime(2020, 3, 3, 3, 0)
 
@@ -133,6 +135,20 @@ def test_a_registered_table_sees_new_files_and_outlives_its_entry(spark, databas
     assert len(files_below(tmp_path)) == 2
 
 
+def test_registered_arrivals_keep_every_column_and_cell(spark, tmp_path):
+    # Station names made up for the test, each awkward for CSV.
+    names = [None, "", " ", " a ", 'Pier "9", North', '"', '""', "a\\", '\\"', "\\N", "NULL"]
+    names += ["a\nb", "a\r\nb", "a\r", "\n", "\ufeffa", "a\x00b", "#1"]
+    rows = [
+        arrival(n, "2020-03-08 02:30:00.123456", start_station_name=name, usertype=name)
+        for n, name in enumerate(names)
+    ]
+    data_dir = write_data_folder(tmp_path, trip_arrivals=rows)
+    found, expected = building_blocks.register_table(spark, data_dir), arrivals(spark, data_dir)
+    assert len(found.columns) == 17 and found.dtypes == expected.dtypes
+    assert_rows(found, expected)
+
+
 def test_a_csv_table_never_reads_a_reordered_file_by_position(spark, database, tmp_path):
     def register():
         schema = "tripduration int, bikeid int, name string"
