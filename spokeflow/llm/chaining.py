@@ -2,7 +2,8 @@
 
 from bisect import bisect_left
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import islice
+from itertools import count, islice
+from operator import add
 from typing import NamedTuple
 
 GAP_COST = 0.25
@@ -11,6 +12,10 @@ FLANK_WORDS = 27
 
 _EDIT_PENALTY = 3
 _DROP_LIMIT = 12
+# Fewer equal words than the penalty pay for no edit, and an extension that finds no more than those
+# is dropped within so many words.
+_LOOKAHEAD_WORDS = _DROP_LIMIT // (_EDIT_PENALTY - 1) + _EDIT_PENALTY + 2
+_UNREACHED = -(2**40)
 
 
 class Match(NamedTuple):
@@ -34,14 +39,14 @@ class Alignment(NamedTuple):
 
 def merge_seeds(seeds: Iterable[tuple[int, int]], seed_words: int) -> list[Match]:
     """Join the seeds (start, source start) that overlap or touch on one diagonal."""
-    matches: list[Match] = []
-    for shift, start in sorted((there - here, here) for here, there in seeds):
-        last = matches[-1] if matches else None
-        if last and last.source_start - last.start == shift and start <= last.start + last.length:
-            matches[-1] = Match(last.start, last.source_start, start + seed_words - last.start)
+    runs, diagonal, end = [], None, 0
+    for shift, start in sorted([(there - here, here) for here, there in seeds]):
+        if shift == diagonal and start <= end:
+            runs[-1][2] += start + seed_words - end
         else:
-            matches.append(Match(start, start + shift, seed_words))
-    return sorted(matches)
+            runs.append([start, start + shift, seed_words])
+        diagonal, end = shift, start + seed_words
+    return sorted(map(Match._make, runs))
 
 
 class _PrefixMaxima:
@@ -90,6 +95,9 @@ def chain_scores(matches: Sequence[Match], overlap: int) -> tuple[list[float], l
 
 def collinear_chains(matches: Sequence[Match], overlap: int) -> Iterator[list[Match]]:
     """Divide sorted matches into chains that advance in both sequences, the best chain first."""
+    if len(matches) == 1:
+        yield list(matches)
+        return
     scores, predecessors = chain_scores(matches, overlap)
     unused = set(range(len(matches)))
     for link in sorted(unused, key=lambda number: -scores[number]):
@@ -102,36 +110,63 @@ def collinear_chains(matches: Sequence[Match], overlap: int) -> Iterator[list[Ma
             yield chain[::-1]
 
 
-def _wavefronts(a: Sequence, b: Sequence) -> Iterator[dict[int, int]]:
-    """For 0, 1, 2... edits, how far into ``a`` each diagonal gets (Ukkonen, 1985)."""
-    front = {0: 0}
-    while True:
-        for shift, i in front.items():
-            while i < len(a) and i + shift < len(b) and a[i] == b[i + shift]:
-                i += 1
-            front[shift] = i
+def _equal_prefix(a: Sequence, b: Sequence) -> int:
+    length, limit = 0, min(len(a), len(b))
+    while length < limit and a[length] == b[length]:
+        length += 1
+    return length
+
+
+def _words_in_common(a: Sequence, b: Sequence) -> int:
+    return sum(map(set(b).__contains__, a))
+
+
+def _wavefronts(a: Sequence, b: Sequence) -> Iterator[list[int]]:
+    """For 0, 1, 2... edits, how far into ``a`` each diagonal gets (Ukkonen, 1985).
+
+    A front lists the diagonals from ``-edits`` to ``edits``. Those not reached are far below zero.
+    """
+    size, source_size = len(a), len(b)
+    front = [_equal_prefix(a, b)]
+    for edits in count(1):
         yield front
-        grown = dict(front)
-        for shift, i in front.items():
-            for to, reach in ((shift, i + 1), (shift - 1, i + 1), (shift + 1, i)):
-                if grown.get(to, -1) < reach <= min(len(a), len(b) - to):
-                    grown[to] = reach
-        front = grown
+        last, front = [_UNREACHED, _UNREACHED, *front, _UNREACHED, _UNREACHED], []
+        for shift, below, i, above in zip(count(-edits), last, last[1:], last[2:]):
+            limit = size if size + shift < source_size else source_size - shift
+            if i < limit:
+                i += 1
+            if i <= above < limit:
+                i = above + 1
+            if i < below <= limit:
+                i = below
+            while 0 <= i < limit and a[i] == b[i + shift]:
+                i += 1
+            front.append(i)
 
 
 def edit_distance(a: Sequence, b: Sequence, limit: int) -> int | None:
     """The words to change, put in or leave out, or ``None`` if they are more than ``limit``."""
-    fronts = enumerate(islice(_wavefronts(a, b), limit + 1))
-    return next((edits for edits, front in fronts if front.get(len(b) - len(a)) == len(a)), None)
+    shift = len(b) - len(a)
+    if abs(shift) <= limit:
+        for edits, front in enumerate(islice(_wavefronts(a, b), limit + 1)):
+            if abs(shift) <= edits and front[edits + shift] == len(a):
+                return edits
+    return None
 
 
 def extension(a: Sequence, b: Sequence) -> tuple[int, int, int]:
     """The lengths of the prefixes that align best, and their edits."""
+    equal = _equal_prefix(a, b)
+    ahead = slice(equal, equal + _LOOKAHEAD_WORDS)
+    if _words_in_common(a[ahead], b[ahead]) < _EDIT_PENALTY:
+        return equal, equal, 0
     best = (0, 0, 0, 0)
     for edits, front in enumerate(_wavefronts(a, b)):
-        reach, i, j = max((min(i, i + shift), i, i + shift) for shift, i in front.items())
+        source_front = list(map(add, front, count(-edits)))
+        reach = max(source_front[:edits] + front[edits:])
         score = reach - _EDIT_PENALTY * edits
         if score > best[0]:
+            i, j = max(ends for ends in zip(front, source_front, strict=True) if min(ends) == reach)
             best = (score, i, j, edits)
         elif score < best[0] - _DROP_LIMIT:
             break
@@ -145,12 +180,11 @@ def may_grow(match: Match, a: Sequence, b: Sequence, matched: int) -> bool:
     One that does not gains at most the words that the two flanks have in common.
     """
     most_edits = (FLANK_WORDS - 1 + _DROP_LIMIT) // _EDIT_PENALTY + 1
-    flanks = (
-        (words[max(at - FLANK_WORDS, 0) : at], words[at + match.length :][:FLANK_WORDS])
-        for words, at in ((a, match.start), (b, match.source_start))
-    )
-    common = [sum(map(set(there).__contains__, here)) for here, there in zip(*flanks, strict=True)]
-    return max(common) >= FLANK_WORDS - most_edits or match.length + sum(common) >= matched
+    start, source_start, length = match
+    before = _words_in_common(a[:start][-FLANK_WORDS:], b[:source_start][-FLANK_WORDS:])
+    end, source_end = start + length, source_start + length
+    after = _words_in_common(a[end : end + FLANK_WORDS], b[source_end : source_end + FLANK_WORDS])
+    return max(before, after) >= FLANK_WORDS - most_edits or before + length + after >= matched
 
 
 def _extended(core: Alignment, a: Sequence, b: Sequence) -> Alignment:

@@ -16,9 +16,11 @@ first text that has both about as far apart, whichever texts have them singly.
 
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import batched, islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,7 +36,6 @@ from spokeflow.llm.chaining import (
 from spokeflow.llm.words import (
     NON_BLANK,
     Words,
-    as_lists,
     as_packed,
     bounded_slices,
     chunks,
@@ -45,7 +46,7 @@ from spokeflow.llm.words import (
     offsets_of,
     ranges,
 )
-from spokeflow.operators.skew import find_hot_keys, lookup_join, salted_join
+from spokeflow.operators.skew import find_hot_keys, lookup_join, salted_join, shuffle_tasks
 from spokeflow.sources.scratch import Workspace, materialize, workspace
 
 SEED_WORDS = 5
@@ -62,6 +63,11 @@ _PASSAGES = pa.schema(
     )
 )
 _WORD_BYTES = 4
+_SEEDS = pa.schema({"doc_id": pa.int64(), "seed": pa.int64(), "position": pa.int32()})
+# One text in so many is used to route the seeds, which has no bearing on the result.
+_ROUTING_STEP = 100
+_SEEDS_PER_BUCKET = 250_000
+_CHUNKS_PER_DEAL = 8
 # Edits may move the two seeds of a pair together or apart by so many words.
 _PAIR_DRIFT = 5
 _PAIRS_PER_BATCH = 200_000
@@ -82,28 +88,50 @@ def _minimizers(grams: np.ndarray, bounds: np.ndarray, window: int) -> np.ndarra
     return chosen[np.diff(chosen, prepend=-1) != 0]
 
 
+def _chunk_seeds(chunk: pa.RecordBatch, seed_words: int, min_words: int) -> pa.RecordBatch:
+    words = Words(chunk["text"], NON_BLANK)
+    grams, bounds = gram_hashes(words.hashes(), words.bounds, seed_words)
+    chosen = _minimizers(grams, bounds, seed_words - 1)
+    owners = np.searchsorted(bounds, chosen, "right") - 1
+    seeds, positions = grams[chosen].view(np.int64), np.int32(chosen - bounds[owners])
+    # Of one seed over and over, its first, its last and one per half passage are enough.
+    repeats = (np.diff(seeds) == 0) & (np.diff(owners) == 0)
+    is_near = np.diff(positions // (min_words // 2)) == 0
+    kept = np.ones(len(seeds), bool)
+    kept[1:-1] = ~(repeats[:-1] & repeats[1:] & is_near[:-1])
+    kept &= words.counts[owners] >= min_words
+    columns = [chunk["doc_id"].take(owners[kept]), seeds[kept], positions[kept]]
+    return pa.record_batch(columns, schema=_SEEDS)
+
+
 def _seeds(texts: DataFrame, seed_words: int, min_words: int) -> DataFrame:
     """``doc_id``, ``seed`` and ``position`` of the minimizers of texts that can hold a passage."""
 
     def pick(batches):
         for chunk in chunks(batches):
-            words = Words(chunk["text"], NON_BLANK)
-            grams, bounds = gram_hashes(words.hashes(), words.bounds, seed_words)
-            chosen = _minimizers(grams, bounds, seed_words - 1)
-            owners = np.searchsorted(bounds, chosen, "right") - 1
-            seeds, positions = grams[chosen].view(np.int64), np.int32(chosen - bounds[owners])
-            # Of one seed over and over, its first, its last and one per half passage are enough.
-            repeats = (np.diff(seeds) == 0) & (np.diff(owners) == 0)
-            is_near = np.diff(positions // (min_words // 2)) == 0
-            kept = np.ones(len(seeds), bool)
-            kept[1:-1] = ~(repeats[:-1] & repeats[1:] & is_near[:-1])
-            kept &= words.counts[owners] >= min_words
-            kept_bounds = np.searchsorted(chosen[kept], bounds)
-            lists = [as_lists(values[kept], kept_bounds) for values in (seeds, positions)]
-            yield pa.record_batch([chunk["doc_id"], *lists], ["doc_id", "seed", "position"])
-
-    picked = map_batches(texts, pick, "doc_id long, seed array<long>, position array<int>")
-    return picked.select("doc_id", F.inline(F.arrays_zip("seed", "position")))
+            yield _chunk_seeds(chunk, seed_words, min_words)
+
+    return map_batches(texts, pick, _SEEDS)
+
+
+def _bucketed_seeds(
+    texts: DataFrame, seed_words: int, min_words: int, buckets: int, hot: list[int]
+) -> DataFrame:
+    """The columns of all but the ``hot`` seeds, packed into rows that each go to one ``bucket``."""
+
+    def deal(batches):
+        picked = (_chunk_seeds(chunk, seed_words, min_words) for chunk in chunks(batches))
+        for seeds in map(pa.concat_batches, batched(picked, _CHUNKS_PER_DEAL)):
+            if hot:
+                seeds = seeds.filter(pc.invert(pc.is_in(seeds["seed"], pa.array(hot))))
+            numbers = (seeds["seed"].to_numpy() % buckets).astype(np.min_scalar_type(buckets))
+            order, sizes = np.argsort(numbers, kind="stable"), np.bincount(numbers)
+            filled = np.flatnonzero(sizes)
+            bounds = offsets_of(sizes[filled])
+            packed = [as_packed(column.to_numpy()[order], bounds) for column in seeds.columns]
+            yield pa.record_batch([filled, *packed], ["bucket", *_SEEDS.names])
+
+    return map_batches(texts, deal, "bucket long, doc_id binary, seed binary, position binary")
 
 
 def _first_occurrences(seeds: DataFrame) -> DataFrame:
@@ -125,14 +153,66 @@ def _first_occurrences(seeds: DataFrame) -> DataFrame:
     return firsts.where("source_doc_id < last_doc_id").drop("last_doc_id")
 
 
+def _sources_by_join(seeds: DataFrame, firsts: DataFrame) -> DataFrame:
+    """Where each seed that is among ``firsts`` stands, here and first."""
+    shared = lookup_join(seeds, firsts.hint("shuffle_hash"), ["seed"], uses="uses")
+    return shared.select("doc_id", "position", "source_doc_id", "source_position")
+
+
+def _sources_by_bucket(bucketed: DataFrame) -> DataFrame:
+    """Where each seed that several documents have stands, here and first, from a single shuffle."""
+
+    def trace(bucket):
+        doc_ids, seeds, positions = (
+            np.frombuffer(concatenated(bucket[name].combine_chunks())[0], kind.to_pandas_dtype())
+            for name, kind in zip(_SEEDS.names, _SEEDS.types, strict=True)
+        )
+        order = np.argsort(seeds)
+        first, last = _stretches(np.arange(len(order)), np.diff(seeds[order]) == 0)
+        first, sizes = first[first < last], (last - first + 1)[first < last]
+        repeated, starts = order[ranges(first, sizes)], offsets_of(sizes)[:-1]
+        doc_ids, positions = doc_ids[repeated], positions[repeated]
+        sources = np.repeat(np.minimum.reduceat(doc_ids, starts), sizes)
+        in_source = np.where(doc_ids == sources, positions, np.iinfo(np.int32).max)
+        traced = {
+            "doc_id": doc_ids,
+            "position": positions,
+            "source_doc_id": sources,
+            "source_position": np.repeat(np.minimum.reduceat(in_source, starts), sizes),
+        }
+        is_shared = np.repeat(np.maximum.reduceat(doc_ids, starts), sizes) > sources
+        return pa.table(traced).filter(is_shared)
+
+    schema = "doc_id long, position int, source_doc_id long, source_position int"
+    return bucketed.groupBy("bucket").applyInArrow(trace, schema)
+
+
 def _per_document(shared: DataFrame) -> DataFrame:
     anchor = F.struct("position", "source_doc_id", "source_position")
     return shared.groupBy("doc_id").agg(F.sort_array(F.collect_set(anchor)).alias("anchors"))
 
 
-def _anchors(seeds: DataFrame, firsts: DataFrame) -> DataFrame:
-    """Per document, its ``anchors``: where each of its shared seeds stands, here and first."""
-    return _per_document(lookup_join(seeds, firsts.hint("shuffle_hash"), ["seed"], uses="uses"))
+def _anchors(texts: DataFrame, seed_words: int, min_words: int, work: Workspace) -> DataFrame:
+    """Per document, its ``anchors``: where each of its shared seeds stands, here and first.
+
+    Most seeds occur once, so aggregating before the shuffle would shrink nothing. They are dealt to
+    buckets, whose number grows with the texts. Those too frequent for one task are aggregated and
+    joined back instead.
+    """
+    sample = _seeds(texts.sample(fraction=1 / _ROUTING_STEP, seed=0), seed_words, min_words)
+    sample = work.store(sample.select("seed", F.lit(_ROUTING_STEP).alias("uses")), "sample")
+    buckets = shuffle_tasks(texts.sparkSession)
+    buckets += sample.count() * _ROUTING_STEP // _SEEDS_PER_BUCKET
+    hot = []
+    if (is_hot := find_hot_keys(sample, ["seed"], "uses")) is not None:
+        hot = [row.seed for row in sample.where(is_hot).distinct().collect()]
+    shared = _sources_by_bucket(_bucketed_seeds(texts, seed_words, min_words, buckets, hot))
+    if hot:
+        seeds = _seeds(texts, seed_words, min_words).where(F.col("seed").isin(hot))
+        seeds = work.store(seeds, "hot")
+        firsts = work.store(_first_occurrences(seeds), "seeds")
+        shared = shared.union(_sources_by_join(seeds, firsts))
+    return _per_document(shared)
 
 
 def _document_chains(
@@ -148,13 +228,13 @@ def _document_chains(
         for chain in collinear_chains(merge_seeds(seeds, seed_words), seed_words - 1)
     ]
     # Words that a long exact match explains need no second source.
-    explained = np.zeros(anchors[-1, 0] + seed_words, bool)
-    for source, chain in sorted(chains, key=lambda found: -sum(m.length for m in found[1])):
-        if all(explained[m.start : m.start + m.length].all() for m in chain):
-            continue
-        for match in chain:
-            explained[match.start : match.start + match.length] |= match.length >= min_words
-        yield source, chain
+    explained = bytearray(anchors[-1, 0] + seed_words)
+    for source, chain in sorted(chains, key=lambda found: -sum([m.length for m in found[1]])):
+        if any([0 in explained[start : start + length] for start, _, length in chain]):
+            for start, _, length in chain:
+                if length >= min_words:
+                    explained[start : start + length] = b"\1" * length
+            yield source, chain
 
 
 def _chains(anchors: DataFrame, seed_words: int, min_words: int) -> DataFrame:
@@ -169,7 +249,7 @@ def _chains(anchors: DataFrame, seed_words: int, min_words: int) -> DataFrame:
             rows = []
             for doc_id, own in zip(batch["doc_id"].to_pylist(), lists, strict=True):
                 chains = _document_chains(own, seed_words, min_words)
-                rows += [(doc_id, source, list(map(tuple, found))) for source, found in chains]
+                rows += [(doc_id, source, found) for source, found in chains]
             if rows:
                 yield pa.record_batch(list(zip(*rows, strict=True)), schema=_CHAINS)
 
@@ -220,13 +300,17 @@ def _with_words(
 def _unpacked(batch: pa.RecordBatch) -> Iterator[tuple]:
     """Per chain with words: both origins, its matches counted from those, and both stretches."""
     origins, stretches = (
-        [batch[side].field(name).to_pylist() for side in ("here", "there")]
+        [np.array(batch[side].field(name)) for side in ("here", "there")]
         for name in ("origin", "words")
     )
-    for matches, here, there, a, b in zip(
-        batch["matches"].to_pylist(), *origins, *stretches, strict=True
+    sizes = batch["matches"].value_lengths().to_numpy()
+    fields = np.stack(batch["matches"].flatten().flatten())
+    fields[:2] -= np.repeat(origins, sizes, axis=1)
+    matches = map(Match._make, fields.T.tolist())
+    for size, here, there, a, b in zip(
+        *np.stack([sizes, *origins]).tolist(), *stretches, strict=True
     ):
-        moved = [Match(m["start"] - here, m["source_start"] - there, m["length"]) for m in matches]
+        moved = list(islice(matches, size))
         yield here, there, moved, memoryview(a).cast("I"), memoryview(b).cast("I")
 
 
@@ -248,7 +332,7 @@ def _viable(
 
 def _aligned(chains: DataFrame, min_words: int) -> DataFrame:
     def passages_of(batch: pa.RecordBatch) -> Iterator[tuple]:
-        ids = (batch[name].to_pylist() for name in ("doc_id", "source_doc_id"))
+        ids = (batch[name].to_numpy().tolist() for name in ("doc_id", "source_doc_id"))
         for doc_id, source_id, (here, there, *chain) in zip(*ids, _unpacked(batch), strict=True):
             for found in align_chain(*chain):
                 if found.matched >= min_words:
@@ -390,7 +474,7 @@ def _open_anchors(seeds: DataFrame, min_words: int, work: Workspace) -> DataFram
     asking = work.store(ends.select("doc_id", "seed", F.explode("ends").alias("position")), "open")
     wanted = work.store(asking.select("seed").distinct(), "wanted")
     firsts = _first_occurrences(lookup_join(seeds, wanted, ["seed"], "left_semi"))
-    return _anchors(asking, work.store(firsts, "seeds"))
+    return _per_document(_sources_by_join(asking, work.store(firsts, "seeds")))
 
 
 def _pair_seeds(
@@ -488,9 +572,7 @@ def repeated_passages(
         raise ValueError("seed_words must be from 2 to 256, and at most half of min_words")
     texts = encoded_texts(docs).where("doc_id IS NOT NULL")
     with workspace(docs.sparkSession, "passages") as work:
-        seeds = _seeds(texts, seed_words, min_words)
-        firsts = work.store(_first_occurrences(seeds), "seeds")
-        anchors = work.store(_anchors(seeds, firsts), "anchors")
+        anchors = work.store(_anchors(texts, seed_words, min_words, work), "anchors")
         doubtful = work.store(_doubtful_windows(anchors, seed_words, min_words), "windows")
 
         words = _word_hashes(lookup_join(texts, anchors.select("doc_id"), ["doc_id"], "left_semi"))

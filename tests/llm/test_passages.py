@@ -10,10 +10,12 @@ from spokeflow.llm.chaining import (
     align_chain,
     chain_scores,
     edit_distance,
+    extension,
     may_grow,
 )
-from spokeflow.llm.passages import remove_passages, repeated_passages
+from spokeflow.llm.passages import _minimizers, remove_passages, repeated_passages
 from spokeflow.llm.queries import read_table
+from spokeflow.operators.skew import HOT_KEY_SETTING
 from tests.comparison import assert_rows, fetch
 from tests.conditions import LARGE_CLUSTER
 from tests.llm.distances import levenshtein, locally_matched
@@ -188,3 +190,45 @@ def test_pairs_of_seeds_lead_past_long_texts_with_the_same_lines(spark, rng, con
         passages += [*parts, a + b, [*a, "x", *b]]
     expected = [(n + 7, 30, 100, n + 6, 30, 99, 70, 1) for n in range(0, len(passages), 8)]
     assert_rows(repeated_passages(padded(spark, rng, passages)), expected)
+
+
+def test_seeds_are_picked_once_per_text(spark, rng, monkeypatch):
+    picked = spark.sparkContext.accumulator(0)
+
+    def counting(grams, bounds, window):
+        picked.add(len(bounds) - 1)
+        return _minimizers(grams, bounds, window)
+
+    monkeypatch.setattr("spokeflow.llm.passages._minimizers", counting)
+    passages = [words(rng, 50) for _ in range(100)] * 2
+    assert repeated_passages(padded(spark, rng, passages)).count() == 100
+    assert len(passages) <= picked.value < 1.1 * len(passages)
+
+
+@pytest.mark.parametrize("hot_rows", [20, 10**9])
+def test_a_common_passage_has_one_source_across_batches_and_tasks(spark, rng, configure, hot_rows):
+    configure({HOT_KEY_SETTING: hot_rows, "spark.sql.execution.arrow.maxRecordsPerBatch": 7})
+    common, ids = prose(rng, 50), range(-(2**63), 2**63, 2**54)
+    docs = frame(spark, [(n, f"before{n} {common} after{n}") for n in reversed(ids)])
+    assert_rows(repeated_passages(docs), [(n, 1, 50, ids[0], 1, 50, 50, 0) for n in ids[1:]])
+
+
+def test_an_extension_into_unrelated_words_stops_without_trying_edits():
+    compared = []
+
+    class Word(int):
+        __hash__ = int.__hash__
+
+        def __eq__(self, other):
+            compared.append(other)
+            return super().__eq__(other)
+
+    a, b = ([Word(n) for n in (1, 2, 3, *range(own, own + 100))] for own in (100, 200))
+    assert extension(a, b) == (3, 3, 0)
+    assert len(compared) == 4
+
+
+@pytest.mark.parametrize(("changed", "expected"), [(7, (67, 67, 7)), (8, (0, 0, 0))])
+def test_an_extension_crosses_up_to_seven_changed_words(changed, expected):
+    rest = list(range(60))
+    assert extension([-1] * changed + rest, [-2] * changed + rest) == expected
