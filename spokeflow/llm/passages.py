@@ -47,7 +47,7 @@ from spokeflow.llm.words import (
     ranges,
 )
 from spokeflow.operators.skew import find_hot_keys, lookup_join, salted_join, shuffle_tasks
-from spokeflow.sources.scratch import Workspace, materialize, workspace
+from spokeflow.sources.scratch import Workspace, materialize, short_lived_shuffles, workspace
 
 SEED_WORDS = 5
 MIN_WORDS = 50
@@ -117,14 +117,19 @@ def _seeds(texts: DataFrame, seed_words: int, min_words: int) -> DataFrame:
 def _bucketed_seeds(
     texts: DataFrame, seed_words: int, min_words: int, buckets: int, hot: list[int]
 ) -> DataFrame:
-    """The columns of all but the ``hot`` seeds, packed into rows that each go to one ``bucket``."""
+    """The columns of the seeds, packed into rows that each go to one ``bucket``.
+
+    All occurrences of a seed share a bucket, unless it is ``hot``: then they are spread evenly.
+    """
 
     def deal(batches):
         picked = (_chunk_seeds(chunk, seed_words, min_words) for chunk in chunks(batches))
         for seeds in map(pa.concat_batches, batched(picked, _CHUNKS_PER_DEAL)):
+            keys = seeds["seed"].to_numpy()
             if hot:
-                seeds = seeds.filter(pc.invert(pc.is_in(seeds["seed"], pa.array(hot))))
-            numbers = (seeds["seed"].to_numpy() % buckets).astype(np.min_scalar_type(buckets))
+                places = (np.uint64(seeds[name].to_numpy()) for name in ("doc_id", "position"))
+                keys = np.where(np.isin(keys, hot), fold_hashes(places).view(np.int64), keys)
+            numbers = (keys % buckets).astype(np.min_scalar_type(buckets))
             order, sizes = np.argsort(numbers, kind="stable"), np.bincount(numbers)
             filled = np.flatnonzero(sizes)
             bounds = offsets_of(sizes[filled])
@@ -153,13 +158,27 @@ def _first_occurrences(seeds: DataFrame) -> DataFrame:
     return firsts.where("source_doc_id < last_doc_id").drop("last_doc_id")
 
 
+def _hot_firsts(texts: DataFrame, seed_words: int, min_words: int, hot: list[int]) -> pa.Table:
+    """The first occurrences of the ``hot`` seeds, from the first and the last in each chunk."""
+
+    def pick(batches):
+        for chunk in chunks(batches):
+            seeds = _chunk_seeds(chunk, seed_words, min_words)
+            seeds = seeds.filter(pc.is_in(seeds["seed"], pa.array(hot)))
+            seeds = seeds.sort_by([(name, "ascending") for name in ("seed", "doc_id", "position")])
+            ends = _stretches(np.arange(len(seeds)), np.diff(seeds["seed"].to_numpy()) == 0)
+            yield seeds.take(np.union1d(*ends))
+
+    return _first_occurrences(map_batches(texts, pick, _SEEDS)).toArrow()
+
+
 def _sources_by_join(seeds: DataFrame, firsts: DataFrame) -> DataFrame:
     """Where each seed that is among ``firsts`` stands, here and first."""
     shared = lookup_join(seeds, firsts.hint("shuffle_hash"), ["seed"], uses="uses")
     return shared.select("doc_id", "position", "source_doc_id", "source_position")
 
 
-def _sources_by_bucket(bucketed: DataFrame) -> DataFrame:
+def _sources_by_bucket(bucketed: DataFrame, hot_firsts: pa.Table | None) -> DataFrame:
     """Where each seed that several documents have stands, here and first, from a single shuffle."""
 
     def trace(bucket):
@@ -167,6 +186,16 @@ def _sources_by_bucket(bucketed: DataFrame) -> DataFrame:
             np.frombuffer(concatenated(bucket[name].combine_chunks())[0], kind.to_pandas_dtype())
             for name, kind in zip(_SEEDS.names, _SEEDS.types, strict=True)
         )
+        if hot_firsts is None:
+            return trace_within(doc_ids, seeds, positions)
+        ranks = pc.index_in(seeds, hot_firsts["seed"])
+        is_hot, firsts = np.array(ranks.is_valid()), hot_firsts.take(ranks.drop_null())
+        known = {"doc_id": doc_ids[is_hot], "position": positions[is_hot]}
+        known |= {name: firsts[name] for name in ("source_doc_id", "source_position")}
+        others = trace_within(doc_ids[~is_hot], seeds[~is_hot], positions[~is_hot])
+        return pa.concat_tables([pa.table(known), others]).combine_chunks()
+
+    def trace_within(doc_ids, seeds, positions):
         order = np.argsort(seeds)
         first, last = _stretches(np.arange(len(order)), np.diff(seeds[order]) == 0)
         first, sizes = first[first < last], (last - first + 1)[first < last]
@@ -196,8 +225,8 @@ def _anchors(texts: DataFrame, seed_words: int, min_words: int, work: Workspace)
     """Per document, its ``anchors``: where each of its shared seeds stands, here and first.
 
     Most seeds occur once, so aggregating before the shuffle would shrink nothing. They are dealt to
-    buckets, whose number grows with the texts. Those too frequent for one task are aggregated and
-    joined back instead.
+    buckets, whose number grows with the texts. Those too frequent for one task go to all buckets,
+    which are told where these few stand first.
     """
     sample = _seeds(texts.sample(fraction=1 / _ROUTING_STEP, seed=0), seed_words, min_words)
     sample = work.store(sample.select("seed", F.lit(_ROUTING_STEP).alias("uses")), "sample")
@@ -206,13 +235,9 @@ def _anchors(texts: DataFrame, seed_words: int, min_words: int, work: Workspace)
     hot = []
     if (is_hot := find_hot_keys(sample, ["seed"], "uses")) is not None:
         hot = [row.seed for row in sample.where(is_hot).distinct().collect()]
-    shared = _sources_by_bucket(_bucketed_seeds(texts, seed_words, min_words, buckets, hot))
-    if hot:
-        seeds = _seeds(texts, seed_words, min_words).where(F.col("seed").isin(hot))
-        seeds = work.store(seeds, "hot")
-        firsts = work.store(_first_occurrences(seeds), "seeds")
-        shared = shared.union(_sources_by_join(seeds, firsts))
-    return _per_document(shared)
+    firsts = _hot_firsts(texts, seed_words, min_words, hot) if hot else None
+    bucketed = _bucketed_seeds(texts, seed_words, min_words, buckets, hot)
+    return _per_document(_sources_by_bucket(bucketed, firsts))
 
 
 def _document_chains(
@@ -269,32 +294,32 @@ def _word_hashes(texts: DataFrame) -> DataFrame:
     return map_batches(texts, encode, "doc_id long, words binary")
 
 
-def _requests(chains: DataFrame, margin: int) -> DataFrame:
-    """For both ``side``s of each chain, the stretch of a document that its alignment may reach."""
-    sides = (
-        f"""named_struct('side', {side}, 'doc_id', {prefix}doc_id,
-            'origin', greatest(matches[0].{prefix}start - {margin}, 0),
-            'end', last.{prefix}start + last.length + {margin},
-            'matches', if({side} = 0, matches, NULL))"""
-        for side, prefix in enumerate(("", "source_"))
-    )
-    ended = chains.withColumn("last", F.element_at("matches", -1))
-    return ended.selectExpr("chain_id", f"inline(array({', '.join(sides)}))")
+def _holders(words: DataFrame, work: Workspace) -> DataFrame:
+    """One row per id, the ``holder``, with the word hashes of its distinct ``texts``."""
+    words = words.withColumnRenamed("doc_id", "holder")
+    if words.groupBy("holder").count().where("count > 1").isEmpty():
+        return words.select("holder", F.array("words").alias("texts"))
+    merged = words.groupBy("holder").agg(F.collect_set("words").alias("texts"))
+    return work.store(merged, "holders")
 
 
 def _with_words(
-    chains: DataFrame, words: DataFrame, margin: int, is_hot: Column | None
+    chains: DataFrame, holders: DataFrame, margin: int, is_hot: Column | None
 ) -> DataFrame:
-    """Add each chain's words ``here`` and ``there``, with ``margin`` more at both ends."""
-    served = salted_join(_requests(chains, margin), words, ["doc_id"], is_hot)
-    stretch = f"substr(words, origin * {_WORD_BYTES} + 1, (end - origin) * {_WORD_BYTES})"
-    own = f"struct(doc_id, origin, {stretch} AS words, matches) AS own"
-    sides = served.selectExpr("chain_id", "side", own)
-    paired = sides.groupBy("chain_id").agg(
-        F.expr("max(own) FILTER (WHERE side = 0) AS here"),
-        F.expr("max(own) FILTER (WHERE side = 1) AS there"),
-    )
-    return paired.selectExpr("*", "here.doc_id", "there.doc_id AS source_doc_id", "here.matches")
+    """Add each chain's words ``here`` and ``there``, with ``margin`` more at both ends.
+
+    The source's stretch travels to the chain's own document, whose stretch is cut on the spot.
+    Both joins read the same shuffle of ``holders``.
+    """
+    for side, prefix in (("there", "source_"), ("here", "")):
+        origin = f"greatest(matches[0].{prefix}start - {margin}, 0)"
+        end = f"element_at(matches, -1).{prefix}start + element_at(matches, -1).length + {margin}"
+        stretch = f"substr(own, {origin} * {_WORD_BYTES} + 1, ({end} - {origin}) * {_WORD_BYTES})"
+        cut = f"struct({origin} AS origin, array_max(transform(texts, own -> {stretch})) AS words)"
+        asking = chains.withColumn("holder", F.col(f"{prefix}doc_id"))
+        served = salted_join(asking, holders.hint("merge"), ["holder"], is_hot)
+        chains = served.select(*chains.columns, F.expr(cut).alias(side))
+    return chains
 
 
 def _unpacked(batch: pa.RecordBatch) -> Iterator[tuple]:
@@ -315,7 +340,7 @@ def _unpacked(batch: pa.RecordBatch) -> Iterator[tuple]:
 
 
 def _viable(
-    chains: DataFrame, words: DataFrame, min_words: int, is_hot: Column | None
+    chains: DataFrame, holders: DataFrame, min_words: int, is_hot: Column | None
 ) -> DataFrame:
     """All chains but the lone matches whose flanks prove that aligning them gives no passage."""
 
@@ -326,7 +351,7 @@ def _viable(
 
     columns = chains.columns
     is_lone = F.expr(f"size(matches) = 1 AND matches[0].length < {min_words}")
-    flanked = _with_words(chains.where(is_lone), words, FLANK_WORDS, is_hot)
+    flanked = _with_words(chains.where(is_lone), holders, FLANK_WORDS, is_hot)
     return chains.where(~is_lone).union(map_batches(flanked, probe, chains.schema))
 
 
@@ -349,13 +374,13 @@ def _aligned(chains: DataFrame, min_words: int) -> DataFrame:
 
 
 def _passages_along(
-    chains: DataFrame, words: DataFrame, min_words: int, work: Workspace
+    chains: DataFrame, holders: DataFrame, min_words: int, work: Workspace
 ) -> DataFrame:
-    """Fetch the words on both sides of each chain, and store what their alignment finds."""
-    chains = work.store(chains.withColumn("chain_id", F.monotonically_increasing_id()), "chains")
+    """Fetch the words on both sides of each stored chain, and store what their alignment finds."""
+    asked = chains.select(F.explode(F.array("doc_id", "source_doc_id")).alias("holder"))
+    is_hot = find_hot_keys(asked, ["holder"])
     margin = 2 * min_words
-    is_hot = find_hot_keys(_requests(chains, margin), ["doc_id"])
-    viable = _with_words(_viable(chains, words, min_words, is_hot), words, margin, is_hot)
+    viable = _with_words(_viable(chains, holders, min_words, is_hot), holders, margin, is_hot)
     return work.store(_aligned(viable, min_words), "passages")
 
 
@@ -419,19 +444,18 @@ def _doubtful_windows(anchors: DataFrame, seed_words: int, min_words: int) -> Da
     return found.groupBy("doc_id").agg(starts.alias("starts"))
 
 
-def _with_spans(docs: DataFrame, found: DataFrame) -> DataFrame:
-    """Add the sorted ``spans`` of each document's passages, which are null if it has none."""
+def _spans(found: DataFrame) -> DataFrame:
+    """The sorted ``spans`` of each document that has passages."""
     span = F.struct("first_word", (F.col("last_word") + 1).alias("end"))
-    spans = found.groupBy("doc_id").agg(F.sort_array(F.collect_list(span)).alias("spans"))
-    return docs.join(spans, "doc_id", "left")
+    return found.groupBy("doc_id").agg(F.sort_array(F.collect_list(span)).alias("spans"))
 
 
 def _window_seeds(
-    windows: DataFrame, found: DataFrame, seed_words: int, min_words: int
+    windows: DataFrame, spans: DataFrame, seed_words: int, min_words: int
 ) -> DataFrame:
     """A seed for each window of ``starts`` in ``words``, and whether it still ``is_open``.
 
-    An open window is borrowed, and has a short seed's length of words outside all ``found``.
+    An open window is borrowed, and has a short seed's length of words outside all ``spans``.
     """
 
     def hash_windows(batches):
@@ -461,7 +485,7 @@ def _window_seeds(
             )
 
     schema = "doc_id long, seed long, position int, is_open boolean"
-    return map_batches(_with_spans(windows, found), hash_windows, schema)
+    return map_batches(lookup_join(windows, spans, ["doc_id"], "left"), hash_windows, schema)
 
 
 def _open_anchors(seeds: DataFrame, min_words: int, work: Workspace) -> DataFrame:
@@ -478,11 +502,11 @@ def _open_anchors(seeds: DataFrame, min_words: int, work: Workspace) -> DataFram
 
 
 def _pair_seeds(
-    anchors: DataFrame, found: DataFrame, seed_words: int, min_words: int, asking: bool
+    anchors: DataFrame, spans: DataFrame, seed_words: int, min_words: int, asking: bool
 ) -> DataFrame:
     """A ``seed`` for each two nearby anchors and their rough distance; ``position`` and ``gap``.
 
-    Pairs within one of the ``found`` passages, or on one diagonal of one source, lead nowhere new.
+    Pairs within one of the passages' ``spans``, or on one diagonal of a source, lead nowhere new.
     The ``asking`` ones have both anchors in earlier documents and one outside all passages. They
     come with every rough distance that they may have had before edits.
     """
@@ -515,15 +539,15 @@ def _pair_seeds(
                     )
 
     schema = "doc_id long, seed long, position int, gap int"
-    return map_batches(_with_spans(anchors, found), pair, schema)
+    return map_batches(lookup_join(anchors, spans, ["doc_id"], "left"), pair, schema)
 
 
 def _pair_anchors(
-    anchors: DataFrame, found: DataFrame, seed_words: int, min_words: int, work: Workspace
+    anchors: DataFrame, spans: DataFrame, seed_words: int, min_words: int, work: Workspace
 ) -> DataFrame:
-    """New anchors for the pairs that ``found`` leaves open, in the first document of each pair."""
+    """New anchors for the pairs that ``spans`` leave open, in the first document of each pair."""
     asking, offered = (
-        _pair_seeds(anchors, found, seed_words, min_words, asks) for asks in (True, False)
+        _pair_seeds(anchors, spans, seed_words, min_words, asks) for asks in (True, False)
     )
     # One decimal holds document, position and gap, which keeps the aggregate a hashed one.
     gaps = min_words + _PAIR_DRIFT + 1
@@ -571,19 +595,25 @@ def repeated_passages(
     if not 2 <= seed_words <= min(min_words // 2, 256):
         raise ValueError("seed_words must be from 2 to 256, and at most half of min_words")
     texts = encoded_texts(docs).where("doc_id IS NOT NULL")
-    with workspace(docs.sparkSession, "passages") as work:
+    with workspace(docs.sparkSession, "passages") as work, short_lived_shuffles(docs.sparkSession):
         anchors = work.store(_anchors(texts, seed_words, min_words, work), "anchors")
         doubtful = work.store(_doubtful_windows(anchors, seed_words, min_words), "windows")
 
         words = _word_hashes(lookup_join(texts, anchors.select("doc_id"), ["doc_id"], "left_semi"))
         words = work.store(words, "words")
-        found = _passages_along(_chains(anchors, seed_words, min_words), words, min_words, work)
-
-        windows = _window_seeds(doubtful.join(words, "doc_id"), found, seed_words, min_words)
-        exact = _open_anchors(work.store(windows, "window-seeds"), min_words, work)
-        paired = _pair_anchors(anchors, found, seed_words, min_words, work)
-        chains = _chains(exact, min_words, min_words).union(_chains(paired, seed_words, min_words))
-        found = found.union(_passages_along(chains, words, min_words, work))
+        holders = _holders(words, work)
+        chains = work.store(_chains(anchors, seed_words, min_words), "chains")
+        found = _passages_along(chains, holders, min_words, work)
+
+        with workspace(docs.sparkSession, "passage-seeds") as seeding:
+            spans = seeding.store(_spans(found), "spans")
+            windows = lookup_join(words, doubtful, ["doc_id"])
+            windows = _window_seeds(windows, spans, seed_words, min_words)
+            exact = _open_anchors(seeding.store(windows, "window-seeds"), min_words, seeding)
+            paired = _pair_anchors(anchors, spans, seed_words, min_words, seeding)
+            chains = _chains(exact, min_words, min_words)
+            chains = work.store(chains.union(_chains(paired, seed_words, min_words)), "chains")
+        found = found.union(_passages_along(chains, holders, min_words, work))
         return materialize(_outermost(found), "passages")
 
 

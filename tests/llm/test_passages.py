@@ -1,5 +1,8 @@
 """Chaining and alignment against their quadratic forms, and planted passages."""
 
+import time
+from pathlib import Path
+
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -13,7 +16,13 @@ from spokeflow.llm.chaining import (
     extension,
     may_grow,
 )
-from spokeflow.llm.passages import _minimizers, remove_passages, repeated_passages
+from spokeflow.llm.passages import (
+    _aligned,
+    _first_occurrences,
+    _minimizers,
+    remove_passages,
+    repeated_passages,
+)
 from spokeflow.llm.queries import read_table
 from spokeflow.operators.skew import HOT_KEY_SETTING
 from tests.comparison import assert_rows, fetch
@@ -213,6 +222,54 @@ def test_a_common_passage_has_one_source_across_batches_and_tasks(spark, rng, co
     assert_rows(repeated_passages(docs), [(n, 1, 50, ids[0], 1, 50, 50, 0) for n in ids[1:]])
 
 
+def test_shuffle_files_go_without_a_garbage_collection(spark, rng):
+    folders = spark.sparkContext._jsc.env().blockManager().diskBlockManager().localDirsString()
+
+    def shuffle_files() -> set[Path]:
+        return {file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}
+
+    docs, before = padded(spark, rng, [words(rng, 50)] * 2), shuffle_files()
+    found, deadline = repeated_passages(docs), time.monotonic() + 5
+    while shuffle_files() - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert shuffle_files() - before == set()
+    assert not [name for name in spark.conf.getAll if "fileCleanup" in name]
+    assert_rows(found, [(1, 30, 79, 0, 30, 79, 50, 0)])
+
+
+def test_alignment_gets_a_chain_once_and_keeps_no_seed_tables(spark, rng, monkeypatch, tmp_path):
+    tables, sizes = set(), []
+
+    def watching(chains, min_words):
+        tables.update(path.name.rpartition("-")[0] for path in tmp_path.glob("*/*"))
+        sizes.append(chains.count())
+        return _aligned(chains, min_words)
+
+    monkeypatch.setattr("spokeflow.sources.scratch._shared_root", lambda _: str(tmp_path))
+    monkeypatch.setattr("spokeflow.llm.passages._aligned", watching)
+    common = prose(rng, 60)
+    docs = frame(spark, [(n % 2, f"{common} end{n}") for n in range(6)] * 2)
+    assert_rows(repeated_passages(docs), [(1, 0, 59, 0, 0, 59, 60, 0)])
+    assert sizes == [1, 0]
+    assert "chains" in tables and not tables & {"window-seeds", "pairs"}
+
+
+def test_hot_seeds_are_traced_without_a_row_per_occurrence(spark, rng, configure, monkeypatch):
+    sizes = []
+
+    def counting(seeds):
+        sizes.append(seeds.count())
+        return _first_occurrences(seeds)
+
+    configure({HOT_KEY_SETTING: 20})
+    monkeypatch.setattr("spokeflow.llm.passages._first_occurrences", counting)
+    common = prose(rng, 50)
+    docs = frame(spark, [(n, common) for n in range(1_000)]).repartition(4)
+    assert_rows(repeated_passages(docs), [(n, 0, 49, 0, 0, 49, 50, 0) for n in range(1, 1_000)])
+    hot, _ = sizes
+    assert 0 < hot < 1_000
+
+
 def test_an_extension_into_unrelated_words_stops_without_trying_edits():
     compared = []
 
